@@ -14,15 +14,19 @@ TINY_TABLE_BYTES = 64 * 1024
 SAMPLE_ONE_IN = 100
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate of the size of the rows, as ``explain("cost")`` shows it.
 
     The estimate of a stored table comes from its files. That of a join or an aggregate errs far on
     the high side, so ``materialize`` such a frame first if it is likely to be small.
     """
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimate <= max(threshold, TINY_TABLE_BYTES)
+    return estimated_bytes(rows) <= max(threshold, TINY_TABLE_BYTES)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -54,6 +58,16 @@ def lookup(
     return dealt.drop("_lanes").join(copied.drop("_lanes"), [*on, "_salt"], how).drop("_salt")
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """At least the rows whose key occurs in ``wanted``, without a shuffle.
+
+    An outer join cannot broadcast the side that it preserves. Narrowing the other side first keeps
+    a small batch of changes from shuffling the whole table that it is compared with.
+    """
+    keys = wanted.select(key)
+    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+
+
 def _hot_keys(rows: DataFrame, on: list[str], row_id: str) -> DataFrame:
     """The hash of each key that overfills half a task, with the number of lanes that it needs.
 

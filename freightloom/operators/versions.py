@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightloom.functions.arithmetic import ColumnOrName
+from freightloom.functions.tallies import tallies
+from freightloom.operators.lookup import narrowed_to
+
 # Versions are ordered by when the sender made them, never by when they arrived.
 VERSION = ("changed_at", "feed_id")
 
@@ -33,19 +37,24 @@ def superseding(incoming: DataFrame, current: DataFrame, key: str) -> DataFrame:
     The struct column ``replaced`` holds that current row, and is null for a new key. A version that
     was applied before is not newer, so applying a feed again changes nothing.
     """
-    held = current.select(key, F.struct(*current.drop(key).columns).alias("replaced"))
+    held = narrowed_to(current, incoming, key)
+    replaced = F.struct(*current.drop(key).columns).alias("replaced")
     held_version = F.struct(*(F.col(f"replaced.{column}").alias(column) for column in VERSION))
     return (
         newest(incoming, [key])
-        .join(held, key, "left")
+        .join(held.select(key, replaced), key, "left")
         .where(F.col("replaced.feed_id").isNull() | (F.struct(*VERSION) > held_version))
     )
 
 
-def net_changes(changes: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The result of ``superseding`` as rows to add (``sign`` 1) and rows to take back (-1)."""
-    added = changes.select(*columns, F.lit(1).alias("sign"))
-    taken_back = changes.where(F.col("replaced").isNotNull()).select(
-        *(f"replaced.{column}" for column in columns), F.lit(-1).alias("sign")
-    )
-    return added.unionByName(taken_back)
+def tally_changes(
+    changes: DataFrame, by: Sequence[ColumnOrName], names: Sequence[str]
+) -> DataFrame:
+    """What ``superseding`` shipments add to each group's tallies and, negated, what they take back.
+
+    Adding these rows to the stored tallies gives the same as a recount, also for a moved shipment.
+    """
+    added = changes.groupBy(*by).agg(*tallies(*names))
+    replaced = changes.where(F.isnotnull("replaced")).select("replaced.*")
+    taken_back = replaced.groupBy(*by).agg(*tallies(*names))
+    return added.unionByName(taken_back.withColumns({name: -F.col(name) for name in names}))

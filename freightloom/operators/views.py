@@ -104,6 +104,6 @@ def detail_view(star: Star) -> ShipmentView:
     return flat_view(dated, star.warehouses, star.customers)
 
 
-def latest_ship_date(shipments: DataFrame) -> Column:
-    """The data's own "today", as a scalar subquery that reads a single column."""
-    return shipments.agg(F.max("shipment_date")).scalar()
+def latest_ship_date(shipments: DataFrame, days_back: int = 0) -> Column:
+    """The data's own "today", or a day before it, as a scalar subquery that reads one column."""
+    return shipments.agg(F.date_sub(F.max("shipment_date"), days_back)).scalar()

@@ -62,6 +62,9 @@ def publish_filter_cube(flat: ShipmentView, output_dir: str) -> DataFrame:
     return output.read("filter_cube")
 
 
-def run_dashboard_filter_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_dashboard_filter_cube(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the KPIs for all filter settings on month, region, segment and status."""
-    return publish_filter_cube(read_flat_view(spark, data_dir), scratch_folder(spark, "cube"))
+    output_dir = output_dir or scratch_folder(spark, "cube")
+    return publish_filter_cube(read_flat_view(spark, data_dir), output_dir)

@@ -136,10 +136,12 @@ def publish_preview(flat: ShipmentView, output_dir: str) -> Mapping[str, DataFra
     return {name: output.read(name) for name in panels}
 
 
-def run_preview_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_preview_datasets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the preview's six panels and list every figure on them."""
-    panels = publish_preview(read_flat_view(spark, data_dir), scratch_folder(spark, "preview"))
-    return long_form(panels, "panel")
+    output_dir = output_dir or scratch_folder(spark, "preview")
+    return long_form(publish_preview(read_flat_view(spark, data_dir), output_dir), "panel")
 
 
 def run_kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,7 +46,9 @@ def publish_workbook(flat: ShipmentView, output_dir: str) -> Mapping[str, DataFr
     return {name: output.read(name) for name in sheets}
 
 
-def run_workbook_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_workbook_datasets(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the four worksheets' datasets and list every figure on them."""
-    sheets = publish_workbook(read_flat_view(spark, data_dir), scratch_folder(spark, "workbook"))
-    return long_form(sheets, "sheet")
+    output_dir = output_dir or scratch_folder(spark, "workbook")
+    return long_form(publish_workbook(read_flat_view(spark, data_dir), output_dir), "sheet")

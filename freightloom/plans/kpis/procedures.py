@@ -115,10 +115,13 @@ def register_sql(star: Star) -> None:
 
 
 def run_warehouse_period_summary(
-    spark: SparkSession, data_dir: str, period: tuple[date, date] = DEFAULT_PERIOD
+    spark: SparkSession,
+    data_dir: str,
+    start: date = DEFAULT_PERIOD[0],
+    end: date = DEFAULT_PERIOD[1],
 ) -> DataFrame:
     """The summary per warehouse for a range of ship dates."""
-    return warehouse_period_summary(detail_view(read_star(spark, data_dir)), *period)
+    return warehouse_period_summary(detail_view(read_star(spark, data_dir)), start, end)
 
 
 def run_delivery_status_summary(

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,7 +74,13 @@ def publish_reports(
     return stack(output.read(name).agg(F.lit(name).alias("report"), row_count) for name in names)
 
 
-def run_kpi_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every KPI report and count the rows of each."""
-    output_dir = scratch_folder(spark, "reports")
-    return publish_reports(read_star(spark, data_dir), output_dir, run_id="first")
+def run_kpi_report_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str | None = None,
+    names: Sequence[str] = REPORTS,
+) -> DataFrame:
+    """Store the KPI reports and count the rows of each. Repeat a ``run_id`` to resume that run."""
+    output_dir = output_dir or scratch_folder(spark, "reports")
+    return publish_reports(read_star(spark, data_dir), output_dir, run_id or uuid4().hex, names)

@@ -1,6 +1,8 @@
 """The load job: from the CSV of the four tables to a typed star that meets every declared rule."""
 
 from collections.abc import Mapping
+from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,13 +36,12 @@ def load_star(lines: Mapping[str, DataFrame], output_dir: str, run_id: str) -> O
     if output.notes.get("loaded") == run_id:
         return output
 
+    def stage_dimension(table: StarTable) -> None:
+        _stage(output, table, judge_lines(lines[table.name], table))
+
     if output.notes.get("staged") != run_id:
         output.forget(*(_staged(name) for table in STAR_TABLES for name in _names(table)))
-        in_parallel(
-            spark,
-            lambda table: _stage(output, table, judge_lines(lines[table.name], table)),
-            DIMENSIONS,
-        )
+        in_parallel(spark, *(partial(stage_dimension, table) for table in DIMENSIONS))
         output.notes["staged"] = run_id
         output.publish()
 
@@ -133,31 +134,34 @@ def _staged(name: str) -> str:
     return f"staged_{name}"
 
 
-def csv_to_warehouse_kpis(
-    spark: SparkSession, data_dir: str, output_dir: str, run_id: str
-) -> DataFrame:
-    """Load the CSV of an input folder, and summarise the published star per warehouse."""
-    output = load_star(read_star_lines(spark, data_dir), output_dir, run_id)
-    return warehouse_summary(ShipmentView(register_detail_view(loaded_star(output))))
-
-
-def _load_afresh(spark: SparkSession, data_dir: str) -> Output:
-    return load_star(read_star_lines(spark, data_dir), scratch_folder(spark, "star"), "first")
+def load_folder(
+    spark: SparkSession, data_dir: str, output_dir: str | None, run_id: str | None
+) -> Output:
+    """``load_star`` for the CSV of an input folder. Without a ``run_id`` the load starts afresh."""
+    output_dir = output_dir or scratch_folder(spark, "star")
+    return load_star(read_star_lines(spark, data_dir), output_dir, run_id or uuid4().hex)
 
 
-def run_star_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_star_bulk_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Load the star from CSV under all its rules and return the loaded shipments."""
-    return _load_afresh(spark, data_dir).read(SHIPMENTS.name)
+    return load_folder(spark, data_dir, output_dir, run_id).read(SHIPMENTS.name)
 
 
-def run_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_load_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Load the star from CSV and return the rejected lines with their reasons."""
-    return quarantine(_load_afresh(spark, data_dir))
+    return quarantine(load_folder(spark, data_dir, output_dir, run_id))
 
 
-def run_csv_to_warehouse_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From raw CSV through the validated star to the summary per warehouse."""
-    return csv_to_warehouse_kpis(spark, data_dir, scratch_folder(spark, "star"), "first")
+def run_csv_to_warehouse_kpis(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Load the star from CSV and summarise what was published, per warehouse."""
+    star = loaded_star(load_folder(spark, data_dir, output_dir, run_id))
+    return warehouse_summary(ShipmentView(register_detail_view(star)))
 
 
 def run_csv_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """CSV exports of the loaded star: the dashboards' flat file, and the four tables as they are."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -38,7 +40,7 @@ def export_star(star: Star, output_dir: str) -> Star:
         if written != read:
             raise ExportMismatchError(f"{name}: wrote {written}, but read back {read}")
 
-    in_parallel(output.spark, export, tables)
+    in_parallel(output.spark, *(partial(export, name) for name in tables))
     output.publish()
     return Star(**{name: output.read(name) for name in tables})
 
@@ -89,14 +91,19 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return per_column.agg(by_place).select(fan_out(report))
 
 
-def run_flat_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_flat_file_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the dashboards' flat CSV table and return what reads back from it."""
     tables = read_tables(spark, data_dir, "shipments", "warehouses", "customers")
-    return export_flat_file(*tables, scratch_folder(spark, "flat-file"))
+    return export_flat_file(*tables, output_dir or scratch_folder(spark, "flat-file"))
 
 
-def run_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_csv_roundtrip(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Export the star as CSV, verify it, and profile every column as read back."""
-    exported = export_star(read_star(spark, data_dir), scratch_folder(spark, "star-csv"))
+    output_dir = output_dir or scratch_folder(spark, "star-csv")
+    exported = export_star(read_star(spark, data_dir), output_dir)
     profiles = {name: profile_columns(rows) for name, rows in vars(exported).items()}
     return stack_named(profiles, "table_name")

@@ -33,8 +33,9 @@ def reload_month(shipments: DataFrame, output_dir: str, month: date) -> None:
 def read_date_range(spark: SparkSession, output_dir: str, start: date, end: date) -> DataFrame:
     """What was shipped from ``start`` through ``end``, opening the folders of those months only."""
     first, last = start.replace(day=1).isoformat(), end.isoformat()
-    months = Output(spark, output_dir).read(SHIPMENTS.name, lambda month: first <= month <= last)
-    return months.where(F.col("shipment_date").between(start, end))
+    output = Output(spark, output_dir)
+    months = [month for month in output.folders(SHIPMENTS.name) if first <= month <= last]
+    return output.read(SHIPMENTS.name, months).where(F.col("shipment_date").between(start, end))
 
 
 def _in_date_order(shipments: DataFrame) -> DataFrame:
@@ -52,10 +53,12 @@ def describe_months(shipments: DataFrame) -> DataFrame:
     )
 
 
-def run_fact_table_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_fact_table_by_month(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the fact by month, reload the latest month, and describe what is stored."""
     shipments = read_table(spark, data_dir, SHIPMENTS.name)
-    output_dir = scratch_folder(spark, "monthly-fact")
+    output_dir = output_dir or scratch_folder(spark, "monthly-fact")
     store_by_month(shipments, output_dir)
     if months := Output(spark, output_dir).folders(SHIPMENTS.name):
         reload_month(shipments, output_dir, date.fromisoformat(max(months)))

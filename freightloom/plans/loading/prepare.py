@@ -47,7 +47,10 @@ def prepare_shipments(
     return output
 
 
-def run_prepare_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_prepare_shipments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
     """Turn the bookings into shipments, export them with their star, and return them."""
     tables = read_tables(spark, data_dir, "bookings", "warehouses", "customers")
-    return prepare_shipments(*tables, DEFAULT_AS_OF, scratch_folder(spark, "prepared")).read("facts")
+    output_dir = output_dir or scratch_folder(spark, "prepared")
+    return prepare_shipments(*tables, as_of, output_dir).read("facts")

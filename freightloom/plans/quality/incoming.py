@@ -72,9 +72,11 @@ def run_dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_named(audits, "table_name")
 
 
-def run_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_feed_quarantine(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Screen the shipment feed and return the quarantined messages with the rules they break."""
     feed = read_table(spark, data_dir, "shipment_feed")
     dimensions = read_dimensions(spark, data_dir)
-    output = screen_shipment_feed(feed, dimensions, scratch_folder(spark, "screened"))
+    output = screen_shipment_feed(feed, dimensions, output_dir or scratch_folder(spark, "screened"))
     return output.read("quarantine").select("feed_id", "shipment_id", "failed_rules")

@@ -43,6 +43,10 @@ class StarTable:
     def key(self) -> str:
         return self.columns[0]
 
+    @property
+    def attributes(self) -> list[str]:
+        return self.columns[1:]
+
     @property
     def required(self) -> list[str]:
         return [column for column in self.columns if column not in self.optional]

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -52,3 +54,13 @@ class Folder:
         self._files.mkdirs(self._hadoop_path(path))
         self._files.deleteOnExit(self._hadoop_path(path))
         return path
+
+    @contextmanager
+    def temporary(self, label: str) -> Iterator[str]:
+        """Create a new, uniquely named subfolder that is removed at the end of the block."""
+        path = self.create_temporary(label)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._hadoop_path(path), True)
+            self._files.cancelDeleteOnExit(self._hadoop_path(path))

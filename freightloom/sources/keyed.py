@@ -5,24 +5,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightloom.operators.lookup import estimated_bytes
 from freightloom.operators.reshape import stack
 from freightloom.operators.versions import newest
 from freightloom.sources.outputs import Output
 
 MAX_CHANGE_SETS = 12
+# The base is rewritten only once the changes have grown to this share of its size.
+REWRITE_SHARE = 0.25
 
 
 class KeyedTable:
     """A base and the sets of changes made since, so that an update writes only what changed.
 
-    Reading lays the changes over the base. Once there are ``MAX_CHANGE_SETS`` of them they are
-    folded into a new base, which keeps reads cheap. Keys are never null.
+    Reading lays the changes over the base. Whenever there are ``MAX_CHANGE_SETS`` of them they are
+    merged, which keeps reads cheap. Keys are never null.
     """
 
     def __init__(self, output: Output, name: str, keys: Sequence[str]) -> None:
         self._output = output
         self._name = name
-        self.keys = list(keys)
+        self._keys = list(keys)
 
     @property
     def exists(self) -> bool:
@@ -30,21 +33,11 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        base, *change_sets = (
-            self._output.read(self._name, part.__eq__) for part in self._output.folders(self._name)
-        )
+        rows, *change_sets = self._layers().values()
         if change_sets:
-            changes = stack(
-                rows.withColumn("change_set", F.lit(number))
-                for number, rows in enumerate(change_sets)
-            )
-            latest = newest(changes, self.keys, order=["change_set"]).drop("change_set")
-            base = base.join(changes, self.keys, "left_anti").unionByName(latest).select(base.columns)
-        return base.where(~F.col("is_removed")).drop("is_removed")
-
-    def read_matching(self, rows: DataFrame) -> DataFrame:
-        """The current rows whose keys occur in ``rows``."""
-        return self.read().join(rows.select(self.keys), self.keys, "left_semi")
+            unchanged = rows.join(stack(change_sets), self._keys, "left_anti").select(rows.columns)
+            rows = unchanged.unionByName(self._merged(change_sets))
+        return rows.where(~F.col("is_removed")).drop("is_removed")
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace one row per key. A true ``is_removed`` column deletes the key."""
@@ -52,4 +45,22 @@ class KeyedTable:
             rows = rows.withColumn("is_removed", F.lit(False))
         self._output.append(self._name, rows)
         if len(self._output.folders(self._name)) > MAX_CHANGE_SETS:
+            self._compact()
+
+    def _compact(self) -> None:
+        layers = self._layers()
+        base, *change_sets = layers.values()
+        if estimated_bytes(stack(change_sets)) < REWRITE_SHARE * estimated_bytes(base):
+            self._output.append(self._name, self._merged(change_sets), instead_of=[*layers][1:])
+        else:
             self._output.replace(self._name, self.read().withColumn("is_removed", F.lit(False)))
+
+    def _layers(self) -> dict[str, DataFrame]:
+        parts = self._output.folders(self._name)
+        return {part: self._output.read(self._name, [part]) for part in parts}
+
+    def _merged(self, change_sets: list[DataFrame]) -> DataFrame:
+        if len(change_sets) == 1:
+            return change_sets[0]
+        numbered = (rows.withColumn("change_set", F.lit(n)) for n, rows in enumerate(change_sets))
+        return newest(stack(numbered), self._keys, order=["change_set"]).drop("change_set")

@@ -7,7 +7,8 @@ retention job what may go. An output has one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Mapping, Sequence
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,11 +44,11 @@ class Output:
         """The path of each part of a table, in the order in which the parts were added."""
         return {part: self._folder / path for part, path in self._tables[name]["parts"].items()}
 
-    def read(self, name: str, parts: Callable[[str], bool] = lambda part: True) -> DataFrame:
+    def read(self, name: str, parts: Container[str] | None = None) -> DataFrame:
         """A table, or only the chosen parts of it; the others are not even listed."""
         table = self._tables[name]
         schema = StructType.fromJson(table["schema"])
-        paths = [path for part, path in self.folders(name).items() if parts(part)]
+        paths = [path for part, path in self.folders(name).items() if parts is None or part in parts]
         if table["format"] == "csv":
             return read_csv(self.spark, schema, *paths)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -63,30 +64,33 @@ class Output:
 
     def replace_all(self, tables: Mapping[str, DataFrame], file_format: str = "parquet") -> None:
         """Replace several tables, writing them side by side."""
-        in_parallel(self.spark, lambda name: self.replace(name, tables[name], file_format), tables)
+        writes = (partial(self.replace, name, rows, file_format) for name, rows in tables.items())
+        in_parallel(self.spark, *writes)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add the rows to a table as a new part, and return them as stored."""
+    def append(self, name: str, rows: DataFrame, instead_of: Iterable[str] = ()) -> DataFrame:
+        """Add the rows to a table as a new part, in place of any named, and return them as stored."""
         path = _new_path(name)
         rows.write.parquet(self._folder / path)
-        self._record(name, rows, {**self._parts(name), path: path})
-        return self.read(name, lambda part: part == path)
+        self._record(name, rows, {**self._parts(name, without=instead_of), path: path})
+        return self.read(name, [path])
 
     def append_split(
         self, rows: DataFrame, table_of_row: Column, columns: Mapping[str, Sequence[str]]
-    ) -> None:
-        """Add each row to exactly one of several tables, with that table's columns, in one pass."""
+    ) -> dict[str, DataFrame]:
+        """``append`` each row to exactly one of several tables, with its columns, in one pass."""
         written = self._write_parts("-".join(columns), rows, table_of_row)
+        stored = {}
         for name, kept in columns.items():
             added = {written[name]: written[name]} if name in written else {}
             self._record(name, rows.select(*kept), {**self._parts(name), **added})
+            stored[name] = self.read(name, added)
+        return stored
 
     def replace_parts(
         self, name: str, rows: DataFrame, part_of_row: Column, emptied: Iterable[str] = ()
     ) -> None:
         """Replace the parts that the rows belong to, and those in ``emptied``; keep the others."""
-        gone = set(emptied)
-        kept = {part: path for part, path in self._parts(name).items() if part not in gone}
+        kept = self._parts(name, without=emptied)
         self._record(name, rows, {**kept, **self._write_parts(name, rows, part_of_row)})
 
     def rename(self, name: str, new_name: str) -> None:
@@ -110,8 +114,9 @@ class Output:
         written = self._folder.names("data") if self._folder.has("data") else []
         return [self._folder / f"data/{name}" for name in written if name not in used]
 
-    def _parts(self, name: str) -> dict[str, str]:
-        return self._tables[name]["parts"] if name in self else {}
+    def _parts(self, name: str, without: Iterable[str] = ()) -> dict[str, str]:
+        parts, left_out = self._tables[name]["parts"] if name in self else {}, set(without)
+        return {part: path for part, path in parts.items() if part not in left_out}
 
     def _record(
         self, name: str, rows: DataFrame, parts: dict[str, str], file_format: str = "parquet"

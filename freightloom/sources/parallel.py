@@ -1,21 +1,22 @@
 """Submitting independent Spark jobs side by side, so that small ones do not wait in line."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 
-def in_parallel(spark: SparkSession, action: Callable[[Item], None], items: Iterable[Item]) -> None:
-    """Run the action on every item, wait for all of them, and then raise the first failure.
+def in_parallel(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run the actions, wait for all of them, and return their results or raise the first failure.
 
     The threads inherit the caller's job group and pool, so cancelling the caller cancels them.
     """
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor() as pool:
-        jobs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    for job in jobs:
-        job.result()
+        jobs = [pool.submit(copy_context().run, target) for target in targets]
+    return [job.result() for job in jobs]

@@ -1,24 +1,41 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from freightloom.sources.folders import Folder
 
+_short_lived_root: ContextVar[str | None] = ContextVar("short_lived_root", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return Folder(spark, _shared_folder(spark)).create_temporary(f"freightloom-{label}")
+    root = _short_lived_root.get() or _shared_folder(spark)
+    return Folder(spark, root).create_temporary(f"freightloom-{label}")
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end, so that they do not pile up."""
+    with Folder(spark, _shared_folder(spark)).temporary("freightloom-batch") as root:
+        token = _short_lived_root.set(root)
+        try:
+            yield
+        finally:
+            _short_lived_root.reset(token)
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once, as a Parquet table.
+def materialize(rows: DataFrame, label: str, read_by: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once, as a Parquet table, for their own session or for ``read_by``.
 
     Unlike a cache this survives lost executors, and unlike ``checkpoint()`` it gives later steps
     column pruning and a true size on which to decide about a broadcast.
     """
-    spark = rows.sparkSession
+    spark = read_by or rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
@@ -29,7 +46,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="freightloom-"))
     return context.getCheckpointDir()
