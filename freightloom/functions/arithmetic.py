@@ -23,6 +23,22 @@ def money_total(amount: ColumnOrName) -> Column:
     return as_column(amount).cast(MONEY_TOTAL)
 
 
+def hundredths(amount: ColumnOrName) -> Column:
+    """A shipment's amount, margin or days as a whole number; exact for up to 14 digits."""
+    return F.rint(as_column(amount).cast("double") * 100).cast("long")
+
+
+def money_sum(amount: ColumnOrName) -> Column:
+    """The exact sum of a shipment amount as a total; 0 if there is none.
+
+    Spark sums decimals of this width as big integers, at twice the cost of longs. So the paise are
+    summed in two halves of 20 bits, which cannot overflow in fewer than eight trillion rows.
+    """
+    paise = hundredths(amount)
+    high, low = F.sum(F.shiftright(paise, 20)), F.sum(paise.bitwiseAND(2**20 - 1))
+    return money_total(zero_if_null((high.cast("decimal(20,0)") * 2**20 + low) * Decimal("0.01")))
+
+
 def zero_if_null(value: ColumnOrName) -> Column:
     """The value, with 0 of the same type in place of null."""
     return F.coalesce(value, F.lit(0))

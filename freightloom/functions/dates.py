@@ -1,5 +1,7 @@
 """Calendar and clock arithmetic that does not depend on the session's time zone."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,16 @@ from freightloom.functions.arithmetic import ColumnOrName, as_column
 SECONDS_PER_HOUR = 3600
 
 
+def date_literal(day: date) -> Column:
+    """The day as a column; unlike ``lit`` this takes any year, so ``date.min`` can open a range."""
+    return F.lit(day.isoformat()).cast("date")
+
+
+def shipped_between(start: date, end: date) -> Column:
+    """Whether ``shipment_date`` lies from ``start`` through ``end``."""
+    return F.col("shipment_date").between(date_literal(start), date_literal(end))
+
+
 def ship_month() -> Column:
     """The first day of the month of ``shipment_date``."""
     return F.trunc("shipment_date", "month").alias("ship_month")

@@ -10,21 +10,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from freightloom.functions import status
-from freightloom.functions.arithmetic import zero_if_null
+from freightloom.functions.arithmetic import money_sum, zero_if_null
 from freightloom.functions.status import has_status, is_billed, is_completed, is_paid
 
 
-def _sum(value: Column, only: Column | None = None) -> Column:
-    return zero_if_null(F.sum(value if only is None else F.when(only, value)))
+def _money(column: str, only: Column | None = None) -> Column:
+    return money_sum(_where(only, F.col(column)))
 
 
-def _widened(column: str) -> Column:
-    """Days or a margin, with room for a sum over trillions of rows that still fits 64 bits."""
-    return F.col(column).cast("decimal(8,2)")
+def _points(column: str, only: Column | None = None) -> Column:
+    """A sum of days or margins, with room for trillions of rows in a type that fits 64 bits."""
+    return zero_if_null(F.sum(_where(only, F.col(column).cast("decimal(8,2)"))))
 
 
-def _delay() -> Column:
-    return (F.col("actual_transit_days") - F.col("planned_transit_days")).cast("decimal(8,1)")
+def _where(condition: Column | None, value: Column) -> Column:
+    return value if condition is None else F.when(condition, value)
+
+
+def _delay_days() -> Column:
+    actual = _points("actual_transit_days", is_completed())
+    return (actual - _points("planned_transit_days", is_completed())).cast("decimal(18,2)")
 
 
 TALLIES: dict[str, Callable[[], Column]] = {
@@ -36,21 +41,21 @@ TALLIES: dict[str, Callable[[], Column]] = {
     "in_transit": lambda: F.count_if(has_status(status.IN_TRANSIT)),
     "returned": lambda: F.count_if(has_status(status.RETURNED)),
     "cancelled": lambda: F.count_if(has_status(status.CANCELLED)),
-    "total_value": lambda: _sum(F.col("shipment_value_inr")),
-    "total_revenue": lambda: _sum(F.col("freight_revenue_inr")),
-    "total_cost": lambda: _sum(F.col("operational_cost_inr")),
-    "total_profit": lambda: _sum(F.col("profit_inr")),
-    "planned_days": lambda: _sum(_widened("planned_transit_days")),
-    "actual_days": lambda: _sum(_widened("actual_transit_days")),
-    "margin_points": lambda: _sum(_widened("profit_margin_pct")),
+    "total_value": lambda: _money("shipment_value_inr"),
+    "total_revenue": lambda: _money("freight_revenue_inr"),
+    "total_cost": lambda: _money("operational_cost_inr"),
+    "total_profit": lambda: _money("profit_inr"),
+    "planned_days": lambda: _points("planned_transit_days"),
+    "actual_days": lambda: _points("actual_transit_days"),
+    "margin_points": lambda: _points("profit_margin_pct"),
     "billed": lambda: F.count_if(is_billed()),
-    "billed_revenue": lambda: _sum(F.col("freight_revenue_inr"), is_billed()),
-    "billed_profit": lambda: _sum(F.col("profit_inr"), is_billed()),
-    "billed_margin_points": lambda: _sum(_widened("profit_margin_pct"), is_billed()),
+    "billed_revenue": lambda: _money("freight_revenue_inr", is_billed()),
+    "billed_profit": lambda: _money("profit_inr", is_billed()),
+    "billed_margin_points": lambda: _points("profit_margin_pct", is_billed()),
     "paid": lambda: F.count_if(is_paid()),
-    "paid_margin_points": lambda: _sum(_widened("profit_margin_pct"), is_paid()),
+    "paid_margin_points": lambda: _points("profit_margin_pct", is_paid()),
     "completed": lambda: F.count_if(is_completed()),
-    "delay_days": lambda: _sum(_delay(), is_completed()),
+    "delay_days": _delay_days,
 }
 
 

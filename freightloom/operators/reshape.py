@@ -57,5 +57,5 @@ def computed_once(**columns: Column) -> Column:
 
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """The names whose condition is true, as an alphabetical array."""
-    names = [F.when(conditions[name], name) for name in sorted(conditions)]
-    return F.array_compact(F.array(*names))
+    names = [F.when(conditions[name], name).otherwise("") for name in sorted(conditions)]
+    return F.array_remove(F.array(*names), "")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightloom.functions.arithmetic import ColumnOrName
@@ -14,14 +14,18 @@ VERSION = ("changed_at", "feed_id")
 
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = VERSION) -> DataFrame:
-    """The last row of each key; nulls in ``order`` come first.
+    """The last row of each key.
 
-    This is an aggregate, not a window, so a key with countless versions or copies is reduced to
-    one row per task before the shuffle.
+    Spark applies the limit on the row number on both sides of the shuffle, so a key with countless
+    versions or copies is down to one row per task before it is sent anywhere.
     """
-    others = [column for column in rows.columns if column not in keys]
-    last = F.max_by(F.struct(*others), F.struct(*order)).alias("last")
-    return rows.groupBy(*keys).agg(last).select(*keys, "last.*").select(rows.columns)
+    last_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    return rows.withColumn("_age", F.row_number().over(last_first)).where("_age = 1").drop("_age")
+
+
+def without_copies(rows: DataFrame, identity: str) -> DataFrame:
+    """One of the rows that share an identity; cheaper than comparing every column of wide rows."""
+    return newest(rows, [identity], order=[identity])
 
 
 def as_loaded(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from freightloom.functions.tallies import tallies
 from freightloom.operators.lookup import fits_broadcast, lookup
 from freightloom.operators.reshape import add_up
 from freightloom.schemas import FLAT_FILE
+from freightloom.sources.scratch import materialize
 from freightloom.sources.tables import Star, read_tables
 
 
@@ -39,23 +40,42 @@ class ShipmentView:
             return self.facts
         return lookup(self.facts, self.customers, ["customer_id"], row_id="shipment_id")
 
+    def per_customer(self, by: Sequence[str], *aggregates: Column) -> DataFrame:
+        """The aggregates for each customer and group.
+
+        They are taken before the customer join, where the largest customer is then only a few rows.
+        """
+        own = [column for column in by if column in self.facts.columns and column != "customer_id"]
+        groups = self.facts.groupBy("customer_id", *own).agg(*aggregates)
+        return groups if self.customers is None else groups.join(self._customers(by), "customer_id")
+
     def totals(self, by: Sequence[str], names: Sequence[str]) -> DataFrame:
         """The named tallies for each group that has shipments; a single row if ``by`` is empty.
 
-        Customers that fit are broadcast and the fact is not shuffled at all. Otherwise the fact is
-        tallied per customer first, which also reduces the largest customer to a handful of rows.
+        No shipment row is shuffled, whether or not the customers are few enough to broadcast.
         """
         facts = self.facts
         if self.customers is not None:
-            attributes = [column for column in by if column not in facts.columns]
-            customers = self.customers.select("customer_id", *attributes)
-            if not fits_broadcast(customers):
-                grain = [column for column in by if column not in customers.columns]
-                per_customer = facts.groupBy("customer_id", *grain).agg(*tallies(*names))
-                return add_up(per_customer.join(customers, "customer_id"), by, names)
-            facts = facts.join(F.broadcast(customers), "customer_id")
+            customers = self._customers(by)
+            if fits_broadcast(customers):
+                facts = facts.join(F.broadcast(customers), "customer_id")
+            elif set(by).isdisjoint(customers.columns):
+                facts = _without_unknown_customers(facts, customers)
+            else:
+                return add_up(self.per_customer(by, *tallies(*names)), by, names)
         return facts.groupBy(*by).agg(*tallies(*names))
 
+    def _customers(self, by: Sequence[str]) -> DataFrame:
+        attributes = [column for column in by if column not in self.facts.columns]
+        return self.customers.select("customer_id", *attributes)
+
+
+def _without_unknown_customers(facts: DataFrame, customers: DataFrame) -> DataFrame:
+    """Finding the unknown ids shuffles nothing but ids, and they are normally few."""
+    unknown = facts.select("customer_id").distinct().join(customers, "customer_id", "left_anti")
+    stored = materialize(unknown, "unknown-customers")
+    return lookup(facts, stored, ["customer_id"], row_id="shipment_id", how="left_anti")
+
 
 def warehouse_attributes(warehouses: DataFrame) -> DataFrame:
     """The dimension under the column names that it has beside a shipment."""

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightloom.operators.rules import any_of, is_valid, judge_customer_feed, judge_shipment_feed
+from freightloom.operators.rules import is_valid, judge_customer_feed, judge_shipment_feed
 from freightloom.operators.versions import VERSION, as_loaded, superseding
 from freightloom.schemas import CUSTOMERS, SHIPMENTS, StarTable
 from freightloom.sources.keyed import KeyedTable
@@ -18,26 +18,33 @@ from freightloom.sources.parallel import in_parallel
 from freightloom.sources.scratch import materialize, scratch_folder
 from freightloom.sources.tables import read_dimensions, read_tables
 
-INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
-
 
 def merge_shipments(
     shipments: DataFrame, feed: DataFrame, dimensions: Mapping[str, DataFrame], output_dir: str
 ) -> DataFrame:
-    """Apply the newest valid version of each shipment; any newer version counts as an update."""
+    """Apply the newest valid version of each shipment, and return the table with an ``action``.
+
+    A loaded shipment counts as updated once any version has been applied to it.
+    """
     judged = materialize(judge_shipment_feed(feed, dimensions), "judged-feed")
-    return _merge(SHIPMENTS, shipments, judged, output_dir, is_update=F.lit(True))
+    stored = _merge(SHIPMENTS, shipments.withColumn("original", F.lit(True)), judged, output_dir)
+    return stored.select(*SHIPMENTS.columns, _action(is_updated=F.isnotnull("feed_id")))
 
 
 def merge_customers(customers: DataFrame, feed: DataFrame, output_dir: str) -> DataFrame:
-    """Apply the newest valid version of each customer; it is an update only if a value differs."""
-    differs = any_of(F.col(name) != F.col(f"replaced.{name}") for name in CUSTOMERS.attributes)
-    return _merge(CUSTOMERS, customers, judge_customer_feed(feed), output_dir, is_update=differs)
+    """Apply the newest valid version of each customer, and return the table with an ``action``.
+
+    A loaded customer counts as updated only while a value differs from the loaded one.
+    """
+    profile = F.struct(*CUSTOMERS.attributes)
+    judged = judge_customer_feed(feed)
+    stored = _merge(CUSTOMERS, customers.withColumn("original", profile), judged, output_dir)
+    return stored.select(*CUSTOMERS.columns, _action(is_updated=profile != F.col("original")))
 
 
-def merged_table(output: Output, table: StarTable) -> DataFrame:
-    """The stored table, with the ``action`` that the last version applied to each row took."""
-    return KeyedTable(output, table.name, [table.key]).read().drop(*VERSION)
+def merged_table(output: Output, table: StarTable) -> KeyedTable:
+    """The stored copy of a table, with the version that each row came from."""
+    return KeyedTable(output, table.name, [table.key])
 
 
 def rejected_messages(output: Output, table: StarTable) -> KeyedTable:
@@ -45,27 +52,28 @@ def rejected_messages(output: Output, table: StarTable) -> KeyedTable:
     return KeyedTable(output, f"{table.name}_quarantine", ["feed_id"])
 
 
-def _merge(
-    table: StarTable, loaded: DataFrame, judged: DataFrame, output_dir: str, is_update: Column
-) -> DataFrame:
+def _merge(table: StarTable, loaded: DataFrame, judged: DataFrame, output_dir: str) -> DataFrame:
     """``loaded`` is read only by the first merge into a folder, to make the stored copy."""
     output = Output(loaded.sparkSession, output_dir)
-    stored = KeyedTable(output, table.name, [table.key])
+    stored = merged_table(output, table)
     if not stored.exists:
-        stored.upsert(as_loaded(loaded).withColumn("action", F.lit(KEPT)))
+        stored.upsert(as_loaded(loaded))
         output.publish()
 
-    action = F.when(F.isnull("replaced"), INSERTED).when(is_update, UPDATED).otherwise(KEPT)
-    compared = CUSTOMERS.attributes if table is CUSTOMERS else []
-    current = stored.read().select(table.key, *VERSION, *compared)
+    current = stored.read().select(table.key, "original", *VERSION)
     changes = superseding(judged.where(is_valid()), current, table.key)
     in_parallel(
         output.spark,
-        lambda: stored.upsert(changes.select(*table.columns, *VERSION, action.alias("action"))),
+        lambda: stored.upsert(changes.select(*table.columns, "replaced.original", *VERSION)),
         lambda: rejected_messages(output, table).upsert(judged.where(~is_valid()).distinct()),
     )
     output.publish()
-    return merged_table(output, table)
+    return stored.read()
+
+
+def _action(is_updated: Column) -> Column:
+    action = F.when(F.isnull("original"), "inserted").when(is_updated, "updated").otherwise("kept")
+    return action.alias("action")
 
 
 def run_shipment_upsert(

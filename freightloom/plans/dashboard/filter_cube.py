@@ -1,8 +1,6 @@
 """KPIs for every setting of the dashboard's four filters, so that a click is a lookup."""
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightloom.functions.arithmetic import money_total, percent
@@ -13,35 +11,20 @@ from freightloom.sources.scratch import scratch_folder
 
 FILTERS = ("ship_month", "warehouse_region", "customer_segment", "delivery_status")
 _SUMS = ("shipments", "total_revenue", "total_profit", "rated", "on_time")
+# The months of an era are the bits of one long.
+_ERA_MONTHS = 64
 
 
 def dashboard_filter_cube(flat: ShipmentView) -> DataFrame:
     """One row per combination of filter values that has shipments; null stands for "all".
 
     Sums are cubed from the finest cells, not from the fact. Distinct customers do not add up like
-    that, except over segments, since a customer has only one. So they are counted for the eight
-    settings of the other three filters, and the segment is rolled up last, on the small result.
+    that, except over segments, since a customer has only one.
     """
-    monthly = flat.adding(ship_month())
-    others = [name for name in FILTERS if name != "customer_segment"]
-
-    def cubed(rows: DataFrame, *kept: str) -> GroupedData:
-        sets = [[*kept, *chosen] for size in range(4) for chosen in combinations(others, size)]
-        return rows.groupingSets(sets, *kept, *others)
-
-    cells = monthly.totals(FILTERS, _SUMS)
-    sums = cubed(cells, "customer_segment").agg(*(F.sum(name).alias(name) for name in _SUMS))
-    visits = monthly.totals(["customer_id", *FILTERS], ["shipments"])
-    customers = (
-        cubed(visits, "customer_id", "customer_segment")
-        .count()
-        .groupBy(*FILTERS)
-        .agg(F.count(F.lit(1)).alias("active_customers"))
-    )
-    own_or_all = F.explode(F.array("customer_segment", F.lit(None)))
+    sums = _also_as_all(flat.adding(ship_month()).totals(FILTERS, _SUMS), *FILTERS)
+    customers = _also_as_all(_active_customers(flat), "customer_segment")
     return (
         sums.unionByName(customers, allowMissingColumns=True)
-        .withColumn("customer_segment", own_or_all)
         .groupBy(*FILTERS)
         .agg(
             F.sum("shipments").alias("shipments"),
@@ -54,6 +37,44 @@ def dashboard_filter_cube(flat: ShipmentView) -> DataFrame:
     )
 
 
+def _active_customers(flat: ShipmentView) -> DataFrame:
+    """Exact distinct customers per segment, for all eight settings of the other three filters.
+
+    ``cube`` with a distinct count would shuffle every shipment sixteen times. Here the months in
+    which a customer shipped are packed into bits, which leaves a few rows per customer, and those
+    are multiplied only once all rows of a customer are in the same task.
+    """
+    month = F.year("shipment_date") * 12 + F.month("shipment_date") - 1
+    place = month % _ERA_MONTHS
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    setting = ["era", "warehouse_region", "delivery_status"]
+    visits = flat.adding((month - place).alias("era")).per_customer(
+        [*setting, "customer_segment"], F.bit_or(bit).alias("months")
+    )
+    per_month = [F.sum(F.getbit("months", F.lit(place))) for place in range(_ERA_MONTHS)]
+    counts = (
+        _also_as_all(visits.repartition("customer_id"), *setting)
+        .groupBy("customer_id", "customer_segment", *setting)
+        .agg(F.bit_or("months").alias("months"))
+        .groupBy("customer_segment", *setting)
+        .agg(F.array(F.count(F.lit(1))).alias("ever"), F.array(*per_month).alias("per_month"))
+    )
+    cells = F.posexplode(F.when(F.isnull("era"), F.col("ever")).otherwise(F.col("per_month")))
+    year_zero = F.make_date(F.lit(0), F.lit(1), F.lit(1))
+    return (
+        counts.select("*", cells.alias("place", "active_customers"))
+        .where(F.col("active_customers") > 0)
+        .withColumn("ship_month", F.add_months(year_zero, F.col("era") + F.col("place")))
+        .select(*FILTERS, "active_customers")
+    )
+
+
+def _also_as_all(rows: DataFrame, *filters: str) -> DataFrame:
+    for name in filters:
+        rows = rows.withColumn(name, F.explode(F.array(name, F.lit(None))))
+    return rows
+
+
 def publish_filter_cube(flat: ShipmentView, output_dir: str) -> DataFrame:
     """Store the cube as the table ``filter_cube`` and return it."""
     output = Output(flat.facts.sparkSession, output_dir)

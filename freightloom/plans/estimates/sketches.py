@@ -70,6 +70,8 @@ def approx_heavy_customers(shipments: DataFrame, share: float = HEAVY_SHARE) ->
         shipments.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")
         .agg(counters.alias("counters"), *tallies("shipments"))
+        # Grouping by a constant gives no row for no shipments, where there is nothing to merge.
+        .groupBy(F.lit("all"))
         .agg(leaders.alias("leaders"), F.sum("shipments").alias("total_shipments"))
         .select(F.inline("leaders").alias("customer_id", "estimated_shipments"), "total_shipments")
         .where(F.col("estimated_shipments") >= F.col("total_shipments") * share)

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightloom.functions.arithmetic import rounded_percent
+from freightloom.functions.dates import shipped_between
 from freightloom.operators.reshape import names_where
 from freightloom.operators.views import ShipmentView, detail_view
 from freightloom.plans.kpis.detail import DETAIL_VIEW, register_detail_view
@@ -65,7 +66,7 @@ def warehouse_summary(detail: ShipmentView) -> DataFrame:
 
 def warehouse_period_summary(detail: ShipmentView, start: date, end: date) -> DataFrame:
     """``warehouse_summary`` of what was shipped from ``start`` through ``end``."""
-    return warehouse_summary(detail.where(F.col("shipment_date").between(start, end)))
+    return warehouse_summary(detail.where(shipped_between(start, end)))
 
 
 def delivery_status_summary(

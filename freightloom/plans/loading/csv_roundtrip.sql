@@ -1,16 +1,3 @@
-with cells as (
-    select 'warehouses' as target, * from (select columns(*)::text from warehouses)
-        unpivot include nulls (value for column_name in (columns(*)))
-    union all
-    select 'customers', * from (select columns(*)::text from customers)
-        unpivot include nulls (value for column_name in (columns(*)))
-    union all
-    select 'date_dim', * from (select columns(*)::text from date_dim)
-        unpivot include nulls (value for column_name in (columns(*)))
-    union all
-    select 'shipments', * from (select columns(*)::text from shipments)
-        unpivot include nulls (value for column_name in (columns(*)))
-)
 select
     target as table_name, column_name,
     count(cells.target) as row_count,
@@ -18,5 +5,5 @@ select
     count(distinct value) as distinct_count,
     if(kind = 'text', coalesce(sum(length(value)), 0), null)::bigint as total_length
 from ${declared_columns}
-left join cells using (target, column_name)
+left join ${star_cells} as cells using (target, column_name)
 group by target, column_name, kind

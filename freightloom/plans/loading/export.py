@@ -4,9 +4,9 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DateType, DecimalType, StringType, StructField
 
-from freightloom.functions.arithmetic import zero_if_null
+from freightloom.functions.arithmetic import as_column, hundredths, zero_if_null
 from freightloom.operators.reshape import fan_out, stack_named
 from freightloom.operators.views import flat_table
 from freightloom.sources.outputs import Output
@@ -59,17 +59,18 @@ def profile_columns(rows: DataFrame) -> DataFrame:
 
     All columns go through one narrow aggregate of (column, value), so the source is read once.
     """
-    cells = ({"place": n, "value": F.col(name).cast("string")} for n, name in enumerate(rows.columns))
+    cells = ({"place": place, **_as_cell(field)} for place, field in enumerate(rows.schema))
+    is_null = F.isnull("text") & F.isnull("number")
     per_column = (
         rows.select(fan_out(cells))
-        .groupBy("place", "value")
+        .groupBy("place", "text", "number")
         .count()
         .groupBy("place")
         .agg(
             F.sum("count").alias("row_count"),
-            F.sum(F.when(F.isnull("value"), F.col("count"))).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            F.sum(F.length("value") * F.col("count")).alias("total_length"),
+            F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
+            F.sum(F.length("text") * F.col("count")).alias("total_length"),
         )
     )
     figures = F.struct(*per_column.columns[1:])
@@ -91,6 +92,15 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     return per_column.agg(by_place).select(fan_out(report))
 
 
+def _as_cell(field: StructField) -> dict[str, Column]:
+    """A value as either text or a whole number, which is far cheaper to form and to compare."""
+    value, nothing = F.col(field.name), F.lit(None)
+    if isinstance(field.dataType, StringType):
+        return {"text": value, "number": nothing.cast("long")}
+    convert = {DateType: F.unix_date, DecimalType: hundredths}.get(type(field.dataType), as_column)
+    return {"text": nothing.cast("string"), "number": convert(value).cast("long")}
+
+
 def run_flat_file_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

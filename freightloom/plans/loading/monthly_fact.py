@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightloom.functions.dates import ship_month
+from freightloom.functions.dates import date_literal, ship_month, shipped_between
 from freightloom.functions.tallies import tallies
 from freightloom.schemas import SHIPMENTS
 from freightloom.sources.outputs import Output
@@ -24,7 +24,8 @@ def store_by_month(shipments: DataFrame, output_dir: str) -> None:
 def reload_month(shipments: DataFrame, output_dir: str, month: date) -> None:
     """Replace the month that holds this date by its rows in ``shipments``; touch no other."""
     first = month.replace(day=1)
-    rows = shipments.where(F.col("shipment_date").between(first, F.last_day(F.lit(first))))
+    start = date_literal(first)
+    rows = shipments.where(F.col("shipment_date").between(start, F.last_day(start)))
     output = Output(shipments.sparkSession, output_dir)
     output.replace_parts(SHIPMENTS.name, _in_date_order(rows), ship_month(), [first.isoformat()])
     output.publish()
@@ -35,7 +36,7 @@ def read_date_range(spark: SparkSession, output_dir: str, start: date, end: date
     first, last = start.replace(day=1).isoformat(), end.isoformat()
     output = Output(spark, output_dir)
     months = [month for month in output.folders(SHIPMENTS.name) if first <= month <= last]
-    return output.read(SHIPMENTS.name, months).where(F.col("shipment_date").between(start, end))
+    return output.read(SHIPMENTS.name, months).where(shipped_between(start, end))
 
 
 def _in_date_order(shipments: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freightloom.operators.versions import without_copies
 from freightloom.operators.views import flat_table
 from freightloom.plans.loading.calendar import build_calendar
 from freightloom.plans.loading.derive import derive_shipments, is_complete
@@ -25,8 +26,13 @@ def prepare_shipments(
     the sign-off figures ``status_counts`` and ``load_summary``. A rerun replaces them all.
     """
     output = Output(bookings.sparkSession, output_dir)
-    distinct = bookings.distinct()
-    output.replace("facts", derive_shipments(distinct.where(is_complete()), as_of))
+    complete = without_copies(bookings.where(is_complete()), "shipment_id")
+    output.replace_all(
+        {
+            "facts": derive_shipments(complete, as_of),
+            "incomplete_bookings": bookings.where(~is_complete()).distinct(),
+        }
+    )
     facts = output.read("facts")
     exports = {
         "shipments": facts,
@@ -36,13 +42,7 @@ def prepare_shipments(
         "flat_file": flat_table(facts, warehouses, customers),
     }
     output.replace_all(exports, "csv")
-    output.replace_all(
-        {
-            "incomplete_bookings": distinct.where(~is_complete()),
-            "status_counts": status_counts(facts),
-            "load_summary": load_summary(facts),
-        }
-    )
+    output.replace_all({"status_counts": status_counts(facts), "load_summary": load_summary(facts)})
     output.publish()
     return output
 

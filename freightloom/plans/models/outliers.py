@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightloom.functions.arithmetic import hundredths
 from freightloom.functions.status import is_billed, is_paid
 from freightloom.operators.lookup import lookup
 from freightloom.sources.scratch import materialize
@@ -42,9 +43,8 @@ def margin_outliers(shipments: DataFrame, sigmas: int = SIGMAS) -> DataFrame:
         return pa.Table.from_pylist(clipped, pa.schema(dict.fromkeys(_CLIPPED, pa.int64())))
 
     keys = ["warehouse_id", "hundredths"]
-    priced = shipments.where(is_billed() & is_paid()).withColumn(
-        "hundredths", (F.col("profit_margin_pct") * 100).cast("long")
-    )
+    margin = hundredths("profit_margin_pct")
+    priced = shipments.where(is_billed() & is_paid()).withColumn("hundredths", margin)
     histograms = priced.groupBy(keys).count().groupBy("warehouse_id")
     outliers = histograms.applyInArrow(clip, ", ".join(f"{name} long" for name in _CLIPPED))
     return lookup(priced, materialize(outliers, "outliers"), keys, row_id="shipment_id").select(

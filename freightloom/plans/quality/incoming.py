@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightloom.functions.arithmetic import zero_if_null
+from freightloom.operators.lookup import narrowed_to
 from freightloom.operators.reshape import stack_named
 from freightloom.operators.rules import is_valid, judge_shipment_feed
+from freightloom.operators.versions import without_copies
 from freightloom.plans.quality.star_audit import count_violations
 from freightloom.schemas import CUSTOMERS, SHIPMENTS, StarTable
 from freightloom.sources.outputs import Output
@@ -20,7 +22,7 @@ _FEED_TARGETS = {"shipment_feed": SHIPMENTS, "customer_feed": CUSTOMERS}
 def key_audit(incoming: DataFrame, loaded: DataFrame, key: str) -> DataFrame:
     """One row on what would stop a plain insert: keys that are null, repeated or loaded already."""
     rows, has_key = F.col("count"), F.isnotnull(key)
-    taken = loaded.select(key, F.lit(True).alias("is_loaded"))
+    taken = narrowed_to(loaded, incoming, key).select(key, F.lit(True).alias("is_loaded"))
     return (
         incoming.groupBy(key)
         .count()
@@ -45,7 +47,7 @@ def screen_shipment_feed(
     feed: DataFrame, dimensions: Mapping[str, DataFrame], output_dir: str
 ) -> Output:
     """Publish each distinct message in either ``accepted`` or, with its faults, ``quarantine``."""
-    judged = judge_shipment_feed(feed.distinct(), dimensions)
+    judged = judge_shipment_feed(without_copies(feed, "feed_id"), dimensions)
     tables = {"accepted": feed.columns, "quarantine": judged.columns}
     output = Output(feed.sparkSession, output_dir)
     output.forget(*tables)

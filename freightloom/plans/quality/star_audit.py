@@ -1,22 +1,18 @@
 """Audits of a loaded star. Each reads a table once, however many rules it has."""
 
 from collections.abc import Mapping
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightloom.functions import status
-from freightloom.functions.arithmetic import zero_if_null
+from freightloom.functions.arithmetic import hundredths, zero_if_null
 from freightloom.functions.dates import arrival_date
 from freightloom.operators import rules
 from freightloom.operators.reshape import fan_out, stack, stack_named
 from freightloom.schemas import SHIPMENTS, STAR_TABLES, StarTable
 from freightloom.sources.tables import Star, read_star, read_table
 
-# A stored margin has two decimals, so rounding alone can move it this far.
-MARGIN_TOLERANCE = Decimal("0.005")
-
 
 def count_violations(rows: DataFrame, broken: Mapping[str, Column]) -> DataFrame:
     """One row per named condition, also for no rows: ``rule, checked_rows, violations``."""
@@ -66,10 +62,11 @@ def reference_audit(star: Star) -> DataFrame:
 
 def derivation_faults() -> dict[str, Column]:
     """For each derived figure of a shipment, whether it contradicts what it is derived from."""
-    revenue, cost = F.col("freight_revenue_inr"), F.col("operational_cost_inr")
-    profit, margin = F.col("profit_inr"), F.col("profit_margin_pct")
-    # Multiplied through by the revenue, so that no inexact division decides a close case.
-    margin_is_off = F.abs(margin * revenue - profit * 100) > revenue * MARGIN_TOLERANCE
+    revenue, cost = hundredths("freight_revenue_inr"), hundredths("operational_cost_inr")
+    profit, margin = hundredths("profit_inr"), hundredths("profit_margin_pct")
+    # Rounding moves a stored margin by up to half a hundredth. The comparison is multiplied through
+    # by the revenue, so that no inexact division decides a close case.
+    margin_is_off = F.abs(margin * revenue - profit * 10_000) * 2 > revenue
     flag_is_off = ~F.col("on_time_flag").eqNullSafe(status.expected_flag())
     has_amounts = (F.col("shipment_value_inr") != 0) | (revenue != 0) | (cost != 0)
     return {

@@ -11,7 +11,7 @@ from freightloom.operators.lookup import lookup
 from freightloom.schemas import STAR_TABLES
 from freightloom.sources.folders import Folder
 from freightloom.sources.scratch import materialize
-from freightloom.sources.tables import read_table, stream_table
+from freightloom.sources.tables import FILES_PER_BATCH, read_table, stream_table
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
@@ -34,14 +34,13 @@ def read_file_lines(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def stream_lines(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """One table's CSV as a stream of whole files. Pass each batch through ``numbered``."""
     if _is_archived(spark, data_dir, table):
-        return stream_table(spark, data_dir, f"{table}_csv", files_per_batch)
-    reader = spark.readStream.options(**_TEXT_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        # A file's lines may be spread over several parts of the archive, so all are taken at once.
+        return stream_table(spark, data_dir, f"{table}_csv", files_per_batch=None)
+    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
     return _with_origin(reader.text(f"{data_dir}/{table}"))
 
 

@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightloom.schemas import DIMENSIONS, INPUT_SCHEMAS
 
+# A stream works off a backlog in batches of this many files, each of which is saved as progress.
+FILES_PER_BATCH = 1000
+
 
 @dataclass(frozen=True)
 class Star:
@@ -39,7 +42,7 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """An input table as a stream of the files that it has and of those that arrive later."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])

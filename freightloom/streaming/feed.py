@@ -1,33 +1,43 @@
 """The shipment feed as a stream, and the removal of its repeats."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightloom.sources.tables import stream_table
+from freightloom.sources.tables import FILES_PER_BATCH, stream_table
 
-_ARRIVAL = "_arrival"
+# The session setting that limits how long a message id is remembered, such as "3 days".
+REPEAT_HORIZON = "spark.freightloom.repeatHorizon"
 
 
 def stream_feed(
-    spark: SparkSession,
-    data_dir: str,
-    files_per_batch: int | None = None,
-    repeat_horizon: str | None = None,
+    spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The messages of an input folder, now and as they come.
+    """The shipment messages of an input folder, now and as they come."""
+    return stream_table(spark, data_dir, "shipment_feed", files_per_batch)
 
-    Every message id is remembered for good unless there is a ``repeat_horizon`` such as
-    ``"3 days"``. That is a watermark on ``received_at``: it bounds the memory, costs no late
-    version, and only asks that files are picked up no later than that after those that follow them.
-    """
-    feed = stream_table(spark, data_dir, "shipment_feed", files_per_batch)
-    if repeat_horizon is None:
-        return feed
-    arriving = feed.withColumn(_ARRIVAL, F.col("received_at").cast("timestamp"))
-    return arriving.withWatermark(_ARRIVAL, repeat_horizon)
 
+def distinct_messages(feed: DataFrame, *columns: str) -> DataFrame:
+    """The id and these columns of each message once, however often and whenever it is delivered.
+
+    Ids are remembered for good unless the session sets ``REPEAT_HORIZON``. That is a watermark on
+    ``received_at``, not on ``changed_at``: it bounds the state and still admits any late version,
+    provided that no file is picked up more than that long after those that follow it.
+    """
 
-def distinct_messages(feed: DataFrame) -> DataFrame:
-    """Each message once, however often and in whichever batches it is delivered."""
-    identity = ["feed_id", _ARRIVAL] if _ARRIVAL in feed.columns else ["feed_id"]
-    return feed.dropDuplicates(identity).drop(_ARRIVAL)
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A stream's ``dropDuplicates`` would send a whole flood of copies to one task."""
+        for batch in batches:
+            yield batch.take(np.unique(batch["feed_id"], return_index=True)[1])
+
+    horizon = feed.sparkSession.conf.get(REPEAT_HORIZON, None)
+    arrival = [F.col("received_at").cast("timestamp").alias("_arrival")] if horizon else []
+    messages = feed.select("feed_id", *columns, *arrival)
+    messages = messages.mapInArrow(thin_out, messages.schema)
+    if not horizon:
+        return messages.dropDuplicates(["feed_id"])
+    remembered = messages.withWatermark("_arrival", horizon)
+    return remembered.dropDuplicates(["feed_id", "_arrival"]).drop("_arrival")

@@ -100,7 +100,8 @@ def ingest_detail(
         table = F.when(F.isnull("reason"), "detail").otherwise("quarantine")
         output.append_split(rows.withColumn("reason", reason), table, tables)
 
-    return follow(distinct_messages(feed), output_dir, ingest, interval).read("detail")
+    messages = distinct_messages(feed, "changed_at", "received_at", *SHIPMENTS.columns)
+    return follow(messages, output_dir, ingest, interval).read("detail")
 
 
 def run_stream_csv_folder_load(

@@ -22,7 +22,8 @@ def count_hourly_statuses(
     """Keep ``hourly_counts``: the messages of each hour and status, and the late ones among them."""
     is_late = F.col("received_at") > F.col("changed_at") + LATE_AFTER
     counts = (
-        distinct_messages(feed.where(F.isnotnull("delivery_status")))
+        feed.where(F.isnotnull("delivery_status"))
+        .transform(distinct_messages, "changed_at", "received_at", "delivery_status")
         .groupBy(F.window("changed_at", "1 hour").start.alias("hour_start"), "delivery_status")
         .agg(F.count(F.lit(1)).alias("messages"), F.count_if(is_late).alias("late_messages"))
     )
@@ -34,7 +35,8 @@ def track_delay_rate(feed: DataFrame, output_dir: str, interval: str | None = No
     """Keep ``delay_rates``: each warehouse's delayed share over 24 hours, starting every six."""
     period_start = F.window("changed_at", "24 hours", "6 hours").start.alias("period_start")
     rates = (
-        distinct_messages(feed.where(F.isnotnull("warehouse_id") & is_completed()))
+        feed.where(F.isnotnull("warehouse_id") & is_completed())
+        .transform(distinct_messages, "warehouse_id", "changed_at", "delivery_status")
         .groupBy("warehouse_id", period_start)
         .agg(F.count(F.lit(1)).alias("deliveries"), *tallies("delayed"))
         .withColumn("delayed_pct", percent("delayed", "deliveries"))

@@ -10,6 +10,7 @@ from freightloom.functions.arithmetic import ratio
 from freightloom.functions.dates import SECONDS_PER_HOUR, planned_whole_days, seconds_between
 from freightloom.operators.lookup import lookup, narrowed_to
 from freightloom.operators.reshape import stack
+from freightloom.operators.rules import any_null
 from freightloom.operators.versions import VERSION
 from freightloom.sources.keyed import KeyedTable
 from freightloom.sources.outputs import Output
@@ -24,12 +25,13 @@ LONGEST_TRANSIT = timedelta(days=15)
 
 def track_latest_status(feed: DataFrame, output_dir: str, interval: str | None = None) -> DataFrame:
     """Keep ``latest_status``: each shipment's newest version, and how many it has had since when."""
-    shown = F.struct("delivery_status", "warehouse_id", "delivery_date", "changed_at")
+    shown = ["delivery_status", "warehouse_id", "delivery_date", "changed_at"]
     latest = (
-        distinct_messages(feed.dropna(subset=["shipment_id", "delivery_status"]))
+        feed.where(~any_null(["shipment_id", "delivery_status"]))
+        .transform(distinct_messages, "shipment_id", *shown)
         .groupBy("shipment_id")
         .agg(
-            F.max_by(shown, F.struct(*VERSION)).alias("newest"),
+            F.max_by(F.struct(*shown), F.struct(*VERSION)).alias("newest"),
             F.count(F.lit(1)).alias("versions"),
             F.min("changed_at").alias("first_changed_at"),
         )
@@ -46,7 +48,8 @@ def match_arrivals(feed: DataFrame, output_dir: str, interval: str | None = None
     that brings its second half.
     """
     is_relevant = status.has_status(status.IN_TRANSIT) | status.has_arrived()
-    messages = distinct_messages(feed.where(F.isnotnull("shipment_id") & is_relevant))
+    relevant = feed.where(F.isnotnull("shipment_id") & is_relevant)
+    messages = distinct_messages(relevant, "shipment_id", "changed_at", "delivery_status")
 
     def match(batch: DataFrame, output: Output) -> None:
         stored = output.read("messages") if "messages" in output else None
@@ -58,8 +61,7 @@ def match_arrivals(feed: DataFrame, output_dir: str, interval: str | None = None
             transits = stack([transits, _transits(earlier, new), _transits(new, earlier)])
         output.append("transits", transits)
 
-    kept = messages.select("shipment_id", *VERSION, "delivery_status")
-    return follow(kept, output_dir, match, interval).read("transits")
+    return follow(messages, output_dir, match, interval).read("transits")
 
 
 def _within_reach(stored: DataFrame, new: DataFrame) -> DataFrame:

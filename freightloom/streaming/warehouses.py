@@ -81,7 +81,8 @@ def track_dispatch_waves(
     is_dispatch = has_status(IN_TRANSIT) & (F.to_date("changed_at") == F.col("shipment_date"))
     slot = F.window("changed_at", f"{QUIET_MINUTES} minutes").start.alias("slot")
     slots = (
-        distinct_messages(feed.where(F.isnotnull("warehouse_id") & is_dispatch))
+        feed.where(F.isnotnull("warehouse_id") & is_dispatch)
+        .transform(distinct_messages, "warehouse_id", "changed_at", "shipment_value_inr")
         .groupBy("warehouse_id", slot)
         .agg(
             F.min("changed_at").alias("first"),

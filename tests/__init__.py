@@ -1,0 +1 @@
+"""The library's tests. Every name, place and damaged line in them is made up for the test."""

@@ -1,6 +1,8 @@
-"""Comparing a job's result with the plain SQL statement of it."""
+"""Examining a job: its result beside the plain SQL statement of it, and its plan."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -35,6 +37,13 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert all(map(_is_same, got, wanted)), f"{actual.column_names}: {got} != {wanted}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def _types(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, "list" if pa.types.is_list(field.type) else str(field.type))
