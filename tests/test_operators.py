@@ -34,7 +34,7 @@ def skewed(session, hot_key):
 
 def largest_task_share(rows):
     tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
-    return max(tasks.value_counts().field("counts").to_pylist()) / ROWS
+    return max(tasks.value_counts().field("counts").to_pylist()) / len(tasks)
 
 
 @pytest.mark.parametrize(
