@@ -6,8 +6,13 @@ from collections.abc import Sequence
 from datetime import date
 from typing import get_args, get_origin
 
+from pyspark.sql import DataFrame, SparkSession
+
 from freightloom.catalog import jobs
+from freightloom.plans.kpis.procedures import register_sql
 from freightloom.session import build_session
+from freightloom.sources.outputs import Output
+from freightloom.sources.tables import read_star
 
 _PARSERS = {int: int, date: date.fromisoformat, str: str}
 
@@ -23,24 +28,40 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(rows, truncate=False)
 
 
+def sql(spark: SparkSession, data_dir: str, statement: str) -> DataFrame:
+    """Query the star's tables, its detail view and the two parameterised reports in Spark SQL."""
+    register_sql(read_star(spark, data_dir))
+    return spark.sql(statement)
+
+
+def tables(spark: SparkSession, output_dir: str) -> DataFrame:
+    """List where each published table's files are; folders no longer in use have no table."""
+    output = Output(spark, output_dir)
+    used = [(name, path) for name in output for path in output.folders(name).values()]
+    unused = [(None, path) for path in output.unused_folders()]
+    return spark.createDataFrame([*used, *unused], "table string, folder string")
+
+
 def _parser() -> ArgumentParser:
-    """A subcommand for each job, with an option for each of its keyword parameters."""
+    """A subcommand for each job, with an argument for each of its parameters."""
     parser = ArgumentParser("freightloom", description="Jobs on a shipment star schema.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in {"sql": sql, "tables": tables, **jobs()}.items():
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, description=summary, help=summary.replace("%", "%%"))
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
-        for parameter in inspect.signature(job).parameters.values():
-            if parameter.default is not parameter.empty:
-                _add_option(command, parameter)
+        _, *parameters = inspect.signature(job).parameters.values()
+        for parameter in parameters:
+            _add_argument(command, parameter)
         command.add_argument("--save-to", help="a new folder for the result, as Parquet")
         command.add_argument("--rows", type=int, default=20, help="rows to print if not saving")
     return parser
 
 
-def _add_option(command: ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_argument(command: ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.default is parameter.empty:
+        command.add_argument(parameter.name)
+        return
     value_type, *_ = get_args(parameter.annotation) or [parameter.annotation]
     command.add_argument(
         f"--{parameter.name.replace('_', '-')}",

@@ -66,6 +66,21 @@ def lookup(
     return dealt.drop("_lanes").join(copied.drop("_lanes"), [*on, "_salt"], how).drop("_salt")
 
 
+def flag_unknown(rows: DataFrame, column: str, known: DataFrame, *, row_id: str) -> DataFrame:
+    """Add ``unknown_<column>``: whether a non-null value is missing from a table of unique values.
+
+    If those are too many to broadcast, the missing values are worked out first. That shuffles only
+    distinct values, and normally leaves so few that the rows themselves stay where they are.
+    """
+    listed, lists_known = known.toDF(column), fits_broadcast(known)
+    if not lists_known:
+        missing = rows.select(column).distinct().join(listed, column, "left_anti")
+        listed = materialize(missing, "unknown-values")
+    found = lookup(rows, listed.withColumn("_hit", F.lit(True)), [column], row_id=row_id, how="left")
+    is_unknown = F.isnotnull(column) & F.isnull("_hit") if lists_known else F.isnotnull("_hit")
+    return found.select(*rows.columns, is_unknown.alias(f"unknown_{column}"))
+
+
 def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """At least the rows whose key occurs in ``wanted``, without a shuffle.
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightloom.functions.status import CANCELLED, IN_TRANSIT, STATUSES, has_arrived, has_status
-from freightloom.operators.lookup import lookup
+from freightloom.operators.lookup import flag_unknown
 from freightloom.operators.reshape import names_where
 from freightloom.schemas import CUSTOMERS, DATE_DIM, SHIPMENTS, WAREHOUSES, StarTable
 
@@ -21,10 +21,10 @@ SEGMENTS = ("Retail", "E-commerce", "Wholesale", "Enterprise")
 
 # Each referring column of a shipment and the dimension in which its value must exist.
 REFERENCES = {
+    "customer_id": CUSTOMERS,
     "warehouse_id": WAREHOUSES,
     "shipment_date": DATE_DIM,
     "delivery_date": DATE_DIM,
-    "customer_id": CUSTOMERS,
 }
 
 
@@ -82,17 +82,10 @@ def with_unknown_references(
     shipments: DataFrame, dimensions: Mapping[str, DataFrame], row_id: str
 ) -> DataFrame:
     """Add a flag ``unknown_<column>`` for each reference. A null value refers to nothing."""
-    rows = shipments
     for column, table in REFERENCES.items():
-        known = dimensions[table.name].select(
-            F.col(table.key).alias(column), F.lit(True).alias(f"known_{column}")
-        )
-        rows = lookup(rows, known, [column], row_id=row_id, how="left")
-    flags = [
-        (F.isnotnull(column) & F.isnull(f"known_{column}")).alias(f"unknown_{column}")
-        for column in REFERENCES
-    ]
-    return rows.select(*shipments.columns, *flags)
+        known = dimensions[table.name].select(table.key)
+        shipments = flag_unknown(shipments, column, known, row_id=row_id)
+    return shipments
 
 
 def judge_shipment_feed(feed: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:

@@ -16,7 +16,7 @@ from freightloom.functions.arithmetic import zero_if_null
 from freightloom.operators.lookup import shuffle_partitions
 
 # The mean size of a slice, until there are SLICES_PER_TASK slices for each shuffle partition.
-ROWS_PER_SLICE = 200_000
+ROWS_PER_SLICE = 20_000
 SLICES_PER_TASK = 8
 
 
@@ -31,7 +31,7 @@ class SlicedWindow:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> None:
         self._keys = list(keys)
         self._order = list(order)
-        self._cut_count, self._cuts = _draw_cuts(rows.select(*keys, *order))
+        self._cut_count, self._cuts = _draw_cuts(rows.select(*keys, *order), keys)
         self._within = Window.partitionBy(*keys, "_slice").orderBy(*order)
         self._across = Window.partitionBy(*keys).orderBy("_slice")
 
@@ -112,14 +112,19 @@ class SlicedWindow:
         return rows
 
 
-def _draw_cuts(positions: DataFrame) -> tuple[int, Column]:
-    """A bounded number of rows drawn by hash: their number, and the rows as a sorted literal."""
+def _draw_cuts(positions: DataFrame, keys: Sequence[str]) -> tuple[int, Column]:
+    """A bounded number of rows drawn by hash: their number, and the rows as a sorted literal.
+
+    A group drawn only once is no larger than a slice or two, and is left whole.
+    """
     columns = positions.columns
     count, as_json = (
         positions.where(F.pmod(F.xxhash64(*columns), F.lit(ROWS_PER_SLICE)) == 0)
         .distinct()
         .orderBy(F.hash(*columns))
         .limit(SLICES_PER_TASK * shuffle_partitions(positions))
+        .withColumn("_draws", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+        .where(F.col("_draws") > 1)
         .agg(F.count(F.lit(1)), F.to_json(F.collect_list(F.struct(*columns))))
         .first()
     )

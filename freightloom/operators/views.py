@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightloom.functions.tallies import tallies
-from freightloom.operators.lookup import fits_broadcast, lookup
+from freightloom.operators.lookup import fits_broadcast, flag_unknown, lookup
 from freightloom.operators.reshape import add_up
 from freightloom.schemas import FLAT_FILE
-from freightloom.sources.scratch import materialize
-from freightloom.sources.tables import Star, read_tables
+from freightloom.sources.tables import Star, read_table, read_tables
 
 
 @dataclass(frozen=True)
@@ -60,7 +59,8 @@ class ShipmentView:
             if fits_broadcast(customers):
                 facts = facts.join(F.broadcast(customers), "customer_id")
             elif set(by).isdisjoint(customers.columns):
-                facts = _without_unknown_customers(facts, customers)
+                flagged = flag_unknown(facts, "customer_id", customers, row_id="shipment_id")
+                facts = flagged.where(~F.col("unknown_customer_id"))
             else:
                 return add_up(self.per_customer(by, *tallies(*names)), by, names)
         return facts.groupBy(*by).agg(*tallies(*names))
@@ -70,13 +70,6 @@ class ShipmentView:
         return self.customers.select("customer_id", *attributes)
 
 
-def _without_unknown_customers(facts: DataFrame, customers: DataFrame) -> DataFrame:
-    """Finding the unknown ids shuffles nothing but ids, and they are normally few."""
-    unknown = facts.select("customer_id").distinct().join(customers, "customer_id", "left_anti")
-    stored = materialize(unknown, "unknown-customers")
-    return lookup(facts, stored, ["customer_id"], row_id="shipment_id", how="left_anti")
-
-
 def warehouse_attributes(warehouses: DataFrame) -> DataFrame:
     """The dimension under the column names that it has beside a shipment."""
     return warehouses.withColumnRenamed("region", "warehouse_region")
@@ -106,8 +99,12 @@ def flat_table(shipments: DataFrame, warehouses: DataFrame, customers: DataFrame
 
 
 def read_flat_view(spark: SparkSession, data_dir: str) -> ShipmentView:
-    """``flat_view`` of the tables in an input folder."""
-    return flat_view(*read_tables(spark, data_dir, "shipments", "warehouses", "customers"))
+    """``flat_view`` of the star in an input folder or, where there is none, its flat file."""
+    try:
+        tables = read_tables(spark, data_dir, "shipments", "warehouses", "customers")
+    except FileNotFoundError:
+        return ShipmentView(read_table(spark, data_dir, "flat_file"))
+    return flat_view(*tables)
 
 
 def detail_view(star: Star) -> ShipmentView:

@@ -15,7 +15,7 @@ from freightloom.schemas import CUSTOMERS, SHIPMENTS, StarTable
 from freightloom.sources.keyed import KeyedTable
 from freightloom.sources.outputs import Output
 from freightloom.sources.parallel import in_parallel
-from freightloom.sources.scratch import materialize, scratch_folder
+from freightloom.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from freightloom.sources.tables import read_dimensions, read_tables
 
 
@@ -26,8 +26,10 @@ def merge_shipments(
 
     A loaded shipment counts as updated once any version has been applied to it.
     """
-    judged = materialize(judge_shipment_feed(feed, dimensions), "judged-feed")
-    stored = _merge(SHIPMENTS, shipments.withColumn("original", F.lit(True)), judged, output_dir)
+    loaded = shipments.withColumn("original", F.lit(True))
+    with short_lived_scratch(feed.sparkSession):
+        judged = materialize(judge_shipment_feed(feed, dimensions), "judged-feed")
+        stored = _merge(SHIPMENTS, loaded, judged, output_dir)
     return stored.select(*SHIPMENTS.columns, _action(is_updated=F.isnotnull("feed_id")))
 
 

@@ -18,7 +18,7 @@ from freightloom.schemas import DIMENSIONS, SHIPMENTS, STAR_TABLES, StarTable
 from freightloom.sources.csv_lines import read_lines, read_star_lines
 from freightloom.sources.outputs import Output
 from freightloom.sources.parallel import in_parallel
-from freightloom.sources.scratch import materialize, scratch_folder
+from freightloom.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from freightloom.sources.tables import Star
 
 _REJECT_COLUMNS = ("file_name", "line_no", "reason", "line")
@@ -36,18 +36,24 @@ def load_star(lines: Mapping[str, DataFrame], output_dir: str, run_id: str) -> O
     if output.notes.get("loaded") == run_id:
         return output
 
-    def stage_dimension(table: StarTable) -> None:
-        _stage(output, table, judge_lines(lines[table.name], table))
-
-    if output.notes.get("staged") != run_id:
-        output.forget(*(_staged(name) for table in STAR_TABLES for name in _names(table)))
-        in_parallel(spark, *(partial(stage_dimension, table) for table in DIMENSIONS))
-        output.notes["staged"] = run_id
-        output.publish()
+    def judge(table: StarTable) -> DataFrame:
+        return materialize(judge_lines(lines[table.name], table), table.name)
 
-    dimensions = {table.name: output.read(_staged(table.name)) for table in DIMENSIONS}
-    judged = _judge_references(judge_lines(lines[SHIPMENTS.name], SHIPMENTS), dimensions)
-    _stage(output, SHIPMENTS, judged)
+    def stage_dimension(table: StarTable) -> None:
+        _stage(output, table, judge(table))
+
+    def stage_dimensions() -> None:
+        if output.notes.get("staged") != run_id:
+            output.forget(*(_staged(name) for table in STAR_TABLES for name in _names(table)))
+            in_parallel(spark, *(partial(stage_dimension, table) for table in DIMENSIONS))
+            output.notes["staged"] = run_id
+            output.publish()
+
+    with short_lived_scratch(spark):
+        # Parsing the fact's lines needs no dimension, so it does not wait for them.
+        parsed, _ = in_parallel(spark, partial(judge, SHIPMENTS), stage_dimensions)
+        dimensions = {table.name: output.read(_staged(table.name)) for table in DIMENSIONS}
+        _stage(output, SHIPMENTS, _judge_references(parsed, dimensions))
     for table in STAR_TABLES:
         for name in _names(table):
             output.rename(_staged(name), name)
@@ -67,6 +73,14 @@ def quarantine(output: Output) -> DataFrame:
     return stack_named(rejects, "target")
 
 
+def line_accounts(output: Output) -> DataFrame:
+    """For each table of a load, how many lines were loaded and how many rejected for each reason."""
+    loaded = {table.name: output.read(table.name).select(F.lit("loaded")) for table in STAR_TABLES}
+    outcomes = quarantine(output).select("target", F.col("reason").alias("outcome"))
+    counted = outcomes.union(stack_named(loaded, "target")).groupBy("target", "outcome")
+    return counted.agg(F.count(F.lit(1)).alias("lines"))
+
+
 def judge_lines(lines: DataFrame, table: StarTable) -> DataFrame:
     """Typed lines with the first ``reason`` for rejection that each shows by itself, or null."""
     reason = (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightloom.operators.versions import without_copies
 from freightloom.operators.views import flat_table
+from freightloom.plans.loading.bulk_load import line_accounts, load_folder
 from freightloom.plans.loading.calendar import build_calendar
 from freightloom.plans.loading.derive import derive_shipments, is_complete
 from freightloom.plans.loading.summary import load_summary, status_counts
@@ -54,3 +55,12 @@ def run_prepare_shipments(
     tables = read_tables(spark, data_dir, "bookings", "warehouses", "customers")
     output_dir = output_dir or scratch_folder(spark, "prepared")
     return prepare_shipments(*tables, as_of, output_dir).read("facts")
+
+
+def run_bookings_to_star(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Prepare the bookings into ``csv``, load those files into ``star``, and account for all lines."""
+    output_dir = output_dir or scratch_folder(spark, "new-star")
+    run_prepare_shipments(spark, data_dir, f"{output_dir}/csv", as_of)
+    return line_accounts(load_folder(spark, f"{output_dir}/csv", f"{output_dir}/star", run_id=None))

@@ -47,7 +47,7 @@ def screen_shipment_feed(
     feed: DataFrame, dimensions: Mapping[str, DataFrame], output_dir: str
 ) -> Output:
     """Publish each distinct message in either ``accepted`` or, with its faults, ``quarantine``."""
-    judged = judge_shipment_feed(without_copies(feed, "feed_id"), dimensions)
+    judged = without_copies(judge_shipment_feed(feed, dimensions), "feed_id")
     tables = {"accepted": feed.columns, "quarantine": judged.columns}
     output = Output(feed.sparkSession, output_dir)
     output.forget(*tables)

@@ -9,7 +9,7 @@ from freightloom.functions import status
 from freightloom.functions.arithmetic import hundredths, zero_if_null
 from freightloom.functions.dates import arrival_date
 from freightloom.operators import rules
-from freightloom.operators.reshape import fan_out, stack, stack_named
+from freightloom.operators.reshape import computed_once, fan_out, stack, stack_named
 from freightloom.schemas import SHIPMENTS, STAR_TABLES, StarTable
 from freightloom.sources.tables import Star, read_star, read_table
 
@@ -81,8 +81,8 @@ def derivation_faults() -> dict[str, Column]:
 def derivation_audit(shipments: DataFrame) -> DataFrame:
     """The shipments that have one of the ``derivation_faults``, with a flag for each."""
     faults = derivation_faults()
-    flags = [fault.alias(name) for name, fault in faults.items()]
-    return shipments.where(rules.any_of(faults.values())).select("shipment_id", *flags)
+    flagged = shipments.select("shipment_id", computed_once(**faults))
+    return flagged.where(rules.any_of(map(F.col, faults)))
 
 
 def full_audit(star: Star) -> DataFrame:

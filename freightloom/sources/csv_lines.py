@@ -1,31 +1,40 @@
 """Incoming CSV files as numbered lines: ``file_name``, ``line_no`` (from 1) and ``line``.
 
-An input folder holds the CSV of a table either as files under ``<table>/`` or, already numbered,
-as the archive ``<table>_csv.parquet``. Line numbers let a load name every line that it rejects.
+An input folder holds the CSV of a table as ``<table>.csv``, as files under ``<table>/``, as a
+published export, or already numbered as the archive ``<table>_csv.parquet``. Line numbers let a
+load name every line that it rejects.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightloom.operators.lookup import lookup
 from freightloom.schemas import STAR_TABLES
-from freightloom.sources.folders import Folder
+from freightloom.sources.outputs import Output
+from freightloom.sources.parallel import in_parallel
 from freightloom.sources.scratch import materialize
-from freightloom.sources.tables import FILES_PER_BATCH, read_table, stream_table
+from freightloom.sources.tables import FILES_PER_BATCH, locate, read_table, stream_table
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 
 def read_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The numbered lines of one table's CSV in an input folder."""
-    if _is_archived(spark, data_dir, table):
+    place = _locate_csv(spark, data_dir, table)
+    if isinstance(place, Output):
+        return read_file_lines(spark, *place.folders(table).values())
+    if place.endswith(".parquet"):
         return read_table(spark, data_dir, f"{table}_csv")
-    return read_file_lines(spark, f"{data_dir}/{table}")
+    return read_file_lines(spark, place)
 
 
 def read_star_lines(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The numbered lines of all four star tables, by table name."""
-    return {table.name: read_lines(spark, data_dir, table.name) for table in STAR_TABLES}
+    names = [table.name for table in STAR_TABLES]
+    reads = (partial(read_lines, spark, data_dir, name) for name in names)
+    return dict(zip(names, in_parallel(spark, *reads)))
 
 
 def read_file_lines(spark: SparkSession, *paths: str) -> DataFrame:
@@ -37,11 +46,14 @@ def stream_lines(
     spark: SparkSession, data_dir: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """One table's CSV as a stream of whole files. Pass each batch through ``numbered``."""
-    if _is_archived(spark, data_dir, table):
+    place = _locate_csv(spark, data_dir, table)
+    if isinstance(place, Output):
+        raise ValueError(f"The export of {table} in {data_dir} is replaced, not added to; load it.")
+    if place.endswith(".parquet"):
         # A file's lines may be spread over several parts of the archive, so all are taken at once.
         return stream_table(spark, data_dir, f"{table}_csv", files_per_batch=None)
     reader = spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
-    return _with_origin(reader.text(f"{data_dir}/{table}"))
+    return _with_origin(reader.text(place))
 
 
 def numbered(text: DataFrame) -> DataFrame:
@@ -72,5 +84,5 @@ def _with_origin(text: DataFrame) -> DataFrame:
     )
 
 
-def _is_archived(spark: SparkSession, data_dir: str, table: str) -> bool:
-    return Folder(spark, data_dir).has(f"{table}_csv.parquet")
+def _locate_csv(spark: SparkSession, data_dir: str, table: str) -> Output | str:
+    return locate(spark, data_dir, table, f"{table}_csv.parquet", table, f"{table}.csv")

@@ -10,6 +10,8 @@ from freightloom.operators.reshape import stack
 from freightloom.operators.versions import newest
 from freightloom.sources.outputs import Output
 
+IS_REMOVED = "is_removed"
+
 MAX_CHANGE_SETS = 12
 # The base is rewritten only once the changes have grown to this share of its size.
 REWRITE_SHARE = 0.25
@@ -37,12 +39,12 @@ class KeyedTable:
         if change_sets:
             unchanged = rows.join(stack(change_sets), self._keys, "left_anti").select(rows.columns)
             rows = unchanged.unionByName(self._merged(change_sets))
-        return rows.where(~F.col("is_removed")).drop("is_removed")
+        return rows.where(~F.col(IS_REMOVED)).drop(IS_REMOVED)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace one row per key. A true ``is_removed`` column deletes the key."""
-        if "is_removed" not in rows.columns:
-            rows = rows.withColumn("is_removed", F.lit(False))
+        if IS_REMOVED not in rows.columns:
+            rows = rows.withColumn(IS_REMOVED, F.lit(False))
         self._output.append(self._name, rows)
         if len(self._output.folders(self._name)) > MAX_CHANGE_SETS:
             self._compact()
@@ -53,7 +55,7 @@ class KeyedTable:
         if estimated_bytes(stack(change_sets)) < REWRITE_SHARE * estimated_bytes(base):
             self._output.append(self._name, self._merged(change_sets), instead_of=[*layers][1:])
         else:
-            self._output.replace(self._name, self.read().withColumn("is_removed", F.lit(False)))
+            self._output.replace(self._name, self.read().withColumn(IS_REMOVED, F.lit(False)))
 
     def _layers(self) -> dict[str, DataFrame]:
         parts = self._output.folders(self._name)

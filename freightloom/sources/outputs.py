@@ -7,7 +7,7 @@ retention job what may go. An output has one writer at a time.
 """
 
 import json
-from collections.abc import Container, Iterable, Mapping, Sequence
+from collections.abc import Container, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from uuid import uuid4
 
@@ -40,6 +40,9 @@ class Output:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted(self._tables))
+
     def folders(self, name: str) -> dict[str, str]:
         """The path of each part of a table, in the order in which the parts were added."""
         return {part: self._folder / path for part, path in self._tables[name]["parts"].items()}

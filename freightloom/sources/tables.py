@@ -1,10 +1,18 @@
-"""Input tables: ``<data_dir>/<name>.parquet``, read under their declared schemas."""
+"""Finding and reading the input tables.
+
+A ``data_dir`` holds a table either as ``<name>.parquet`` or because a job has published it there,
+so one job's output folder is the next one's input. It may also be several folders separated by
+commas; each table then comes from the first that has it.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from freightloom.schemas import DIMENSIONS, INPUT_SCHEMAS
+from freightloom.sources.folders import Folder
+from freightloom.sources.keyed import IS_REMOVED, KeyedTable
+from freightloom.sources.outputs import Output
 
 # A stream works off a backlog in batches of this many files, each of which is saved as progress.
 FILES_PER_BATCH = 1000
@@ -20,13 +28,30 @@ class Star:
     shipments: DataFrame
 
 
+def locate(spark: SparkSession, data_dir: str, name: str, *entries: str) -> Output | str:
+    """The path of one of the entries that can hold a table, or else the output that has it."""
+    for path in data_dir.split(","):
+        folder = Folder(spark, path)
+        if entry := next(filter(folder.has, entries), None):
+            return folder / entry
+        if name in (output := Output(spark, path)):
+            return output
+    raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table. Its files are listed now, so later arrivals do not change the result."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One table under its declared schema. Files that arrive later do not change the result."""
+    schema, place = INPUT_SCHEMAS[name], locate(spark, data_dir, name, f"{name}.parquet")
+    if isinstance(place, str):
+        return spark.read.schema(schema).parquet(place)
+    rows = place.read(name)
+    if IS_REMOVED in rows.columns:
+        rows = KeyedTable(place, name, schema.names[:1]).read()
+    return rows.select(schema.names)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several input tables, in the order named."""
+    """Several tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
@@ -44,9 +69,10 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
-    """An input table as a stream of the files that it has and of those that arrive later."""
+    """``<name>.parquet`` as a stream of the files that it has and of those that arrive later."""
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    folder, _, entry = locate(spark, data_dir, name, f"{name}.parquet").rpartition("/")
     # A plain path would have to be a folder; a glob also matches a table that is a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{folder}/{{{entry}}}")

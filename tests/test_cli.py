@@ -1,11 +1,21 @@
-"""The command line."""
+"""The command line, and jobs chained through their folders."""
 
 import pytest
 
 from freightloom.catalog import jobs
 from freightloom.cli import main
 from freightloom.sources.outputs import Output
-from tests.builders import calendar_day, customer, shipment, tuples, warehouse, write_tables
+from tests.builders import (
+    booking,
+    calendar_day,
+    csv_text,
+    customer,
+    message,
+    shipment,
+    tuples,
+    warehouse,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -17,6 +27,8 @@ def data_dir(spark, tmp_path):
         warehouses=[warehouse()],
         customers=[customer()],
         date_dim=map(calendar_day, days),
+        bookings=[booking(number, shipment_date=days[0]) for number in (11, 12, 13)],
+        shipment_feed=[message(1, "2026-03-06", shipment(13, "Delayed"))],
     )
 
 
@@ -42,3 +54,35 @@ def test_a_job_publishes_to_the_folder_given(spark, data_dir, tmp_path):
     main(["kpi_report_run", data_dir, "--output-dir", folder, "--names", "monthly_trend"])
     output = Output(spark, folder)
     assert "monthly_trend" in output and "top_customers" not in output
+
+
+def test_each_job_reads_what_the_one_before_has_published(spark, data_dir, tmp_path, capsys):
+    csv, star, merged, flat = (str(tmp_path / name) for name in ("csv", "star", "merged", "flat"))
+    main(["prepare_shipments", data_dir, "--output-dir", csv])
+    main(["star_bulk_load", csv, "--output-dir", star])
+    main(["shipment_upsert", f"{star},{data_dir}", "--output-dir", merged])
+    main(["flat_file_export", f"{merged},{star}", "--output-dir", flat])
+    bars = tuples(jobs()["status_breakdown"](spark, flat))
+    assert bars[:2] == [(1, "Delivered", 2), (2, "Delayed", 1)]
+
+    main(["tables", flat])
+    assert f"{flat}/data/flat_file-" in capsys.readouterr().out
+
+
+def test_single_csv_files_load_and_answer_sql(spark, tmp_path, capsys):
+    tables = {
+        "warehouses": [warehouse()],
+        "customers": [customer()],
+        "date_dim": [calendar_day("2026-03-02")],
+        "shipments": [shipment(1, "In Transit", revenue="123.45")],
+    }
+    for name, rows in tables.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(csv_text(rows)))
+    main(["star_bulk_load", str(tmp_path), "--output-dir", f"{tmp_path}/star", "--rows", "0"])
+    main(["sql", f"{tmp_path}/star", "SELECT * FROM delivery_status_summary(region => 'South')"])
+    assert "123.45" in capsys.readouterr().out
+
+
+def test_a_missing_table_is_named(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table shipments"):
+        main(["status_counts", str(tmp_path)])
