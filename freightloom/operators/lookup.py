@@ -76,7 +76,8 @@ def flag_unknown(rows: DataFrame, column: str, known: DataFrame, *, row_id: str)
     if not lists_known:
         missing = rows.select(column).distinct().join(listed, column, "left_anti")
         listed = materialize(missing, "unknown-values")
-    found = lookup(rows, listed.withColumn("_hit", F.lit(True)), [column], row_id=row_id, how="left")
+    marked = listed.withColumn("_hit", F.lit(True))
+    found = lookup(rows, marked, [column], row_id=row_id, how="left")
     is_unknown = F.isnotnull(column) & F.isnull("_hit") if lists_known else F.isnotnull("_hit")
     return found.select(*rows.columns, is_unknown.alias(f"unknown_{column}"))
 

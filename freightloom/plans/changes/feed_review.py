@@ -14,7 +14,7 @@ from freightloom.sources.tables import read_table, read_tables
 
 
 def feed_reconciliation(shipments: DataFrame, feed: DataFrame) -> DataFrame:
-    """For each shipment in the feed, how its newest version, valid or not, differs from the fact."""
+    """How each shipment's newest version in the feed, valid or not, differs from the fact."""
     keyed = feed.where(F.isnotnull("shipment_id")).select(*SHIPMENTS.columns, *VERSION)
     loaded = narrowed_to(shipments, keyed, "shipment_id").select(
         "shipment_id", F.struct(*SHIPMENTS.attributes).alias("loaded")

@@ -21,7 +21,7 @@ SCORE_LEVELS = 5
 
 
 def customer_profit_ranking(customers: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Every customer's rank by profit, and the profit earned with all who rank as well or better."""
+    """Every customer's rank by profit, and the profit from all who rank as well or better."""
     earned = shipments.where(is_billed()).groupBy("customer_id").agg(*tallies("total_profit"))
     everyone = customers.join(earned, "customer_id", "left").select(
         "customer_id", zero_if_null("total_profit").alias("total_profit")

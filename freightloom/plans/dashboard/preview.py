@@ -40,8 +40,8 @@ def kpi_cards(cells: DataFrame) -> DataFrame:
         ),
     }
     rows = (
-        {"position": position, "title": title, "value": F.col(figure).cast("double"), "label": label}
-        for position, (title, (figure, label)) in enumerate(cards.items(), start=1)
+        {"position": place, "title": title, "value": F.col(figure).cast("double"), "label": label}
+        for place, (title, (figure, label)) in enumerate(cards.items(), start=1)
     )
     return _headline(cells).select(fan_out(rows))
 

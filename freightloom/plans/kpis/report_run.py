@@ -57,7 +57,8 @@ def publish_reports(
     if output.notes.get("run") != run:
         output.forget(*REPORTS)
         inactive = inactive_customers(star.customers, star.shipments)
-        output.replace_all({DETAIL_VIEW: register_detail_view(star), "inactive_customers": inactive})
+        snapshot = {DETAIL_VIEW: register_detail_view(star), "inactive_customers": inactive}
+        output.replace_all(snapshot)
         output.notes["run"] = run
         output.publish()
 

@@ -38,8 +38,10 @@ days as (
             when least(shipment_value_inr, freight_revenue_inr, operational_cost_inr) < 0
                 or actual_transit_days < 0
                 then 'check'
-            when (warehouse_id, 'loaded') not in (select warehouse_id, outcome from judged_warehouses)
-                or (customer_id, 'loaded') not in (select customer_id, outcome from judged_customers)
+            when (warehouse_id, 'loaded')
+                    not in (select warehouse_id, outcome from judged_warehouses)
+                or (customer_id, 'loaded')
+                    not in (select customer_id, outcome from judged_customers)
                 or shipment_date not in (from days)
                 or delivery_date not in (from days)
                 then 'foreign_key'

@@ -74,7 +74,7 @@ def quarantine(output: Output) -> DataFrame:
 
 
 def line_accounts(output: Output) -> DataFrame:
-    """For each table of a load, how many lines were loaded and how many rejected for each reason."""
+    """For each table of a load, the lines that were loaded and those rejected for each reason."""
     loaded = {table.name: output.read(table.name).select(F.lit("loaded")) for table in STAR_TABLES}
     outcomes = quarantine(output).select("target", F.col("reason").alias("outcome"))
     counted = outcomes.union(stack_named(loaded, "target")).groupBy("target", "outcome")

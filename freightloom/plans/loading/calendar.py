@@ -21,7 +21,7 @@ def build_calendar(shipments: DataFrame, last_ship_date: date | None = None) ->
     span = shipments.agg(
         F.min("shipment_date").alias("first"), F.date_add(last, DELIVERY_TAIL_DAYS).alias("last")
     )
-    days = span.where(F.col("first") <= F.col("last")).select(each_day("first", "last").alias("date"))
+    days = span.where("first <= last").select(each_day("first", "last").alias("date"))
     return days.select(
         "date",
         F.year("date").alias("year"),

@@ -11,7 +11,8 @@ with checked as materialized (
         case
             when outcome != 'ok' then outcome
             when lacks_value then 'missing_value'
-            when field['customer_segment'] not in ('Retail', 'E-commerce', 'Wholesale', 'Enterprise')
+            when field['customer_segment']
+                    not in ('Retail', 'E-commerce', 'Wholesale', 'Enterprise')
                 or field['month']::int not between 1 and 12
                 or field['quarter']::int not between 1 and 4
                 or field['shipment_value_inr']::decimal(12, 2) < 0

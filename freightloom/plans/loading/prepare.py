@@ -60,7 +60,7 @@ def run_prepare_shipments(
 def run_bookings_to_star(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Prepare the bookings into ``csv``, load those files into ``star``, and account for all lines."""
+    """Prepare the bookings as CSV, load those files as a new star, and account for every line."""
     output_dir = output_dir or scratch_folder(spark, "new-star")
     run_prepare_shipments(spark, data_dir, f"{output_dir}/csv", as_of)
     return line_accounts(load_folder(spark, f"{output_dir}/csv", f"{output_dir}/star", run_id=None))

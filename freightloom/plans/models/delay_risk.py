@@ -56,10 +56,10 @@ class DelayModel:
         return cls(Baseline(**output.notes["baseline"]), *weights)
 
     def score(self, flat_rows: DataFrame) -> DataFrame:
-        """Add ``delay_probability`` and ``predicted_days``, using only what is known at dispatch."""
-        base = self.baseline
+        """Add ``delay_probability`` and ``predicted_days``, from what is known at dispatch."""
+        base, customers = self.baseline, self.customer_weights
         rows = _with_log_odds(flat_rows, base.log_odds, self.factor_weights)
-        rows = lookup(rows, self.customer_weights, ["customer_id"], row_id="shipment_id", how="left")
+        rows = lookup(rows, customers, ["customer_id"], row_id="shipment_id", how="left")
         risk = F.col("delay_probability")
         plan = F.when(_has_plan(), F.col("planned_transit_days")).otherwise(base.usual_plan_days)
         overrun = risk * base.overrun_if_delayed + (1 - risk) * base.overrun_if_punctual
@@ -198,7 +198,7 @@ def run_transit_time_model(
     output_dir: str | None = None,
     trained_until: date = DEFAULT_TRAINED_UNTIL,
 ) -> DataFrame:
-    """Predict later shipments' transit times as their plan plus the overrun that their risk implies."""
+    """Predict later shipments' transit as their plan plus the overrun that their risk implies."""
     scored = _backtest(spark, data_dir, output_dir, trained_until)
     return scored.select(
         "shipment_id", "planned_transit_days", "actual_transit_days", "predicted_days"

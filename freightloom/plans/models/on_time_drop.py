@@ -104,7 +104,7 @@ def _cells(detail: ShipmentView, start: Column) -> DataFrame:
 
 
 def _credit_to_slices(cells: DataFrame) -> DataFrame:
-    """Each cell's figures under its most telling slice. Of equal slices the simpler one is named."""
+    """Each cell's figures under its most telling slice. Of equal slices the simpler one wins."""
     around = (
         {
             "choice": number,

@@ -1,7 +1,8 @@
 from (
     select
         count(*) as checked_rows,
-        count(*) filter (customer_segment not in ('Retail', 'E-commerce', 'Wholesale', 'Enterprise'))
+        count(*)
+            filter (customer_segment not in ('Retail', 'E-commerce', 'Wholesale', 'Enterprise'))
             as segment_domain
     from customers
     union all by name

@@ -3,7 +3,8 @@ select
     profit_inr != freight_revenue_inr - operational_cost_inr as bad_profit,
     if(
         freight_revenue_inr > 0,
-        100 * profit_inr not between (profit_margin_pct - 0.005) * freight_revenue_inr::decimal(20, 2)
+        100 * profit_inr
+            not between (profit_margin_pct - 0.005) * freight_revenue_inr::decimal(20, 2)
             and (profit_margin_pct + 0.005) * freight_revenue_inr::decimal(20, 2),
         profit_margin_pct != 0
     ) as bad_margin,

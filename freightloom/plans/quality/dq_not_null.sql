@@ -3,13 +3,17 @@ with filled as (
     from (
         select
             count(*) as checked_rows,
-            count(columns(* exclude (feed_id, changed_at, received_at, delivery_date, on_time_flag)))
+            count(columns(
+                * exclude (feed_id, changed_at, received_at, delivery_date, on_time_flag)
+            ))
         from shipment_feed
     ) unpivot (present for column_name in (columns(* exclude (checked_rows))))
     union all
     select 'customer_feed', *
     from (
-        select count(*) as checked_rows, count(columns(* exclude (feed_id, changed_at, received_at)))
+        select
+            count(*) as checked_rows,
+            count(columns(* exclude (feed_id, changed_at, received_at)))
         from customer_feed
     ) unpivot (present for column_name in (columns(* exclude (checked_rows))))
 )

@@ -18,7 +18,8 @@ with judged as (
             as unknown_date,
         warehouse_id is not null and warehouse_id not in (select warehouse_id from warehouses)
             as unknown_warehouse,
-        least(shipment_value_inr, freight_revenue_inr, operational_cost_inr, actual_transit_days) < 0
+        least(shipment_value_inr, freight_revenue_inr, operational_cost_inr) < 0
+            or actual_transit_days < 0
             or planned_transit_days <= 0
             as value_range
     from shipment_feed

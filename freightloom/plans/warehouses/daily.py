@@ -97,11 +97,8 @@ def smoothed_daily_volume(shipments: DataFrame) -> DataFrame:
         daily_tallies(shipments, "shipments")
         .withColumn("until", until)
         .select("*", each_day("date", "until").alias("day"))
-        .select(
-            "warehouse_id",
-            F.col("day").alias("date"),
-            F.when(F.col("day") == F.col("date"), F.col("shipments")).otherwise(0).alias("shipments"),
-        )
+        .withColumn("shipments", F.when(F.col("day") == F.col("date"), F.col("shipments")))
+        .withColumns({"date": F.col("day"), "shipments": zero_if_null("shipments")})
         .withColumn("age", F.row_number().over(in_time) - 1)
     )
 

@@ -1,4 +1,6 @@
-with grid as (select warehouse_id, unnest((select list(date) from date_dim)) as date from warehouses)
+with grid as (
+    select warehouse_id, unnest((select list(date) from date_dim)) as date from warehouses
+)
 select
     grid.*,
     count(shipment_id) as open_shipments,

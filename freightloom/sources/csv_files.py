@@ -15,7 +15,7 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # The reader tells "" from an empty field only if null has a spelling of its own.
-_NULL_SPELLING = "￿null"
+_NULL_SPELLING = "\uffffnull"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -51,7 +51,8 @@ class Output:
         """A table, or only the chosen parts of it; the others are not even listed."""
         table = self._tables[name]
         schema = StructType.fromJson(table["schema"])
-        paths = [path for part, path in self.folders(name).items() if parts is None or part in parts]
+        folders = self.folders(name)
+        paths = [folders[part] for part in folders if parts is None or part in parts]
         if table["format"] == "csv":
             return read_csv(self.spark, schema, *paths)
         return self.spark.read.schema(schema).parquet(*paths)
@@ -71,7 +72,7 @@ class Output:
         in_parallel(self.spark, *writes)
 
     def append(self, name: str, rows: DataFrame, instead_of: Iterable[str] = ()) -> DataFrame:
-        """Add the rows to a table as a new part, in place of any named, and return them as stored."""
+        """Add the rows to a table as a part, in place of any named, and return them as stored."""
         path = _new_path(name)
         rows.write.parquet(self._folder / path)
         self._record(name, rows, {**self._parts(name, without=instead_of), path: path})

@@ -19,7 +19,7 @@ LATE_AFTER = timedelta(hours=1)
 def count_hourly_statuses(
     feed: DataFrame, output_dir: str, interval: str | None = None
 ) -> DataFrame:
-    """Keep ``hourly_counts``: the messages of each hour and status, and the late ones among them."""
+    """Keep ``hourly_counts``: the messages of each hour and status, and how many came late."""
     is_late = F.col("received_at") > F.col("changed_at") + LATE_AFTER
     counts = (
         feed.where(F.isnotnull("delivery_status"))

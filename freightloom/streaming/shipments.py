@@ -1,4 +1,4 @@
-"""Following each shipment through the feed: where it stands, how long it took, whether it is late."""
+"""Each shipment in the feed: where it stands, how long it took and whether it is late."""
 
 from datetime import timedelta
 
@@ -24,7 +24,7 @@ LONGEST_TRANSIT = timedelta(days=15)
 
 
 def track_latest_status(feed: DataFrame, output_dir: str, interval: str | None = None) -> DataFrame:
-    """Keep ``latest_status``: each shipment's newest version, and how many it has had since when."""
+    """Keep ``latest_status``: each shipment's newest version, and how many it has had."""
     shown = ["delivery_status", "warehouse_id", "delivery_date", "changed_at"]
     latest = (
         feed.where(~any_null(["shipment_id", "delivery_status"]))

@@ -22,7 +22,8 @@ SHIP_DATES = [
     *(date(2026, 3, 31) - timedelta(days) for days in (0, 1, 3, 30, 31)),
     date(2019, 2, 28),
 ]
-NAMES = ["Twin", "Twin", "twin", "Twin ", 'A, "B"', "C:\\", "\u00e9", "e\u0301", "📦" * 100, "", "a\nb"]
+NAMES = ["Twin", "Twin", "twin", "Twin ", 'A, "B"', "C:\\", "\u00e9", "e\u0301"]
+NAMES += ["📦" * 100, "", "a\nb"]
 
 BAD_FIELDS = {
     "shipment_id": ["7.0", " 7", "+7", "007", "-0", "9223372036854775808", "\u0667", "", '""'],

@@ -61,7 +61,10 @@ def test_a_moved_shipment_empties_its_month_and_leaves_other_months_alone(spark,
     loaded = frame(spark, "shipments", [shipment(n, day=f"2026-0{n}-15") for n in (1, 2, 3)])
     _, january = refresh()
     totals, january_after = refresh(message(1, "2026-04-01", shipment(2, day="2026-03-01")))
-    assert sorted(tuples(totals, "ship_month", "shipments")) == [("2026-01-01", 1), ("2026-03-01", 2)]
+    assert sorted(tuples(totals, "ship_month", "shipments")) == [
+        ("2026-01-01", 1),
+        ("2026-03-01", 2),
+    ]
     assert january_after == january
 
 

@@ -38,7 +38,8 @@ def test_tied_customers_share_rank_and_cumulative_profit(spark):
     rows = [shipment(n, customer=n, profit=profit) for n, profit in enumerate([60, 30, 30, -20])]
     star = star_around(spark, rows, customers=map(customer, range(5)))
     ranked = ranking.customer_profit_ranking(star.customers, star.shipments).orderBy("customer_id")
-    assert tuples(ranked, "rnk", "cumulative_pct") == [(1, 60), (2, 120), (2, 120), (5, 100), (4, 120)]
+    expected = [(1, 60), (2, 120), (2, 120), (5, 100), (4, 120)]
+    assert tuples(ranked, "rnk", "cumulative_pct") == expected
 
 
 def test_a_shipment_is_open_from_its_ship_date_until_the_day_before_delivery(spark):
@@ -56,7 +57,8 @@ def test_a_shipment_is_open_from_its_ship_date_until_the_day_before_delivery(spa
 def test_the_smoothed_volume_follows_its_recurrence_over_decades(spark):
     counts = {age: 1 + age % 5 for age in [0, *range(505, 520), 1023, 1024, 9000]}
     days = [date(2000, 1, 1) + timedelta(age) for age, n in counts.items() for _ in range(n)]
-    series = daily.smoothed_daily_volume(frame(spark, "shipments", [shipment(0, day=d) for d in days]))
+    rows = frame(spark, "shipments", [shipment(0, day=day) for day in days])
+    series = daily.smoothed_daily_volume(rows)
     expected = [counts[0]]
     for age in range(1, 9001):
         expected.append(0.2 * counts.get(age, 0) + 0.8 * expected[-1])

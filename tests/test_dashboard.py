@@ -39,7 +39,8 @@ def test_card_labels_round_halves_to_even(spark, tmp_path):
     statuses = ["Delivered"] * 100 + ["Delayed"] * 1500
     rows = [shipment(n, s, revenue="78.12", margin="12.35") for n, s in enumerate(statuses)]
     rows[0]["freight_revenue_inr"] = "86.12"
-    folder = write_tables(tmp_path, shipments=rows, warehouses=[warehouse()], customers=[customer()])
+    dimensions = {"warehouses": [warehouse()], "customers": [customer()]}
+    folder = write_tables(tmp_path, shipments=rows, **dimensions)
     assert tuples(preview.run_kpi_cards(spark, folder), "value", "label") == [
         (1600.0, "1,600"),
         (6.25, "6.2%"),

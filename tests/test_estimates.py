@@ -35,7 +35,8 @@ def test_percentiles_occur_in_the_data_and_are_close_in_rank(spark, data_dir):
     billed = query(
         data_dir,
         """select customer_segment, freight_revenue_inr::double as revenue
-           from shipments join customers using (customer_id) where delivery_status != 'Cancelled'""",
+           from shipments join customers using (customer_id)
+           where delivery_status != 'Cancelled'""",
     ).to_pandas()
     result = sketches.run_approx_revenue_percentiles(spark, data_dir).collect()
     assert len(result) == 5 * billed.customer_segment.nunique()

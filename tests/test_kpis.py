@@ -35,7 +35,8 @@ def test_namesake_warehouses_merge_and_a_half_rounds_up(spark):
 def test_growth_reaches_over_empty_months_and_is_null_after_no_revenue(spark):
     revenue = {"2025-12-31": 200, "2026-01-01": 100, "2026-03-01": 0, "2026-04-01": 50}
     rows = [shipment(0, day=day, revenue=amount) for day, amount in revenue.items()]
-    trend = reports.monthly_trend(detail(spark, [*rows, shipment(1, "Cancelled", day="2026-02-01")]))
+    rows.append(shipment(1, "Cancelled", day="2026-02-01"))
+    trend = reports.monthly_trend(detail(spark, rows))
     assert tuples(trend.drop("ship_year", "ship_month_num", "total_revenue", "total_profit")) == [
         ("Dec-2025", 12.5, None, None),
         ("Jan-2026", 25.0, "-100.00", -50.0),
@@ -79,7 +80,7 @@ def test_a_period_includes_both_its_ends_and_every_status(spark):
         (procedures.delivery_status_summary, "'Velmora Hub', 'Moon'", ["Velmora Hub", "Moon"]),
     ],
 )
-def test_sql_callers_get_what_python_callers_get(spark, data_sets, report, sql_arguments, arguments):
+def test_sql_and_python_callers_get_the_same(spark, data_sets, report, sql_arguments, arguments):
     star = read_star(spark, str(data_sets / "sf0.001"))
     procedures.register_sql(star)
     from_sql = spark.sql(f"SELECT * FROM {report.__name__}({sql_arguments})")

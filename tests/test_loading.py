@@ -40,7 +40,8 @@ def written_lines(output, name):
 
 def test_the_roll_decides_status_flag_transit_and_money(spark):
     rolls = ["0.0299", "0.0300", "0.0500", "0.2000"]
-    shown = ["delivery_status", "on_time_flag", "delivery_date", "freight_revenue_inr", "profit_inr"]
+    shown = ["delivery_status", "on_time_flag", "delivery_date"]
+    shown += ["freight_revenue_inr", "profit_inr"]
     assert derived(spark, [booking(1, status_roll=roll) for roll in rolls], *shown) == [
         ("Cancelled", False, None, "0.00", "0.00"),
         ("Returned", False, "2026-06-06", "100.00", "30.00"),

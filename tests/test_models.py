@@ -20,7 +20,8 @@ from tests.comparison import query
 
 COMPLETED = """
     select shipment_id, warehouse_id, customer_id, shipment_date < '2026-01-01' as is_past,
-        delivery_status = 'Delayed' as late, (actual_transit_days - planned_transit_days)::double as y
+        delivery_status = 'Delayed' as late,
+        (actual_transit_days - planned_transit_days)::double as y
     from shipments where delivery_status in ('Delivered', 'Delayed')
 """
 
@@ -86,13 +87,13 @@ def test_adjusted_delays_are_the_ridge_solution(
     monkeypatch.setattr(adjusted_delay, "DENSE_LIMIT", dense_limit)
     folder = awkward_dir if source == "awkward" else str(data_sets / source)
     rows = query(folder, COMPLETED).to_pandas()
-    design = np.hstack(
-        [rows[[name]].to_numpy() == np.unique(rows[name]) for name in ("warehouse_id", "customer_id")]
-    ).astype(float)
+    ids = [rows[[name]].to_numpy() for name in ("warehouse_id", "customer_id")]
+    design = np.hstack([column == np.unique(column) for column in ids]).astype(float)
     penalised = design.T @ design + 10 * np.eye(design.shape[1])
     effects = np.linalg.solve(penalised, design.T @ (rows.y - rows.y.mean()))
 
-    result = local(adjusted_delay.run_warehouse_adjusted_delay(spark, folder).orderBy("warehouse_id"))
+    fitted = adjusted_delay.run_warehouse_adjusted_delay(spark, folder)
+    result = local(fitted.orderBy("warehouse_id"))
     plain = rows.groupby("warehouse_id").y
     assert list(result.shipments) == list(plain.size())
     assert np.allclose(result.avg_delay_days, plain.mean(), rtol=0, atol=1e-12)
@@ -113,7 +114,8 @@ def test_tariffs_are_the_least_squares_solution(spark, data_dir):
         rates, [residual], *_ = np.linalg.lstsq(group[["one", "value", "days"]], group.revenue)
         r_squared = 1 - residual / (group.revenue.var(ddof=0) * len(group))
         expected[segment] = pytest.approx([len(group), *rates, r_squared], rel=1e-8)
-    assert {name: fit for name, *fit in tuples(run_freight_price_model(spark, data_dir))} == expected
+    tariffs = tuples(run_freight_price_model(spark, data_dir))
+    assert {segment: fit for segment, *fit in tariffs} == expected
 
 
 def test_a_tariff_is_null_exactly_when_it_is_not_unique(spark):
@@ -128,7 +130,8 @@ def test_a_tariff_is_null_exactly_when_it_is_not_unique(spark):
         for number, segment in enumerate(points)
         for value, days, revenue in points[segment]
     ]
-    star = star_around(spark, rows, customers=[customer(n, segment=s) for n, s in enumerate(points)])
+    customers = [customer(number, segment=segment) for number, segment in enumerate(points)]
+    star = star_around(spark, rows, customers=customers)
     assert sorted(tuples(freight_price_model(star.shipments, star.customers))) == [
         ("collinear", 3, None, None, None, None),
         ("flat rate", 3, 5, 0, 0, None),
@@ -202,7 +205,8 @@ def test_clusters_are_settled_and_tighter_than_a_split_at_the_medians(spark, dat
 @pytest.mark.parametrize("revenues, clusters", [([5, 5, 5], 1), ([5, 5, 900], 2)])
 def test_there_are_no_more_clusters_than_kinds_of_customer(spark, revenues, clusters):
     star = star_around(spark, [shipment(n, customer=n, revenue=r) for n, r in enumerate(revenues)])
-    assert len(set(tuples(customer_clusters(star.customers, star.shipments), "cluster"))) == clusters
+    assigned = tuples(customer_clusters(star.customers, star.shipments), "cluster")
+    assert len(set(assigned)) == clusters
 
 
 @pytest.fixture(scope="module")

@@ -67,7 +67,7 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch, r
 def test_any_text_survives_the_csv_round_trip(spark, tmp_path):
     # Made-up names, chosen to trip a CSV writer or reader.
     names = ["", " ", " a ", '"', '""', '\\"', "a\\", "a,b", "a\nb", "a\r\nb", "\r", "#", "null"]
-    names += ["\0", "a\0b", "\t", "﻿a", "é", "📦", " ", "x" * 100_000]
+    names += ["\0", "a\0b", "\t", "\ufeffa", "e\u0301", "📦", "\u2028", "x" * 100_000]
     rows = [customer(number, name, region=name) for number, name in enumerate(names)]
     written = frame(spark, "customers", [*rows, dict.fromkeys(CUSTOMERS.columns)])
     write_csv(written, str(tmp_path / "names"))

@@ -67,7 +67,8 @@ def test_a_batch_published_just_before_a_stop_is_not_applied_again(catch_up, mon
         publish(output)
         raise OSError("simulated stop")
 
-    pair = [message(1, "2026-03-02", shipment(1, "In Transit")), message(2, "2026-03-03", shipment(1))]
+    dispatch = message(1, "2026-03-02", shipment(1, "In Transit"))
+    pair = [dispatch, message(2, "2026-03-03", shipment(1))]
     publish = Output.publish
     with monkeypatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
         patch.setattr(Output, "publish", publish_and_die)
@@ -98,7 +99,8 @@ def test_a_repeat_horizon_drops_repeats_but_no_late_version(session, catch_up):
     first = message(1, "2026-03-02 08:00", shipment(1))
     much_later = message(2, "2026-04-02 08:00", shipment(2))
     delayed = message(3, "2026-03-02 08:30", shipment(3), received_at="2026-04-02 09:00")
-    counts = catch_up(monitors.count_hourly_statuses, [first, much_later], [first], [first, delayed])
+    files = [[first, much_later], [first], [first, delayed]]
+    counts = catch_up(monitors.count_hourly_statuses, *files)
     assert sorted(tuples(counts, "hour_start", "messages", "late_messages")) == [
         ("2026-03-02 08:00:00", 2, 1),
         ("2026-04-02 08:00:00", 1, 0),
