@@ -29,13 +29,9 @@ def read_headers(lines: DataFrame, table: StarTable) -> DataFrame:
     )
 
 
-def bind_fields(lines: DataFrame, table: StarTable, headers: DataFrame | None = None) -> DataFrame:
-    """Each data line with ``well_formed`` and, if it is, the text of each of the table's columns.
-
-    ``headers`` defaults to ``read_headers`` of the same lines.
-    """
-    if headers is None:
-        headers = materialize(read_headers(lines, table), "headers")
+def bind_fields(lines: DataFrame, table: StarTable) -> DataFrame:
+    """Each data line with ``well_formed`` and, if it is, the text of each column of the table."""
+    headers = materialize(read_headers(lines, table), "headers")
     data = lines.where(F.col("line_no") != 1)
     well_formed = F.isnotnull("places") & F.size("fields").eqNullSafe(len(table.columns))
     texts = [
@@ -54,7 +50,7 @@ def value_of(table: StarTable, column: str) -> Column:
     return typed_value(F.col(column), table.schema[column].dataType, table.lengths.get(column))
 
 
-def type_lines(lines: DataFrame, table: StarTable, headers: DataFrame | None = None) -> DataFrame:
+def type_lines(lines: DataFrame, table: StarTable) -> DataFrame:
     """Each data line with its ``outcome`` and the typed columns, which are null unless it is ok."""
     values = {f"typed_{column}": value_of(table, column) for column in table.columns}
     has_bad_value = any_of(
@@ -64,7 +60,7 @@ def type_lines(lines: DataFrame, table: StarTable, headers: DataFrame | None = N
     is_ok = F.col("outcome") == OK
     typed = [F.when(is_ok, F.col(f"typed_{column}")).alias(column) for column in table.columns]
     return (
-        bind_fields(lines, table, headers)
+        bind_fields(lines, table)
         .select("*", computed_once(**values))
         .withColumn("outcome", outcome)
         .select(*LINE_COLUMNS, "outcome", *typed)

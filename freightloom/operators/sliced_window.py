@@ -16,7 +16,7 @@ from freightloom.functions.arithmetic import zero_if_null
 from freightloom.operators.lookup import shuffle_partitions
 
 # The mean size of a slice, until there are SLICES_PER_TASK slices for each shuffle partition.
-ROWS_PER_SLICE = 20_000
+ROWS_PER_SLICE = 5_000
 SLICES_PER_TASK = 8
 
 

@@ -44,26 +44,30 @@ class ShipmentView:
 
         They are taken before the customer join, where the largest customer is then only a few rows.
         """
-        own = [column for column in by if column in self.facts.columns and column != "customer_id"]
-        groups = self.facts.groupBy("customer_id", *own).agg(*aggregates)
+        groups = self.facts.groupBy("customer_id", *self._own(by)).agg(*aggregates)
         return groups if self.customers is None else groups.join(self._customers(by), "customer_id")
 
     def totals(self, by: Sequence[str], names: Sequence[str]) -> DataFrame:
         """The named tallies for each group that has shipments; a single row if ``by`` is empty.
 
-        No shipment row is shuffled, whether or not the customers are few enough to broadcast.
+        Customers that fit are broadcast. Otherwise the join is avoided if it would only filter, and
+        follows the aggregation if that leaves few rows per customer. Finer groups would be about as
+        many as the shipments, so for them a salted join is the cheaper way.
         """
-        facts = self.facts
-        if self.customers is not None:
-            customers = self._customers(by)
-            if fits_broadcast(customers):
-                facts = facts.join(F.broadcast(customers), "customer_id")
-            elif set(by).isdisjoint(customers.columns):
-                flagged = flag_unknown(facts, "customer_id", customers, row_id="shipment_id")
-                facts = flagged.where(~F.col("unknown_customer_id"))
-            else:
-                return add_up(self.per_customer(by, *tallies(*names)), by, names)
-        return facts.groupBy(*by).agg(*tallies(*names))
+        is_costly = self.customers is not None and not fits_broadcast(self._customers(by))
+        own = self._own(by)
+        if is_costly and len(own) == len(by):
+            known = self._customers(by)
+            rows = flag_unknown(self.facts, "customer_id", known, row_id="shipment_id")
+            return rows.where(~F.col("unknown_customer_id")).groupBy(*by).agg(*tallies(*names))
+        if is_costly and len(own) <= 1:
+            return add_up(self.per_customer(by, *tallies(*names)), by, names)
+        narrow = self if self.customers is None else replace(self, customers=self._customers(by))
+        return narrow.rows().groupBy(*by).agg(*tallies(*names))
+
+    def _own(self, by: Sequence[str]) -> list[str]:
+        """Those of the columns that can differ between the shipments of one customer."""
+        return [column for column in by if column in self.facts.columns and column != "customer_id"]
 
     def _customers(self, by: Sequence[str]) -> DataFrame:
         attributes = [column for column in by if column not in self.facts.columns]

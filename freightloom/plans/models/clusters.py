@@ -13,6 +13,8 @@ from freightloom.sources.tables import read_tables
 
 # Training stops once no centre moves by more than this many standard deviations.
 SETTLED = 0.005
+# A feature that varies by no more than this is constant.
+ROUNDING_NOISE = 1e-13
 
 
 def customer_clusters(
@@ -30,7 +32,11 @@ def customer_clusters(
     habits = customer_habits(customers, shipments, is_billed() & is_paid())
     points = materialize(habits.withColumns(features).select("customer_id", *features), "points")
     spreads = points.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in features)).first()
-    scaled = [(F.col(name) - mean) / sd for name, (mean, sd) in zip(features, spreads) if sd]
+    scaled = [
+        (F.col(name) - mean) / deviation
+        for name, (mean, deviation) in zip(features, spreads)
+        if deviation and deviation > ROUNDING_NOISE
+    ]
     if not scaled:
         return points.withColumn("cluster", F.lit(0))
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightloom.functions.arithmetic import zero_if_null
+from freightloom.functions.dates import date_literal, shipped_between
 from freightloom.plans.warehouses.daily import daily_tallies
 from freightloom.sources.tables import read_tables
 
@@ -26,12 +27,13 @@ PRIOR_SHIPMENTS = 50
 
 def forecast_volume(shipments: DataFrame, warehouses: DataFrame, start: date) -> DataFrame:
     """The forecast for every warehouse and each day from ``start``, from earlier shipments only."""
-    past = shipments.where(F.col("shipment_date") < start)
+    first_day = date_literal(start)
+    past = shipments.where(F.col("shipment_date") < first_day)
 
     def last(days: int) -> DataFrame:
-        return past.where(F.col("shipment_date") >= F.date_sub(F.lit(start), days))
+        return past.where(F.col("shipment_date") >= F.date_sub(first_day, days))
 
-    per_day = last(YEAR_DAYS + LEVEL_DAYS).groupBy(F.datediff("shipment_date", F.lit(start)))
+    per_day = last(YEAR_DAYS + LEVEL_DAYS).groupBy(F.datediff("shipment_date", first_day))
     shape = _shape(Counter(dict(per_day.count().collect())))
     level = zero_if_null("count") / LEVEL_DAYS
     return (
@@ -39,7 +41,7 @@ def forecast_volume(shipments: DataFrame, warehouses: DataFrame, start: date) ->
         .select("warehouse_id", "count", F.posexplode(F.lit(shape)).alias("day", "factor"))
         .select(
             "warehouse_id",
-            F.date_add(F.lit(start), F.col("day")).alias("date"),
+            F.date_add(first_day, F.col("day")).alias("date"),
             (level * F.col("factor")).alias("forecast_shipments"),
         )
     )
@@ -70,9 +72,10 @@ def backtest_forecast(shipments: DataFrame, warehouses: DataFrame) -> DataFrame:
     """The forecast for the last four weeks of the data beside what was really shipped in them."""
     today = shipments.agg(F.max("shipment_date")).first()[0]
     if today is None:
-        today, warehouses = date.today(), warehouses.limit(0)
+        # Without shipments there is nothing to test; any date will do for the empty result.
+        today, warehouses = date.max, warehouses.limit(0)
     start = today - timedelta(days=HORIZON_DAYS - 1)
-    actual = daily_tallies(shipments.where(F.col("shipment_date") >= start), "shipments")
+    actual = daily_tallies(shipments.where(shipped_between(start, today)), "shipments")
     return (
         forecast_volume(shipments, warehouses, start)
         .join(actual, ["warehouse_id", "date"], "left")

@@ -27,7 +27,7 @@ def predict_lapses(customers: DataFrame, shipments: DataFrame, cutoff: Column) -
     a true forecast, for which ``lapsed`` says nothing yet.
     """
     snapshots = materialize(_snapshots(customers, shipments, cutoff), "snapshots")
-    examples = snapshots.withColumn("features", array_to_vector("features"))
+    examples = snapshots.withColumn("features", _features())
     training = examples.where(F.col("rehearsal") > 0)
     lapsed, size = training.agg(F.count_if("lapsed"), F.count(F.lit(1))).first()
 
@@ -47,14 +47,12 @@ def _snapshots(customers: DataFrame, shipments: DataFrame, cutoff: Column) -> Da
     def snapshot(rehearsal: int) -> Column:
         now = -rehearsal * OUTCOME_DAYS
         earlier = F.when(day < now, day)
-        silence, tenure, shipped = now - F.max(earlier), now - F.min(earlier), F.count(earlier)
-        # What the customer would have shipped during the silence at their usual pace.
-        missed = silence * shipped / (tenure - silence + OUTCOME_DAYS)
-        recent = [F.count_if(earlier >= now - days) for days in LOOKBACK_DAYS]
-        features = [F.log1p(value) for value in (silence, tenure, shipped, missed, *recent)]
         return F.struct(
             F.lit(rehearsal).alias("rehearsal"),
-            F.when(shipped > 0, F.array(*features)).alias("features"),
+            (now - F.max(earlier)).alias("silence"),
+            (now - F.min(earlier)).alias("tenure"),
+            F.count(earlier).alias("shipped"),
+            *(F.count_if(earlier >= now - days).alias(f"last_{days}") for days in LOOKBACK_DAYS),
             (F.count_if(day.between(now, now + ACTIVE_DAYS)) == 0).alias("lapsed"),
         )
 
@@ -64,10 +62,18 @@ def _snapshots(customers: DataFrame, shipments: DataFrame, cutoff: Column) -> Da
         .agg(F.array(*map(snapshot, range(REHEARSALS + 1))).alias("snapshots"))
         .join(customers, "customer_id", "left_semi")
         .select("customer_id", F.inline("snapshots"))
-        .where(F.isnotnull("features"))
+        .where(F.col("shipped") > 0)
     )
 
 
+def _features() -> Column:
+    silence, tenure, shipped = F.col("silence"), F.col("tenure"), F.col("shipped")
+    # What the customer would have shipped during the silence at their usual pace.
+    missed = silence * shipped / (tenure - silence + OUTCOME_DAYS)
+    figures = [silence, tenure, shipped, missed, *(f"last_{days}" for days in LOOKBACK_DAYS)]
+    return array_to_vector(F.array(*map(F.log1p, figures)))
+
+
 def run_customer_lapse_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict from earlier shipments who stays away in the data's last 30 days."""
     customers, shipments = read_tables(spark, data_dir, "customers", "shipments")

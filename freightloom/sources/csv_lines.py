@@ -15,7 +15,13 @@ from freightloom.schemas import STAR_TABLES
 from freightloom.sources.outputs import Output
 from freightloom.sources.parallel import in_parallel
 from freightloom.sources.scratch import materialize
-from freightloom.sources.tables import FILES_PER_BATCH, locate, read_table, stream_table
+from freightloom.sources.tables import (
+    FILES_PER_BATCH,
+    as_stream_source,
+    locate,
+    read_table,
+    stream_table,
+)
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
@@ -24,6 +30,8 @@ def read_lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The numbered lines of one table's CSV in an input folder."""
     place = _locate_csv(spark, data_dir, table)
     if isinstance(place, Output):
+        if not place.is_csv(table):
+            raise ValueError(f"{table} in {data_dir} is a typed table already, not CSV.")
         return read_file_lines(spark, *place.folders(table).values())
     if place.endswith(".parquet"):
         return read_table(spark, data_dir, f"{table}_csv")
@@ -47,13 +55,12 @@ def stream_lines(
 ) -> DataFrame:
     """One table's CSV as a stream of whole files. Pass each batch through ``numbered``."""
     place = _locate_csv(spark, data_dir, table)
-    if isinstance(place, Output):
-        raise ValueError(f"The export of {table} in {data_dir} is replaced, not added to; load it.")
+    source = as_stream_source(place)
     if place.endswith(".parquet"):
         # A file's lines may be spread over several parts of the archive, so all are taken at once.
         return stream_table(spark, data_dir, f"{table}_csv", files_per_batch=None)
     reader = spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=files_per_batch)
-    return _with_origin(reader.text(place))
+    return _with_origin(reader.text(source))
 
 
 def numbered(text: DataFrame) -> DataFrame:

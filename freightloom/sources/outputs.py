@@ -43,17 +43,20 @@ class Output:
     def __iter__(self) -> Iterator[str]:
         return iter(sorted(self._tables))
 
+    def is_csv(self, name: str) -> bool:
+        """Whether a table is stored as CSV rather than as Parquet."""
+        return self._tables[name]["format"] == "csv"
+
     def folders(self, name: str) -> dict[str, str]:
         """The path of each part of a table, in the order in which the parts were added."""
         return {part: self._folder / path for part, path in self._tables[name]["parts"].items()}
 
     def read(self, name: str, parts: Container[str] | None = None) -> DataFrame:
         """A table, or only the chosen parts of it; the others are not even listed."""
-        table = self._tables[name]
-        schema = StructType.fromJson(table["schema"])
+        schema = StructType.fromJson(self._tables[name]["schema"])
         folders = self.folders(name)
         paths = [folders[part] for part in folders if parts is None or part in parts]
-        if table["format"] == "csv":
+        if self.is_csv(name):
             return read_csv(self.spark, schema, *paths)
         return self.spark.read.schema(schema).parquet(*paths)
 

@@ -30,7 +30,7 @@ class Star:
 
 def locate(spark: SparkSession, data_dir: str, name: str, *entries: str) -> Output | str:
     """The path of one of the entries that can hold a table, or else the output that has it."""
-    for path in data_dir.split(","):
+    for path in str(data_dir).split(","):
         folder = Folder(spark, path)
         if entry := next(filter(folder.has, entries), None):
             return folder / entry
@@ -73,6 +73,12 @@ def stream_table(
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    folder, _, entry = locate(spark, data_dir, name, f"{name}.parquet").rpartition("/")
-    # A plain path would have to be a folder; a glob also matches a table that is a single file.
-    return reader.parquet(f"{folder}/{{{entry}}}")
+    return reader.parquet(as_stream_source(locate(spark, data_dir, name, f"{name}.parquet")))
+
+
+def as_stream_source(place: Output | str) -> str:
+    """A located table as a glob. A stream's plain path has to be a folder; a glob may be a file."""
+    if isinstance(place, Output):
+        raise ValueError("A published table is replaced as a whole and cannot be read as a stream.")
+    folder, _, entry = place.rpartition("/")
+    return f"{folder}/{{{entry}}}"
