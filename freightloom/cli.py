@@ -15,6 +15,12 @@ from freightloom.sources.outputs import Output
 from freightloom.sources.tables import read_star
 
 _PARSERS = {int: int, date: date.fromisoformat, str: str}
+_HELP = {
+    "data_dir": "the folder with the input tables, or several separated by commas",
+    "output_dir": "the folder of published tables; without one, a job keeps nothing after it ends",
+    "run_id": "repeat the id of a stopped run to resume it",
+    "interval": 'keep running and take a batch this often, as in "1 minute"',
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -60,7 +66,7 @@ def _parser() -> ArgumentParser:
 
 def _add_argument(command: ArgumentParser, parameter: inspect.Parameter) -> None:
     if parameter.default is parameter.empty:
-        command.add_argument(parameter.name)
+        command.add_argument(parameter.name, help=_HELP.get(parameter.name))
         return
     value_type, *_ = get_args(parameter.annotation) or [parameter.annotation]
     command.add_argument(
@@ -68,5 +74,5 @@ def _add_argument(command: ArgumentParser, parameter: inspect.Parameter) -> None
         type=_PARSERS[value_type],
         nargs="+" if get_origin(parameter.annotation) is Sequence else None,
         default=parameter.default,
-        help="default: %(default)s",
+        help=_HELP.get(parameter.name, "default: %(default)s"),
     )

@@ -82,14 +82,14 @@ def flag_unknown(rows: DataFrame, column: str, known: DataFrame, *, row_id: str)
     return found.select(*rows.columns, is_unknown.alias(f"unknown_{column}"))
 
 
-def narrowed_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def narrowed_to(rows: DataFrame, wanted: DataFrame, *on: str) -> DataFrame:
     """At least the rows whose key occurs in ``wanted``, without a shuffle.
 
     An outer join cannot broadcast the side that it preserves. Narrowing the other side first keeps
     a small batch of changes from shuffling the whole table that it is compared with.
     """
-    keys = wanted.select(key)
-    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+    keys = wanted.select(*on)
+    return rows.join(F.broadcast(keys), list(on), "left_semi") if fits_broadcast(keys) else rows
 
 
 def _hot_keys(rows: DataFrame, on: list[str], row_id: str) -> DataFrame:

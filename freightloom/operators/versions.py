@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from freightloom.functions.arithmetic import ColumnOrName
 from freightloom.functions.tallies import tallies
-from freightloom.operators.lookup import narrowed_to
 
 # Versions are ordered by when the sender made them, never by when they arrived.
 VERSION = ("changed_at", "feed_id")
@@ -41,12 +40,11 @@ def superseding(incoming: DataFrame, current: DataFrame, key: str) -> DataFrame:
     The struct column ``replaced`` holds that current row, and is null for a new key. A version that
     was applied before is not newer, so applying a feed again changes nothing.
     """
-    held = narrowed_to(current, incoming, key)
     replaced = F.struct(*current.drop(key).columns).alias("replaced")
     held_version = F.struct(*(F.col(f"replaced.{column}").alias(column) for column in VERSION))
     return (
         newest(incoming, [key])
-        .join(held.select(key, replaced), key, "left")
+        .join(current.select(key, replaced), key, "left")
         .where(F.col("replaced.feed_id").isNull() | (F.struct(*VERSION) > held_version))
     )
 

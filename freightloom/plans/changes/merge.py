@@ -15,7 +15,7 @@ from freightloom.schemas import CUSTOMERS, SHIPMENTS, StarTable
 from freightloom.sources.keyed import KeyedTable
 from freightloom.sources.outputs import Output
 from freightloom.sources.parallel import in_parallel
-from freightloom.sources.scratch import materialize, scratch_folder, short_lived_scratch
+from freightloom.sources.scratch import scratch_folder
 from freightloom.sources.tables import read_dimensions, read_tables
 
 
@@ -27,9 +27,7 @@ def merge_shipments(
     A loaded shipment counts as updated once any version has been applied to it.
     """
     loaded = shipments.withColumn("original", F.lit(True))
-    with short_lived_scratch(feed.sparkSession):
-        judged = materialize(judge_shipment_feed(feed, dimensions), "judged-feed")
-        stored = _merge(SHIPMENTS, loaded, judged, output_dir)
+    stored = _merge(SHIPMENTS, loaded, feed, judge_shipment_feed(feed, dimensions), output_dir)
     return stored.select(*SHIPMENTS.columns, _action(is_updated=F.isnotnull("feed_id")))
 
 
@@ -39,8 +37,8 @@ def merge_customers(customers: DataFrame, feed: DataFrame, output_dir: str) -> D
     A loaded customer counts as updated only while a value differs from the loaded one.
     """
     profile = F.struct(*CUSTOMERS.attributes)
-    judged = judge_customer_feed(feed)
-    stored = _merge(CUSTOMERS, customers.withColumn("original", profile), judged, output_dir)
+    loaded = customers.withColumn("original", profile)
+    stored = _merge(CUSTOMERS, loaded, feed, judge_customer_feed(feed), output_dir)
     return stored.select(*CUSTOMERS.columns, _action(is_updated=profile != F.col("original")))
 
 
@@ -54,7 +52,9 @@ def rejected_messages(output: Output, table: StarTable) -> KeyedTable:
     return KeyedTable(output, f"{table.name}_quarantine", ["feed_id"])
 
 
-def _merge(table: StarTable, loaded: DataFrame, judged: DataFrame, output_dir: str) -> DataFrame:
+def _merge(
+    table: StarTable, loaded: DataFrame, feed: DataFrame, judged: DataFrame, output_dir: str
+) -> DataFrame:
     """``loaded`` is read only by the first merge into a folder, to make the stored copy."""
     output = Output(loaded.sparkSession, output_dir)
     stored = merged_table(output, table)
@@ -62,7 +62,7 @@ def _merge(table: StarTable, loaded: DataFrame, judged: DataFrame, output_dir: s
         stored.upsert(as_loaded(loaded))
         output.publish()
 
-    current = stored.read().select(table.key, "original", *VERSION)
+    current = stored.read(for_keys_of=feed).select(table.key, "original", *VERSION)
     changes = superseding(judged.where(is_valid()), current, table.key)
     in_parallel(
         output.spark,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from freightloom.functions.dates import ship_month
 from freightloom.functions.tallies import tallies
+from freightloom.operators.lookup import narrowed_to
 from freightloom.operators.reshape import add_up, stack
 from freightloom.operators.rules import any_null
 from freightloom.operators.versions import VERSION, as_loaded, superseding, tally_changes
@@ -47,11 +48,11 @@ def refresh_monthly_totals(shipments: DataFrame, feed: DataFrame, output_dir: st
         output.publish()
 
     applied = KeyedTable(output, "applied_versions", ["shipment_id"])
-    current = as_loaded(shipments.select(*_NEEDED))
+    usable = feed.where(~any_null(_NEEDED)).select(*_NEEDED, *VERSION)
+    current = as_loaded(narrowed_to(shipments, usable, "shipment_id").select(*_NEEDED))
     if applied.exists:
-        versions = applied.read()
+        versions = applied.read(for_keys_of=usable)
         current = stack([current.join(versions, "shipment_id", "left_anti"), versions])
-    usable = feed.where(~any_null(_NEEDED)).select(*_NEEDED, *VERSION)
     changes = materialize(superseding(usable, current, "shipment_id"), "changes")
 
     def update_totals() -> None:

@@ -81,7 +81,9 @@ def run_kpi_report_run(
     output_dir: str | None = None,
     run_id: str | None = None,
     names: Sequence[str] = REPORTS,
+    start: date = procedures.DEFAULT_PERIOD[0],
+    end: date = procedures.DEFAULT_PERIOD[1],
 ) -> DataFrame:
-    """Store the KPI reports and count the rows of each. Repeat a ``run_id`` to resume that run."""
-    output_dir = output_dir or scratch_folder(spark, "reports")
-    return publish_reports(read_star(spark, data_dir), output_dir, run_id or uuid4().hex, names)
+    """Store the KPI reports and count the rows of each."""
+    star, output_dir = read_star(spark, data_dir), output_dir or scratch_folder(spark, "reports")
+    return publish_reports(star, output_dir, run_id or uuid4().hex, names, (start, end))

@@ -28,8 +28,8 @@ def load_star(lines: Mapping[str, DataFrame], output_dir: str, run_id: str) -> O
     """Load the numbered lines of each table; every data line ends up loaded or rejected.
 
     Dimensions go first, and shipments are checked against what was accepted of them. The accepted
-    dimensions are saved under staging names, so a restart with the same ``run_id`` goes straight to
-    the fact. Readers keep the previous star until all four tables change over together.
+    dimensions are saved as a draft, so a restart with the same ``run_id`` goes straight to the
+    fact. Readers keep the previous star until all four tables change over together.
     """
     spark = lines[SHIPMENTS.name].sparkSession
     output = Output(spark, output_dir)
@@ -37,27 +37,25 @@ def load_star(lines: Mapping[str, DataFrame], output_dir: str, run_id: str) -> O
         return output
 
     def judge(table: StarTable) -> DataFrame:
-        return materialize(judge_lines(lines[table.name], table), table.name)
+        judged = materialize(judge_lines(lines[table.name], table), table.name)
+        return judged.withColumn("line_id", F.xxhash64("file_name", "line_no"))
 
     def stage_dimension(table: StarTable) -> None:
         _stage(output, table, judge(table))
 
     def stage_dimensions() -> None:
-        if output.notes.get("staged") != run_id:
-            output.forget(*(_staged(name) for table in STAR_TABLES for name in _names(table)))
+        if not output.resume_draft(run_id):
+            for table in STAR_TABLES:
+                output.forget(table.name, _rejects(table))
             in_parallel(spark, *(partial(stage_dimension, table) for table in DIMENSIONS))
-            output.notes["staged"] = run_id
-            output.publish()
+            output.save_draft(run_id)
 
     with short_lived_scratch(spark):
         # Parsing the fact's lines needs no dimension, so it does not wait for them.
         parsed, _ = in_parallel(spark, partial(judge, SHIPMENTS), stage_dimensions)
-        dimensions = {table.name: output.read(_staged(table.name)) for table in DIMENSIONS}
+        dimensions = {table.name: output.read(table.name) for table in DIMENSIONS}
         _stage(output, SHIPMENTS, _judge_references(parsed, dimensions))
-    for table in STAR_TABLES:
-        for name in _names(table):
-            output.rename(_staged(name), name)
-    output.notes = {"loaded": run_id}
+    output.notes["loaded"] = run_id
     output.publish()
     return output
 
@@ -92,9 +90,7 @@ def judge_lines(lines: DataFrame, table: StarTable) -> DataFrame:
 
 
 def _judge_references(judged: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    flagged = rules.with_unknown_references(
-        judged.withColumn("line_id", F.xxhash64("file_name", "line_no")), dimensions, "line_id"
-    )
+    flagged = rules.with_unknown_references(judged, dimensions, row_id="line_id")
     is_orphan = rules.any_of(F.col(f"unknown_{column}") for column in rules.REFERENCES)
     reason = F.coalesce("reason", F.when(is_orphan, "foreign_key"))
     return flagged.withColumn("reason", reason).select(judged.columns)
@@ -112,42 +108,26 @@ def _judge_keys(judged: DataFrame, table: StarTable) -> DataFrame:
         .groupBy(table.key)
         .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("lines"))
         .where(F.col("lines") > 1)
-        .drop("lines")
-    )
-    marked = lookup(
-        judged.withColumn("line_id", F.xxhash64("file_name", "line_no")),
-        materialize(contested, "contested-keys"),
-        [table.key],
-        row_id="line_id",
-        how="left",
     )
+    winners = materialize(contested.drop("lines"), "contested-keys")
+    marked = lookup(judged, winners, [table.key], row_id="line_id", how="left")
     reason = F.coalesce("reason", F.when(place > F.col("first"), "duplicate_key"))
-    return marked.withColumn("reason", reason).select(judged.columns)
+    return marked.withColumn("reason", reason)
 
 
 def _stage(output: Output, table: StarTable, judged: DataFrame) -> None:
-    accepted, rejected = map(_staged, _names(table))
-    decided = _judge_keys(materialize(judged, table.name), table)
     is_rejected = F.isnotnull("reason")
     output.append_split(
-        decided.withColumn("line", F.when(is_rejected, F.col("line"))),
-        F.when(is_rejected, rejected).otherwise(accepted),
-        {accepted: table.columns, rejected: _REJECT_COLUMNS},
+        _judge_keys(judged, table).withColumn("line", F.when(is_rejected, F.col("line"))),
+        F.when(is_rejected, _rejects(table)).otherwise(table.name),
+        {table.name: table.columns, _rejects(table): _REJECT_COLUMNS},
     )
 
 
-def _names(table: StarTable) -> tuple[str, str]:
-    return table.name, _rejects(table)
-
-
 def _rejects(table: StarTable) -> str:
     return f"{table.name}_quarantine"
 
 
-def _staged(name: str) -> str:
-    return f"staged_{name}"
-
-
 def load_folder(
     spark: SparkSession, data_dir: str, output_dir: str | None, run_id: str | None
 ) -> Output:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightloom.operators.lookup import estimated_bytes
+from freightloom.operators.lookup import estimated_bytes, narrowed_to
 from freightloom.operators.reshape import stack
 from freightloom.operators.versions import newest
 from freightloom.sources.outputs import Output
@@ -33,9 +33,12 @@ class KeyedTable:
     def exists(self) -> bool:
         return self._name in self._output
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        rows, *change_sets = self._layers().values()
+    def read(self, for_keys_of: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or at least of those that occur in ``for_keys_of``."""
+        rows, *change_sets = (
+            layer if for_keys_of is None else narrowed_to(layer, for_keys_of, *self._keys)
+            for layer in self._layers().values()
+        )
         if change_sets:
             unchanged = rows.join(stack(change_sets), self._keys, "left_anti").select(rows.columns)
             rows = unchanged.unionByName(self._merged(change_sets))

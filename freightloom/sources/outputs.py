@@ -34,8 +34,8 @@ class Output:
         listing = {"tables": {}, "notes": {}}
         if self.version:
             listing = json.loads(self._folder.read_text(_listing_name(self.version)))
-        self._tables = listing["tables"]
-        self.notes = listing["notes"]
+        self._published = listing
+        self._tables, self.notes = dict(listing["tables"]), dict(listing["notes"])
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -85,7 +85,9 @@ class Output:
         self, rows: DataFrame, table_of_row: Column, columns: Mapping[str, Sequence[str]]
     ) -> dict[str, DataFrame]:
         """``append`` each row to exactly one of several tables, with its columns, in one pass."""
-        written = self._write_parts("-".join(columns), rows, table_of_row)
+        wanted = dict.fromkeys(column for kept in columns.values() for column in kept)
+        routed = rows.select(*wanted, table_of_row.alias(_PART))
+        written = self._write_parts("-".join(columns), routed)
         stored = {}
         for name, kept in columns.items():
             added = {written[name]: written[name]} if name in written else {}
@@ -97,12 +99,8 @@ class Output:
         self, name: str, rows: DataFrame, part_of_row: Column, emptied: Iterable[str] = ()
     ) -> None:
         """Replace the parts that the rows belong to, and those in ``emptied``; keep the others."""
-        kept = self._parts(name, without=emptied)
-        self._record(name, rows, {**kept, **self._write_parts(name, rows, part_of_row)})
-
-    def rename(self, name: str, new_name: str) -> None:
-        """Put a table in the place of another without moving a file."""
-        self._tables[new_name] = self._tables.pop(name)
+        written = self._write_parts(name, rows.withColumn(_PART, part_of_row))
+        self._record(name, rows, {**self._parts(name, without=emptied), **written})
 
     def forget(self, *names: str) -> None:
         """Leave these tables, where they exist, out of the next version. Their files stay."""
@@ -111,16 +109,33 @@ class Output:
 
     def publish(self) -> None:
         """Show all writes to readers at once. Fails if someone else has published meanwhile."""
-        listing = json.dumps({"tables": self._tables, "notes": self.notes})
-        self._folder.create_text(_listing_name(self.version + 1), listing)
-        self.version += 1
+        self._commit({"tables": dict(self._tables), "notes": dict(self.notes)})
+
+    def save_draft(self, run_id: str) -> None:
+        """Keep the writes so far for a restart, while readers go on seeing what was published."""
+        self._commit({**self._published, "draft": {run_id: dict(self._tables)}})
+
+    def resume_draft(self, run_id: str) -> bool:
+        """Take up the writes that this run saved before it stopped, and say if there were any."""
+        draft = self._published.get("draft", {})
+        self._tables = dict(draft.get(run_id, self._tables))
+        return run_id in draft
 
     def unused_folders(self) -> list[str]:
-        """Folders that only earlier versions or stopped runs refer to."""
-        used = {path.split("/")[1] for name in self._tables for path in self._parts(name).values()}
+        """Folders that only earlier versions or abandoned runs refer to."""
+        used = {
+            path.split("/")[1]
+            for tables in (self._tables, *self._published.get("draft", {}).values())
+            for table in tables.values()
+            for path in table["parts"].values()
+        }
         written = self._folder.names("data") if self._folder.has("data") else []
         return [self._folder / f"data/{name}" for name in written if name not in used]
 
+    def _commit(self, listing: dict) -> None:
+        self._folder.create_text(_listing_name(self.version + 1), json.dumps(listing))
+        self.version, self._published = self.version + 1, listing
+
     def _parts(self, name: str, without: Iterable[str] = ()) -> dict[str, str]:
         parts, left_out = self._tables[name]["parts"] if name in self else {}, set(without)
         return {part: path for part, path in parts.items() if part not in left_out}
@@ -131,9 +146,9 @@ class Output:
         schema = rows.schema.jsonValue()
         self._tables[name] = {"format": file_format, "schema": schema, "parts": parts}
 
-    def _write_parts(self, name: str, rows: DataFrame, part_of_row: Column) -> dict[str, str]:
+    def _write_parts(self, name: str, rows: DataFrame) -> dict[str, str]:
         path = _new_path(name)
-        rows.withColumn(_PART, part_of_row).write.partitionBy(_PART).parquet(self._folder / path)
+        rows.write.partitionBy(_PART).parquet(self._folder / path)
         return {
             entry.removeprefix(f"{_PART}="): f"{path}/{entry}"
             for entry in self._folder.names(path)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from freightloom.functions.status import STATUSES, has_status
 from freightloom.functions.tallies import tallies
 from freightloom.operators.csv_typing import BAD_VALUE, MALFORMED, OK, type_lines
-from freightloom.operators.lookup import lookup
+from freightloom.operators.lookup import fits_broadcast, lookup
 from freightloom.operators.views import warehouse_attributes
 from freightloom.schemas import SHIPMENT_FEED, SHIPMENTS
 from freightloom.sources.csv_lines import numbered, stream_lines
@@ -93,8 +93,10 @@ def ingest_detail(
         .when(F.isnull("customer_name"), "unknown_customer")
     )
 
-    def ingest(batch: DataFrame, output: Output) -> None:
-        rows = materialize(batch, "messages", read_by=output.spark)
+    def ingest(rows: DataFrame, output: Output) -> None:
+        if not all(map(fits_broadcast, attributes.values())):
+            # A salted join reads its rows twice, and the stream's state should be visited once.
+            rows = materialize(rows, "messages", read_by=output.spark)
         for key, dimension in attributes.items():
             rows = lookup(rows, dimension, [key], row_id="feed_id", how="left")
         table = F.when(F.isnull("reason"), "detail").otherwise("quarantine")

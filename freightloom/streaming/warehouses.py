@@ -52,7 +52,7 @@ def warehouse_kpis(output: Output) -> DataFrame:
 
 def _apply_versions(batch: DataFrame, output: Output) -> None:
     counted = KeyedTable(output, "counted_versions", ["shipment_id"])
-    current = counted.read() if counted.exists else batch.limit(0)
+    current = counted.read(for_keys_of=batch) if counted.exists else batch.limit(0)
     changes = materialize(superseding(batch, current, "shipment_id"), "changes", output.spark)
     parts = [tally_changes(changes, ["warehouse_id"], _KPI_TALLIES)]
     if "warehouse_kpis" in output:

@@ -110,13 +110,14 @@ def test_a_stopped_load_shows_nothing_and_resumes_at_the_fact(spark, tmp_path):
         (tmp_path / table / "export.csv").write_text("\n".join(lines))
     arguments = (spark, str(tmp_path), str(tmp_path / "star"), "monday")
 
-    with stopped_before_publishing(after=1):
+    with stopped_before_publishing():
         bulk_load.load_folder(*arguments)
     stopped = Output(spark, str(tmp_path / "star"))
-    assert not any(table.name in stopped for table in STAR_TABLES)
+    assert list(stopped) == []
+    assert not stopped.resume_draft("tuesday") and stopped.resume_draft("monday")
 
     output = bulk_load.load_folder(*arguments)
-    assert output.folders("customers") == stopped.folders("staged_customers")
+    assert output.folders("customers") == stopped.folders("customers")
     assert tuples(output.read("shipments"), "shipment_id", "profit_inr") == [(1, "1.00")]
     assert sorted(tuples(bulk_load.quarantine(output), "target", "line_no", "reason")) == [
         ("customers", 3, "check"),
