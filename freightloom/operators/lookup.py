@@ -55,7 +55,7 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
 
-    hot = F.broadcast(_hot_keys(rows, on, row_id))
+    hot = F.broadcast(_hot_keys(rows, on))
     lanes = F.coalesce("_lanes", F.lit(1))
 
     def with_lanes(side: DataFrame) -> DataFrame:
@@ -92,13 +92,13 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, *on: str) -> DataFrame:
     return rows.join(F.broadcast(keys), list(on), "left_semi") if fits_broadcast(keys) else rows
 
 
-def _hot_keys(rows: DataFrame, on: list[str], row_id: str) -> DataFrame:
+def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     """The hash of each key that overfills a lane, with the number of lanes that it needs.
 
     Shares add up to one, so there are fewer than ``LANES_PER_TASK`` such keys per shuffle
     partition. Going by the hash lets the null key be hot too.
     """
-    sample = rows.where(F.pmod(F.hash(row_id), F.lit(SAMPLE_ONE_IN)) == 0)
+    sample = rows.select(on).sample(1 / SAMPLE_ONE_IN, seed=0)
     counts = sample.groupBy(F.xxhash64(*on).alias("_key")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     lanes = F.ceil(share * LANES_PER_TASK * shuffle_partitions(rows)).alias("_lanes")

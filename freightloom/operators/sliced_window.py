@@ -113,13 +113,13 @@ class SlicedWindow:
 
 
 def _draw_cuts(positions: DataFrame, keys: Sequence[str]) -> tuple[int, Column]:
-    """A bounded number of rows drawn by hash: their number, and the rows as a sorted literal.
+    """A bounded number of rows drawn at random: their number, and the rows as a sorted literal.
 
     A group drawn only once is no larger than a slice or two, and is left whole.
     """
     columns = positions.columns
     count, as_json = (
-        positions.where(F.pmod(F.xxhash64(*columns), F.lit(ROWS_PER_SLICE)) == 0)
+        positions.sample(1 / ROWS_PER_SLICE, seed=0)
         .distinct()
         .orderBy(F.hash(*columns))
         .limit(SLICES_PER_TASK * shuffle_partitions(positions))

@@ -5,6 +5,8 @@ weekday. A cell's part is how much less it lifts the rate above the earlier mont
 before, so doing worse and a shift of volume towards weak cells both show. A *slice* fixes some of
 the four attributes. Each cell is credited to the slice around it whose loss stands out most against
 chance, so the slices reported do not overlap and their shares add up.
+
+Some windows here have no partitions. They see only cells, whose number does not grow with the fact.
 """
 
 from datetime import date
@@ -13,7 +15,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from freightloom.functions.arithmetic import percent, ratio
+from freightloom.functions.arithmetic import ColumnOrName, percent, ratio
 from freightloom.functions.dates import ship_month
 from freightloom.operators.reshape import add_up, fan_out
 from freightloom.operators.views import ShipmentView, detail_view
@@ -23,15 +25,15 @@ ATTRIBUTES = ("warehouse_name", "lane", "customer_segment", "ship_weekday")
 # Slices are reported, largest first, until they account for this much of the fall.
 EXPLAINED_PCT = 80
 
-_FIGURES = ("rated_before", "on_time_before", "rated", "on_time", "points_lost")
+_COUNTS = ("rated_before", "on_time_before", "rated", "on_time")
 
 
 def steepest_fall(detail: ShipmentView) -> date | None:
     """The month whose on-time rate fell most clearly below the month before; None if none fell."""
     months = detail.adding(ship_month()).totals(["ship_month"], ["rated", "on_time"])
 
-    def before(column: Column | str) -> Column:
-        return F.lag(column).over(Window.orderBy("ship_month"))
+    def before(value: ColumnOrName) -> Column:
+        return F.lag(value).over(Window.orderBy("ship_month"))
 
     rate = ratio("on_time", "rated")
     noise = F.sqrt(ratio(F.lit(1), before("rated")) + ratio(F.lit(1), "rated"))
@@ -43,13 +45,15 @@ def steepest_fall(detail: ShipmentView) -> date | None:
 def explain_on_time_drop(detail: ShipmentView, month: date | None = None) -> DataFrame:
     """The slices behind the fall into ``month``, by default the steepest; null means any value.
 
-    If the rate did not fall there is nothing to explain and no row.
+    ``z_score`` is by how many standard errors a slice fell further than the whole network. Among
+    this many slices, only one above about 4 points to a cause of its own rather than to a general
+    decline or to chance. If the rate did not fall there is nothing to explain and no row.
     """
     start = F.trunc(F.lit(month or steepest_fall(detail)).cast("date"), "month")
-    slices = add_up(_credit_to_slices(_cells(detail, start)), ATTRIBUTES, _FIGURES)
-    # These windows have no partitions, but the number of cells does not grow with the shipments.
+    cells = _with_points_lost(_count_cells(detail, start))
+    slices = add_up(_credit_to_slices(cells), ATTRIBUTES, [*_COUNTS, "points_lost"])
     largest_first = Window.orderBy(F.desc("points_lost"), *ATTRIBUTES)
-    fall = F.sum("points_lost").over(Window.partitionBy())
+    fall = _overall("points_lost")
     return (
         slices.select(
             F.row_number().over(largest_first).alias("rnk"),
@@ -61,6 +65,7 @@ def explain_on_time_drop(detail: ShipmentView, month: date | None = None) -> Dat
             "points_lost",
             percent("points_lost", fall).alias("share_of_drop_pct"),
             percent(F.sum("points_lost").over(largest_first), fall).alias("cumulative_share_pct"),
+            _z_score().alias("z_score"),
         )
         .where(F.col("points_lost") > 0)
         .where(F.col("cumulative_share_pct") - F.col("share_of_drop_pct") < EXPLAINED_PCT)
@@ -68,62 +73,79 @@ def explain_on_time_drop(detail: ShipmentView, month: date | None = None) -> Dat
     )
 
 
-def _cells(detail: ShipmentView, start: Column) -> DataFrame:
-    """Both months' counts per cell, with the percentage points of the fall that it accounts for."""
-    in_either = F.col("shipment_date").between(F.add_months(start, -1), F.last_day(start))
-    is_later = (F.col("shipment_date") >= start).alias("is_later")
-    grain = ["warehouse_name", "warehouse_region", "customer_region", *ATTRIBUTES[2:], "is_later"]
-    counts = (
-        detail.where(in_either & F.isnotnull("on_time_flag"))
-        .adding(is_later)
-        .totals(grain, ["rated", "on_time"])
-        .withColumn("lane", F.concat_ws(" > ", "warehouse_region", "customer_region"))
-    )
+def _count_cells(detail: ShipmentView, start: Column) -> DataFrame:
+    """Each cell's counts in the month that begins on ``start`` and in the month before."""
+    day, regions = F.col("shipment_date"), ["warehouse_region", "customer_region"]
+    grain = ["warehouse_name", *regions, "customer_segment", "ship_weekday", "is_later"]
     by_month = {
-        f"{name}{suffix}": F.when(F.col("is_later") == later, F.col(name))
+        f"{name}{suffix}": F.when(F.col("is_later") == is_later, F.col(name))
         for name in ("rated", "on_time")
-        for suffix, later in (("_before", False), ("", True))
+        for suffix, is_later in (("_before", False), ("", True))
     }
+    counts = (
+        detail.where(day.between(F.add_months(start, -1), F.last_day(start)))
+        .where(F.isnotnull("on_time_flag"))
+        .adding((day >= start).alias("is_later"))
+        .totals(grain, ["rated", "on_time"])
+        .withColumns({"lane": F.concat_ws(" > ", *regions), **by_month})
+    )
+    return add_up(counts, ATTRIBUTES, _COUNTS)
 
-    def overall(name: str) -> Column:
-        return F.sum(name).over(Window.partitionBy())
 
-    old_rate = ratio(overall("on_time_before"), overall("rated_before"))
+def _with_points_lost(cells: DataFrame) -> DataFrame:
+    """Add each cell's percentage points of the fall and, up to a common factor, their variance."""
+    old_rate, new_rate = _network_rates()
 
     def lift(on_time: str, rated: str) -> Column:
-        return percent(F.col(on_time) - old_rate * F.col(rated), overall(rated))
+        return percent(F.col(on_time) - old_rate * F.col(rated), _overall(rated))
 
-    variance = sum(ratio(rated, overall(rated) ** 2) for rated in ("rated_before", "rated"))
     figures = {
         "points_lost": lift("on_time_before", "rated_before") - lift("on_time", "rated"),
-        "variance": variance,
-        "has_fallen": ratio(overall("on_time"), overall("rated")) < old_rate,
+        "variance": sum(ratio(count, _overall(count) ** 2) for count in ("rated_before", "rated")),
+        "has_fallen": new_rate < old_rate,
     }
-    cells = add_up(counts.withColumns(by_month), ATTRIBUTES, by_month)
     return cells.withColumns(figures).where("has_fallen")
 
 
 def _credit_to_slices(cells: DataFrame) -> DataFrame:
     """Each cell's figures under its most telling slice. Of equal slices the simpler one wins."""
-    around = (
-        {
-            "choice": number,
-            "slice": F.struct(*(F.when(F.lit(a in fixed), F.col(a)).alias(a) for a in ATTRIBUTES)),
-        }
-        for number, fixed in enumerate(
-            fixed for size in range(len(ATTRIBUTES)) for fixed in combinations(ATTRIBUTES, size + 1)
-        )
-    )
+
+    def slice_on(fixed: tuple[str, ...]) -> Column:
+        values = (F.when(F.lit(name in fixed), F.col(name)).alias(name) for name in ATTRIBUTES)
+        return F.struct(*values)
+
+    sizes = range(1, len(ATTRIBUTES) + 1)
+    simplest_first = [slice_on(fixed) for size in sizes for fixed in combinations(ATTRIBUTES, size)]
+    around = fan_out({"choice": n, "slice": choice} for n, choice in enumerate(simplest_first))
     whole_slice = Window.partitionBy("slice")
     evidence = F.sum("points_lost").over(whole_slice) / F.sqrt(F.sum("variance").over(whole_slice))
     best_first = Window.partitionBy(*ATTRIBUTES).orderBy(F.desc("evidence"), "choice")
     return (
-        cells.select("*", fan_out(around))
+        cells.select("*", around)
         .withColumn("evidence", F.round(evidence, 9))
         .withColumn("preference", F.row_number().over(best_first))
         .where(F.col("preference") == 1)
-        .select("slice.*", *_FIGURES)
+        .select("slice.*", *_COUNTS, "points_lost")
+    )
+
+
+def _z_score() -> Column:
+    old_rate, new_rate = _network_rates()
+    own_fall = ratio("on_time_before", "rated_before") - ratio("on_time", "rated")
+    variance = sum(
+        ratio(rate * (1 - rate), count)
+        for rate, count in ((old_rate, "rated_before"), (new_rate, "rated"))
     )
+    return ratio(own_fall - (old_rate - new_rate), F.sqrt(variance))
+
+
+def _network_rates() -> tuple[Column, Column]:
+    old_rate = ratio(_overall("on_time_before"), _overall("rated_before"))
+    return old_rate, ratio(_overall("on_time"), _overall("rated"))
+
+
+def _overall(name: str) -> Column:
+    return F.sum(name).over(Window.partitionBy())
 
 
 def run_on_time_drop_drivers(

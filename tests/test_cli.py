@@ -38,6 +38,11 @@ def test_help_lists_every_job(capsys):
     assert set(jobs()) <= set(capsys.readouterr().out.split())
 
 
+def test_the_readme_lists_every_job(pytestconfig):
+    readme = (pytestconfig.rootpath / "README.md").read_text()
+    assert [name for name in jobs() if f"`{name}`" not in readme] == []
+
+
 def test_a_result_is_printed(data_dir, capsys):
     main(["on_time_by_warehouse", data_dir])
     assert "Hub 1" in capsys.readouterr().out

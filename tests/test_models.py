@@ -12,7 +12,7 @@ from freightloom.operators.views import detail_view, flat_table, read_flat_view
 from freightloom.plans.models import adjusted_delay, delay_risk, forecast, lapse
 from freightloom.plans.models.clusters import customer_clusters, run_customer_clusters
 from freightloom.plans.models.freight_price import freight_price_model, run_freight_price_model
-from freightloom.plans.models.on_time_drop import explain_on_time_drop
+from freightloom.plans.models.on_time_drop import explain_on_time_drop, run_on_time_drop_drivers
 from freightloom.plans.models.outliers import margin_outliers
 from freightloom.sources.tables import read_tables
 from tests.builders import customer, frame, shipment, star_around, tuples
@@ -223,9 +223,15 @@ def bad_fridays(spark):
 
 
 def test_a_planted_fall_is_traced_to_its_cause(bad_fridays):
-    [(*named, before, after, points, share, _)] = tuples(explain_on_time_drop(bad_fridays))
+    [(*named, before, after, points, share, _, z_score)] = tuples(explain_on_time_drop(bad_fridays))
     assert named == [1, "2026-03-01", "Hub 2", None, None, "Friday", 16]
     assert [before, after, points, share] == pytest.approx([75, 0, 75 / 21, 100])
+    assert z_score > 4
+
+
+def test_a_general_decline_is_accounted_for_without_blaming_a_slice(spark, data_sets):
+    slices = local(run_on_time_drop_drivers(spark, str(data_sets / "sf0.1")))
+    assert slices.share_of_drop_pct.sum() >= 80 and (slices.z_score < 4).all()
 
 
 def test_a_month_without_a_fall_needs_no_explanation(bad_fridays):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from freightloom.operators import lookup as lookups
 from freightloom.operators import sliced_window
-from freightloom.operators.lookup import lookup
+from freightloom.operators.lookup import flag_unknown, lookup, narrowed_to
 from freightloom.operators.sliced_window import SlicedWindow
 from freightloom.operators.versions import newest
 from freightloom.sources.scratch import materialize
@@ -60,6 +60,22 @@ def test_a_lookup_broadcasts_only_what_fits(spark):
     assert "SortMergeJoin" in plan("100k")
 
 
+def test_unknown_values_are_flagged_without_shuffling_the_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    rows = skewed(session, None)
+    flagged = flag_unknown(rows, "key", session.range(5, 100_000), row_id="id")
+    expected = rows.withColumn("unknown_key", F.coalesce(F.col("key") < 5, F.lit(False)))
+    assert "Exchange hashpartitioning" not in physical_plan(flagged)
+    assert_same_table(flagged.toArrow(), expected.toArrow())
+
+
+def test_rows_are_narrowed_only_to_keys_that_fit_a_broadcast(spark):
+    rows = spark.range(100)
+    assert narrowed_to(rows, spark.range(10), "id").count() == 10
+    assert narrowed_to(rows, spark.range(90, 10**9), "id") is rows
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_a_sliced_window_equals_a_plain_one_without_its_hot_task(cluster, keys):
     rows, order, number = skewed(cluster, 7), ["amount", "id"], F.col("id")

@@ -34,6 +34,21 @@ def test_writes_show_only_once_published_and_then_all_together(spark, tmp_path):
     assert writer.unused_folders() == list(earlier_reader.folders("a").values())
 
 
+def test_a_draft_is_hidden_from_readers_and_from_retention(spark, tmp_path):
+    writer = Output(spark, str(tmp_path))
+    writer.replace("a", spark.range(1))
+    writer.publish()
+    writer.replace("a", spark.range(2))
+    writer.save_draft("monday")
+
+    restarted = Output(spark, str(tmp_path))
+    assert restarted.read("a").count() == 1 and restarted.unused_folders() == []
+    assert restarted.resume_draft("monday")
+    restarted.publish()
+    assert Output(spark, str(tmp_path)).read("a").count() == 2
+    assert not Output(spark, str(tmp_path)).resume_draft("monday")
+
+
 def test_a_second_writer_cannot_overwrite_a_version(spark, tmp_path):
     first, second = Output(spark, str(tmp_path)), Output(spark, str(tmp_path))
     first.publish()
