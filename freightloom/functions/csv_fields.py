@@ -47,14 +47,17 @@ def has_form(text: Column, data_type: DataType) -> Column:
     """Whether a non-empty field is written like a value of the type, whatever its size."""
     if isinstance(data_type, StringType):
         return F.lit(True)
-    matches = text.rlike(rf"\A{_FORMS[type(data_type)]}\z")
     if isinstance(data_type, DateType):
-        return matches & text.try_cast(data_type).isNotNull()
-    return matches
+        return typed_value(text, data_type).isNotNull()
+    return _matches_form(text, data_type)
 
 
-def typed_value(text: Column, data_type: DataType, max_length: int | None) -> Column:
+def typed_value(text: Column, data_type: DataType, max_length: int | None = None) -> Column:
     """The field's value; null if it is empty, lacks the type's form or does not fit."""
     if isinstance(data_type, StringType):
         return F.when(F.length(text).between(1, max_length), text)
-    return F.when(has_form(text, data_type), text.try_cast(data_type))
+    return F.when(_matches_form(text, data_type), text.try_cast(data_type))
+
+
+def _matches_form(text: Column, data_type: DataType) -> Column:
+    return text.rlike(rf"\A{_FORMS[type(data_type)]}\z")

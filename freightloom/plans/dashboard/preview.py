@@ -131,7 +131,8 @@ def publish_preview(flat: ShipmentView, output_dir: str) -> Mapping[str, DataFra
         "region": region_volume_share(cells).drop("share_label"),
     }
     output = Output(cells.sparkSession, output_dir)
-    output.replace_all(panels)
+    # A chart has a few dozen rows, and only a single file keeps them in order.
+    output.replace_all({name: rows.coalesce(1) for name, rows in panels.items()})
     output.publish()
     return {name: output.read(name) for name in panels}
 

@@ -64,9 +64,10 @@ def publish_reports(
 
     detail = ShipmentView(output.read(DETAIL_VIEW))
     builders = _detail_reports(*period)
-    if missing := {name: builders[name](detail) for name in names if name not in output}:
+    if missing := [name for name in names if name not in output]:
         try:
-            output.replace_all(missing)
+            # These reports are short, and only a single file keeps their rows in order.
+            output.replace_all({name: builders[name](detail).coalesce(1) for name in missing})
         finally:
             # Reports that did finish are kept for the restart.
             output.publish()

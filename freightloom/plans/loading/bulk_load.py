@@ -11,8 +11,7 @@ from freightloom.operators import rules
 from freightloom.operators.csv_typing import LINE_COLUMNS, OK, type_lines
 from freightloom.operators.lookup import lookup
 from freightloom.operators.reshape import stack_named
-from freightloom.operators.views import ShipmentView
-from freightloom.plans.kpis.detail import register_detail_view
+from freightloom.operators.views import detail_view
 from freightloom.plans.kpis.procedures import warehouse_summary
 from freightloom.schemas import DIMENSIONS, SHIPMENTS, STAR_TABLES, StarTable
 from freightloom.sources.csv_lines import read_lines, read_star_lines
@@ -155,7 +154,7 @@ def run_csv_to_warehouse_kpis(
 ) -> DataFrame:
     """Load the star from CSV and summarise what was published, per warehouse."""
     star = loaded_star(load_folder(spark, data_dir, output_dir, run_id))
-    return warehouse_summary(ShipmentView(register_detail_view(star)))
+    return warehouse_summary(detail_view(star))
 
 
 def run_csv_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:

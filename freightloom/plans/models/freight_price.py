@@ -2,45 +2,62 @@
 
 from collections.abc import Mapping
 from fractions import Fraction
-from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightloom.functions.arithmetic import money_sum
 from freightloom.functions.status import is_billed, is_paid
 from freightloom.functions.tallies import tallies
 from freightloom.operators.views import customer_view
 from freightloom.sources.tables import read_tables
 
-_VARIABLES = {
-    "value": "shipment_value_inr",
-    "days": "planned_transit_days",
-    "revenue": "freight_revenue_inr",
-}
 _FIT = "intercept double, value_rate double, day_rate double, r_squared double"
 
 
 def freight_price_model(shipments: DataFrame, customers: DataFrame) -> DataFrame:
     """Ordinary least squares per segment on billed shipments that have revenue.
 
-    One aggregate takes the exact sums and sums of products. The fit follows from that single row
-    per segment in exact fractions, so no tolerance has to decide whether it is unique; where it is
-    not, it is null.
+    The fact is reduced to exact sums and sums of products. The fit follows from that single row per
+    segment in exact fractions, so no tolerance has to decide whether it is unique; where it is not,
+    it is null.
     """
-    sums = {name: F.col(column) for name, column in _VARIABLES.items()}
-    products = {f"{a}_{b}": sums[a] * sums[b] for a, b in combinations_with_replacement(sums, 2)}
-    moments = {name: F.sum(term.cast("decimal(28,4)")) for name, term in (sums | products).items()}
-    fit = _least_squares(F.count(F.lit(1)), moments)
+    value, revenue = F.col("shipment_value_inr"), F.col("freight_revenue_inr")
+    days, count = F.col("planned_transit_days"), F.col("shipments")
     segments = customers.select("customer_id", "customer_segment")
-    return (
+    # Exact products are costly. Plans take few values, so theirs are formed per plan, not per row.
+    per_plan = (
         customer_view(shipments.where(is_billed() & is_paid()), segments)
         .rows()
-        .groupBy("customer_segment")
-        .agg(*tallies("shipments"), fit.alias("fit"))
+        .groupBy("customer_segment", days)
+        .agg(
+            *tallies("shipments"),
+            money_sum(value).alias("value"),
+            money_sum(revenue).alias("revenue"),
+            _product_sum(value, value).alias("value_value"),
+            _product_sum(value, revenue).alias("value_revenue"),
+            _product_sum(revenue, revenue).alias("revenue_revenue"),
+        )
+    )
+    terms = {name: F.col(name) for name in per_plan.drop("customer_segment", days, count).columns}
+    terms |= {
+        "days": days * count,
+        "days_days": days * days * count,
+        "value_days": days * F.col("value"),
+        "days_revenue": days * F.col("revenue"),
+    }
+    fit = _least_squares(F.sum(count), {name: F.sum(term) for name, term in terms.items()})
+    return (
+        per_plan.groupBy("customer_segment")
+        .agg(F.sum(count).alias("shipments"), fit.alias("fit"))
         .select("customer_segment", "shipments", "fit.*")
     )
 
 
+def _product_sum(a: Column, b: Column) -> Column:
+    return F.sum((a * b).cast("decimal(28,4)"))
+
+
 def _least_squares(rows: Column, moments: Mapping[str, Column]) -> Column:
     @F.udf(_FIT)
     def solve(count, **totals):
@@ -49,7 +66,7 @@ def _least_squares(rows: Column, moments: Mapping[str, Column]) -> Column:
         def covariance(a: str, b: str) -> Fraction:
             return mean[f"{a}_{b}"] - mean[a] * mean[b]
 
-        of_value, of_days, of_revenue = (covariance(name, name) for name in _VARIABLES)
+        of_value, of_days, of_revenue = (covariance(x, x) for x in ("value", "days", "revenue"))
         shared = covariance("value", "days")
         determinant = of_value * of_days - shared**2
         if not determinant:

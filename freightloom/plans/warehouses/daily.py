@@ -7,7 +7,7 @@ size depends on the calendar and not on how much a warehouse ships.
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from freightloom.functions.arithmetic import percent, zero_if_null
+from freightloom.functions.arithmetic import money_sum, percent, zero_if_null
 from freightloom.functions.dates import each_day
 from freightloom.functions.status import IN_TRANSIT, has_status
 from freightloom.functions.tallies import tallies
@@ -62,7 +62,7 @@ def daily_open_shipments(
         .select("warehouse_id", fan_out(events))
         .where(F.isnotnull("date"))
         .groupBy("warehouse_id", "date")
-        .agg(F.sum("step").alias("open_shipments"), F.sum("value").alias("open_value"))
+        .agg(F.sum("step").alias("open_shipments"), money_sum("value").alias("open_value"))
     )
     return _trailing_sums(daily, warehouses, date_dim, frame_start=Window.unboundedPreceding)
 

@@ -39,7 +39,7 @@ def follow(
 
     def publish(batch: DataFrame, number: int) -> None:
         output = Output(spark, output_dir)
-        if number == output.notes.get("batch"):
+        if "batch" in output.notes and number <= output.notes["batch"]:
             # Spark only commits a batch's state once the batch has been read in full.
             batch.write.format("noop").mode("append").save()
             return

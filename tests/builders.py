@@ -155,10 +155,11 @@ def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
 
 
 def deliver(folder: Path, name: str, rows: Iterable[Mapping]) -> None:
-    """Add one more file to a table of an input folder."""
+    """Add one more file to a table of an input folder; a stream never sees it half written."""
     table = folder / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir())):04d}.parquet")
+    pq.write_table(arrow_table(name, rows), table / "_upload")
+    (table / "_upload").rename(table / f"{len(list(table.iterdir())):04d}.parquet")
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:

@@ -1,5 +1,7 @@
 """Streams end in the same tables whatever the order, batching, repeats and stops."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 
@@ -114,6 +116,26 @@ def test_a_stream_that_has_seen_no_file_has_empty_tables(tmp_path, catch_up):
     assert tuples(kpis) == [(1, 1, 0, "100.00", "25.00", 100.0)]
 
 
+def test_with_an_interval_a_stream_keeps_taking_new_files(session, tmp_path, catch_up):
+    def shipments_after_batch(number):
+        deadline = time.monotonic() + 120
+        while (output := Output(session, str(tmp_path / "output"))).notes.get("batch") != number:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+        return warehouses.warehouse_kpis(output).first().shipments
+
+    job = partial(warehouses.track_warehouse_kpis, interval="200 milliseconds")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(catch_up, job, [message(1, "2026-03-05", shipment(1))])
+        try:
+            assert shipments_after_batch(0) == 1
+            deliver(tmp_path, "shipment_feed", [message(2, "2026-03-05", shipment(2))])
+            assert shipments_after_batch(1) == 2
+        finally:
+            for query in session.streams.active:
+                query.stop()
+
+
 def test_results_without_their_checkpoint_are_not_continued(session, tmp_path, catch_up):
     orphaned = Output(session, str(tmp_path / "output"))
     orphaned.notes["batch"] = 4
