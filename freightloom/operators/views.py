@@ -54,16 +54,18 @@ class ShipmentView:
         follows the aggregation if that leaves few rows per customer. Finer groups would be about as
         many as the shipments, so for them a salted join is the cheaper way.
         """
-        is_costly = self.customers is not None and not fits_broadcast(self._customers(by))
-        own = self._own(by)
-        if is_costly and len(own) == len(by):
-            known = self._customers(by)
-            rows = flag_unknown(self.facts, "customer_id", known, row_id="shipment_id")
-            return rows.where(~F.col("unknown_customer_id")).groupBy(*by).agg(*tallies(*names))
-        if is_costly and len(own) <= 1:
-            return add_up(self.per_customer(by, *tallies(*names)), by, names)
-        narrow = self if self.customers is None else replace(self, customers=self._customers(by))
-        return narrow.rows().groupBy(*by).agg(*tallies(*names))
+        own, rows = self._own(by), self.facts
+        if self.customers is not None:
+            customers = self._customers(by)
+            fits = fits_broadcast(customers)
+            if not fits and len(own) == len(by):
+                flagged = flag_unknown(rows, "customer_id", customers, row_id="shipment_id")
+                rows = flagged.where(~F.col("unknown_customer_id"))
+            elif not fits and len(own) <= 1:
+                return add_up(self.per_customer(by, *tallies(*names)), by, names)
+            else:
+                rows = lookup(rows, customers, ["customer_id"], row_id="shipment_id")
+        return rows.groupBy(*by).agg(*tallies(*names))
 
     def _own(self, by: Sequence[str]) -> list[str]:
         """Those of the columns that can differ between the shipments of one customer."""

@@ -48,7 +48,7 @@ def load_csv_folder(files: DataFrame, output_dir: str, interval: str | None = No
         )
         output.append("ledger", _ledger(lines, **added))
 
-    return follow(files, output_dir, load, interval).read("ledger")
+    return follow(files, output_dir, load, interval, appends_to=tables).read("ledger")
 
 
 def _ledger(lines: DataFrame, staging: DataFrame, quarantine: DataFrame) -> DataFrame:
@@ -103,7 +103,7 @@ def ingest_detail(
         output.append_split(rows.withColumn("reason", reason), table, tables)
 
     messages = distinct_messages(feed, "changed_at", "received_at", *SHIPMENTS.columns)
-    return follow(messages, output_dir, ingest, interval).read("detail")
+    return follow(messages, output_dir, ingest, interval, appends_to=tables).read("detail")
 
 
 def run_stream_csv_folder_load(

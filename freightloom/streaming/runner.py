@@ -1,7 +1,8 @@
 """Running a stream into an output folder so that every micro-batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +11,9 @@ from freightloom.sources.keyed import KeyedTable
 from freightloom.sources.outputs import Output
 from freightloom.sources.scratch import short_lived_scratch
 
+# Every batch adds a part to the tables that it appends to; this many of a size are merged.
+PARTS_PER_MERGE = 32
+
 # State grows with the feed, so it is kept off the heap and saved as changes rather than whole.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,6 +29,7 @@ def follow(
     output_dir: str,
     apply_batch: Callable[[DataFrame, Output], None],
     interval: str | None = None,
+    appends_to: Iterable[str] = (),
 ) -> Output:
     """Hand each batch of new or updated rows to ``apply_batch`` and publish what it writes.
 
@@ -45,6 +50,8 @@ def follow(
             return
         with short_lived_scratch(spark):
             apply_batch(batch, output)
+        for name in appends_to:
+            _merge_small_parts(output, name)
         output.notes["batch"] = number
         output.publish()
 
@@ -78,6 +85,20 @@ def keep_current(
     return KeyedTable(follow(aggregate, output_dir, upsert, interval), name, keys).read()
 
 
+def _merge_small_parts(output: Output, name: str) -> None:
+    """Keeps both a table's parts and the rewrites of a row logarithmic in the number of batches."""
+    merges_behind = output.notes.setdefault("merges_behind", {})
+    for merges in count():
+        peers = [part for part in output.folders(name) if merges_behind.get(part, 0) == merges]
+        if len(peers) < PARTS_PER_MERGE:
+            return
+        output.append(name, output.read(name, peers), instead_of=peers)
+        for part in peers:
+            merges_behind.pop(part, None)
+        *_, merged = output.folders(name)
+        merges_behind[merged] = merges + 1
+
+
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in what the session leaves open, just long enough for a starting query to copy it."""

@@ -61,7 +61,8 @@ def match_arrivals(feed: DataFrame, output_dir: str, interval: str | None = None
             transits = stack([transits, _transits(earlier, new), _transits(new, earlier)])
         output.append("transits", transits)
 
-    return follow(messages, output_dir, match, interval).read("transits")
+    output = follow(messages, output_dir, match, interval, appends_to=["messages", "transits"])
+    return output.read("transits")
 
 
 def _within_reach(stored: DataFrame, new: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from freightloom.schemas import SHIPMENTS
 from freightloom.sources.csv_lines import stream_lines
 from freightloom.sources.outputs import Output
 from freightloom.sources.tables import read_table
-from freightloom.streaming import ingest, monitors, shipments, warehouses
+from freightloom.streaming import ingest, monitors, runner, shipments, warehouses
 from freightloom.streaming.feed import REPEAT_HORIZON, stream_feed
 from tests import awkward_data
 from tests.builders import csv_text, deliver, message, shipment, tuples
@@ -78,6 +78,17 @@ def test_a_batch_published_just_before_a_stop_is_not_applied_again(catch_up, mon
     assert tuples(catch_up(shipments.match_arrivals, pair)) == [(1, 2, 1, "Delivered", 24.0)]
 
 
+def test_the_parts_that_batches_append_are_merged_as_they_pile_up(
+    session, tmp_path, catch_up, monkeypatch
+):
+    monkeypatch.setattr(runner, "PARTS_PER_MERGE", 2)
+    dispatch = [message(0, "2026-03-01", shipment(1, "In Transit"))]
+    arrivals = ([message(day, f"2026-03-0{day}", shipment(1))] for day in (2, 3, 4, 5))
+    transits = catch_up(shipments.match_arrivals, dispatch, *arrivals)
+    assert sorted(tuples(transits, "elapsed_hours")) == [(24,), (48,), (72,), (96,)]
+    assert len(Output(session, str(tmp_path / "output")).folders("transits")) == 2
+
+
 def test_an_alert_is_raised_by_the_clock_and_withdrawn_by_a_late_message(catch_up):
     def alerts(*arguments):
         return tuples(catch_up(shipments.raise_overdue_alerts, [message(*arguments)]))
