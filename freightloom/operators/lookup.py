@@ -11,6 +11,9 @@ from freightloom.sources.scratch import materialize
 # Tables this small, such as the calendar, are broadcast whatever the session's threshold is.
 TINY_TABLE_BYTES = 64 * 1024
 
+# A shuffled table is hashed, which spares sorting the large side, up to this size per task.
+HASHED_BYTES_PER_TASK = 8 * 1024 * 1024
+
 # Hot keys are found on one row in this many. The sample only steers the salting, never the result.
 SAMPLE_ONE_IN = 100
 
@@ -63,6 +66,8 @@ def lookup(
 
     dealt = with_lanes(rows).withColumn("_salt", F.pmod(F.xxhash64(row_id), lanes))
     copied = with_lanes(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    if estimated_bytes(table) <= HASHED_BYTES_PER_TASK * shuffle_partitions(rows):
+        copied = copied.hint("shuffle_hash")
     return dealt.drop("_lanes").join(copied.drop("_lanes"), [*on, "_salt"], how).drop("_salt")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from freightloom.functions.status import CANCELLED, IN_TRANSIT, STATUSES, has_arrived, has_status
 from freightloom.operators.lookup import flag_unknown
-from freightloom.operators.reshape import names_where
+from freightloom.operators.reshape import computed_once, names_where
 from freightloom.schemas import CUSTOMERS, DATE_DIM, SHIPMENTS, WAREHOUSES, StarTable
 
 # The declared customer segments.
@@ -101,7 +101,7 @@ def judge_shipment_feed(feed: DataFrame, dimensions: Mapping[str, DataFrame]) ->
         }
     )
     flagged = with_unknown_references(feed, dimensions, row_id="feed_id")
-    return flagged.select(*feed.columns, failed.alias("failed_rules"))
+    return flagged.select(*feed.columns, computed_once(failed_rules=failed))
 
 
 def judge_customer_feed(feed: DataFrame) -> DataFrame:

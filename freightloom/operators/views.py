@@ -91,17 +91,37 @@ def customer_view(shipments: DataFrame, customers: DataFrame) -> ShipmentView:
     return ShipmentView(shipments, customer_attributes(customers))
 
 
+def with_warehouse(shipments: DataFrame, warehouses: DataFrame) -> DataFrame:
+    """The shipments of known warehouses, with their attributes."""
+    attributes = warehouse_attributes(warehouses)
+    return lookup(shipments, attributes, ["warehouse_id"], row_id="shipment_id")
+
+
+def with_ship_date(shipments: DataFrame, date_dim: DataFrame) -> DataFrame:
+    """The shipments whose ship date the calendar knows, with its attributes as stored there."""
+    ship_dates = date_dim.select(
+        F.col("date").alias("shipment_date"),
+        F.col("year").alias("ship_year"),
+        F.col("month").alias("ship_month_num"),
+        F.col("month_name").alias("ship_month_name"),
+        F.col("quarter").alias("ship_quarter"),
+        F.col("day_of_week").alias("ship_weekday"),
+    )
+    return lookup(shipments, ship_dates, ["shipment_date"], row_id="shipment_id")
+
+
 def flat_view(shipments: DataFrame, warehouses: DataFrame, customers: DataFrame) -> ShipmentView:
     """What the dashboards see: the shipments of known warehouses and customers."""
-    located = lookup(
-        shipments, warehouse_attributes(warehouses), ["warehouse_id"], row_id="shipment_id"
-    )
-    return customer_view(located, customers)
+    return customer_view(with_warehouse(shipments, warehouses), customers)
 
 
 def flat_table(shipments: DataFrame, warehouses: DataFrame, customers: DataFrame) -> DataFrame:
-    """The rows of ``flat_view`` in the column order of the flat file."""
-    return flat_view(shipments, warehouses, customers).rows().select(FLAT_FILE.fieldNames())
+    """The rows of ``flat_view`` in the column order of the flat file.
+
+    Customers are joined first, so that a shuffle for them does not carry the warehouse's texts.
+    """
+    rows = with_warehouse(customer_view(shipments, customers).rows(), warehouses)
+    return rows.select(FLAT_FILE.fieldNames())
 
 
 def read_flat_view(spark: SparkSession, data_dir: str) -> ShipmentView:
@@ -115,16 +135,7 @@ def read_flat_view(spark: SparkSession, data_dir: str) -> ShipmentView:
 
 def detail_view(star: Star) -> ShipmentView:
     """What the KPI reports see: ``flat_view`` for ship dates that the calendar knows."""
-    ship_dates = star.date_dim.select(
-        F.col("date").alias("shipment_date"),
-        F.col("year").alias("ship_year"),
-        F.col("month").alias("ship_month_num"),
-        F.col("month_name").alias("ship_month_name"),
-        F.col("quarter").alias("ship_quarter"),
-        F.col("day_of_week").alias("ship_weekday"),
-    )
-    dated = lookup(star.shipments, ship_dates, ["shipment_date"], row_id="shipment_id")
-    return flat_view(dated, star.warehouses, star.customers)
+    return flat_view(with_ship_date(star.shipments, star.date_dim), star.warehouses, star.customers)
 
 
 def latest_ship_date(shipments: DataFrame, days_back: int = 0) -> Column:

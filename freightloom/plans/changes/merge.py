@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightloom.operators.rules import is_valid, judge_customer_feed, judge_shipment_feed
-from freightloom.operators.versions import VERSION, as_loaded, superseding
+from freightloom.operators.versions import VERSION, as_loaded, superseding, without_copies
 from freightloom.schemas import CUSTOMERS, SHIPMENTS, StarTable
 from freightloom.sources.keyed import KeyedTable
 from freightloom.sources.outputs import Output
@@ -64,10 +64,11 @@ def _merge(
 
     current = stored.read(for_keys_of=feed).select(table.key, "original", *VERSION)
     changes = superseding(judged.where(is_valid()), current, table.key)
+    rejected = without_copies(judged.where(~is_valid()), "feed_id")
     in_parallel(
         output.spark,
         lambda: stored.upsert(changes.select(*table.columns, "replaced.original", *VERSION)),
-        lambda: rejected_messages(output, table).upsert(judged.where(~is_valid()).distinct()),
+        lambda: rejected_messages(output, table).upsert(rejected),
     )
     output.publish()
     return stored.read()

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightloom.operators.views import detail_view
+from freightloom.operators.views import flat_table, with_ship_date
 from freightloom.sources.tables import Star, read_star
 
 DETAIL_VIEW = "shipment_detail"
@@ -15,8 +15,8 @@ def shipment_detail(star: Star) -> DataFrame:
     customer = ["customer_name", "customer_segment", "customer_region"]
     transit = ["planned_transit_days", "actual_transit_days", "delivery_status"]
     money = ["shipment_value_inr", "freight_revenue_inr", "operational_cost_inr", "profit_inr"]
-    rows = detail_view(star).rows()
-    return rows.select(
+    flat = flat_table(star.shipments, star.warehouses, star.customers)
+    return with_ship_date(flat, star.date_dim).select(
         "shipment_id",
         "shipment_date",
         *calendar,

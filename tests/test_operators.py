@@ -48,7 +48,7 @@ def test_a_lookup_too_large_to_broadcast_spreads_the_hot_key(cluster, how, hot_k
     assert largest_task_share(salted) < 0.25 < 0.5 <= largest_task_share(plain)
 
 
-def test_a_lookup_broadcasts_only_what_fits(spark):
+def test_a_lookup_broadcasts_and_hashes_only_what_fits(spark, monkeypatch):
     session = spark.newSession()
     table = materialize(session.range(50_000).select(F.xxhash64("id").alias("key")), "table")
 
@@ -57,6 +57,8 @@ def test_a_lookup_broadcasts_only_what_fits(spark):
         return physical_plan(lookup(skewed(session, 7), table, ["key"], row_id="id"))
 
     assert "Exchange hashpartitioning" not in plan("1m")
+    assert "ShuffledHashJoin" in plan("100k")
+    monkeypatch.setattr(lookups, "HASHED_BYTES_PER_TASK", 10_000)
     assert "SortMergeJoin" in plan("100k")
 
 
