@@ -18,6 +18,7 @@ _PARSERS = {int: int, date: date.fromisoformat, str: str}
 _HELP = {
     "data_dir": "the folder with the input tables, or several separated by commas",
     "output_dir": "the folder of published tables; without one, a job keeps nothing after it ends",
+    "model_dir": "the output folder of delay_risk_model; without one, a model is trained first",
     "run_id": "repeat the id of a stopped run to resume it",
     "interval": 'keep running and take a batch this often, as in "1 minute"',
 }

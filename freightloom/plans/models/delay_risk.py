@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightloom.functions.arithmetic import ratio, zero_if_null
-from freightloom.functions.status import DELAYED, has_status, is_completed
+from freightloom.functions.status import DELAYED, IN_TRANSIT, has_status, is_completed
 from freightloom.operators.lookup import lookup
 from freightloom.operators.views import read_flat_view
 from freightloom.sources.outputs import Output
@@ -52,6 +52,8 @@ class DelayModel:
     def load(cls, spark: SparkSession, model_dir: str) -> "DelayModel":
         """The model that ``train_delay_model`` has published last in a folder."""
         output = Output(spark, model_dir)
+        if "baseline" not in output.notes:
+            raise FileNotFoundError(f"There is no delay model in {model_dir}.")
         weights = map(output.read, ("factor_weights", "customer_weights"))
         return cls(Baseline(**output.notes["baseline"]), *weights)
 
@@ -203,3 +205,23 @@ def run_transit_time_model(
     return scored.select(
         "shipment_id", "planned_transit_days", "actual_transit_days", "predicted_days"
     )
+
+
+def run_open_shipment_risk(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None
+) -> DataFrame:
+    """The risk and likely transit time of all that is under way, by a stored or a fresh model."""
+    flat = read_flat_view(spark, data_dir)
+    if model_dir is None:
+        model_dir = scratch_folder(spark, "delay-model")
+        train_delay_model(flat.where(is_completed()).rows(), model_dir)
+    scored = DelayModel.load(spark, model_dir).score(flat.where(has_status(IN_TRANSIT)).rows())
+    return scored.select(
+        "shipment_id",
+        "warehouse_name",
+        "customer_name",
+        "shipment_date",
+        "planned_transit_days",
+        "predicted_days",
+        "delay_probability",
+    )

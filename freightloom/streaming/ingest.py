@@ -48,7 +48,7 @@ def load_csv_folder(files: DataFrame, output_dir: str, interval: str | None = No
         )
         output.append("ledger", _ledger(lines, **added))
 
-    return follow(files, output_dir, load, interval, appends_to=tables).read("ledger")
+    return follow(files, output_dir, load, interval, appends_to=[*tables, "ledger"]).read("ledger")
 
 
 def _ledger(lines: DataFrame, staging: DataFrame, quarantine: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Running a stream into an output folder so that every micro-batch takes effect exactly once."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from freightloom.session import set_defaults
 from freightloom.sources.folders import Folder
 from freightloom.sources.keyed import KeyedTable
 from freightloom.sources.outputs import Output
@@ -57,8 +58,7 @@ def follow(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
-    with _state_defaults(spark):
-        query = writer.option("checkpointLocation", folder / "checkpoint").start()
+    query = _start(spark, writer.option("checkpointLocation", folder / "checkpoint"))
     try:
         query.awaitTermination()
     finally:
@@ -85,6 +85,16 @@ def keep_current(
     return KeyedTable(follow(aggregate, output_dir, upsert, interval), name, keys).read()
 
 
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """A query copies the session's settings as it starts, so the caller's can be restored."""
+    filled_in = set_defaults(spark, _STATE_DEFAULTS)
+    try:
+        return writer.start()
+    finally:
+        for name in filled_in:
+            spark.conf.unset(name)
+
+
 def _merge_small_parts(output: Output, name: str) -> None:
     """Keeps both a table's parts and the rewrites of a row logarithmic in the number of batches."""
     merges_behind = output.notes.setdefault("merges_behind", {})
@@ -97,16 +107,3 @@ def _merge_small_parts(output: Output, name: str) -> None:
             merges_behind.pop(part, None)
         *_, merged = output.folders(name)
         merges_behind[merged] = merges + 1
-
-
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in what the session leaves open, just long enough for a starting query to copy it."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -15,7 +15,7 @@ from freightloom.plans.models.freight_price import freight_price_model, run_frei
 from freightloom.plans.models.on_time_drop import explain_on_time_drop, run_on_time_drop_drivers
 from freightloom.plans.models.outliers import margin_outliers
 from freightloom.sources.tables import read_tables
-from tests.builders import customer, frame, shipment, star_around, tuples
+from tests.builders import customer, frame, shipment, star_around, tuples, warehouse, write_tables
 from tests.comparison import query
 
 COMPLETED = """
@@ -62,6 +62,24 @@ def test_the_stored_delay_model_beats_the_baselines_on_later_shipments(spark, da
     assert squared_error(overrun, scored.y) < squared_error(past.y.mean(), scored.y)
 
 
+def test_shipments_under_way_are_scored_by_a_model_stored_earlier(spark, tmp_path):
+    def folder(name, rows):
+        dimensions = {"warehouses": map(warehouse, (1, 2)), "customers": [customer()]}
+        return write_tables(tmp_path / name, shipments=rows, **dimensions)
+
+    past = [shipment(n) for n in range(200)]
+    past += [shipment(n, "Delayed", warehouse=2, actual=7) for n in range(200, 400)]
+    model_dir = str(tmp_path / "model")
+    today = folder("today", [shipment(hub, "In Transit", warehouse=hub) for hub in (1, 2)])
+    with pytest.raises(FileNotFoundError, match="no delay model"):
+        delay_risk.run_open_shipment_risk(spark, today, model_dir)
+
+    delay_risk.run_delay_risk_model(spark, folder("past", past), model_dir, date(2026, 4, 1))
+    safe, risky = sorted(delay_risk.run_open_shipment_risk(spark, today, model_dir).collect())
+    assert safe.delay_probability < 0.2 and risky.delay_probability > 0.8
+    assert safe.predicted_days < 4 and risky.predicted_days > 6
+
+
 @pytest.mark.parametrize(
     "history, expected",
     [([], [(0.5, 2.0), (0.5, 0.0)]), (["Delivered"] * 3, [(0.2, 2.0), (0.2, 3.0)])],
