@@ -10,6 +10,7 @@ from freightloom.operators.reshape import add_up
 from freightloom.operators.sliced_window import SlicedWindow
 from freightloom.operators.versions import VERSION, newest
 from freightloom.schemas import CUSTOMERS
+from freightloom.sources.scratch import materialize
 from freightloom.sources.tables import read_table, read_tables
 
 
@@ -24,7 +25,8 @@ def customer_history(feed: DataFrame) -> DataFrame:
     profile = F.struct(*CUSTOMERS.attributes)
     states = newest(complete, ["customer_id", "changed_at"], order=["feed_id"])
     openings = timeline.previous(states, before=profile).where(~profile.eqNullSafe(F.col("before")))
-    numbered = timeline.running_sums(openings, version=F.lit(1))
+    stored = materialize(openings.drop("before", "feed_id"), "openings")
+    numbered = timeline.running_sums(stored, version=F.lit(1))
     return timeline.following(numbered, valid_to=F.col("changed_at")).select(
         "customer_id",
         F.col("version").cast("int"),
