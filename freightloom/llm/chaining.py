@@ -59,7 +59,7 @@ class _PrefixMaximum:
 
 
 def merge_seeds(starts: np.ndarray, source_starts: np.ndarray, k: int, step: int) -> list[Match]:
-    """Join seeds of ``k`` words that lie on one diagonal at most ``step`` apart, sorted by start."""
+    """Join seeds of ``k`` words on one diagonal and at most ``step`` apart; sorted by start."""
     diagonals = source_starts - starts
     order = np.lexsort((starts, diagonals))
     starts, diagonals = starts[order], diagonals[order]

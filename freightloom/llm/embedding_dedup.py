@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from freightloom.llm.arrays import as_lists, as_matrix, bounds_of, from_lists, scramble
 from freightloom.llm.components import connected_components, merge_trees, with_component
-from freightloom.llm.frames import bucket_of, store
+from freightloom.llm.frames import bucket_of, store, stores_only_result
 from freightloom.llm.hnsw import BATCH, DEGREE, Graph, build_graph
 from freightloom.llm.vectors import directions, has_direction, named_vectors, rescaled
 from freightloom.operators.lookup import lookup
@@ -33,6 +33,7 @@ AUDITED_QUERIES = 128
 FOLLOW_ANGLES = 2
 
 
+@stores_only_result
 def embedding_components(
     embeddings: DataFrame,
     min_cosine: float = 0.98,

@@ -1,11 +1,15 @@
 """DataFrame steps that several operators share."""
 
+from collections.abc import Callable
+from contextvars import copy_context
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightloom.operators.lookup import estimated_bytes
 from freightloom.session import set_defaults
-from freightloom.sources.scratch import materialize
+from freightloom.sources.scratch import materialize, short_lived_scratch
 
 # A stored table up to this size is broadcast where that spares shuffling the texts.
 BROADCAST_BYTES = 8 * 1024 * 1024
@@ -24,6 +28,18 @@ def store(rows: DataFrame, label: str) -> DataFrame:
             spark.conf.unset(name)
 
 
+def stores_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Store what an operator on a DataFrame returns, and remove the tables it stored on the way."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments: object, **options: object) -> DataFrame:
+        outside = copy_context()
+        with short_lived_scratch(rows.sparkSession):
+            return outside.run(store, operator(rows, *arguments, **options), operator.__name__)
+
+    return run
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """A stored table as a join side: broadcast up to ``BROADCAST_BYTES``, shuffled beyond."""
     return F.broadcast(stored) if estimated_bytes(stored) <= BROADCAST_BYTES else stored

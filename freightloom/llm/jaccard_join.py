@@ -16,7 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightloom.llm.components import connected_components, with_component
-from freightloom.llm.frames import broadcast_if_small, one_row_per_id, store, uniform_draw
+from freightloom.llm.frames import (
+    broadcast_if_small,
+    one_row_per_id,
+    store,
+    stores_only_result,
+    uniform_draw,
+)
 from freightloom.llm.shingles import may_have_partner, percent_of, shingle_sets, shingle_sketches
 
 # Prefix shingles that a candidate pair must share. Distinct sets that are over half alike have two.
@@ -30,6 +36,7 @@ FAN_OUT_GROWTH = 16
 POSTING_COST = 1
 
 
+@stores_only_result
 def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 

@@ -139,7 +139,8 @@ def _partial_sums(docs: DataFrame, **models: tuple[KeysOf, pa.Table]) -> DataFra
     sums = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(add_up, schema)
     rows = store(sums, "partial-scores")
     # A place on disk tells apart rows whose ids repeat, and is the same for a task that is retried.
-    return rows.withColumn("row", F.struct(F.xxhash64("_metadata.file_name"), "_metadata.row_index"))
+    place = F.struct(F.xxhash64("_metadata.file_name"), "_metadata.row_index")
+    return rows.withColumn("row", place)
 
 
 def _rare_keys(rows: DataFrame, model: str) -> DataFrame:

@@ -70,7 +70,8 @@ def _planned(
     sources = _fill_to_level(store(_weighted(sources, weights), "weights"), budget, max_epochs)
     plan = store(sources.join(_last_draws(sizes, sources), "key", "left"), "mix-plan")
 
-    planned = lookup(docs.select(F.struct("*").alias("doc"), key, draw), plan, ["key"], row_id="draw")
+    rows = docs.select(F.struct("*").alias("doc"), key, draw)
+    planned = lookup(rows, plan, ["key"], row_id="draw")
     extra = F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
     return planned.withColumn("repeats", F.col("whole_epochs") + extra)
 
@@ -87,7 +88,7 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
 
 
 def _fill_to_level(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
-    """Add ``target`` and its ``whole_epochs``, raising the words per weight until all are placed."""
+    """Add ``target`` and its ``whole_epochs``, raising the level until the budget is placed."""
     size, weight = F.col("source_size"), F.col("weight")
     cap = size * float(max_epochs)
     level, clamped_before = 0.0, -1

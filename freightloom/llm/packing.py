@@ -69,12 +69,13 @@ def pack_pieces(
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """A row per sequence: its joined ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )
@@ -82,7 +83,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 
 def fill_bins(lengths: list[int], capacity: int) -> Bins:
-    """Pack one shard. The search ends at the lower bound, at a local optimum or after its sweeps."""
+    """Pack one shard. The search ends at the lower bound, a local optimum or its last sweep."""
     if not all(length and 0 < length <= capacity for length in lengths):
         raise ValueError(f"Every piece must have a length from 1 to {capacity}.")
     bins = best_fit_decreasing(lengths, capacity)

@@ -145,7 +145,7 @@ def _with_permutation(vectors: DataFrame, pivots: np.ndarray, length: int) -> Da
 
 
 def _shard_search(k: int, share: float) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """Search one shard for a block. ``depth`` is the share of it that was needed to reach a find."""
+    """Search one shard for a block. ``depth`` is the share of it needed to reach a find."""
 
     def search(queries: pa.Table, shard: pa.Table) -> pa.Table:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0))]

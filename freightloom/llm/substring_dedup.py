@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from freightloom.llm.arrays import as_binaries, from_lists, ranges, rows_of, starts_run
 from freightloom.llm.chaining import Match, align, chains, merge_seeds
-from freightloom.llm.frames import broadcast_if_small, one_row_per_id, store
+from freightloom.llm.frames import broadcast_if_small, one_row_per_id, store, stores_only_result
 from freightloom.llm.text import chunk_slices, chunks, gram_hashes, split_words, window_hashes
 
 # A seed has this many words, and is the one with the lowest hash among so many in a row.
@@ -35,6 +35,7 @@ _PASSAGE_COLUMNS = [column.split()[0] for column in _PASSAGES.split(", ")]
 _WORD_BYTES = 4
 
 
+@stores_only_result
 def repeated_passages(docs: DataFrame, min_words: int = 50, min_identity: float = 0.8) -> DataFrame:
     """The passages of ``min_words`` or more that a document with a smaller id has too.
 
@@ -99,7 +100,8 @@ def _cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         words = split_words(texts[part])
         spans = map(zip, starts[part].to_pylist(), ends[part].to_pylist())
         for row, (data, own) in enumerate(zip(texts[part].cast(pa.binary()).to_pylist(), spans)):
-            places = words.starts[words.bounds[row] : words.bounds[row + 1]] - words.text_bounds[row]
+            first, last = words.bounds[row : row + 2]
+            places = words.starts[first:last] - words.text_bounds[row]
             results.append((None, 0) if data is None else _without(data, places, own))
     kept, counts = zip(*results)
     columns = [pa.array(kept, pa.binary()).view(pa.string()), pa.array(counts)]
@@ -185,8 +187,8 @@ def _regions(shared_seeds: DataFrame, min_words: int) -> DataFrame:
     ``chain`` has the three numbers of each match, counted from the starts of the two regions. A
     dense stretch has no source; every run of ``min_words`` that two documents share lies in one.
     """
-    ends = ["start", "end", "source_id", "source_start", "source_end"]
-    schema = pa.schema(dict.fromkeys(["doc_id", *ends], pa.int64()) | {"chain": pa.list_(pa.int64())})
+    numbers = ["doc_id", "start", "end", "source_id", "source_start", "source_end"]
+    schema = pa.schema(dict.fromkeys(numbers, pa.int64()) | {"chain": pa.list_(pa.int64())})
 
     def chained(starts: np.ndarray, source_starts: np.ndarray) -> Iterator[dict]:
         if len(starts) * SEED_WORDS < MIN_CHAIN_WORDS:
@@ -217,7 +219,7 @@ def _regions(shared_seeds: DataFrame, min_words: int) -> DataFrame:
                     rows += (pair | region for region in chained(*places))
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    columns = ", ".join(f"{name} long" for name in ["doc_id", *ends])
+    columns = ", ".join(f"{name} long" for name in numbers)
     several = shared_seeds.where(F.size("start") > 1)
     return several.mapInArrow(find, f"{columns}, chain array<long>")
 
@@ -292,8 +294,8 @@ def _exact_repeats(stretches: DataFrame, words: DataFrame, min_words: int) -> Da
             for row in batch.to_pylist():
                 own = [np.frombuffer(part["own"], np.int32) for part in row["parts"]]
                 runs = [window_hashes(part.astype(np.int64), min_words) for part in own]
-                seeds = np.concatenate(runs)
-                starts = ranges(np.array([part["start"] for part in row["parts"]]), [*map(len, runs)])
+                seeds, firsts = np.concatenate(runs), [part["start"] for part in row["parts"]]
+                starts = ranges(np.array(firsts), [*map(len, runs)])
                 is_first = np.zeros(len(seeds), bool)
                 is_first[np.unique(seeds, return_index=True)[1]] = True
                 found.append((np.full(len(seeds), row["doc_id"]), starts, seeds, is_first))
