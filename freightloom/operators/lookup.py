@@ -58,17 +58,25 @@ def lookup(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
 
-    hot = F.broadcast(_hot_keys(rows, on))
-    lanes = F.coalesce("_lanes", F.lit(1))
-
-    def with_lanes(side: DataFrame) -> DataFrame:
-        return side.withColumn("_key", F.xxhash64(*on)).join(hot, "_key", "left").drop("_key")
-
-    dealt = with_lanes(rows).withColumn("_salt", F.pmod(F.xxhash64(row_id), lanes))
-    copied = with_lanes(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), lanes - 1)))
+    dealt, copied = _salted(rows, table, on, _hot_keys(rows, on), row_id, "_salt")
     if estimated_bytes(table) <= HASHED_BYTES_PER_TASK * shuffle_partitions(rows):
         copied = copied.hint("shuffle_hash")
-    return dealt.drop("_lanes").join(copied.drop("_lanes"), [*on, "_salt"], how).drop("_salt")
+    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def grid_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], row_ids: tuple[str, str]
+) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both.
+
+    Each side deals out its own hot keys as in ``lookup``, so the pairs of a key are spread over a
+    grid of tasks.
+    """
+    on = list(on)
+    hot_left, hot_right = _hot_keys(left, on), _hot_keys(right, on)
+    left, right = _salted(left, right, on, hot_left, row_ids[0], "_row")
+    right, left = _salted(right, left, on, hot_right, row_ids[1], "_column")
+    return left.join(right, [*on, "_row", "_column"]).drop("_row", "_column")
 
 
 def flag_unknown(rows: DataFrame, column: str, known: DataFrame, *, row_id: str) -> DataFrame:
@@ -97,6 +105,21 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, *on: str) -> DataFrame:
     return rows.join(F.broadcast(keys), list(on), "left_semi") if fits_broadcast(keys) else rows
 
 
+def _salted(
+    rows: DataFrame, table: DataFrame, on: list[str], hot: DataFrame, row_id: str, salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row one lane of its key as the column ``salt``, and the table's rows all lanes."""
+    lanes = F.coalesce("_lanes", F.lit(1))
+
+    def with_lanes(side: DataFrame) -> DataFrame:
+        keyed = side.withColumn("_key", F.xxhash64(*on))
+        return keyed.join(F.broadcast(hot), "_key", "left").drop("_key")
+
+    dealt = with_lanes(rows).withColumn(salt, F.pmod(F.xxhash64(row_id), lanes))
+    copied = with_lanes(table).withColumn(salt, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return dealt.drop("_lanes"), copied.drop("_lanes")
+
+
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame:
     """The hash of each key that overfills a lane, with the number of lanes that it needs.
 

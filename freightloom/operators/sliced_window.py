@@ -102,14 +102,18 @@ class SlicedWindow:
         return rows.join(F.broadcast(cuts.select(self._keys)), self._keys, "left_semi")
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Number each row's slice by a binary search of the cuts, one projection per step."""
         position = F.struct(*self._keys, *self._order)
-        rows = rows.withColumn("_slice", F.lit(0))
-        for bit in reversed(range(self._cut_count.bit_length())):
-            further = F.col("_slice") + 2**bit
-            passed = F.get(self._cuts, further - 1) <= position
-            rows = rows.withColumn("_slice", F.when(passed, further).otherwise(F.col("_slice")))
-        return rows
+        return count_passed(rows, "_slice", position, self._cuts, self._cut_count)
+
+
+def count_passed(rows: DataFrame, name: str, value: Column, cuts: Column, size: int) -> DataFrame:
+    """Add how many of ``size`` sorted cuts are at most the value, by binary search in projections."""
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(size.bit_length())):
+        further = F.col(name) + 2**bit
+        passed = F.get(cuts, further - 1) <= value
+        rows = rows.withColumn(name, F.when(passed, further).otherwise(F.col(name)))
+    return rows
 
 
 def _draw_cuts(positions: DataFrame, keys: Sequence[str]) -> tuple[int, Column]:

@@ -6,11 +6,19 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightloom.functions.dates import shipped_between
 from freightloom.functions.tallies import tallies
 from freightloom.operators.lookup import fits_broadcast, flag_unknown, lookup
 from freightloom.operators.reshape import add_up
 from freightloom.schemas import FLAT_FILE
-from freightloom.sources.tables import Star, read_table, read_tables
+from freightloom.sources.tables import (
+    Period,
+    Star,
+    has_table,
+    read_shipments,
+    read_table,
+    read_tables,
+)
 
 
 @dataclass(frozen=True)
@@ -124,13 +132,15 @@ def flat_table(shipments: DataFrame, warehouses: DataFrame, customers: DataFrame
     return rows.select(FLAT_FILE.fieldNames())
 
 
-def read_flat_view(spark: SparkSession, data_dir: str) -> ShipmentView:
-    """``flat_view`` of the star in an input folder or, where there is none, its flat file."""
-    try:
-        tables = read_tables(spark, data_dir, "shipments", "warehouses", "customers")
-    except FileNotFoundError:
-        return ShipmentView(read_table(spark, data_dir, "flat_file"))
-    return flat_view(*tables)
+def read_flat_view(
+    spark: SparkSession, data_dir: str, period: Period | None = None
+) -> ShipmentView:
+    """``flat_view`` of an input folder's star or, only if it has no fact, its flat file."""
+    if has_table(spark, data_dir, "shipments"):
+        dimensions = read_tables(spark, data_dir, "warehouses", "customers")
+        return flat_view(read_shipments(spark, data_dir, period), *dimensions)
+    flat = ShipmentView(read_table(spark, data_dir, "flat_file"))
+    return flat.where(shipped_between(*period)) if period else flat
 
 
 def detail_view(star: Star) -> ShipmentView:

@@ -1,7 +1,7 @@
 """Incremental refresh: merging a change feed into a stored copy of a star table.
 
 Each stored row remembers the version that it came from, so feeds may be applied in any order, in
-any number of pieces and more than once. A merge writes only the rows that it changes.
+any number of pieces and more than once. A merge rewrites only the key ranges that it changes.
 """
 
 from collections.abc import Mapping
@@ -15,7 +15,7 @@ from freightloom.schemas import CUSTOMERS, SHIPMENTS, StarTable
 from freightloom.sources.keyed import KeyedTable
 from freightloom.sources.outputs import Output
 from freightloom.sources.parallel import in_parallel
-from freightloom.sources.scratch import scratch_folder
+from freightloom.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from freightloom.sources.tables import read_dimensions, read_tables
 
 
@@ -26,8 +26,7 @@ def merge_shipments(
 
     A loaded shipment counts as updated once any version has been applied to it.
     """
-    loaded = shipments.withColumn("original", F.lit(True))
-    stored = _merge(SHIPMENTS, loaded, feed, judge_shipment_feed(feed, dimensions), output_dir)
+    stored = _merge(SHIPMENTS, shipments, judge_shipment_feed(feed, dimensions), output_dir)
     return stored.select(*SHIPMENTS.columns, _action(is_updated=F.isnotnull("feed_id")))
 
 
@@ -36,10 +35,9 @@ def merge_customers(customers: DataFrame, feed: DataFrame, output_dir: str) -> D
 
     A loaded customer counts as updated only while a value differs from the loaded one.
     """
-    profile = F.struct(*CUSTOMERS.attributes)
-    loaded = customers.withColumn("original", profile)
-    stored = _merge(CUSTOMERS, loaded, feed, judge_customer_feed(feed), output_dir)
-    return stored.select(*CUSTOMERS.columns, _action(is_updated=profile != F.col("original")))
+    stored = _merge(CUSTOMERS, customers, judge_customer_feed(feed), output_dir)
+    is_updated = F.struct(*CUSTOMERS.attributes) != F.col("original")
+    return stored.select(*CUSTOMERS.columns, _action(is_updated))
 
 
 def merged_table(output: Output, table: StarTable) -> KeyedTable:
@@ -52,26 +50,41 @@ def rejected_messages(output: Output, table: StarTable) -> KeyedTable:
     return KeyedTable(output, f"{table.name}_quarantine", ["feed_id"])
 
 
-def _merge(
-    table: StarTable, loaded: DataFrame, feed: DataFrame, judged: DataFrame, output_dir: str
-) -> DataFrame:
+def store_copy(output: Output, table: StarTable, loaded: DataFrame) -> None:
+    """Make the stored copy of a table, unless there is one. ``original`` marks the loaded rows."""
+    if table.name not in output:
+        original = F.struct(*table.attributes) if table is CUSTOMERS else F.lit(True)
+        merged_table(output, table).upsert(as_loaded(loaded.withColumn("original", original)))
+
+
+def apply_feed(output: Output, table: StarTable, judged: DataFrame) -> None:
+    """Write the newer valid versions to the stored copy, and the invalid messages beside it."""
+    stored = merged_table(output, table)
+
+    def update() -> None:
+        valid = judged.where(is_valid())
+        current = stored.read(for_keys_of=valid).select(table.key, "original", *VERSION)
+        changes = superseding(valid, current, table.key)
+        changes = changes.select(*table.columns, "replaced.original", *VERSION)
+        stored.upsert(materialize(changes, "changes"))
+
+    def reject() -> None:
+        rejected = without_copies(judged.where(~is_valid()), "feed_id")
+        rejected_messages(output, table).upsert(materialize(rejected, "rejected"))
+
+    in_parallel(output.spark, update, reject)
+
+
+def _merge(table: StarTable, loaded: DataFrame, judged: DataFrame, output_dir: str) -> DataFrame:
     """``loaded`` is read only by the first merge into a folder, to make the stored copy."""
     output = Output(loaded.sparkSession, output_dir)
-    stored = merged_table(output, table)
-    if not stored.exists:
-        stored.upsert(as_loaded(loaded))
+    if table.name not in output:
+        store_copy(output, table, loaded)
         output.publish()
-
-    current = stored.read(for_keys_of=feed).select(table.key, "original", *VERSION)
-    changes = superseding(judged.where(is_valid()), current, table.key)
-    rejected = without_copies(judged.where(~is_valid()), "feed_id")
-    in_parallel(
-        output.spark,
-        lambda: stored.upsert(changes.select(*table.columns, "replaced.original", *VERSION)),
-        lambda: rejected_messages(output, table).upsert(rejected),
-    )
+    with short_lived_scratch(output.spark):
+        apply_feed(output, table, judged)
     output.publish()
-    return stored.read()
+    return merged_table(output, table).read()
 
 
 def _action(is_updated: Column) -> Column:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from freightloom.functions.dates import ship_month
 from freightloom.functions.tallies import tallies
-from freightloom.operators.lookup import narrowed_to
 from freightloom.operators.reshape import add_up, stack
 from freightloom.operators.rules import any_null
 from freightloom.operators.versions import VERSION, as_loaded, superseding, tally_changes
@@ -36,23 +35,25 @@ _FIGURES = {
 def refresh_monthly_totals(shipments: DataFrame, feed: DataFrame, output_dir: str) -> DataFrame:
     """Apply a feed to the stored totals, which the first call computes from ``shipments``.
 
-    A new version adds its amounts and takes back those of the version before, and only the months
-    concerned are rewritten. The versions applied are published together with the totals, so no
-    change counts twice. Messages that lack a figure needed for the totals are ignored.
+    That call also stores what it counted of each shipment, and later calls do not read
+    ``shipments`` at all. A new version adds its amounts and takes back those stored, and only the
+    months concerned are rewritten. The versions counted are published together with the totals, so
+    no change counts twice. Messages that lack a figure needed for the totals are ignored.
     """
     output = Output(shipments.sparkSession, output_dir)
     groups = [ship_month(), "warehouse_id"]
-    if TOTALS not in output:
-        loaded_totals = shipments.groupBy(*groups).agg(*tallies(*_FIGURES))
-        _store_months(output, loaded_totals.withColumnsRenamed(_FIGURES), emptied=[])
+    counted = KeyedTable(output, "counted_versions", ["shipment_id"])
+    if not counted.exists:
+        loaded = shipments.groupBy(*groups).agg(*tallies(*_FIGURES)).withColumnsRenamed(_FIGURES)
+        in_parallel(
+            output.spark,
+            lambda: _store_months(output, loaded, emptied=[]),
+            lambda: counted.upsert(as_loaded(shipments.select(*_NEEDED))),
+        )
         output.publish()
 
-    applied = KeyedTable(output, "applied_versions", ["shipment_id"])
     usable = feed.where(~any_null(_NEEDED)).select(*_NEEDED, *VERSION)
-    current = as_loaded(narrowed_to(shipments, usable, "shipment_id").select(*_NEEDED))
-    if applied.exists:
-        versions = applied.read(for_keys_of=usable)
-        current = stack([current.join(versions, "shipment_id", "left_anti"), versions])
+    current = counted.read(for_keys_of=usable)
     changes = materialize(superseding(usable, current, "shipment_id"), "changes")
 
     def update_totals() -> None:
@@ -62,7 +63,7 @@ def refresh_monthly_totals(shipments: DataFrame, feed: DataFrame, output_dir: st
         totals = add_up(together, ["ship_month", "warehouse_id"], _FIGURES.values())
         _store_months(output, totals, emptied=months)
 
-    in_parallel(output.spark, update_totals, lambda: applied.upsert(changes.drop("replaced")))
+    in_parallel(output.spark, update_totals, lambda: counted.upsert(changes.drop("replaced")))
     output.publish()
     return output.read(TOTALS)
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightloom.functions.dates import date_literal, ship_month, shipped_between
+from freightloom.functions.dates import date_literal, ship_month
 from freightloom.functions.tallies import tallies
 from freightloom.schemas import SHIPMENTS
 from freightloom.sources.outputs import Output
@@ -31,14 +31,6 @@ def reload_month(shipments: DataFrame, output_dir: str, month: date) -> None:
     output.publish()
 
 
-def read_date_range(spark: SparkSession, output_dir: str, start: date, end: date) -> DataFrame:
-    """What was shipped from ``start`` through ``end``, opening the folders of those months only."""
-    first, last = start.replace(day=1).isoformat(), end.isoformat()
-    output = Output(spark, output_dir)
-    months = [month for month in output.folders(SHIPMENTS.name) if first <= month <= last]
-    return output.read(SHIPMENTS.name, months).where(shipped_between(start, end))
-
-
 def _in_date_order(shipments: DataFrame) -> DataFrame:
     """Ranges of date and id give even files of few days each, however large a month or day is."""
     return shipments.to(SHIPMENTS.schema).repartitionByRange("shipment_date", "shipment_id")

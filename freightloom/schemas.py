@@ -147,6 +147,7 @@ FLAT_FILE = StructType([*SHIPMENTS.schema, *_FLAT_ATTRIBUTES])
 INPUT_SCHEMAS = {
     **{table.name: table.schema for table in STAR_TABLES},
     **{f"{table.name}_csv": CSV_LINES for table in STAR_TABLES},
+    "express_shipments": SHIPMENTS.schema,
     "flat_file": FLAT_FILE,
     "bookings": BOOKINGS,
     "shipment_feed": SHIPMENT_FEED,

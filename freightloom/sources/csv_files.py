@@ -4,10 +4,14 @@ Files have a header and no index column, dates are ``yyyy-MM-dd``, flags are ``1
 is an empty field and empty text is ``""``. Files from elsewhere are read by ``csv_lines``.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
+from freightloom.sources.folders import Folder
+
 # Text may hold line breaks, so a file is read by one task; this keeps files near 128 MB.
 ROWS_PER_FILE = 1_000_000
 
@@ -17,6 +21,8 @@ _KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": Fa
 # The reader tells "" from an empty field only if null has a spelling of its own.
 _NULL_SPELLING = "\uffffnull"
 
+_EXPORT_MARK = "_FREIGHTLOOM_EXPORT"
+
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write the rows to a new folder of CSV files."""
@@ -25,6 +31,26 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.options(**_DIALECT, **_KEEP_SPACES).csv(path)
 
 
+def publish_csv_at(rows: DataFrame, address: str) -> None:
+    """Make the rows the only CSV files in one fixed folder, for tools that know no other path.
+
+    The files are written to ``<address>.versions`` and moved in when complete. The export before
+    moves there in turn and is kept, so a reader finds all of one export or, for an instant, none.
+    A folder that holds anything but an export is refused.
+    """
+    parent, slash, name = address.rstrip("/").rpartition("/")
+    folder, versions = Folder(rows.sparkSession, parent + slash or "."), f"{name}.versions"
+    is_taken = folder.has(name)
+    if is_taken and folder.names(name) and not folder.has(f"{name}/{_EXPORT_MARK}"):
+        raise FileExistsError(f"{address} holds files that are not an earlier export.")
+    draft = f"{versions}/{uuid4().hex}"
+    write_csv(rows, folder / draft)
+    folder.create_text(f"{draft}/{_EXPORT_MARK}", "")
+    if is_taken:
+        folder.move(name, f"{versions}/{uuid4().hex}")
+    folder.move(draft, name)
+
+
 def read_csv(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """Read exported files under a declared schema; a wrong header or a damaged line fails."""
     flags = _flag_columns(schema)

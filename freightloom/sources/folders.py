@@ -48,6 +48,12 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(self / name)
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder another name, which must be free and lie in an existing folder."""
+        source, target = self._hadoop_path(self / name), self._hadoop_path(self / new_name)
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise OSError(f"Cannot move {self / name} to {self / new_name}.")
+
     def create_temporary(self, label: str) -> str:
         """Create a new, uniquely named subfolder that is removed when the application ends."""
         path = self / f"{label}-{uuid4().hex}"

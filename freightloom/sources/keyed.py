@@ -1,27 +1,34 @@
 """An output table that is updated by key."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from freightloom.operators.lookup import estimated_bytes, narrowed_to
-from freightloom.operators.reshape import stack
-from freightloom.operators.versions import newest
-from freightloom.sources.outputs import Output
+from freightloom.operators.lookup import narrowed_to
+from freightloom.operators.sliced_window import count_passed
+from freightloom.sources.outputs import PART, Output
+from freightloom.sources.parallel import in_parallel
+from freightloom.sources.scratch import materialize
 
 IS_REMOVED = "is_removed"
 
-MAX_CHANGE_SETS = 12
-# The base is rewritten only once the changes have grown to this share of its size.
-REWRITE_SHARE = 0.25
+# The mean size of a new part. It doubles whenever a table has gained MAX_NEW_PARTS parts, which is
+# also the most that one update adds, so the number of parts is logarithmic in the number of rows.
+ROWS_PER_PART = 50_000
+MAX_NEW_PARTS = 1024
+
+_LOWEST = -(2**63)
 
 
 class KeyedTable:
-    """A base and the sets of changes made since, so that an update writes only what changed.
+    """A table stored in ranges of its first key, which is a whole number or a time.
 
-    Reading lays the changes over the base. Whenever there are ``MAX_CHANGE_SETS`` of them they are
-    merged, which keeps reads cheap. Keys are never null.
+    Each part is named by the start of its range. An update opens and rewrites only the parts that
+    its keys fall in, which are few when ids or times follow the order of entry. Readers get a plain
+    scan. Keys are never null. The methods read their rows twice, so store rows that are costly.
     """
 
     def __init__(self, output: Output, name: str, keys: Sequence[str]) -> None:
@@ -34,38 +41,68 @@ class KeyedTable:
         return self._name in self._output
 
     def read(self, for_keys_of: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or at least of those that occur in ``for_keys_of``."""
-        rows, *change_sets = (
-            layer if for_keys_of is None else narrowed_to(layer, for_keys_of, *self._keys)
-            for layer in self._layers().values()
-        )
-        if change_sets:
-            unchanged = rows.join(stack(change_sets), self._keys, "left_anti").select(rows.columns)
-            rows = unchanged.unionByName(self._merged(change_sets))
-        return rows.where(~F.col(IS_REMOVED)).drop(IS_REMOVED)
+        """The row of every key, or at least of those that occur in ``for_keys_of``."""
+        if for_keys_of is None:
+            return self._output.read(self._name)
+        rows = self._output.read(self._name, self._parts_of(for_keys_of))
+        return narrowed_to(rows, for_keys_of, *self._keys).select(rows.columns)
+
+    def unknown(self, rows: DataFrame, keys_from: DataFrame) -> DataFrame:
+        """The rows whose key the table lacks. ``keys_from`` is cheap to read and has their keys."""
+        if not self.exists:
+            return rows
+        return rows.join(self.read(keys_from), self._keys, "left_anti").select(rows.columns)
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace one row per key. A true ``is_removed`` column deletes the key."""
-        if IS_REMOVED not in rows.columns:
-            rows = rows.withColumn(IS_REMOVED, F.lit(False))
-        self._output.append(self._name, rows)
-        if len(self._output.folders(self._name)) > MAX_CHANGE_SETS:
-            self._compact()
-
-    def _compact(self) -> None:
-        layers = self._layers()
-        base, *change_sets = layers.values()
-        if estimated_bytes(stack(change_sets)) < REWRITE_SHARE * estimated_bytes(base):
-            self._output.append(self._name, self._merged(change_sets), instead_of=[*layers][1:])
-        else:
-            self._output.replace(self._name, self.read().withColumn(IS_REMOVED, F.lit(False)))
-
-    def _layers(self) -> dict[str, DataFrame]:
-        parts = self._output.folders(self._name)
-        return {part: self._output.read(self._name, [part]) for part in parts}
-
-    def _merged(self, change_sets: list[DataFrame]) -> DataFrame:
-        if len(change_sets) == 1:
-            return change_sets[0]
-        numbered = (rows.withColumn("change_set", F.lit(n)) for n, rows in enumerate(change_sets))
-        return newest(stack(numbered), self._keys, order=["change_set"]).drop("change_set")
+        touched, cuts = in_parallel(
+            self._output.spark, lambda: self._parts_of(rows), lambda: self._draw_cuts(rows)
+        )
+        kept = rows.where(~F.col(IS_REMOVED)) if IS_REMOVED in rows.columns else rows
+        kept = kept.drop(IS_REMOVED)
+        if touched:
+            stored = self._output.read(self._name, touched)
+            kept = kept.unionByName(stored.join(rows, self._keys, "left_anti"))
+        parted = self._with_part(kept, [*self._starts(), *cuts]).hint("rebalance", PART)
+        self._output.replace_parts(self._name, parted, F.col(PART), emptied=touched)
+
+    def accumulate(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Fold rows into the table and return the rows that this makes.
+
+        ``combine`` reduces new and stored rows, in the columns of the new ones, to one per key.
+        """
+        if self.exists:
+            keys = rows.select(self._keys).distinct()
+            stored = self.read(for_keys_of=rows).join(keys, self._keys, "left_semi")
+            rows = rows.unionByName(stored.select(rows.columns))
+        changed = materialize(combine(rows), self._name, read_by=self._output.spark)
+        self.upsert(changed)
+        return changed
+
+    def _starts(self) -> list[int]:
+        return [int(part) for part in self._output.folders(self._name)] if self.exists else []
+
+    def _parts_of(self, rows: DataFrame) -> set[str]:
+        if not (starts := self._starts()):
+            return set()
+        placed = self._with_part(rows.select(self._keys).dropna(), starts)
+        return set(map(str, placed.agg(F.collect_set(PART)).first()[0]))
+
+    def _draw_cuts(self, rows: DataFrame) -> list[int]:
+        """Where new parts start: at rows picked by a hash of the key, so a rerun picks the same."""
+        stride = ROWS_PER_PART << len(self._starts()) // MAX_NEW_PARTS
+        draw = F.xxhash64(*self._keys)
+        picked = rows.where(draw % stride == 0).select(draw.alias("draw"), self._position(rows))
+        return [position for _, position in picked.orderBy("draw").limit(MAX_NEW_PARTS).collect()]
+
+    def _with_part(self, rows: DataFrame, starts: list[int]) -> DataFrame:
+        starts = sorted({_LOWEST, *starts})
+        listed = F.from_json(F.lit(json.dumps(starts)), "array<long>")
+        counted = count_passed(rows, PART, self._position(rows), listed, len(starts))
+        return counted.withColumn(PART, F.get(listed, F.col(PART) - 1))
+
+    def _position(self, rows: DataFrame) -> Column:
+        key = self._keys[0]
+        if isinstance(rows.schema[key].dataType, IntegralType):
+            return F.col(key)
+        return F.unix_date(F.col(key).cast("date"))

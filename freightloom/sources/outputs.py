@@ -18,7 +18,8 @@ from freightloom.sources.csv_files import read_csv, write_csv
 from freightloom.sources.folders import Folder
 from freightloom.sources.parallel import in_parallel
 
-_PART = "part"
+# The column that names a row's part while it is being written; it is not stored.
+PART = "part"
 
 
 class Output:
@@ -86,7 +87,7 @@ class Output:
     ) -> dict[str, DataFrame]:
         """``append`` each row to exactly one of several tables, with its columns, in one pass."""
         wanted = dict.fromkeys(column for kept in columns.values() for column in kept)
-        routed = rows.select(*wanted, table_of_row.alias(_PART))
+        routed = rows.select(*wanted, table_of_row.alias(PART))
         written = self._write_parts("-".join(columns), routed)
         stored = {}
         for name, kept in columns.items():
@@ -99,8 +100,8 @@ class Output:
         self, name: str, rows: DataFrame, part_of_row: Column, emptied: Iterable[str] = ()
     ) -> None:
         """Replace the parts that the rows belong to, and those in ``emptied``; keep the others."""
-        written = self._write_parts(name, rows.withColumn(_PART, part_of_row))
-        self._record(name, rows, {**self._parts(name, without=emptied), **written})
+        written = self._write_parts(name, rows.withColumn(PART, part_of_row))
+        self._record(name, rows.drop(PART), {**self._parts(name, without=emptied), **written})
 
     def forget(self, *names: str) -> None:
         """Leave these tables, where they exist, out of the next version. Their files stay."""
@@ -148,11 +149,11 @@ class Output:
 
     def _write_parts(self, name: str, rows: DataFrame) -> dict[str, str]:
         path = _new_path(name)
-        rows.write.partitionBy(_PART).parquet(self._folder / path)
+        rows.write.partitionBy(PART).parquet(self._folder / path)
         return {
-            entry.removeprefix(f"{_PART}="): f"{path}/{entry}"
+            entry.removeprefix(f"{PART}="): f"{path}/{entry}"
             for entry in self._folder.names(path)
-            if entry.startswith(f"{_PART}=")
+            if entry.startswith(f"{PART}=")
         }
 
     def _latest_version(self) -> int:

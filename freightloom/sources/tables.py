@@ -5,18 +5,26 @@ so one job's output folder is the next one's input. It may also be several folde
 commas; each table then comes from the first that has it.
 """
 
+import re
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from freightloom.functions.dates import shipped_between
 from freightloom.schemas import DIMENSIONS, INPUT_SCHEMAS
 from freightloom.sources.folders import Folder
-from freightloom.sources.keyed import IS_REMOVED, KeyedTable
 from freightloom.sources.outputs import Output
 
 # A stream works off a backlog in batches of this many files, each of which is saved as progress.
 FILES_PER_BATCH = 1000
 
+# The first and the last day of a range of ship dates.
+Period = tuple[date, date]
+
+# The name of a part that holds one month's shipments.
+_MONTH = re.compile(r"\d{4}-\d{2}-01")
+
 
 @dataclass(frozen=True)
 class Star:
@@ -39,15 +47,36 @@ def locate(spark: SparkSession, data_dir: str, name: str, *entries: str) -> Outp
     raise FileNotFoundError(f"There is no table {name} in {data_dir}.")
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether ``read_table`` would find the table."""
+    try:
+        locate(spark, data_dir, name, f"{name}.parquet")
+    except FileNotFoundError:
+        return False
+    return True
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table under its declared schema. Files that arrive later do not change the result."""
     schema, place = INPUT_SCHEMAS[name], locate(spark, data_dir, name, f"{name}.parquet")
     if isinstance(place, str):
         return spark.read.schema(schema).parquet(place)
-    rows = place.read(name)
-    if IS_REMOVED in rows.columns:
-        rows = KeyedTable(place, name, schema.names[:1]).read()
-    return rows.select(schema.names)
+    return place.read(name).select(schema.names)
+
+
+def read_shipments(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """The fact, or what was shipped in a period. Of a fact stored by month, only its months."""
+    if period is None:
+        return read_table(spark, data_dir, "shipments")
+    start, end = period
+    place = locate(spark, data_dir, "shipments", "shipments.parquet")
+    if isinstance(place, str):
+        return read_table(spark, data_dir, "shipments").where(shipped_between(start, end))
+    first, last = start.replace(day=1).isoformat(), end.isoformat()
+    parts = place.folders("shipments")
+    wanted = [part for part in parts if not _MONTH.fullmatch(part) or first <= part <= last]
+    rows = place.read("shipments", wanted).select(INPUT_SCHEMAS["shipments"].names)
+    return rows.where(shipped_between(start, end))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -60,9 +89,9 @@ def read_dimensions(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {table.name: read_table(spark, data_dir, table.name) for table in DIMENSIONS}
 
 
-def read_star(spark: SparkSession, data_dir: str) -> Star:
-    """The four tables of the loaded star."""
-    shipments = read_table(spark, data_dir, "shipments")
+def read_star(spark: SparkSession, data_dir: str, fact: str = "shipments") -> Star:
+    """The four tables of the loaded star, or its dimensions around another ``fact``."""
+    shipments = read_table(spark, data_dir, fact)
     return Star(shipments=shipments, **read_dimensions(spark, data_dir))
 
 

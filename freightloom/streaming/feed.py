@@ -1,17 +1,13 @@
 """The shipment feed as a stream, and the removal of its repeats."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from freightloom.operators.versions import without_copies
+from freightloom.sources.keyed import KeyedTable
+from freightloom.sources.outputs import Output
+from freightloom.sources.scratch import materialize
 from freightloom.sources.tables import FILES_PER_BATCH, stream_table
 
-# The session setting that limits how long a message id is remembered, such as "3 days".
-REPEAT_HORIZON = "spark.freightloom.repeatHorizon"
-
 
 def stream_feed(
     spark: SparkSession, data_dir: str, files_per_batch: int = FILES_PER_BATCH
@@ -20,24 +16,14 @@ def stream_feed(
     return stream_table(spark, data_dir, "shipment_feed", files_per_batch)
 
 
-def distinct_messages(feed: DataFrame, *columns: str) -> DataFrame:
-    """The id and these columns of each message once, however often and whenever it is delivered.
+def first_deliveries(batch: DataFrame, output: Output) -> DataFrame:
+    """The messages of a batch that no batch has brought before, once each, as a stored table.
 
-    Ids are remembered for good unless the session sets ``REPEAT_HORIZON``. That is a watermark on
-    ``received_at``, not on ``changed_at``: it bounds the state and still admits any late version,
-    provided that no file is picked up more than that long after those that follow it.
+    The ids seen are a table that is published with the job's results. A batch opens only the
+    ranges of its own ids, so nothing has to be forgotten and a message counts however late it is.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A stream's ``dropDuplicates`` would send a whole flood of copies to one task."""
-        for batch in batches:
-            yield batch.take(np.unique(batch["feed_id"], return_index=True)[1])
-
-    horizon = feed.sparkSession.conf.get(REPEAT_HORIZON, None)
-    arrival = [F.col("received_at").cast("timestamp").alias("_arrival")] if horizon else []
-    messages = feed.select("feed_id", *columns, *arrival)
-    messages = messages.mapInArrow(thin_out, messages.schema)
-    if not horizon:
-        return messages.dropDuplicates(["feed_id"])
-    remembered = messages.withWatermark("_arrival", horizon)
-    return remembered.dropDuplicates(["feed_id", "_arrival"]).drop("_arrival")
+    seen = KeyedTable(output, "seen_messages", ["feed_id"])
+    fresh = seen.unknown(without_copies(batch, "feed_id"), keys_from=batch)
+    fresh = materialize(fresh, "messages", read_by=output.spark)
+    seen.upsert(fresh.select("feed_id"))
+    return fresh

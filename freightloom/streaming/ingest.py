@@ -1,19 +1,22 @@
 """Continuous loading: every arriving row goes either to its table or to a quarantine."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightloom.functions.status import STATUSES, has_status
 from freightloom.functions.tallies import tallies
 from freightloom.operators.csv_typing import BAD_VALUE, MALFORMED, OK, type_lines
-from freightloom.operators.lookup import fits_broadcast, lookup
+from freightloom.operators.lookup import lookup
 from freightloom.operators.views import warehouse_attributes
 from freightloom.schemas import SHIPMENT_FEED, SHIPMENTS
 from freightloom.sources.csv_lines import numbered, stream_lines
 from freightloom.sources.outputs import Output
-from freightloom.sources.scratch import materialize, scratch_folder
-from freightloom.sources.tables import read_tables
-from freightloom.streaming.feed import distinct_messages, stream_feed
+from freightloom.sources.scratch import scratch_folder
+from freightloom.sources.tables import read_table
+from freightloom.streaming.feed import first_deliveries, stream_feed
 from freightloom.streaming.runner import follow
 
 _DETAIL_COLUMNS = (
@@ -34,7 +37,7 @@ def load_csv_folder(files: DataFrame, output_dir: str, interval: str | None = No
     """Type the lines of arriving shipment files, and return the ``ledger`` with a row per file.
 
     Typed rows are appended to ``staging`` and the other lines to ``quarantine``. Only the format
-    is judged here; the star's rules apply when the staged rows are merged.
+    is judged here; the star's rules apply when ``star_append_load`` adds the staged rows.
     """
     place = ["file_name", "line_no"]
     tables = {"staging": [*place, *SHIPMENTS.columns], "quarantine": [*place, "outcome", "line"]}
@@ -71,21 +74,17 @@ def _ledger(lines: DataFrame, staging: DataFrame, quarantine: DataFrame) -> Data
 
 def ingest_detail(
     feed: DataFrame,
-    warehouses: DataFrame,
-    customers: DataFrame,
+    read_dimension: Callable[[str], DataFrame],
     output_dir: str,
     interval: str | None = None,
 ) -> DataFrame:
     """Append each distinct message, with its warehouse and customer, to ``detail`` and return that.
 
     A message without a shipment id, a declared status, a known warehouse or a known customer goes
-    to ``quarantine`` with the first of these as its ``reason``.
+    to ``quarantine`` with the first of these as its ``reason``. Every batch asks
+    ``read_dimension`` for ``customers`` and ``warehouses``, so it knows those added meanwhile.
     """
     tables = {"detail": _DETAIL_COLUMNS, "quarantine": [*SHIPMENT_FEED.fieldNames(), "reason"]}
-    attributes = {
-        "customer_id": customers.drop("region"),
-        "warehouse_id": warehouse_attributes(warehouses).drop("state"),
-    }
     reason = (
         F.when(F.isnull("shipment_id"), "not_null")
         .when(F.isnull("delivery_status") | ~has_status(*STATUSES), "status_domain")
@@ -93,17 +92,18 @@ def ingest_detail(
         .when(F.isnull("customer_name"), "unknown_customer")
     )
 
-    def ingest(rows: DataFrame, output: Output) -> None:
-        if not all(map(fits_broadcast, attributes.values())):
-            # A salted join reads its rows twice, and the stream's state should be visited once.
-            rows = materialize(rows, "messages", read_by=output.spark)
+    def ingest(batch: DataFrame, output: Output) -> None:
+        attributes = {
+            "customer_id": read_dimension("customers").drop("region"),
+            "warehouse_id": warehouse_attributes(read_dimension("warehouses")).drop("state"),
+        }
+        rows = first_deliveries(batch, output)
         for key, dimension in attributes.items():
             rows = lookup(rows, dimension, [key], row_id="feed_id", how="left")
         table = F.when(F.isnull("reason"), "detail").otherwise("quarantine")
         output.append_split(rows.withColumn("reason", reason), table, tables)
 
-    messages = distinct_messages(feed, "changed_at", "received_at", *SHIPMENTS.columns)
-    return follow(messages, output_dir, ingest, interval, appends_to=tables).read("detail")
+    return follow(feed, output_dir, ingest, interval, appends_to=tables).read("detail")
 
 
 def run_stream_csv_folder_load(
@@ -120,7 +120,7 @@ def run_stream_detail_ingest(
     """Append the feed's messages to a detail table, once each and with their attributes."""
     return ingest_detail(
         stream_feed(spark, data_dir),
-        *read_tables(spark, data_dir, "warehouses", "customers"),
+        partial(read_table, spark, data_dir),
         output_dir or scratch_folder(spark, "detail"),
         interval,
     )

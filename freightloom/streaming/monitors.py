@@ -1,16 +1,19 @@
 """Counts over windows of ``changed_at``. A late message corrects the window that it belongs to."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightloom.functions.arithmetic import percent
-from freightloom.functions.status import is_completed
-from freightloom.functions.tallies import tallies
+from freightloom.functions.status import DELAYED, has_status, is_completed
+from freightloom.operators.reshape import add_up
+from freightloom.sources.keyed import KeyedTable
+from freightloom.sources.outputs import Output
 from freightloom.sources.scratch import scratch_folder
-from freightloom.streaming.feed import distinct_messages, stream_feed
-from freightloom.streaming.runner import keep_current
+from freightloom.streaming.feed import first_deliveries, stream_feed
+from freightloom.streaming.runner import follow, keep_current
 
 # A message counts as late if it is received more than this long after it was made.
 LATE_AFTER = timedelta(hours=1)
@@ -21,28 +24,39 @@ def count_hourly_statuses(
 ) -> DataFrame:
     """Keep ``hourly_counts``: the messages of each hour and status, and how many came late."""
     is_late = F.col("received_at") > F.col("changed_at") + LATE_AFTER
-    counts = (
-        feed.where(F.isnotnull("delivery_status"))
-        .transform(distinct_messages, "changed_at", "received_at", "delivery_status")
-        .groupBy(F.window("changed_at", "1 hour").start.alias("hour_start"), "delivery_status")
-        .agg(F.count(F.lit(1)).alias("messages"), F.count_if(is_late).alias("late_messages"))
-    )
     keys = ["hour_start", "delivery_status"]
-    return keep_current(counts, output_dir, "hourly_counts", keys, interval)
+    messages = feed.where(F.isnotnull("delivery_status")).select(
+        "feed_id",
+        F.window("changed_at", "1 hour").start.alias("hour_start"),
+        "delivery_status",
+        F.lit(1).cast("long").alias("messages"),
+        is_late.cast("long").alias("late_messages"),
+    )
+    combine = partial(add_up, by=keys, columns=["messages", "late_messages"])
+    return keep_current(messages, combine, output_dir, "hourly_counts", keys, interval)
 
 
 def track_delay_rate(feed: DataFrame, output_dir: str, interval: str | None = None) -> DataFrame:
     """Keep ``delay_rates``: each warehouse's delayed share over 24 hours, starting every six."""
     period_start = F.window("changed_at", "24 hours", "6 hours").start.alias("period_start")
-    rates = (
-        feed.where(F.isnotnull("warehouse_id") & is_completed())
-        .transform(distinct_messages, "warehouse_id", "changed_at", "delivery_status")
-        .groupBy("warehouse_id", period_start)
-        .agg(F.count(F.lit(1)).alias("deliveries"), *tallies("delayed"))
-        .withColumn("delayed_pct", percent("delayed", "deliveries"))
-    )
-    keys = ["warehouse_id", "period_start"]
-    return keep_current(rates, output_dir, "delay_rates", keys, interval)
+    completed = feed.where(F.isnotnull("warehouse_id") & is_completed())
+    by = ["warehouse_id", "period_start"]
+
+    def combine(counts: DataFrame) -> DataFrame:
+        totals = add_up(counts, by, ["deliveries", "delayed"])
+        return totals.withColumn("delayed_pct", percent("delayed", "deliveries"))
+
+    def fold_in(batch: DataFrame, output: Output) -> None:
+        counts = first_deliveries(batch, output).select(
+            "warehouse_id",
+            period_start,
+            F.lit(1).cast("long").alias("deliveries"),
+            has_status(DELAYED).cast("long").alias("delayed"),
+        )
+        KeyedTable(output, "delay_rates", by[::-1]).accumulate(counts, combine)
+
+    messages = completed.select("feed_id", "warehouse_id", "changed_at", "delivery_status")
+    return follow(messages, output_dir, fold_in, interval).read("delay_rates")
 
 
 def run_stream_hourly_status_counts(

@@ -3,27 +3,17 @@
 from collections.abc import Callable, Iterable, Sequence
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
 
-from freightloom.session import set_defaults
 from freightloom.sources.folders import Folder
 from freightloom.sources.keyed import KeyedTable
 from freightloom.sources.outputs import Output
 from freightloom.sources.scratch import short_lived_scratch
+from freightloom.streaming.feed import first_deliveries
 
 # Every batch adds a part to the tables that it appends to; this many of a size are merged.
 PARTS_PER_MERGE = 32
 
-# State grows with the feed, so it is kept off the heap and saved as changes rather than whole.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def follow(
     stream: DataFrame,
@@ -32,7 +22,7 @@ def follow(
     interval: str | None = None,
     appends_to: Iterable[str] = (),
 ) -> Output:
-    """Hand each batch of new or updated rows to ``apply_batch`` and publish what it writes.
+    """Hand each batch of new rows to ``apply_batch`` and publish what it writes.
 
     Without an ``interval`` such as ``"1 minute"`` the stream stops once it has caught up; the next
     call resumes there. The batch number is published with the tables, so a batch that Spark replays
@@ -46,8 +36,6 @@ def follow(
     def publish(batch: DataFrame, number: int) -> None:
         output = Output(spark, output_dir)
         if "batch" in output.notes and number <= output.notes["batch"]:
-            # Spark only commits a batch's state once the batch has been read in full.
-            batch.write.format("noop").mode("append").save()
             return
         with short_lived_scratch(spark):
             apply_batch(batch, output)
@@ -57,8 +45,8 @@ def follow(
         output.publish()
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(publish).trigger(**trigger)
-    query = _start(spark, writer.option("checkpointLocation", folder / "checkpoint"))
+    writer = stream.writeStream.foreachBatch(publish).trigger(**trigger)
+    query = writer.option("checkpointLocation", folder / "checkpoint").start()
     try:
         query.awaitTermination()
     finally:
@@ -71,28 +59,24 @@ def follow(
 
 
 def keep_current(
-    aggregate: DataFrame,
+    messages: DataFrame,
+    combine: Callable[[DataFrame], DataFrame],
     output_dir: str,
     name: str,
     keys: Sequence[str],
     interval: str | None = None,
 ) -> DataFrame:
-    """Mirror a streaming aggregate in a table, rewriting only the keys that each batch changes."""
-
-    def upsert(batch: DataFrame, output: Output) -> None:
-        KeyedTable(output, name, keys).upsert(batch)
+    """Keep a table of summaries by key current, counting each ``feed_id`` once.
 
-    return KeyedTable(follow(aggregate, output_dir, upsert, interval), name, keys).read()
+    Beside its id, each message has the form of a summary of itself alone, and ``combine`` merges
+    summaries. The table is the stream's only state, and a batch rewrites just the ranges it hits.
+    """
 
+    def fold_in(batch: DataFrame, output: Output) -> None:
+        summaries = first_deliveries(batch, output).drop("feed_id")
+        KeyedTable(output, name, keys).accumulate(summaries, combine)
 
-def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-    """A query copies the session's settings as it starts, so the caller's can be restored."""
-    filled_in = set_defaults(spark, _STATE_DEFAULTS)
-    try:
-        return writer.start()
-    finally:
-        for name in filled_in:
-            spark.conf.unset(name)
+    return follow(messages, output_dir, fold_in, interval).read(name)
 
 
 def _merge_small_parts(output: Output, name: str) -> None:

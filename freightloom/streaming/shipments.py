@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from freightloom.functions import status
 from freightloom.functions.arithmetic import ratio
 from freightloom.functions.dates import SECONDS_PER_HOUR, planned_whole_days, seconds_between
-from freightloom.operators.lookup import lookup, narrowed_to
+from freightloom.operators.lookup import grid_join, narrowed_to
 from freightloom.operators.reshape import stack
 from freightloom.operators.rules import any_null
 from freightloom.operators.versions import VERSION
-from freightloom.sources.keyed import KeyedTable
+from freightloom.sources.keyed import IS_REMOVED, KeyedTable
 from freightloom.sources.outputs import Output
 from freightloom.sources.parallel import in_parallel
 from freightloom.sources.scratch import materialize, scratch_folder
-from freightloom.streaming.feed import distinct_messages, stream_feed
+from freightloom.streaming.feed import first_deliveries, stream_feed
 from freightloom.streaming.runner import follow, keep_current
 
 # An arrival belongs to a dispatch of the same shipment up to this long before it.
@@ -26,18 +26,26 @@ LONGEST_TRANSIT = timedelta(days=15)
 def track_latest_status(feed: DataFrame, output_dir: str, interval: str | None = None) -> DataFrame:
     """Keep ``latest_status``: each shipment's newest version, and how many it has had."""
     shown = ["delivery_status", "warehouse_id", "delivery_date", "changed_at"]
-    latest = (
-        feed.where(~any_null(["shipment_id", "delivery_status"]))
-        .transform(distinct_messages, "shipment_id", *shown)
-        .groupBy("shipment_id")
-        .agg(
-            F.max_by(F.struct(*shown), F.struct(*VERSION)).alias("newest"),
-            F.count(F.lit(1)).alias("versions"),
-            F.min("changed_at").alias("first_changed_at"),
-        )
-        .select("shipment_id", "newest.*", "versions", "first_changed_at")
+    messages = feed.where(~any_null(["shipment_id", "delivery_status"])).select(
+        "feed_id",
+        "shipment_id",
+        *shown,
+        F.col("feed_id").alias("newest_feed_id"),
+        F.lit(1).cast("long").alias("versions"),
+        F.col("changed_at").alias("first_changed_at"),
     )
-    return keep_current(latest, output_dir, "latest_status", ["shipment_id"], interval)
+
+    def combine(rows: DataFrame) -> DataFrame:
+        version = F.struct("changed_at", "newest_feed_id")
+        merged = rows.groupBy("shipment_id").agg(
+            F.max_by(F.struct(*shown, "newest_feed_id"), version).alias("newest"),
+            F.sum("versions").alias("versions"),
+            F.min("first_changed_at").alias("first_changed_at"),
+        )
+        return merged.select("shipment_id", "newest.*", "versions", "first_changed_at")
+
+    latest = keep_current(messages, combine, output_dir, "latest_status", ["shipment_id"], interval)
+    return latest.drop("newest_feed_id")
 
 
 def match_arrivals(feed: DataFrame, output_dir: str, interval: str | None = None) -> DataFrame:
@@ -49,11 +57,11 @@ def match_arrivals(feed: DataFrame, output_dir: str, interval: str | None = None
     """
     is_relevant = status.has_status(status.IN_TRANSIT) | status.has_arrived()
     relevant = feed.where(F.isnotnull("shipment_id") & is_relevant)
-    messages = distinct_messages(relevant, "shipment_id", "changed_at", "delivery_status")
+    messages = relevant.select("feed_id", "shipment_id", "changed_at", "delivery_status")
 
     def match(batch: DataFrame, output: Output) -> None:
         stored = output.read("messages") if "messages" in output else None
-        new = output.append("messages", batch)
+        new = output.append("messages", first_deliveries(batch, output))
         transits = _transits(new, new)
         if stored is not None:
             earlier = narrowed_to(_within_reach(stored, new), new, "shipment_id")
@@ -72,13 +80,18 @@ def _within_reach(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def _transits(openings: DataFrame, closings: DataFrame) -> DataFrame:
+    """Time is cut into spans of the longest transit; a dispatch meets its own span and the next."""
+    span = F.floor(F.unix_date(F.col("changed_at").cast("date")) / LONGEST_TRANSIT.days)
     dispatches = openings.where(status.has_status(status.IN_TRANSIT)).select(
-        "shipment_id", F.col("feed_id").alias("dispatch_feed_id"), F.col("changed_at").alias("left")
+        "shipment_id",
+        F.explode(F.array(span, span + 1)).alias("span"),
+        F.col("feed_id").alias("dispatch_feed_id"),
+        F.col("changed_at").alias("left"),
     )
-    arrivals = closings.where(status.has_arrived())
+    arrivals = closings.where(status.has_arrived()).withColumn("span", span)
     hours = ratio(seconds_between("left", "changed_at"), F.lit(SECONDS_PER_HOUR))
     return (
-        lookup(arrivals, dispatches, ["shipment_id"], row_id="feed_id")
+        grid_join(arrivals, dispatches, ["shipment_id", "span"], ("feed_id", "dispatch_feed_id"))
         .where(F.col("changed_at").between(F.col("left"), F.col("left") + LONGEST_TRANSIT))
         .select(
             "dispatch_feed_id",
@@ -102,49 +115,53 @@ def raise_overdue_alerts(
     is_closing = status.has_arrived() | status.has_status(status.CANCELLED)
     deadline = (F.col("changed_at") + F.make_dt_interval(planned_whole_days())).alias("deadline")
     # Repeats change no minimum or maximum, so they need not be removed.
-    progress = feed.groupBy("shipment_id").agg(
-        F.min(F.when(is_dispatch, F.struct(*VERSION, "warehouse_id", deadline))).alias("dispatch"),
-        F.min(F.when(is_closing, F.col("changed_at"))).alias("closed_at"),
-        F.max("changed_at").alias("clock"),
+    events = feed.select(
+        "shipment_id",
+        F.when(is_dispatch, F.struct(*VERSION, "warehouse_id", deadline)).alias("dispatch"),
+        F.when(is_closing, F.col("changed_at")).alias("closed_at"),
+        F.col("changed_at").alias("clock"),
     )
-    return _alerts(follow(progress, output_dir, _review_deadlines, interval)).read()
+    return follow(events, output_dir, _review_deadlines, interval).read("alerts")
 
 
-def _alerts(output: Output) -> KeyedTable:
-    return KeyedTable(output, "alerts", ["shipment_id"])
+def _earliest(events: DataFrame) -> DataFrame:
+    firsts = (F.min(name).alias(name) for name in ("dispatch", "closed_at"))
+    return events.groupBy("shipment_id").agg(*firsts)
 
 
 def _review_deadlines(batch: DataFrame, output: Output) -> None:
-    progress = materialize(batch, "progress", read_by=output.spark)
-    is_due = F.col("deadline") < _advance_clock(progress, output)
-    changed = progress.where(F.isnotnull("shipment_id")).select(
+    """Judge anew the shipments that the batch names, and those whose deadline it lets pass."""
+    progress = KeyedTable(output, "progress", ["shipment_id"])
+    waiting = KeyedTable(output, "waiting", ["deadline", "shipment_id"])
+    is_due = F.col("deadline") < _advance_clock(batch, output)
+    is_unmet = F.isnull("closed_at") | (F.col("closed_at") > F.col("deadline"))
+
+    named = batch.where(F.isnotnull("shipment_id")).drop("clock")
+    reviewed = progress.accumulate(named, _earliest)
+    expired = []
+    if waiting.exists:
+        due = waiting.read().where(is_due)
+        expired.append(due.withColumn(IS_REMOVED, F.lit(True)))
+        overtaken = progress.read(for_keys_of=due).join(due, "shipment_id", "left_semi")
+        reviewed = materialize(stack([reviewed, overtaken]).distinct(), "reviewed")
+    reviewed = reviewed.select(
         "shipment_id", "dispatch.warehouse_id", "dispatch.deadline", "closed_at"
     )
-    is_unmet = F.isnull("closed_at") | (F.col("closed_at") > F.col("deadline"))
-    unmet = changed.where(F.isnotnull("deadline") & is_unmet)
-    if "waiting" in output:
-        unmet = stack([unmet, output.read("waiting").join(changed, "shipment_id", "left_anti")])
-
-    alerts = _alerts(output)
-    updates = unmet.where(is_due).withColumn("is_removed", F.lit(False))
-    if alerts.exists:
-        in_the_clear = changed.where(~F.coalesce(is_due & is_unmet, F.lit(False)))
-        raised = narrowed_to(alerts.read(), changed, "shipment_id")
-        disproved = in_the_clear.join(raised, "shipment_id", "left_semi")
-        updates = stack([updates, disproved.withColumn("is_removed", F.lit(True))])
+    pending = reviewed.where(is_unmet & ~is_due).select("deadline", "shipment_id")
+    verdicts = reviewed.withColumn(IS_REMOVED, ~(is_due & is_unmet).eqNullSafe(True))
     in_parallel(
         output.spark,
-        lambda: alerts.upsert(updates),
-        lambda: output.replace("waiting", unmet.where(~is_due)),
+        lambda: KeyedTable(output, "alerts", ["shipment_id"]).upsert(verdicts),
+        lambda: waiting.upsert(stack([pending.withColumn(IS_REMOVED, F.lit(False)), *expired])),
     )
 
 
-def _advance_clock(progress: DataFrame, output: Output) -> Column:
+def _advance_clock(events: DataFrame, output: Output) -> Column:
     def noted() -> Column:
         return F.lit(output.notes.get("clock")).cast("timestamp_ntz")
 
     latest = F.greatest(F.max("clock"), noted()).cast("string")
-    output.notes["clock"] = progress.agg(latest).first()[0]
+    output.notes["clock"] = events.agg(latest).first()[0]
     return noted()
 
 

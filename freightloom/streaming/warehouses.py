@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from freightloom.functions.arithmetic import money_total, rounded_percent
 from freightloom.functions.status import IN_TRANSIT, has_status
-from freightloom.functions.tallies import tallies
 from freightloom.operators.reshape import add_up, stack
 from freightloom.operators.versions import VERSION, superseding, tally_changes
 from freightloom.sources.keyed import KeyedTable
 from freightloom.sources.outputs import Output
 from freightloom.sources.parallel import in_parallel
 from freightloom.sources.scratch import materialize, scratch_folder
-from freightloom.streaming.feed import distinct_messages, stream_feed
+from freightloom.streaming.feed import first_deliveries, stream_feed
 from freightloom.streaming.runner import follow
 
 # A wave ends when a warehouse dispatches nothing for more than this many minutes.
@@ -80,23 +79,31 @@ def track_dispatch_waves(
     """
     is_dispatch = has_status(IN_TRANSIT) & (F.to_date("changed_at") == F.col("shipment_date"))
     slot = F.window("changed_at", f"{QUIET_MINUTES} minutes").start.alias("slot")
-    slots = (
-        feed.where(F.isnotnull("warehouse_id") & is_dispatch)
-        .transform(distinct_messages, "warehouse_id", "changed_at", "shipment_value_inr")
-        .groupBy("warehouse_id", slot)
-        .agg(
-            F.min("changed_at").alias("first"),
-            F.max("changed_at").alias("last"),
-            *tallies("shipments", "total_value"),
-        )
+    messages = feed.where(F.isnotnull("warehouse_id") & is_dispatch).select(
+        "feed_id",
+        slot,
+        "warehouse_id",
+        F.col("changed_at").alias("first"),
+        F.col("changed_at").alias("last"),
+        F.lit(1).cast("long").alias("shipments"),
+        F.col("shipment_value_inr").alias("total_value"),
     )
 
     def regroup(batch: DataFrame, output: Output) -> None:
-        stored = KeyedTable(output, "slots", ["warehouse_id", "slot"])
-        stored.upsert(batch)
-        output.replace("waves", _waves(stored.read()))
+        slots = KeyedTable(output, "slots", ["slot", "warehouse_id"])
+        slots.accumulate(first_deliveries(batch, output).drop("feed_id"), _merge_slots)
+        output.replace("waves", _waves(slots.read()))
 
-    return follow(slots, output_dir, regroup, interval).read("waves")
+    return follow(messages, output_dir, regroup, interval).read("waves")
+
+
+def _merge_slots(slots: DataFrame) -> DataFrame:
+    return slots.groupBy("slot", "warehouse_id").agg(
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
+        F.sum("shipments").alias("shipments"),
+        money_total(F.sum("total_value")).alias("total_value"),
+    )
 
 
 def _waves(slots: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from freightloom.operators import lookup as lookups
 from freightloom.operators import sliced_window
-from freightloom.operators.lookup import flag_unknown, lookup, narrowed_to
+from freightloom.operators.lookup import flag_unknown, grid_join, lookup, narrowed_to
 from freightloom.operators.sliced_window import SlicedWindow
 from freightloom.operators.versions import newest
 from freightloom.sources.scratch import materialize
@@ -99,3 +99,11 @@ def test_the_newest_version_is_chosen_before_the_shuffle_too(spark):
     latest = newest(skewed(spark, 7), ["key"], order=["id"])
     assert latest.where("key = 7").first().id == ROWS - 2
     assert "Partial" in physical_plan(latest).split("Exchange")[1]
+
+
+def test_a_grid_join_makes_each_pair_once_whichever_side_is_hot(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "SAMPLE_ONE_IN", 2)
+    left = spark.range(300).selectExpr("id as a", "if(id < 200, id % 2, id % 50) as key")
+    right = spark.range(300).selectExpr("id as b", "if(id < 200, 1 + id % 2, id % 50) as key")
+    joined = grid_join(left, right, ["key"], ("a", "b"))
+    assert_same_table(joined.toArrow(), left.join(right, "key").toArrow())

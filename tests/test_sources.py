@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from freightloom.schemas import CUSTOMERS
 from freightloom.sources import keyed
-from freightloom.sources.csv_files import read_csv, write_csv
+from freightloom.sources.csv_files import publish_csv_at, read_csv, write_csv
 from freightloom.sources.csv_lines import read_file_lines
 from freightloom.sources.keyed import KeyedTable
 from freightloom.sources.outputs import Output
@@ -64,19 +64,38 @@ def test_the_latest_of_many_versions_is_found(spark, tmp_path):
         assert Output(spark, str(tmp_path)).notes == {"number": number}
 
 
-@pytest.mark.parametrize("rewrite_share", [0, 1000], ids=["base rewritten", "changes merged"])
-def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch, rewrite_share):
-    monkeypatch.setattr(keyed, "MAX_CHANGE_SETS", 3)
-    monkeypatch.setattr(keyed, "REWRITE_SHARE", rewrite_share)
+@pytest.mark.parametrize("rows_per_part", [2, 1000], ids=["many parts", "one part"])
+def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, monkeypatch, rows_per_part):
+    monkeypatch.setattr(keyed, "ROWS_PER_PART", rows_per_part)
+    keys = [-(2**63), *range(-2, 8), 2**63 - 1]
     output, random, expected = Output(spark, str(tmp_path)), Random(0), {}
     table = KeyedTable(output, "names", ["customer_id"])
     for step in range(7):
-        changes = {key: random.choice([f"v{step}", "gone"]) for key in random.sample(range(12), 5)}
+        changes = {key: random.choice([f"v{step}", "gone"]) for key in random.sample(keys, 5)}
         rows = frame(spark, "customers", [customer(*change) for change in changes.items()])
         table.upsert(rows.withColumn("is_removed", F.col("customer_name") == "gone"))
         expected = {key: name for key, name in (expected | changes).items() if name != "gone"}
     assert sorted(tuples(table.read(), "customer_id", "customer_name")) == sorted(expected.items())
-    assert len(output.folders("names")) <= 3
+    assert (len(output.folders("names")) > 1) == (rows_per_part == 2)
+
+
+def test_an_update_opens_and_rewrites_only_the_part_of_its_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "ROWS_PER_PART", 100)
+    table = KeyedTable(Output(spark, str(tmp_path)), "numbers", ["id"])
+    table.upsert(spark.range(1000).withColumn("value", F.lit("old")))
+    before, change = set(table.read().inputFiles()), spark.range(500, 501)
+    opened = set(table.read(for_keys_of=change).inputFiles())
+    table.upsert(change.withColumn("value", F.lit("new")))
+    assert len(before) > 5 and len(opened) == 1
+    assert before - set(table.read().inputFiles()) == opened
+    assert sorted(tuples(table.read().groupBy("value").count())) == [("new", 1), ("old", 999)]
+
+
+def test_an_address_that_holds_other_files_is_refused(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        publish_csv_at(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_any_text_survives_the_csv_round_trip(spark, tmp_path):

@@ -12,9 +12,9 @@ from freightloom.sources.csv_lines import stream_lines
 from freightloom.sources.outputs import Output
 from freightloom.sources.tables import read_table
 from freightloom.streaming import ingest, monitors, runner, shipments, warehouses
-from freightloom.streaming.feed import REPEAT_HORIZON, stream_feed
+from freightloom.streaming.feed import stream_feed
 from tests import awkward_data
-from tests.builders import csv_text, deliver, message, shipment, tuples
+from tests.builders import csv_text, customer, deliver, message, shipment, tuples, warehouse
 from tests.comparison import assert_matches_sql
 from tests.stops import stopped_before_publishing
 
@@ -57,8 +57,7 @@ def test_a_shuffled_feed_in_batches_with_a_stop_gives_the_final_result(
 ):
     job, messages = FEED_JOBS[name], awkward_data.tables()["shipment_feed"]
     if job is ingest.ingest_detail:
-        dimensions = {t: read_table(session, awkward_dir, t) for t in ("warehouses", "customers")}
-        job = partial(job, **dimensions)
+        job = partial(job, read_dimension=partial(read_table, session, awkward_dir))
     with stopped_before_publishing(after=1):
         catch_up(job, messages[0::3], messages[1::3])
     assert_matches_sql(catch_up(job, messages[2::3]), name, awkward_dir)
@@ -107,19 +106,58 @@ def test_a_late_dispatch_joins_two_waves(catch_up):
     assert waves("08:40") == [(3,)]
 
 
-def test_a_repeat_horizon_drops_repeats_but_no_late_version(session, catch_up):
-    session.conf.set(REPEAT_HORIZON, "1 day")
+def test_a_new_message_counts_however_late_its_file_is_and_a_repeat_never(catch_up):
     first = message(1, "2026-03-02 08:00", shipment(1))
     much_later = message(2, "2026-04-02 08:00", shipment(2))
     delayed = message(3, "2026-03-02 08:30", shipment(3), received_at="2026-04-02 09:00")
-    files = [[first, much_later], [first], [first, delayed]]
+    stranded = message(4, "2026-03-02 08:40", shipment(4))
+    files = [[first, much_later], [first, stranded], [first, delayed]]
     counts = catch_up(monitors.count_hourly_statuses, *files)
     assert sorted(tuples(counts, "hour_start", "messages", "late_messages")) == [
-        ("2026-03-02 08:00:00", 2, 1),
+        ("2026-03-02 08:00:00", 3, 1),
         ("2026-04-02 08:00:00", 1, 0),
     ]
 
 
+def test_a_customer_added_between_two_batches_is_known_to_the_second(session, tmp_path, catch_up):
+    def read_dimension(name):
+        rows = read_table(session, str(tmp_path), name)
+        if name == "customers":
+            deliver(tmp_path, name, [customer(rows.count() + 1)])
+        return rows
+
+    deliver(tmp_path, "warehouses", [warehouse()])
+    deliver(tmp_path, "customers", [customer(1)])
+    files = ([message(n, "2026-03-02", shipment(n, customer=2))] for n in (1, 2))
+    detail = catch_up(partial(ingest.ingest_detail, read_dimension=read_dimension), *files)
+    assert tuples(detail, "feed_id", "customer_name") == [(2, "Shop 2")]
+
+
+def test_exactly_fifteen_days_pair_from_any_day_and_a_second_more_does_not(catch_up):
+    messages = []
+    for day in range(1, 16):
+        messages += [
+            message(day, f"2026-03-{day:02d} 23:59:59", shipment(day, "In Transit")),
+            message(100 + day, f"2026-03-{day + 15} 23:59:59", shipment(day)),
+            message(200 + day, f"2026-03-{day + 16} 00:00:00", shipment(day)),
+        ]
+    pairs = tuples(catch_up(shipments.match_arrivals, messages), "arrival_feed_id", "elapsed_hours")
+    assert sorted(pairs) == [(100 + day, 360) for day in range(1, 16)]
+
+
+def test_far_apart_messages_of_one_shipment_are_never_compared(catch_up, monkeypatch):
+    def counting_join(*arguments):
+        pairs = grid_join(*arguments)
+        compared.append(pairs.count())
+        return pairs
+
+    compared, grid_join = [], shipments.grid_join
+    monkeypatch.setattr(shipments, "grid_join", counting_join)
+    left = [message(n, "2026-01-02", shipment(1, "In Transit")) for n in range(500)]
+    arrived = [message(n, "2026-03-02", shipment(1)) for n in range(500, 1000)]
+    assert catch_up(shipments.match_arrivals, left + arrived).isEmpty() and compared == [0]
+
+
 def test_a_stream_that_has_seen_no_file_has_empty_tables(tmp_path, catch_up):
     (tmp_path / "shipment_feed.parquet").mkdir()
     assert catch_up(warehouses.track_warehouse_kpis).isEmpty()
