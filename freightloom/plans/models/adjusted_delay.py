@@ -6,16 +6,18 @@ Substituting it leaves a linear system with one unknown per warehouse, however m
 are. With ``n`` as a customer's shipments by warehouse and ``r`` as their summed delay above the
 mean, each customer takes ``n n' / (sum(n) + PENALTY)`` off its matrix and ``n r / (sum(n) +
 PENALTY)`` off its right-hand side.
+
+The matrix is never formed. Counts are clustered by customer once, and each step of conjugate
+gradients is one scan of that table from which only a number per warehouse comes back.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightloom.functions.arithmetic import ratio
 from freightloom.functions.status import is_completed
 from freightloom.functions.tallies import tallies
 from freightloom.sources.scratch import materialize
@@ -23,9 +25,7 @@ from freightloom.sources.tables import read_table
 
 # The ridge penalty on every effect, in shipments' worth of evidence for no effect.
 PENALTY = 10.0
-# Up to this many warehouse ids the system is summed up in one pass and solved as a dense matrix.
-DENSE_LIMIT = 512
-# Beyond that it is solved iteratively, until every effect is within this many days of the optimum.
+# The system is solved until every effect is within this many days of the optimum.
 TOLERANCE = 1e-8
 
 
@@ -33,98 +33,63 @@ def warehouse_adjusted_delay(shipments: DataFrame) -> DataFrame:
     """The plain and the adjusted mean delay of each warehouse's completed shipments."""
     completed = shipments.where(is_completed())
     sums = tallies("shipments", "delay_days")
-    warehouses = materialize(completed.groupBy("warehouse_id").agg(*sums), "warehouse-delay")
-    count, mean = warehouses.agg(
-        F.count(F.lit(1)), ratio(F.sum("delay_days"), F.sum("shipments"))
-    ).first()
-    overall = F.lit(mean).cast("double")
-
-    def centred(totals: DataFrame) -> DataFrame:
-        return totals.withColumn("excess", F.col("delay_days") - overall * F.col("shipments"))
+    totals = completed.groupBy("warehouse_id").agg(*sums).toArrow().sort_by("warehouse_id")
+    ids, counts = totals["warehouse_id"].to_numpy(), totals["shipments"].to_numpy()
+    delays = np.array(totals["delay_days"].to_pylist(), float)
+    mean = float(delays.sum() / max(counts.sum(), 1))
 
     cells = completed.groupBy("customer_id", "warehouse_id").agg(*sums)
-    solve = _solve_densely if count <= DENSE_LIMIT else _solve_iteratively
-    effects = solve(centred(warehouses), centred(cells))
-    return warehouses.join(effects, "warehouse_id").select(
-        "warehouse_id",
-        "shipments",
-        ratio("delay_days", "shipments").alias("avg_delay_days"),
-        (overall + F.col("effect")).alias("adjusted_delay_days"),
+    customers = cells.groupBy("customer_id").agg(
+        F.collect_list(F.struct("warehouse_id", "shipments")).alias("used"),
+        (F.sum("delay_days") - mean * F.sum("shipments")).alias("excess"),
+    )
+    customers = materialize(customers.drop("customer_id"), "customer-mix")
+    effects = _conjugate_gradients(
+        lambda vector: (counts + PENALTY) * vector - _absorbed(customers, ids, vector),
+        target=delays - mean * counts - _absorbed(customers, ids),
+        diagonal=counts + PENALTY,
     )
+    figures = {"avg_delay_days": delays / counts, "adjusted_delay_days": mean + effects}
+    result = pa.table({"warehouse_id": ids, "shipments": counts, **figures})
+    return shipments.sparkSession.createDataFrame(result)
 
 
-def _solve_densely(warehouses: DataFrame, cells: DataFrame) -> DataFrame:
-    known = warehouses.toArrow().sort_by("warehouse_id")
-    ids, size = known["warehouse_id"].to_numpy(), known.num_rows
+def _absorbed(
+    customers: DataFrame, ids: np.ndarray, effects: np.ndarray | None = None
+) -> np.ndarray:
+    """What each warehouse's customers take up of these effects or, without any, of their delays."""
 
-    def customers_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        share = np.zeros((size, size + 1))
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        amounts = np.zeros(len(ids))
         for batch in batches:
             used = batch["used"].flatten()
-            counts = np.zeros((batch.num_rows, size))
             customer = batch["used"].value_parent_indices().to_numpy()
             warehouse = np.searchsorted(ids, used.field("warehouse_id").to_numpy())
-            counts[customer, warehouse] = used.field("shipments").to_numpy()
-            shrunk = counts / (counts.sum(axis=1, keepdims=True) + PENALTY)
-            share += shrunk.T @ np.column_stack([counts, batch["excess"].to_numpy()])
-        places = np.flatnonzero(share)
-        yield pa.record_batch({"place": places, "amount": share.flat[places]})
-
-    shares = (
-        cells.groupBy("customer_id")
-        .agg(
-            F.collect_list(F.struct("warehouse_id", "shipments")).alias("used"),
-            F.sum("excess").alias("excess"),
-        )
-        .mapInArrow(customers_share, "place long, amount double")
-        .groupBy("place")
-        .agg(F.sum("amount").alias("amount"))
-        .toArrow()
-    )
-    diagonal = np.diag(known["shipments"].to_numpy() + PENALTY)
-    system = np.column_stack([diagonal, known["excess"].to_numpy()])
-    system.flat[shares["place"].to_numpy()] -= shares["amount"].to_numpy()
-    effects = np.linalg.solve(system[:, :size], system[:, size])
-    return cells.sparkSession.createDataFrame(pa.table({"warehouse_id": ids, "effect": effects}))
-
-
-def _solve_iteratively(warehouses: DataFrame, cells: DataFrame) -> DataFrame:
-    """Conjugate gradients, with the vectors as columns of a table and the matrix never formed."""
-    cells = materialize(cells, "delay-cells")
-    count = F.col("shipments")
-
-    def less_customers(totals: DataFrame, per_cell: DataFrame) -> DataFrame:
-        """Take off each warehouse's ``excess`` what its customers' effects would absorb of it."""
-        effect = (F.sum("excess") / (F.sum(count) + PENALTY)).alias("effect")
-        absorbed = (
-            cells.join(per_cell.groupBy("customer_id").agg(effect), "customer_id")
-            .groupBy("warehouse_id")
-            .agg(F.sum(count * F.col("effect")).alias("absorbed"))
-        )
-        rest = F.col("excess") - F.col("absorbed")
-        joined = totals.join(absorbed, "warehouse_id").withColumn("excess", rest)
-        return materialize(joined.drop("absorbed"), "delay-step")
-
-    residual, direction, product = F.col("residual"), F.col("direction"), F.col("excess")
-    state = less_customers(warehouses, cells).withColumns(
-        {"effect": F.lit(0.0), "residual": F.col("excess"), "direction": F.lit(0.0)}
-    )
-    scaled_residual, last_energy = residual / (count + PENALTY), float("inf")
-    while True:
-        energy, worst = state.agg(F.sum(residual * scaled_residual), F.max(F.abs(residual))).first()
-        # The matrix is diagonally dominant by PENALTY, which bounds the error by the residual.
-        if worst / PENALTY <= TOLERANCE:
-            return state.select("warehouse_id", "effect")
-        state = state.withColumn("direction", scaled_residual + energy / last_energy * direction)
-        spread = cells.join(state.select("warehouse_id", "direction"), "warehouse_id")
-        state = less_customers(
-            state.withColumn("excess", (count + PENALTY) * direction),
-            spread.withColumn("excess", count * direction),
-        )
-        step, last_energy = energy / state.agg(F.sum(direction * product)).first()[0], energy
-        state = state.withColumns(
-            {"effect": F.col("effect") + step * direction, "residual": residual - step * product}
-        )
+            counts, excess = used.field("shipments").to_numpy(), batch["excess"].to_numpy()
+            if effects is not None:
+                excess = np.bincount(customer, counts * effects[warehouse])
+            own_effects = excess / (np.bincount(customer, counts) + PENALTY)
+            amounts += np.bincount(warehouse, counts * own_effects[customer], len(ids))
+        places = np.flatnonzero(amounts)
+        yield pa.record_batch({"place": places, "amount": amounts[places]})
+
+    partial = customers.mapInArrow(add_up, "place long, amount double")
+    places, amounts = partial.groupBy("place").sum("amount").toArrow().columns
+    return np.bincount(places.to_numpy(), amounts.to_numpy(), len(ids))
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
+) -> np.ndarray:
+    solution, direction, residual, last_energy = np.zeros(len(target)), 0.0, target, np.inf
+    # The matrix is diagonally dominant by PENALTY, which bounds the error by the residual.
+    while np.abs(residual).max(initial=0) > TOLERANCE * PENALTY:
+        energy = residual @ (residual / diagonal)
+        direction = residual / diagonal + energy / last_energy * direction
+        product = multiply(direction)
+        step, last_energy = energy / (direction @ product), energy
+        solution, residual = solution + step * direction, residual - step * product
+    return solution
 
 
 def run_warehouse_adjusted_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,9 @@ def customer_clusters(
         return points.withColumn("cluster", F.lit(0))
 
     vectors = points.withColumn("features", array_to_vector(F.array(*scaled)))
-    learner = KMeans(k=clusters, seed=seed, tol=SETTLED, maxIter=100, predictionCol="cluster")
+    # MLlib can fail when it is asked for more centres than there are different points.
+    centres = points.select(*features).distinct().limit(clusters).count()
+    learner = KMeans(k=centres, seed=seed, tol=SETTLED, maxIter=100, predictionCol="cluster")
     return learner.fit(vectors).transform(vectors).drop("features")
 
 

@@ -6,6 +6,7 @@ whose number does not grow with the fact. Customers do grow, so their weights co
 aggregate over what the factors leave unexplained, and stay in a table.
 """
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from math import log
@@ -17,27 +18,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightloom.functions.arithmetic import ratio, zero_if_null
+from freightloom.functions.dates import planned_whole_days
 from freightloom.functions.status import DELAYED, IN_TRANSIT, has_status, is_completed
 from freightloom.operators.lookup import lookup
-from freightloom.operators.views import read_flat_view
+from freightloom.operators.reshape import add_up
+from freightloom.operators.views import (
+    customer_attributes,
+    flat_view,
+    latest_ship_date,
+    read_flat_view,
+    warehouse_attributes,
+)
 from freightloom.sources.outputs import Output
 from freightloom.sources.scratch import materialize, scratch_folder
+from freightloom.sources.tables import read_tables
 
 DEFAULT_TRAINED_UNTIL = date(2026, 1, 1)
 # One over the prior variance of a weight; it pulls thinly observed ones towards no effect.
 PRIOR_PRECISION = 8.0
 # Plans of this many days or more share one level.
 LONG_PLAN_DAYS = 7
+# How long an overdue shipment still takes is learned for each of this many days past its plan.
+OVERRUN_DAYS = 30
 
 
 @dataclass(frozen=True)
 class Baseline:
-    """What the model knows about shipments at large. The defaults stand for knowing nothing."""
+    """What the model knows about shipments at large. The defaults stand for knowing nothing.
+
+    ``days_left[n]`` is the mean further time of the delayed ones that overran by more than n days.
+    """
 
     log_odds: float = 0.0
     usual_plan_days: float = 0.0
     overrun_if_punctual: float = 0.0
     overrun_if_delayed: float = 0.0
+    days_left: Sequence[float] = ()
 
 
 @dataclass(frozen=True)
@@ -70,6 +86,26 @@ class DelayModel:
             _probability(F.col("log_odds") + zero_if_null("weight")).alias("delay_probability"),
         ).withColumn("predicted_days", F.greatest(plan + overrun, F.lit(0.0)))
 
+    def score_under_way(self, flat_rows: DataFrame, today: Column) -> DataFrame:
+        """``score`` given that nothing has arrived yet; adds ``elapsed_days`` and ``is_overdue``.
+
+        Punctual shipments take their planned time, so until then not having arrived tells nothing.
+        From then on a shipment is delayed for certain, and is expected to need as much longer as
+        others did that were so late. No prediction is below the days already spent.
+        """
+        base, elapsed, is_overdue = self.baseline, F.col("elapsed_days"), F.col("is_overdue")
+        days_over = F.floor(elapsed - F.col("planned_transit_days")).cast("int")
+        learned = F.get(F.lit(list(base.days_left)).cast("array<double>"), days_over)
+        if_overdue = elapsed + F.coalesce(learned, F.lit(base.overrun_if_delayed))
+        days = F.when(is_overdue, if_overdue).otherwise(F.col("predicted_days"))
+        risk = F.when(is_overdue, 1.0).otherwise(F.col("delay_probability"))
+        return (
+            self.score(flat_rows)
+            .withColumn("elapsed_days", F.datediff(today, "shipment_date"))
+            .withColumn("is_overdue", elapsed >= planned_whole_days())
+            .withColumns({"predicted_days": F.greatest(days, elapsed), "delay_probability": risk})
+        )
+
 
 def train_delay_model(completed: DataFrame, model_dir: str) -> DelayModel:
     """Learn from delivered and delayed rows of the flat table, and publish the model."""
@@ -105,9 +141,12 @@ def _factors() -> dict[str, Column]:
 def _fit_factors(completed: DataFrame) -> tuple[Baseline, dict[str, float]]:
     """The baseline, and the weight of each ``factor=level`` that occurs."""
     factors, delayed = _factors(), F.col("delayed")
+    late_by = F.ceil(F.col("actual_transit_days") - F.col("planned_transit_days"))
+    late_by = F.least(F.greatest(late_by, F.lit(0)), F.lit(OVERRUN_DAYS))
     counts = completed.groupBy(
         *(level.alias(name) for name, level in factors.items()),
         _was_delayed().cast("int").alias("delayed"),
+        F.when(_was_delayed() & _has_plan(), late_by).cast("int").alias("late_by"),
     ).agg(
         F.count(F.lit(1)).alias("shipments"),
         F.count_if(_has_plan()).alias("planned"),
@@ -116,11 +155,11 @@ def _fit_factors(completed: DataFrame) -> tuple[Baseline, dict[str, float]]:
     )
     levels = F.array(*(F.concat_ws("=", F.lit(name), name) for name in factors))
     cells = materialize(counts, "delay-cells").withColumn("levels", levels)
+    overrun = F.col("actual_days") - F.col("planned_days")
 
     def mean(days: Column, share: Column) -> Column:
         return zero_if_null(ratio(F.sum(days * share), F.sum(F.col("planned") * share)))
 
-    overrun = F.col("actual_days") - F.col("planned_days")
     late, punctual, vocabulary, *days = cells.agg(
         zero_if_null(F.sum(F.col("shipments") * delayed)),
         zero_if_null(F.sum(F.col("shipments") * (1 - delayed))),
@@ -129,6 +168,7 @@ def _fit_factors(completed: DataFrame) -> tuple[Baseline, dict[str, float]]:
         mean(overrun, 1 - delayed),
         mean(overrun, delayed),
     ).first()
+    days.append(_days_left(cells, overrun))
     if not (late and punctual):
         return Baseline(log((late + 1) / (punctual + 1)), *days), {}
 
@@ -138,10 +178,20 @@ def _fit_factors(completed: DataFrame) -> tuple[Baseline, dict[str, float]]:
         weightCol="shipments",
         regParam=PRIOR_PRECISION / (late + punctual),
         standardization=False,
-    ).fit(one_hot.transform(cells))
+    ).fit(one_hot.transform(add_up(cells, ["levels", "delayed"], ["shipments"])))
     return Baseline(fitted.intercept, *days), dict(zip(vocabulary, fitted.coefficients.toArray()))
 
 
+def _days_left(cells: DataFrame, overrun: Column) -> list[float]:
+    by_lateness = cells.where(F.col("late_by") > 0).groupBy("late_by")
+    groups = by_lateness.agg(F.sum("planned"), F.sum(overrun).cast("double")).collect()
+    days_left = []
+    while groups := [group for group in groups if group.late_by > len(days_left)]:
+        _, shipments, overruns = zip(*groups)
+        days_left.append(sum(overruns) / sum(shipments) - len(days_left))
+    return days_left
+
+
 def _as_table(spark: SparkSession, weights: dict[str, float]) -> DataFrame:
     names = [name.split("=") for name in weights]
     columns = {
@@ -210,18 +260,28 @@ def run_transit_time_model(
 def run_open_shipment_risk(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """The risk and likely transit time of all that is under way, by a stored or a fresh model."""
-    flat = read_flat_view(spark, data_dir)
+    """The risk and likely transit time of all that is under way, by a stored or a fresh model.
+
+    Both take into account how long a shipment has been travelling. One with an unknown warehouse
+    or customer is scored without that factor.
+    """
+    tables = read_tables(spark, data_dir, "shipments", "warehouses", "customers")
+    shipments, warehouses, customers = tables
     if model_dir is None:
         model_dir = scratch_folder(spark, "delay-model")
-        train_delay_model(flat.where(is_completed()).rows(), model_dir)
-    scored = DelayModel.load(spark, model_dir).score(flat.where(has_status(IN_TRANSIT)).rows())
-    return scored.select(
+        train_delay_model(flat_view(*tables).where(is_completed()).rows(), model_dir)
+    model = DelayModel.load(spark, model_dir)
+    rows = shipments.where(has_status(IN_TRANSIT))
+    for attributes in (customer_attributes(customers), warehouse_attributes(warehouses)):
+        rows = lookup(rows, attributes, attributes.columns[:1], row_id="shipment_id", how="left")
+    return model.score_under_way(rows, latest_ship_date(shipments)).select(
         "shipment_id",
         "warehouse_name",
         "customer_name",
         "shipment_date",
         "planned_transit_days",
+        "elapsed_days",
+        "is_overdue",
         "predicted_days",
         "delay_probability",
     )

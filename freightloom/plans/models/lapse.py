@@ -1,5 +1,6 @@
 """The chance that a customer ships nothing in the coming month."""
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,35 +13,76 @@ from freightloom.sources.tables import read_tables
 
 # A customer lapses by shipping nothing from a cutoff through ACTIVE_DAYS later.
 OUTCOME_DAYS = ACTIVE_DAYS + 1
-# The model learns from this many earlier cutoffs, whose outcomes were known by the real one.
-REHEARSALS = 3
+# An earlier cutoff is learned from only if the data begins at least this many days before it.
+MIN_HISTORY_DAYS = 60
 # Shipments are counted over each of these numbers of days before a cutoff.
 LOOKBACK_DAYS = (30, 90, 365)
 # One over the prior variance of a standardised coefficient.
 PRIOR_PRECISION = 1.0
 
+# The rate model tells apart customers with up to this many shipments when it fits its prior.
+FITTED_COUNTS = 6
+# It takes a customer to leave for good about once in this many days.
+MEAN_LIFETIME_DAYS = 1000
 
-def predict_lapses(customers: DataFrame, shipments: DataFrame, cutoff: Column) -> DataFrame:
+
+def predict_lapses(
+    customers: DataFrame, shipments: DataFrame, cutoff: Column, rehearsals: int = 3
+) -> DataFrame:
     """For each customer who shipped before the cutoff: the prediction, and what the data shows.
 
+    A logistic regression learns from all customers at ``rehearsals`` earlier cutoffs, a month
+    apart, whose outcomes were known by the real one. Where history holds no such outcomes of both
+    kinds, the chance follows from each customer's shipping rate and recent silence alone.
+
     Nothing from the cutoff on enters ``lapse_probability``. A cutoff after the last shipment gives
     a true forecast, for which ``lapsed`` says nothing yet.
     """
-    snapshots = materialize(_snapshots(customers, shipments, cutoff), "snapshots")
+    snapshots = materialize(_snapshots(customers, shipments, cutoff, rehearsals), "snapshots")
+    history = snapshots.agg(F.max("tenure")).first()[0] or 0
     examples = snapshots.withColumn("features", _features())
-    training = examples.where(F.col("rehearsal") > 0)
+    usable = (history - MIN_HISTORY_DAYS) // OUTCOME_DAYS
+    training = examples.where(F.col("rehearsal").between(1, usable))
     lapsed, size = training.agg(F.count_if("lapsed"), F.count(F.lit(1))).first()
 
     current = examples.where(F.col("rehearsal") == 0)
-    probability = F.lit((lapsed + 1) / (size + 2))
     if 0 < lapsed < size:
         learner = LogisticRegression(regParam=PRIOR_PRECISION / size)
         model = learner.fit(training.withColumn("label", F.col("lapsed").cast("int")))
         current, probability = model.transform(current), vector_to_array("probability")[1]
+    else:
+        probability = _chance_by_rate(*_rate_prior(current), history)
     return current.select("customer_id", "lapsed", probability.alias("lapse_probability"))
 
 
-def _snapshots(customers: DataFrame, shipments: DataFrame, cutoff: Column) -> DataFrame:
+def _rate_prior(current: DataFrame) -> tuple[float, float]:
+    """The shape and rate of the gamma distribution of customers' shipments per length of history.
+
+    Counts are then negative binomial. The likeliest pair on a grid is chosen, given that customers
+    without a shipment are not seen.
+    """
+    observed = dict(current.groupBy(F.least("shipped", F.lit(FITTED_COUNTS))).count().collect())
+    shape, rate = (axis.ravel() for axis in np.meshgrid(*[np.geomspace(0.01, 30, 120)] * 2))
+    chances = [(rate / (rate + 1)) ** shape]
+    for count in range(1, FITTED_COUNTS):
+        chances.append(chances[-1] * (shape + count - 1) / count / (rate + 1))
+    chances.append(np.maximum(1 - sum(chances), 1e-12))
+    weights = [observed.get(count, 0) for count in range(1, FITTED_COUNTS + 1)]
+    best = np.argmax(weights @ np.log(chances[1:] / (1 - chances[0])))
+    return float(shape[best]), float(rate[best])
+
+
+def _chance_by_rate(shape: float, rate: float, history: int) -> Column:
+    """The chance that a customer has left during their silence, or stays but does not ship."""
+    events, days = F.col("shipped") + shape, (1 + rate) * history
+    if_gone = F.pow(days / (days - F.col("silence")), events - 1) - 1
+    odds_gone = if_gone * days / (events - 1) / MEAN_LIFETIME_DAYS
+    return 1 - (1 - F.pow(days / (days + OUTCOME_DAYS), events)) / (1 + odds_gone)
+
+
+def _snapshots(
+    customers: DataFrame, shipments: DataFrame, cutoff: Column, rehearsals: int
+) -> DataFrame:
     """Each customer as seen from the cutoff and from each earlier one, in a single aggregate."""
     day = F.col("day")
 
@@ -59,7 +101,7 @@ def _snapshots(customers: DataFrame, shipments: DataFrame, cutoff: Column) -> Da
     return (
         shipments.withColumn("day", F.datediff("shipment_date", cutoff))
         .groupBy("customer_id")
-        .agg(F.array(*map(snapshot, range(REHEARSALS + 1))).alias("snapshots"))
+        .agg(F.array(*map(snapshot, range(rehearsals + 1))).alias("snapshots"))
         .join(customers, "customer_id", "left_semi")
         .select("customer_id", F.inline("snapshots"))
         .where(F.col("shipped") > 0)
@@ -74,7 +116,8 @@ def _features() -> Column:
     return array_to_vector(F.array(*map(F.log1p, figures)))
 
 
-def run_customer_lapse_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_customer_lapse_model(spark: SparkSession, data_dir: str, rehearsals: int = 3) -> DataFrame:
     """Predict from earlier shipments who stays away in the data's last 30 days."""
     customers, shipments = read_tables(spark, data_dir, "customers", "shipments")
-    return predict_lapses(customers, shipments, latest_ship_date(shipments, ACTIVE_DAYS))
+    cutoff = latest_ship_date(shipments, ACTIVE_DAYS)
+    return predict_lapses(customers, shipments, cutoff, rehearsals)

@@ -1,10 +1,10 @@
-"""Why the on-time rate fell from one month to the next.
+"""Why the on-time rate fell from one period to the next.
 
 The fall is split exactly among the *cells*, the finest combinations of warehouse, lane, segment and
 weekday. A cell's part is how much less it lifts the rate above the earlier month's than it did
 before, so doing worse and a shift of volume towards weak cells both show. A *slice* fixes some of
 the four attributes. Each cell is credited to the slice around it whose loss stands out most against
-chance, so the slices reported do not overlap and their shares add up.
+chance, so the credits do not overlap and their shares add up.
 
 Some windows here have no partitions. They see only cells, whose number does not grow with the fact.
 """
@@ -15,66 +15,69 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from freightloom.functions.arithmetic import ColumnOrName, percent, ratio
+from freightloom.functions.arithmetic import percent, ratio
 from freightloom.functions.dates import ship_month
 from freightloom.operators.reshape import add_up, fan_out
 from freightloom.operators.views import ShipmentView, detail_view
 from freightloom.sources.tables import read_star
 
 ATTRIBUTES = ("warehouse_name", "lane", "customer_segment", "ship_weekday")
-# Slices are reported, largest first, until they account for this much of the fall.
-EXPLAINED_PCT = 80
 
 _COUNTS = ("rated_before", "on_time_before", "rated", "on_time")
 
 
-def steepest_fall(detail: ShipmentView) -> date | None:
-    """The month whose on-time rate fell most clearly below the month before; None if none fell."""
-    months = detail.adding(ship_month()).totals(["ship_month"], ["rated", "on_time"])
-
-    def before(value: ColumnOrName) -> Column:
-        return F.lag(value).over(Window.orderBy("ship_month"))
-
-    rate = ratio("on_time", "rated")
-    noise = F.sqrt(ratio(F.lit(1), before("rated")) + ratio(F.lit(1), "rated"))
-    is_next = F.add_months(before("ship_month"), 1) == F.col("ship_month")
-    falls = months.withColumn("fall", F.when(is_next, (before(rate) - rate) / noise))
+def steepest_fall(detail: ShipmentView, months: int = 1) -> date | None:
+    """The start of the run of months whose rate fell most clearly below the run before, if any."""
+    counts = detail.adding(ship_month()).totals(["ship_month"], ["rated", "on_time"])
+    in_time = Window.orderBy(F.year("ship_month") * 12 + F.month("ship_month"))
+    runs = in_time.rangeBetween(-months, -1), in_time.rangeBetween(0, months - 1)
+    before, after = (ratio(F.sum("on_time").over(run), F.sum("rated").over(run)) for run in runs)
+    noise = F.sqrt(sum(ratio(F.lit(1), F.sum("rated").over(run)) for run in runs))
+    has_all_months = sum(F.count("ship_month").over(run) for run in runs) == 2 * months
+    falls = counts.withColumn("fall", F.when(has_all_months, (before - after) / noise))
     return falls.where(F.col("fall") > 0).agg(F.max_by("ship_month", "fall")).first()[0]
 
 
-def explain_on_time_drop(detail: ShipmentView, month: date | None = None) -> DataFrame:
-    """The slices behind the fall into ``month``, by default the steepest; null means any value.
+def explain_on_time_drop(
+    detail: ShipmentView, month: date | None = None, months: int = 1, main_share_pct: int = 80
+) -> DataFrame:
+    """The slices behind the fall in the ``months`` from ``month`` on, against as many before.
+
+    ``month`` is by default that of the steepest fall, and a null attribute means any value. The
+    counts, rates, ``points_lost`` and ``z_score`` are those of all shipments that fit the label, so
+    slices may overlap in them. The ``credited`` columns cover only the cells credited to a slice,
+    and their shares add up to 100. The first slices, up to ``main_share_pct``, are main drivers.
 
     ``z_score`` is by how many standard errors a slice fell further than the whole network. Among
     this many slices, only one above about 4 points to a cause of its own rather than to a general
     decline or to chance. If the rate did not fall there is nothing to explain and no row.
     """
-    start = F.trunc(F.lit(month or steepest_fall(detail)).cast("date"), "month")
-    cells = _with_points_lost(_count_cells(detail, start))
-    slices = add_up(_credit_to_slices(cells), ATTRIBUTES, [*_COUNTS, "points_lost"])
-    largest_first = Window.orderBy(F.desc("points_lost"), *ATTRIBUTES)
-    fall = _overall("points_lost")
-    return (
-        slices.select(
-            F.row_number().over(largest_first).alias("rnk"),
-            start.alias("ship_month"),
-            *ATTRIBUTES,
-            F.col("rated").alias("rated_shipments"),
-            percent("on_time_before", "rated_before").alias("previous_on_time_pct"),
-            percent("on_time", "rated").alias("on_time_pct"),
-            "points_lost",
-            percent("points_lost", fall).alias("share_of_drop_pct"),
-            percent(F.sum("points_lost").over(largest_first), fall).alias("cumulative_share_pct"),
-            _z_score().alias("z_score"),
-        )
-        .where(F.col("points_lost") > 0)
-        .where(F.col("cumulative_share_pct") - F.col("share_of_drop_pct") < EXPLAINED_PCT)
-        .orderBy("rnk")
-    )
-
-
-def _count_cells(detail: ShipmentView, start: Column) -> DataFrame:
-    """Each cell's counts in the month that begins on ``start`` and in the month before."""
+    start = F.trunc(F.lit(month or steepest_fall(detail, months)).cast("date"), "month")
+    slices = _credited_slices(_with_points_lost(_count_cells(detail, start, months)))
+    largest_first = Window.orderBy(F.desc("credited_points"), *ATTRIBUTES)
+    fall = _overall("credited_points")
+    share = percent("credited_points", fall)
+    cumulative_share = percent(F.sum("credited_points").over(largest_first), fall)
+    return slices.select(
+        F.row_number().over(largest_first).alias("rnk"),
+        start.alias("ship_month"),
+        *ATTRIBUTES,
+        F.col("rated_before").alias("previous_rated_shipments"),
+        F.col("rated").alias("rated_shipments"),
+        percent("on_time_before", "rated_before").alias("previous_on_time_pct"),
+        percent("on_time", "rated").alias("on_time_pct"),
+        "points_lost",
+        _z_score().alias("z_score"),
+        "credited_shipments",
+        "credited_points",
+        share.alias("credited_share_pct"),
+        cumulative_share.alias("cumulative_share_pct"),
+        (F.round(cumulative_share - share, 6) < main_share_pct).alias("is_main_driver"),
+    ).orderBy("rnk")
+
+
+def _count_cells(detail: ShipmentView, start: Column, months: int) -> DataFrame:
+    """Each cell's counts in so many months from ``start`` on, and in as many before."""
     day, regions = F.col("shipment_date"), ["warehouse_region", "customer_region"]
     grain = ["warehouse_name", *regions, "customer_segment", "ship_weekday", "is_later"]
     by_month = {
@@ -83,7 +86,7 @@ def _count_cells(detail: ShipmentView, start: Column) -> DataFrame:
         for suffix, is_later in (("_before", False), ("", True))
     }
     counts = (
-        detail.where(day.between(F.add_months(start, -1), F.last_day(start)))
+        detail.where((day >= F.add_months(start, -months)) & (day < F.add_months(start, months)))
         .where(F.isnotnull("on_time_flag"))
         .adding((day >= start).alias("is_later"))
         .totals(grain, ["rated", "on_time"])
@@ -94,7 +97,8 @@ def _count_cells(detail: ShipmentView, start: Column) -> DataFrame:
 
 def _with_points_lost(cells: DataFrame) -> DataFrame:
     """Add each cell's percentage points of the fall and, up to a common factor, their variance."""
-    old_rate, new_rate = _network_rates()
+    old_rate = ratio(_overall("on_time_before"), _overall("rated_before"))
+    new_rate = ratio(_overall("on_time"), _overall("rated"))
 
     def lift(on_time: str, rated: str) -> Column:
         return percent(F.col(on_time) - old_rate * F.col(rated), _overall(rated))
@@ -102,13 +106,14 @@ def _with_points_lost(cells: DataFrame) -> DataFrame:
     figures = {
         "points_lost": lift("on_time_before", "rated_before") - lift("on_time", "rated"),
         "variance": sum(ratio(count, _overall(count) ** 2) for count in ("rated_before", "rated")),
-        "has_fallen": new_rate < old_rate,
+        "old_rate": old_rate,
+        "new_rate": new_rate,
     }
-    return cells.withColumns(figures).where("has_fallen")
+    return cells.withColumns(figures).where("new_rate < old_rate")
 
 
-def _credit_to_slices(cells: DataFrame) -> DataFrame:
-    """Each cell's figures under its most telling slice. Of equal slices the simpler one wins."""
+def _credited_slices(cells: DataFrame) -> DataFrame:
+    """Each slice that is the most telling one for some cell. Of equal slices the simpler wins."""
 
     def slice_on(fixed: tuple[str, ...]) -> Column:
         values = (F.when(F.lit(name in fixed), F.col(name)).alias(name) for name in ATTRIBUTES)
@@ -120,17 +125,23 @@ def _credit_to_slices(cells: DataFrame) -> DataFrame:
     whole_slice = Window.partitionBy("slice")
     evidence = F.sum("points_lost").over(whole_slice) / F.sqrt(F.sum("variance").over(whole_slice))
     best_first = Window.partitionBy(*ATTRIBUTES).orderBy(F.desc("evidence"), "choice")
+    is_credited = F.col("preference") == 1
     return (
         cells.select("*", around)
         .withColumn("evidence", F.round(evidence, 9))
         .withColumn("preference", F.row_number().over(best_first))
-        .where(F.col("preference") == 1)
-        .select("slice.*", *_COUNTS, "points_lost")
+        .groupBy(*(f"slice.{name}" for name in ATTRIBUTES), "old_rate", "new_rate")
+        .agg(
+            *(F.sum(name).alias(name) for name in (*_COUNTS, "points_lost")),
+            F.sum(F.when(is_credited, F.col("rated"))).alias("credited_shipments"),
+            F.sum(F.when(is_credited, F.col("points_lost"))).alias("credited_points"),
+        )
+        .where(F.isnotnull("credited_points"))
     )
 
 
 def _z_score() -> Column:
-    old_rate, new_rate = _network_rates()
+    old_rate, new_rate = F.col("old_rate"), F.col("new_rate")
     own_fall = ratio("on_time_before", "rated_before") - ratio("on_time", "rated")
     variance = sum(
         ratio(rate * (1 - rate), count)
@@ -139,17 +150,20 @@ def _z_score() -> Column:
     return ratio(own_fall - (old_rate - new_rate), F.sqrt(variance))
 
 
-def _network_rates() -> tuple[Column, Column]:
-    old_rate = ratio(_overall("on_time_before"), _overall("rated_before"))
-    return old_rate, ratio(_overall("on_time"), _overall("rated"))
-
-
 def _overall(name: str) -> Column:
     return F.sum(name).over(Window.partitionBy())
 
 
 def run_on_time_drop_drivers(
-    spark: SparkSession, data_dir: str, month: date | None = None
+    spark: SparkSession, data_dir: str, month: date | None = None, months: int = 1
 ) -> DataFrame:
     """The warehouses, lanes, segments and weekdays behind a month's fall in the on-time rate."""
-    return explain_on_time_drop(detail_view(read_star(spark, data_dir)), month)
+    return explain_on_time_drop(detail_view(read_star(spark, data_dir)), month, months)
+
+
+def run_express_drop_drivers(
+    spark: SparkSession, data_dir: str, month: date | None = None, months: int = 3
+) -> DataFrame:
+    """What lies behind the express service's fall in the on-time rate, quarter against quarter."""
+    star = read_star(spark, data_dir, fact="express_shipments")
+    return explain_on_time_drop(detail_view(star), month, months)

@@ -12,8 +12,14 @@ from freightloom.operators.views import detail_view, flat_table, read_flat_view
 from freightloom.plans.models import adjusted_delay, delay_risk, forecast, lapse
 from freightloom.plans.models.clusters import customer_clusters, run_customer_clusters
 from freightloom.plans.models.freight_price import freight_price_model, run_freight_price_model
-from freightloom.plans.models.on_time_drop import explain_on_time_drop, run_on_time_drop_drivers
+from freightloom.plans.models.on_time_drop import (
+    ATTRIBUTES,
+    explain_on_time_drop,
+    run_express_drop_drivers,
+    run_on_time_drop_drivers,
+)
 from freightloom.plans.models.outliers import margin_outliers
+from freightloom.plans.warehouses.deliveries import run_overdue_shipments
 from freightloom.sources.tables import read_tables
 from tests.builders import customer, frame, shipment, star_around, tuples, warehouse, write_tables
 from tests.comparison import query
@@ -80,6 +86,24 @@ def test_shipments_under_way_are_scored_by_a_model_stored_earlier(spark, tmp_pat
     assert safe.predicted_days < 4 and risky.predicted_days > 6
 
 
+def test_open_shipments_are_scored_in_the_light_of_their_time_under_way(spark, data_sets):
+    folder = str(data_sets / "sf0.1")
+    scored = local(delay_risk.run_open_shipment_risk(spark, folder))
+    under_way = query(folder, "from shipments where delivery_status = 'In Transit'")
+    overdue = scored[scored.is_overdue]
+    assert sorted(scored.shipment_id) == sorted(under_way["shipment_id"].to_pylist())
+    assert set(overdue.shipment_id) == set(local(run_overdue_shipments(spark, folder)).shipment_id)
+    assert (scored.predicted_days >= scored.elapsed_days).all()
+    assert scored.is_overdue.equals(scored.delay_probability == 1)
+    assert (overdue.predicted_days - overdue.elapsed_days).between(0.01, 30).all()
+
+
+def test_predicted_transit_times_beat_the_plan(spark, data_sets):
+    days = local(delay_risk.run_transit_time_model(spark, str(data_sets / "sf0.01"))).astype(float)
+    by_plan = squared_error(days.planned_transit_days, days.actual_transit_days)
+    assert squared_error(days.predicted_days, days.actual_transit_days) < by_plan
+
+
 @pytest.mark.parametrize(
     "history, expected",
     [([], [(0.5, 2.0), (0.5, 0.0)]), (["Delivered"] * 3, [(0.2, 2.0), (0.2, 3.0)])],
@@ -96,14 +120,12 @@ def test_the_delay_model_falls_back_when_it_cannot_learn(spark, tmp_path, histor
     assert np.allclose(predictions, expected)
 
 
-@pytest.mark.parametrize(
-    "source, dense_limit", [("sf0.01", 512), ("awkward", 512), ("awkward", 0)]
-)
-def test_adjusted_delays_are_the_ridge_solution(
-    spark, data_sets, awkward_dir, monkeypatch, source, dense_limit
-):
-    monkeypatch.setattr(adjusted_delay, "DENSE_LIMIT", dense_limit)
+@pytest.mark.parametrize("source", ["sf0.01", "awkward", "600 warehouses"])
+def test_adjusted_delays_are_the_ridge_solution(spark, data_sets, awkward_dir, tmp_path, source):
     folder = awkward_dir if source == "awkward" else str(data_sets / source)
+    if source == "600 warehouses":
+        many = (shipment(n, warehouse=n % 600, customer=n % 71, actual=n % 9) for n in range(5000))
+        folder = write_tables(tmp_path, shipments=many)
     rows = query(folder, COMPLETED).to_pandas()
     ids = [rows[[name]].to_numpy() for name in ("warehouse_id", "customer_id")]
     design = np.hstack([column == np.unique(column) for column in ids]).astype(float)
@@ -194,6 +216,19 @@ def test_lapses_are_predicted_better_than_by_recency_alone(spark, data_dir):
     assert by_model.mean() == pytest.approx(both.lapsed.mean(), abs=0.05)
 
 
+@pytest.mark.parametrize("days", [38, 45, 60, 75, 120, 125])
+def test_lapses_are_predicted_from_a_short_history_too(spark, data_sets, days):
+    customers, shipments = read_tables(spark, str(data_sets / "sf0.1"), "customers", "shipments")
+    cutoff, day = date(2026, 3, 1), F.col("shipment_date")
+    recent = shipments.where(day > cutoff + timedelta(30 - days))
+    recency = F.datediff(F.lit(cutoff), F.max(day)).alias("recency")
+    silences = recent.where(day < cutoff).groupBy("customer_id").agg(recency)
+    both = local(lapse.predict_lapses(customers, recent, F.lit(cutoff))).merge(local(silences))
+    by_model, by_recency = both.lapse_probability, both.recency
+    assert area_under_curve(both.lapsed, by_model) > area_under_curve(both.lapsed, by_recency)
+    assert by_model.mean() == pytest.approx(both.lapsed.mean(), abs=0.1)
+
+
 def test_lapse_predictions_ignore_what_follows_the_cutoff(spark, awkward_dir):
     customers, shipments = read_tables(spark, awkward_dir, "customers", "shipments")
     cutoff = F.lit(date(2026, 3, 1))
@@ -220,6 +255,14 @@ def test_clusters_are_settled_and_tighter_than_a_split_at_the_medians(spark, dat
     assert scatter(result.cluster) < scatter([above.log_shipments, above.log_avg_revenue])
 
 
+def test_cluster_features_describe_the_billed_shipments(spark):
+    rows = [shipment(1, revenue=30), shipment(2, day="2026-02-01", revenue=10)]
+    star = star_around(spark, [*rows, shipment(3, day="2026-03-09", customer=2)])
+    first = customer_clusters(star.customers, star.shipments).where("customer_id = 1")
+    [features] = tuples(first, "log_shipments", "log_avg_revenue", "log_recency")
+    assert features == pytest.approx(np.log([2, 20, 8]))
+
+
 @pytest.mark.parametrize("revenues, clusters", [([5, 5, 5], 1), ([5, 5, 900], 2)])
 def test_there_are_no_more_clusters_than_kinds_of_customer(spark, revenues, clusters):
     star = star_around(spark, [shipment(n, customer=n, revenue=r) for n, r in enumerate(revenues)])
@@ -241,15 +284,47 @@ def bad_fridays(spark):
 
 
 def test_a_planted_fall_is_traced_to_its_cause(bad_fridays):
-    [(*named, before, after, points, share, _, z_score)] = tuples(explain_on_time_drop(bad_fridays))
-    assert named == [1, "2026-03-01", "Hub 2", None, None, "Friday", 16]
-    assert [before, after, points, share] == pytest.approx([75, 0, 75 / 21, 100])
-    assert z_score > 4
+    [cause] = tuples(explain_on_time_drop(bad_fridays).where("is_main_driver"))
+    assert cause[:8] == (1, "2026-03-01", "Hub 2", None, None, "Friday", 16, 16)
+    assert cause[8:11] == pytest.approx([75, 0, 75 / 21]) and cause[11] > 4
+    assert cause[12:15] == pytest.approx([16, 75 / 21, 100])
+
+
+def test_overlapping_causes_show_their_own_figures_and_share_the_credit(spark):
+    rows = []
+    for month, day, hub, buyer in product((2, 3), range(1, 29), range(6), range(4)):
+        when = date(2026, month, day)
+        status = "Delayed" if month == 3 and (hub == 2 or when.weekday() == 4) else "Delivered"
+        rows.append(shipment(len(rows), status, day=when, warehouse=hub, customer=buyer))
+    slices = explain_on_time_drop(detail_view(star_around(spark, rows))).where("is_main_driver")
+    shown = "warehouse_name", "ship_weekday", "rated_shipments", "on_time_pct", "credited_shipments"
+    assert tuples(slices, *shown) == [("Hub 2", None, 112, 0, 112), (None, "Friday", 96, 0, 80)]
 
 
-def test_a_general_decline_is_accounted_for_without_blaming_a_slice(spark, data_sets):
-    slices = local(run_on_time_drop_drivers(spark, str(data_sets / "sf0.1")))
-    assert slices.share_of_drop_pct.sum() >= 80 and (slices.z_score < 4).all()
+def test_every_slice_has_the_figures_of_its_label_and_the_shares_add_up(spark, data_sets):
+    folder = str(data_sets / "sf0.1")
+    slices = local(run_on_time_drop_drivers(spark, folder))
+    rows = query(
+        folder,
+        f"""select *, warehouses.region || ' > ' || customers.region as lane,
+                day_of_week as ship_weekday,
+                datediff('month', date '{slices.ship_month[0]}', shipment_date) as months
+            from shipments join warehouses using (warehouse_id) join customers using (customer_id)
+            join date_dim on date = shipment_date
+            where months in (-1, 0) and on_time_flag is not null""",
+    ).to_pandas()
+    assert slices.credited_share_pct.sum() == pytest.approx(100) and (slices.z_score < 4).all()
+    for _, found in slices.iterrows():
+        label = found[list(ATTRIBUTES)].dropna()
+        flags = rows[(rows[label.index] == label).all(axis=1)].groupby("months").on_time_flag
+        assert list(flags.size()) == [found.previous_rated_shipments, found.rated_shipments]
+        assert np.allclose(100 * flags.mean(), [found.previous_on_time_pct, found.on_time_pct])
+
+
+def test_the_fall_of_the_express_service_has_causes_of_its_own(spark, data_sets):
+    first = run_express_drop_drivers(spark, str(data_sets / "sf0.1")).first()
+    assert first.ship_month == date(2025, 4, 1)
+    assert first.z_score > 10 and first.credited_share_pct > 50
 
 
 def test_a_month_without_a_fall_needs_no_explanation(bad_fridays):
