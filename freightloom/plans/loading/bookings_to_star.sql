@@ -6,6 +6,7 @@ days as (
     select
         warehouse_id,
         case
+            when contains(warehouse_name || region || state, chr(10)) then 'line_break'
             when length(warehouse_name) > 100 or length(region) > 50 or length(state) > 50
                 then 'bad_value'
             when '' in (warehouse_name, region, state) then 'missing_value'
@@ -16,16 +17,14 @@ days as (
     select
         customer_id,
         case
-            when contains(customer_name, chr(10)) then 'malformed'
+            when contains(customer_name || customer_segment || region, chr(10)) then 'line_break'
             when length(customer_name) > 100 or length(customer_segment) > 50 or length(region) > 50
                 then 'bad_value'
             when '' in (customer_name, customer_segment, region) then 'missing_value'
             when customer_segment not in ('Retail', 'E-commerce', 'Wholesale', 'Enterprise')
                 then 'check'
             else 'loaded'
-        end as outcome,
-        -- A name with line breaks arrives as that many broken lines.
-        unnest(string_split(customer_name, chr(10))) as line
+        end as outcome
     from customers
 ), outcomes as (
     select 'warehouses' as target, outcome from judged_warehouses

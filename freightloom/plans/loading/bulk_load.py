@@ -36,11 +36,10 @@ def load_star(lines: Mapping[str, DataFrame], output_dir: str, run_id: str) -> O
         return output
 
     def judge(table: StarTable) -> DataFrame:
-        judged = materialize(judge_lines(lines[table.name], table), table.name)
-        return judged.withColumn("line_id", F.xxhash64("file_name", "line_no"))
+        return judge_typed(type_lines(lines[table.name], table), table)
 
     def stage_dimension(table: StarTable) -> None:
-        _stage(output, table, judge(table))
+        stage(output, table, judge_keys(judge(table), table))
 
     def stage_dimensions() -> None:
         if not output.resume_draft(run_id):
@@ -53,7 +52,7 @@ def load_star(lines: Mapping[str, DataFrame], output_dir: str, run_id: str) -> O
         # Parsing the fact's lines needs no dimension, so it does not wait for them.
         parsed, _ = in_parallel(spark, partial(judge, SHIPMENTS), stage_dimensions)
         dimensions = {table.name: output.read(table.name) for table in DIMENSIONS}
-        _stage(output, SHIPMENTS, _judge_references(parsed, dimensions))
+        stage(output, SHIPMENTS, judge_keys(judge_references(parsed, dimensions), SHIPMENTS))
     output.notes["loaded"] = run_id
     output.publish()
     return output
@@ -65,9 +64,9 @@ def loaded_star(output: Output) -> Star:
 
 
 def quarantine(output: Output) -> DataFrame:
-    """Every line that ``load_star`` rejected, with its target table and its first reason."""
-    rejects = {table.name: output.read(_rejects(table)) for table in STAR_TABLES}
-    return stack_named(rejects, "target")
+    """Every line that a load or an append rejected, with its target table and its first reason."""
+    loaded = [table for table in STAR_TABLES if _rejects(table) in output]
+    return stack_named({table.name: output.read(_rejects(table)) for table in loaded}, "target")
 
 
 def line_accounts(output: Output) -> DataFrame:
@@ -78,24 +77,26 @@ def line_accounts(output: Output) -> DataFrame:
     return counted.agg(F.count(F.lit(1)).alias("lines"))
 
 
-def judge_lines(lines: DataFrame, table: StarTable) -> DataFrame:
-    """Typed lines with the first ``reason`` for rejection that each shows by itself, or null."""
+def judge_typed(typed: DataFrame, table: StarTable) -> DataFrame:
+    """Store typed lines with the first ``reason`` for rejection that each shows by itself."""
     reason = (
         F.when(F.col("outcome") != OK, F.col("outcome"))
         .when(rules.any_null(table.required), "missing_value")
         .when(rules.breaks_a_check(table), "check")
     )
-    return type_lines(lines, table).select(*LINE_COLUMNS, reason.alias("reason"), *table.columns)
+    judged = typed.select(*LINE_COLUMNS, reason.alias("reason"), *table.columns)
+    return materialize(judged, table.name).withColumn("line_id", F.xxhash64("file_name", "line_no"))
 
 
-def _judge_references(judged: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+def judge_references(judged: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """Reject the otherwise good shipment lines that refer to something unknown."""
     flagged = rules.with_unknown_references(judged, dimensions, row_id="line_id")
     is_orphan = rules.any_of(F.col(f"unknown_{column}") for column in rules.REFERENCES)
     reason = F.coalesce("reason", F.when(is_orphan, "foreign_key"))
     return flagged.withColumn("reason", reason).select(judged.columns)
 
 
-def _judge_keys(judged: DataFrame, table: StarTable) -> DataFrame:
+def judge_keys(judged: DataFrame, table: StarTable) -> DataFrame:
     """Of the otherwise good lines that share a primary key, reject all but the first.
 
     Only keys and line numbers are shuffled to find the contested keys. Those are normally few, so
@@ -114,10 +115,11 @@ def _judge_keys(judged: DataFrame, table: StarTable) -> DataFrame:
     return marked.withColumn("reason", reason)
 
 
-def _stage(output: Output, table: StarTable, judged: DataFrame) -> None:
+def stage(output: Output, table: StarTable, judged: DataFrame) -> None:
+    """Add the good lines to their table and the others to its quarantine, without publishing."""
     is_rejected = F.isnotnull("reason")
     output.append_split(
-        _judge_keys(judged, table).withColumn("line", F.when(is_rejected, F.col("line"))),
+        judged.withColumn("line", F.when(is_rejected, F.col("line"))),
         F.when(is_rejected, _rejects(table)).otherwise(table.name),
         {table.name: table.columns, _rejects(table): _REJECT_COLUMNS},
     )

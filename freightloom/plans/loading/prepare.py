@@ -3,16 +3,20 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from freightloom.operators.reshape import stack_named
 from freightloom.operators.versions import without_copies
 from freightloom.operators.views import flat_table
 from freightloom.plans.loading.bulk_load import line_accounts, load_folder
 from freightloom.plans.loading.calendar import build_calendar
 from freightloom.plans.loading.derive import derive_shipments, is_complete
 from freightloom.plans.loading.summary import load_summary, status_counts
+from freightloom.schemas import CUSTOMERS, WAREHOUSES
 from freightloom.sources.outputs import Output
+from freightloom.sources.parallel import in_parallel
 from freightloom.sources.scratch import scratch_folder
-from freightloom.sources.tables import read_tables
+from freightloom.sources.tables import read_table, read_tables
 
 DEFAULT_AS_OF = date(2026, 6, 30)
 
@@ -42,8 +46,12 @@ def prepare_shipments(
         "date_dim": build_calendar(facts, as_of),
         "flat_file": flat_table(facts, warehouses, customers),
     }
-    output.replace_all(exports, "csv")
-    output.replace_all({"status_counts": status_counts(facts), "load_summary": load_summary(facts)})
+    sign_off = {"status_counts": status_counts(facts), "load_summary": load_summary(facts)}
+    in_parallel(
+        output.spark,
+        lambda: output.replace_all(exports, "csv"),
+        lambda: output.replace_all(sign_off),
+    )
     output.publish()
     return output
 
@@ -60,7 +68,23 @@ def run_prepare_shipments(
 def run_bookings_to_star(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Prepare the bookings as CSV, load those files as a new star, and account for every line."""
+    """Prepare the bookings as CSV, load those files as a new star, and account for every row.
+
+    The load takes one row per line. So a warehouse or customer with a line break in a text is not
+    exported, but kept in the folder set_aside and counted as line_break.
+    """
     output_dir = output_dir or scratch_folder(spark, "new-star")
-    run_prepare_shipments(spark, data_dir, f"{output_dir}/csv", as_of)
-    return line_accounts(load_folder(spark, f"{output_dir}/csv", f"{output_dir}/star", run_id=None))
+    fit, unfit = [], {}
+    for table in (WAREHOUSES, CUSTOMERS):
+        rows = read_table(spark, data_dir, table.name)
+        spans_lines = F.concat_ws("", *table.lengths).contains("\n")
+        fit.append(rows.where(~spans_lines))
+        unfit[table.name] = rows.where(spans_lines).withColumn("reason", F.lit("line_break"))
+    set_aside = Output(spark, f"{output_dir}/set_aside")
+    set_aside.replace_all(unfit)
+    set_aside.publish()
+
+    prepare_shipments(read_table(spark, data_dir, "bookings"), *fit, as_of, f"{output_dir}/csv")
+    star = load_folder(spark, f"{output_dir}/csv", f"{output_dir}/star", run_id=None)
+    reasons = stack_named({name: set_aside.read(name).select("reason") for name in unfit}, "target")
+    return line_accounts(star).union(reasons.groupBy("target", "reason").count())

@@ -7,11 +7,12 @@ import pytest
 
 from freightloom.plans.loading import bulk_load, export, monthly_fact
 from freightloom.plans.loading.derive import derive_shipments
-from freightloom.plans.loading.prepare import prepare_shipments
+from freightloom.plans.loading.prepare import prepare_shipments, run_bookings_to_star
 from freightloom.schemas import SHIPMENTS, STAR_TABLES
 from freightloom.sources import outputs
 from freightloom.sources.csv_lines import read_file_lines
 from freightloom.sources.outputs import Output
+from freightloom.sources.tables import read_shipments
 from tests.builders import (
     booking,
     calendar_day,
@@ -22,6 +23,7 @@ from tests.builders import (
     star_around,
     tuples,
     warehouse,
+    write_tables,
 )
 from tests.comparison import assert_same_table
 from tests.stops import stopped_before_publishing
@@ -146,7 +148,7 @@ def test_a_month_is_reloaded_and_read_without_touching_the_others(spark, tmp_pat
         return frame(spark, "shipments", [shipment(n, day=day) for n, day in enumerate(days)])
 
     def stored(start=date.min, end=date.max):
-        return monthly_fact.read_date_range(spark, folder, start, end)
+        return read_shipments(spark, folder, (start, end))
 
     folder, february = str(tmp_path), date(2026, 2, 14)
     monthly_fact.store_by_month(rows("2026-01-31", "2026-02-01", "2026-03-01"), folder)
@@ -162,3 +164,15 @@ def test_a_month_is_reloaded_and_read_without_touching_the_others(spark, tmp_pat
 
     monthly_fact.reload_month(rows(), folder, february)
     assert set(stored().inputFiles()) == untouched
+
+
+def test_a_line_break_in_a_name_cannot_smuggle_in_a_customer(spark, tmp_path):
+    # A made-up name whose middle line reads like a customer of its own.
+    customers = [customer(1, "A\n99,Ghost,Retail,South\nB"), customer(2)]
+    tables = {"bookings": [booking(1, customer_id=2)], "warehouses": [warehouse()]}
+    raw = write_tables(tmp_path / "raw", customers=customers, **tables)
+    accounts = run_bookings_to_star(spark, raw, str(tmp_path)).where("target = 'customers'")
+    assert sorted(tuples(accounts, "outcome", "lines")) == [("line_break", 1), ("loaded", 1)]
+    assert tuples(Output(spark, f"{tmp_path}/star").read("customers"), "customer_id") == [(2,)]
+    set_aside = Output(spark, f"{tmp_path}/set_aside").read("customers")
+    assert tuples(set_aside, "customer_id", "reason") == [(1, "line_break")]
