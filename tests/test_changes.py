@@ -1,14 +1,18 @@
 """Feeds give the same tables in any order and batching, and across stops."""
 
+import csv
+from operator import itemgetter
+
 import pytest
 
 from freightloom.plans.changes import history, merge
 from freightloom.plans.changes.monthly_totals import TOTALS, refresh_monthly_totals
+from freightloom.plans.changes.refresh import refresh_dashboard
 from freightloom.schemas import CUSTOMERS, SHIPMENTS
 from freightloom.sources.outputs import Output
 from freightloom.sources.tables import read_star, read_table
-from tests.builders import customer, frame, message, shipment, tuples
-from tests.comparison import assert_matches_sql
+from tests.builders import customer, frame, message, shipment, star_around, tuples
+from tests.comparison import assert_matches_sql, physical_plan
 from tests.stops import stopped_before_publishing
 
 
@@ -68,6 +72,44 @@ def test_a_moved_shipment_empties_its_month_and_leaves_other_months_alone(spark,
     assert january_after == january
 
 
+def test_totals_stay_right_when_the_fact_has_had_the_same_feed_merged(spark, tmp_path):
+    loaded = [shipment(1), shipment(2, day="2026-02-10"), shipment(3, day="2026-01-10")]
+    versions = [shipment(1, revenue=500), shipment(2), shipment(4, day="2026-01-10", revenue=7)]
+    star, totals_dir = star_around(spark, loaded), f"{tmp_path}/totals"
+    messages = [message(number, "2026-04-01", row) for number, row in enumerate(versions)]
+    feed = frame(spark, "shipment_feed", messages)
+    refresh_monthly_totals(star.shipments, feed.limit(0), totals_dir)
+    merged = merge.merge_shipments(star.shipments, feed, vars(star), f"{tmp_path}/merged")
+    totals = refresh_monthly_totals(merged, feed, totals_dir)
+    assert sorted(tuples(totals, "ship_month", "shipments", "total_revenue")) == [
+        ("2026-01-01", 2, "107.00"),
+        ("2026-03-01", 2, "600.00"),
+    ]
+    plan = physical_plan(read_table(spark, f"{tmp_path}/merged", "shipments"))
+    assert "Exchange" not in plan and "Join" not in plan
+
+
+def test_the_flat_file_at_its_address_follows_both_feeds(spark, tmp_path):
+    def refresh():
+        feeds = frame(spark, "customer_feed", profiles), frame(spark, "shipment_feed", versions)
+        refresh_dashboard(star, *feeds, f"{tmp_path}/star", f"{tmp_path}/flat")
+
+    def seen_from_outside():
+        files = (path.read_text().splitlines() for path in (tmp_path / "flat").rglob("*.csv"))
+        rows = (row for lines in files for row in csv.DictReader(lines))
+        return sorted(map(itemgetter("shipment_id", "customer_name", "on_time_flag"), rows))
+
+    star = star_around(spark, [shipment(1), shipment(2, customer=2)], customers=[customer(1)])
+    profiles = [message(n, "2026-04-01", customer(n, f"New {n}")) for n in (1, 2)]
+    versions = [message(n, "2026-04-01", shipment(n, "In Transit", customer=n - 1)) for n in (3, 4)]
+    with stopped_before_publishing(after=1):
+        refresh()
+    assert seen_from_outside() == [("1", "Shop 1", "1")]
+    for _ in range(2):
+        refresh()
+        assert seen_from_outside() == [("1", "New 1", "1"), ("2", "New 2", "1"), ("3", "New 2", "")]
+
+
 @pytest.fixture
 def moves(spark):
     changes = [
