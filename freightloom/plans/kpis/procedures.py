@@ -1,6 +1,7 @@
 """The two reports that take parameters, for callers in Python and in SQL."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,15 +12,14 @@ from freightloom.functions.dates import shipped_between
 from freightloom.operators.reshape import names_where
 from freightloom.operators.views import ShipmentView, detail_view
 from freightloom.plans.kpis.detail import DETAIL_VIEW, register_detail_view
-from freightloom.sources.tables import Star, read_star
+from freightloom.sources.tables import Star, read_shipments, read_star
 
 DEFAULT_PERIOD = (date(2026, 1, 1), date(2026, 3, 31))
 
 # A request for the status summary: a warehouse name and a region, each of which may be None.
 Request = tuple[str | None, str | None]
 
-_PERIOD_SUMMARY_FUNCTION = f"""
-CREATE OR REPLACE TEMPORARY FUNCTION warehouse_period_summary(start_date DATE, end_date DATE)
+_PERIOD_SUMMARY = """(start_date DATE, end_date DATE)
 RETURNS TABLE RETURN
 SELECT warehouse_name, total_shipments, total_revenue, total_profit,
        double(round(try_divide(100 * total_profit, total_revenue), 1)) AS profit_margin_pct,
@@ -28,24 +28,29 @@ FROM (
     SELECT warehouse_name, count(*) AS total_shipments,
            sum(freight_revenue_inr) AS total_revenue, sum(profit_inr) AS total_profit,
            count_if(on_time_flag) AS on_time, count(on_time_flag) AS rated
-    FROM {DETAIL_VIEW}
+    FROM {view}
     WHERE shipment_date >= start_date AND shipment_date <= end_date
     GROUP BY ALL
 )
+ORDER BY total_revenue DESC
 """
 
-_STATUS_SUMMARY_FUNCTION = f"""
-CREATE OR REPLACE TEMPORARY FUNCTION delivery_status_summary(
-    warehouse STRING DEFAULT NULL, region STRING DEFAULT NULL
-)
+_STATUS_SUMMARY = """(warehouse STRING DEFAULT NULL, region STRING DEFAULT NULL)
 RETURNS TABLE RETURN
 SELECT warehouse_name, warehouse_region, delivery_status,
        count(*) AS shipment_count, sum(freight_revenue_inr) AS total_revenue
-FROM {DETAIL_VIEW}
+FROM {view}
 WHERE coalesce(warehouse_name = warehouse, true) AND coalesce(warehouse_region = region, true)
 GROUP BY ALL
+ORDER BY warehouse_name, delivery_status
 """
 
+# What follows the name in each table function's definition, given the name of the detail ``view``.
+SQL_FUNCTIONS = {
+    "warehouse_period_summary": _PERIOD_SUMMARY,
+    "delivery_status_summary": _STATUS_SUMMARY,
+}
+
 
 def warehouse_summary(detail: ShipmentView) -> DataFrame:
     """Volume, revenue, profit, margin and on-time rate per warehouse, over every status."""
@@ -105,14 +110,19 @@ def register_sql(star: Star) -> None:
     """Offer the star's tables, the detail view and both reports to this session's SQL.
 
     ``SELECT * FROM warehouse_period_summary(DATE '2026-01-01', DATE '2026-03-31')`` and
-    ``SELECT * FROM delivery_status_summary(region => 'South')`` then work. Like any table, their
-    results have no order until the query gives them one.
+    ``SELECT * FROM delivery_status_summary(region => 'South')`` then work, and give their rows in
+    the same order as the functions in this module.
     """
     for name, table in vars(star).items():
         table.createOrReplaceTempView(name)
+    _register_functions(star, *SQL_FUNCTIONS)
+
+
+def _register_functions(star: Star, *names: str) -> None:
     spark = register_detail_view(star).sparkSession
-    spark.sql(_PERIOD_SUMMARY_FUNCTION)
-    spark.sql(_STATUS_SUMMARY_FUNCTION)
+    for name in names:
+        definition = SQL_FUNCTIONS[name].format(view=DETAIL_VIEW)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{definition}")
 
 
 def run_warehouse_period_summary(
@@ -121,18 +131,26 @@ def run_warehouse_period_summary(
     start: date = DEFAULT_PERIOD[0],
     end: date = DEFAULT_PERIOD[1],
 ) -> DataFrame:
-    """The summary per warehouse for a range of ship dates."""
-    return warehouse_period_summary(detail_view(read_star(spark, data_dir)), start, end)
+    """The summary per warehouse for a range of ship dates; SQL can then call it by name too."""
+    star = read_star(spark, data_dir)
+    _register_functions(star, "warehouse_period_summary")
+    in_period = replace(star, shipments=read_shipments(spark, data_dir, (start, end)))
+    return warehouse_summary(detail_view(in_period))
 
 
 def run_delivery_status_summary(
     spark: SparkSession, data_dir: str, warehouse: str = "Velmora Hub", region: str = "South"
 ) -> DataFrame:
-    """The status summary for everything, one warehouse name, one region, and both together."""
+    """The status summary for everything, one warehouse name, one region, and both together.
+
+    SQL can then call it by name too.
+    """
+    star = read_star(spark, data_dir)
+    _register_functions(star, "delivery_status_summary")
     requests = {
         "all": (None, None),
         "warehouse": (warehouse, None),
         "region": (None, region),
         "both": (warehouse, region),
     }
-    return delivery_status_summaries(detail_view(read_star(spark, data_dir)), requests)
+    return delivery_status_summaries(detail_view(star), requests)

@@ -5,8 +5,10 @@ from datetime import date
 import pytest
 
 from freightloom.operators.views import detail_view
-from freightloom.plans.kpis import procedures, reports
+from freightloom.plans.kpis import deploy, procedures, reports
+from freightloom.plans.kpis.detail import shipment_detail
 from freightloom.plans.kpis.report_run import REPORTS, publish_reports
+from freightloom.plans.loading.monthly_fact import store_by_month
 from freightloom.sources.outputs import Output
 from freightloom.sources.tables import read_star
 from tests.builders import customer, shipment, star_around, tuples, warehouse
@@ -105,3 +107,41 @@ def test_a_restarted_report_run_finishes_the_rest_from_the_state_it_began_with(s
 def test_an_unknown_report_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="best_guess"):
         publish_reports(star_around(spark, []), str(tmp_path), "monday", ["best_guess"])
+
+
+def test_each_procedure_job_leaves_an_ordered_function_for_sql(spark, data_sets):
+    session, folder = spark.newSession(), str(data_sets / "sf0.01")
+    by_period = procedures.run_warehouse_period_summary(session, folder)
+    called = "SELECT * FROM warehouse_period_summary(DATE '2026-01-01', DATE '2026-03-31')"
+    assert tuples(session.sql(called), "total_revenue") == tuples(by_period, "total_revenue")
+    procedures.run_delivery_status_summary(session, folder)
+    by_status = session.sql("SELECT * FROM delivery_status_summary()")
+    labels = tuples(by_status, "warehouse_name", "delivery_status")
+    assert labels == sorted(labels)
+
+
+def test_a_period_summary_opens_only_its_months(spark, data_sets, tmp_path):
+    folder = str(data_sets / "sf0.001")
+    store_by_month(read_star(spark, folder).shipments, str(tmp_path))
+    summary = procedures.run_warehouse_period_summary(spark, f"{tmp_path},{folder}")
+    opened = {path.split("part=")[1][:7] for path in summary.inputFiles() if "part=" in path}
+    assert opened == {"2026-01", "2026-02", "2026-03"}
+    unpruned = procedures.run_warehouse_period_summary(spark, folder)
+    assert_same_table(summary.toArrow(), unpruned.toArrow())
+
+
+def test_deployed_objects_outlive_their_session_and_show_later_loads(spark):
+    def revenues():
+        session = spark.newSession()
+        session.sql("USE logistics")
+        called = session.sql("SELECT * FROM delivery_status_summary(region => 'South')")
+        return tuples(called, "warehouse_name", "total_revenue")
+
+    star = star_around(spark, [shipment(1, warehouse=2), shipment(2, revenue=5)])
+    for _ in range(2):
+        deploy.deploy_star(star, "logistics")
+    assert revenues() == [("Hub 1", "5.00"), ("Hub 2", "100.00")]
+    view = spark.newSession().table("logistics.shipment_detail")
+    assert_same_table(view.toArrow(), shipment_detail(star).toArrow())
+    star_around(spark, [shipment(3)]).shipments.write.insertInto("logistics.shipments")
+    assert revenues() == [("Hub 1", "105.00"), ("Hub 2", "100.00")]
