@@ -43,7 +43,10 @@ MARGINS = {
     "mean_paid_margin_pct": Measure(("paid_margin_points", "paid"), ratio),
 }
 
-MEASURES = DEFAULT_MEASURES | MARGINS
+# The names under which the worksheets show two of the totals.
+_SHORT_NAMES = {name: DEFAULT_MEASURES[f"total_{name}"] for name in ("revenue", "profit")}
+
+MEASURES = DEFAULT_MEASURES | MARGINS | _SHORT_NAMES
 
 # Text dimensions with few members, however much is shipped.
 CATEGORIES = (
@@ -73,10 +76,9 @@ def measures_by(
 ) -> DataFrame:
     """The named measures for each combination of the named dimensions, over every status."""
     _require_known("dimensions", dimensions, DIMENSIONS)
-    _require_known("measures", measures, MEASURES)
-    chosen = {name: MEASURES[name] for name in measures}
+    chosen = choose_measures(measures)
     view = flat.adding(*(_DATE_PARTS[name]() for name in dimensions if name in _DATE_PARTS))
-    return view.totals(dimensions, _tallies_of(chosen)).select(*dimensions, *_formed(chosen))
+    return view.totals(dimensions, tallies_of(chosen)).select(*dimensions, *formed(chosen))
 
 
 def measures_by_dimension(flat: ShipmentView) -> DataFrame:
@@ -85,14 +87,14 @@ def measures_by_dimension(flat: ShipmentView) -> DataFrame:
     The categories share one small aggregate that is then rolled up to each of them, so the fact is
     not multiplied by the number of dimensions. Customer names are too many to join in that.
     """
-    sums = _tallies_of(DEFAULT_MEASURES)
+    sums = tallies_of(DEFAULT_MEASURES)
 
     def by_member(dimensions: Sequence[str]) -> DataFrame:
         return flat.totals(dimensions, sums).unpivot(sums, list(dimensions), "dimension", "member")
 
     categories = add_up(by_member(CATEGORIES), ["dimension", "member"], sums)
     members = stack([categories, by_member(["customer_name"])])
-    return members.select("dimension", "member", *_formed(DEFAULT_MEASURES))
+    return members.select("dimension", "member", *formed(DEFAULT_MEASURES))
 
 
 def margin_definitions(flat: ShipmentView) -> DataFrame:
@@ -100,11 +102,19 @@ def margin_definitions(flat: ShipmentView) -> DataFrame:
     return measures_by(flat, ["customer_segment"], list(MARGINS))
 
 
-def _tallies_of(measures: Mapping[str, Measure]) -> list[str]:
+def choose_measures(names: Sequence[str]) -> dict[str, Measure]:
+    """The measures of these names; an unknown one is an error."""
+    _require_known("measures", names, MEASURES)
+    return {name: MEASURES[name] for name in names}
+
+
+def tallies_of(measures: Mapping[str, Measure]) -> list[str]:
+    """The tallies that the measures are formed from."""
     return sorted({name for measure in measures.values() for name in measure.tallies})
 
 
-def _formed(measures: Mapping[str, Measure]) -> list[Column]:
+def formed(measures: Mapping[str, Measure]) -> list[Column]:
+    """Each measure as a named column over its tallies."""
     return [measure.formula(*measure.tallies).alias(name) for name, measure in measures.items()]
 
 

@@ -1,9 +1,11 @@
 """The dashboards' datasets on rows small enough to work out by hand."""
 
+from datetime import date
+
 import pytest
 
-from freightloom.operators.views import ShipmentView, flat_view
-from freightloom.plans.dashboard import filter_cube, measures, preview, workbook
+from freightloom.operators.views import ShipmentView, flat_view, read_flat_view
+from freightloom.plans.dashboard import filter_cube, interactive, measures, preview, workbook
 from freightloom.plans.loading.export import export_flat_file
 from tests.builders import customer, shipment, star_around, tuples, warehouse, write_tables
 
@@ -72,3 +74,27 @@ def test_a_customer_counts_once_in_every_cell_of_the_cube(flat):
     by_month = cube.where("coalesce(warehouse_region, customer_segment, delivery_status) IS NULL")
     active = dict(tuples(by_month, "ship_month", "active_customers"))
     assert active == {"2024-07": 1, "2024-12": 1, "2025-01": 1, "2025-07": 2, None: 2}
+
+
+def test_a_selection_filters_every_sheet_but_its_own(spark):
+    rows = [shipment(1), shipment(2, "Delayed"), shipment(3, "Delayed", warehouse=2, revenue=7)]
+    star = star_around(spark, [*rows, shipment(4, "Delayed", day="2026-03-03")])
+    request = interactive.Request(
+        end=date(2026, 3, 2), selections={"status": "Delayed", "month": "3"}, measures=["revenue"]
+    )
+    flat = flat_view(star.shipments, star.warehouses, star.customers)
+    assert sorted(tuples(interactive.answer_request(flat, request), "label", "value")) == [
+        ("3", 107),
+        ("Delayed", 107),
+        ("Delivered", 100),
+        ("Hub 1", 100),
+        ("Hub 2", 7),
+        ("Retail", 107),
+    ]
+
+
+def test_a_fact_without_its_dimensions_is_an_error_even_beside_an_export(spark, star, tmp_path):
+    export_flat_file(star.shipments, star.warehouses, star.customers, str(tmp_path))
+    star.shipments.write.parquet(f"{tmp_path}/shipments.parquet")
+    with pytest.raises(FileNotFoundError, match="warehouses"):
+        read_flat_view(spark, str(tmp_path))
