@@ -4,7 +4,7 @@ with named as (
     select 'customers', customer_id, customer_name from customers
 )
 select
-    table_name, lower(trim(name, ' ')) as plain_name, id, name,
+    table_name, lower(trim(nfc_normalize(name), ' ')) as plain_name, id, name,
     count(*) over alike as namesakes,
     count(distinct name) over alike as spellings
 from named

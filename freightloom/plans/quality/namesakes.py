@@ -4,7 +4,8 @@ The reports group by name and compare exactly. So they merge different customers
 share a name, and split one that was entered under several spellings.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightloom.operators.lookup import lookup
@@ -14,7 +15,7 @@ from freightloom.sources.tables import read_tables
 
 
 def namesake_audit(warehouses: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each dimension row whose name another has too, leaving aside case and outer spaces.
+    """Each dimension row whose name another has too, but for case, outer spaces and Unicode form.
 
     ``namesakes`` counts the rows with that ``plain_name``, and ``spellings`` the separate lines
     that a report shows for them.
@@ -23,7 +24,9 @@ def namesake_audit(warehouses: DataFrame, customers: DataFrame) -> DataFrame:
         "warehouses": warehouses.select("warehouse_id", "warehouse_name").toDF("id", "name"),
         "customers": customers.select("customer_id", "customer_name").toDF("id", "name"),
     }
-    named = stack_named(dimensions, "table_name").withColumn("plain_name", F.lower(F.trim("name")))
+    plain_name = F.lower(F.trim(_composed(F.col("name"))))
+    named = stack_named(dimensions, "table_name").withColumn("plain_name", plain_name)
+    named = materialize(named, "names")
     group = ["table_name", "plain_name"]
     shared = (
         named.groupBy(group)
@@ -33,6 +36,16 @@ def namesake_audit(warehouses: DataFrame, customers: DataFrame) -> DataFrame:
     return lookup(named, materialize(shared, "shared-names"), group, row_id="id")
 
 
+def _composed(text: Column) -> Column:
+    """The text in Unicode form NFC. Spark lacks this, so non-ASCII text visits Python."""
+
+    @F.pandas_udf("string")
+    def compose(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize("NFC")
+
+    return F.coalesce(compose(F.when(F.octet_length(text) > F.length(text), text)), text)
+
+
 def run_dq_namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouses and customers that reports would merge or split because of their names."""
     return namesake_audit(*read_tables(spark, data_dir, "warehouses", "customers"))

@@ -1,4 +1,4 @@
-"""Audits of a loaded star. Each reads a table once, however many rules it has."""
+"""Audits of a loaded star. Rules on rows share a scan; each reference reads its own column."""
 
 from collections.abc import Mapping
 

@@ -2,9 +2,13 @@
 
 import pytest
 
+from freightloom.plans.quality import replay
 from freightloom.plans.quality.incoming import screen_shipment_feed
+from freightloom.plans.quality.namesakes import namesake_audit
 from freightloom.plans.quality.star_audit import full_audit
+from freightloom.sources.outputs import Output
 from tests.builders import customer, frame, message, shipment, star_around, tuples
+from tests.stops import stopped_before_publishing
 
 # Made-up faults and the rules that each of them breaks.
 FAULTS = [
@@ -53,3 +57,33 @@ def test_each_distinct_message_is_accepted_or_quarantined_with_all_its_faults(sp
 def test_the_full_audit_names_what_is_wrong_and_nothing_else(spark, shipments, customers, expected):
     report = full_audit(star_around(spark, shipments, customers=customers))
     assert dict(tuples(report.where("violations > 0"), "rule", "violations")) == expected
+
+
+def test_names_that_differ_only_in_unicode_form_are_namesakes(spark):
+    customers = [customer(1, "Caf\u00e9"), customer(2, "cafe\u0301"), customer(3, "Cafe")]
+    star = star_around(spark, [], customers=customers)
+    found = namesake_audit(star.warehouses, star.customers)
+    assert sorted(tuples(found, "id", "namesakes", "spellings")) == [(1, 2, 2), (2, 2, 2)]
+
+
+def test_a_stored_message_is_released_once_when_its_customer_arrives(spark, tmp_path):
+    def output():
+        return Output(spark, str(tmp_path))
+
+    def arrive(*days):
+        profiles = [message(day, f"2026-03-0{day}", customer(2)) for day in days]
+        invalid = message(0, "2026-03-01", customer(3, segment="Other"))
+        replay.release_messages(output(), frame(spark, "customer_feed", [*profiles, invalid]))
+        return sorted(tuples(replay.replay_outcomes(output()), "feed_id", "outcome", "released_at"))
+
+    rows = [*(shipment(n, customer=n) for n in (1, 2, 3)), shipment(4, "Lost", customer=2)]
+    feed = frame(spark, "shipment_feed", [message(r["shipment_id"], "2026-03-05", r) for r in rows])
+    dimensions = vars(star_around(spark, [shipment(1)]))
+    replay.admit_messages(output(), feed.union(feed), dimensions)
+    with stopped_before_publishing():
+        arrive(9)
+    held = [(3, "waiting", None), (4, "rejected", None)]
+    assert arrive(9, 8) == [(2, "released", "2026-03-08 00:00:00"), *held]
+    replay.admit_messages(output(), feed, dimensions)
+    assert arrive(1) == [(2, "released", "2026-03-05 00:00:00"), *held]
+    assert sorted(tuples(output().read("accepted"))) == tuples(feed)[:2]
