@@ -6,6 +6,7 @@ from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
 from pkgutil import walk_packages
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,12 +18,17 @@ _PREFIX = "run_"
 
 
 def jobs() -> dict[str, Job]:
-    """Each ``run_<name>(spark, data_dir, ...)`` function of the library under its ``<name>``."""
+    """Each ``run_<name>(spark, data_dir, ...)`` function on the star under its ``<name>``."""
     modules = (
         import_module(module.name)
         for package in (plans, streaming)
         for module in walk_packages(package.__path__, f"{package.__name__}.")
     )
+    return jobs_in(*modules)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """The jobs of some modules."""
     return {
         name.removeprefix(_PREFIX): function
         for module in modules

@@ -2,13 +2,13 @@
 
 import inspect
 from argparse import ArgumentParser
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightloom.catalog import jobs
+from freightloom.catalog import Job, jobs
 from freightloom.plans.kpis.procedures import register_sql
 from freightloom.session import build_session
 from freightloom.sources.outputs import Output
@@ -19,14 +19,17 @@ _HELP = {
     "data_dir": "the folder with the input tables, or several separated by commas",
     "output_dir": "the folder of published tables; without one, a job keeps nothing after it ends",
     "model_dir": "the output folder of delay_risk_model; without one, a model is trained first",
+    "staging_dir": "the output folder of stream_csv_folder_load, to append what it has staged",
+    "address": "the fixed folder of the flat CSV file; by default flat_file in the output folder",
     "run_id": "repeat the id of a stopped run to resume it",
     "interval": 'keep running and take a batch this often, as in "1 minute"',
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save its result or print the start of it."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    """Run one job, by default of the star's, and save its result or print the start of it."""
+    offered = offered or {"sql": sql, "tables": tables, **jobs()}
+    options = vars(_parser(offered).parse_args(arguments))
     job, save_to, rows = (options.pop(name) for name in ("job", "save_to", "rows"))
     result = job(build_session(), **options)
     if save_to:
@@ -49,13 +52,14 @@ def tables(spark: SparkSession, output_dir: str) -> DataFrame:
     return spark.createDataFrame([*used, *unused], "table string, folder string")
 
 
-def _parser() -> ArgumentParser:
+def _parser(offered: Mapping[str, Job]) -> ArgumentParser:
     """A subcommand for each job, with an argument for each of its parameters."""
     parser = ArgumentParser("freightloom", description="Jobs on a shipment star schema.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in {"sql": sql, "tables": tables, **jobs()}.items():
+    for name, job in offered.items():
         summary = inspect.getdoc(job)
-        command = commands.add_parser(name, description=summary, help=summary.replace("%", "%%"))
+        headline = summary.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, description=summary, help=headline)
         command.set_defaults(job=job)
         _, *parameters = inspect.signature(job).parameters.values()
         for parameter in parameters:
