@@ -24,12 +24,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("component_id"))
     while True:
-        thinned = edges.mapInArrow(_contract, _EDGES)
+        # Sorting makes the batches, and so the stars, the same for a task that is run again.
+        thinned = edges.sortWithinPartitions(edges.columns).mapInArrow(_contract, _EDGES)
         gathered = thinned.repartition("node").sortWithinPartitions("node")
         edges = store(gathered.mapInArrow(_contract, _EDGES), "components")
         if _are_stars(edges):
             return edges
         lowest = edges.groupBy("node").agg(F.min("component_id")).toDF("component_id", "lowest")
+        # Spark splits a hub's edges in a join only if both sides come straight from a shuffle.
         edges = edges.join(lowest.hint("rebalance"), "component_id", "left").select(
             "node", F.coalesce("lowest", "component_id").alias("component_id")
         )
