@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightloom.llm.arrays import as_lists, bounds_of, from_lists, ranges, row_sums, rows_of
@@ -21,6 +21,9 @@ from freightloom.llm.text import SPACE, chunks, per_text, spaced_bytes
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
+# Spark applies a limit up to this size per group before the shuffle, so no language is gathered.
+MAX_EXAMPLES_PER_LANGUAGE = 1000
+
 LONGEST_GRAM = 4
 FEATURE_BITS = 18
 FEATURES = 2**FEATURE_BITS
@@ -33,6 +36,8 @@ RATE_DAMPING = 0.1
 # Every so-manyth example is kept back for the temperature.
 CALIBRATION_STRIDE = 5
 
+_LETTER = r"\p{L}"
+
 
 class _Vectors(NamedTuple):
     """Sparse vectors, one per text."""
@@ -69,7 +74,7 @@ class LanguageModel:
         language was learned. Ties go to the first language by code point. Repeated rows stay, and
         columns that already have the two names are replaced.
         """
-        verdict = per_text(self._verdicts, "lang string, score double", F.make_valid_utf8("text"))
+        verdict = self._verdict()
         return docs.withColumns({"lang_pred": verdict["lang"], "score": verdict["score"]})
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
@@ -77,12 +82,11 @@ class LanguageModel:
 
         A model that learned no language has no grounds to reject a text that has a letter.
         """
-        text = F.make_valid_utf8("text")
-        lettered = docs.where(text.rlike(r"\p{L}"))
-        if not self.languages:
-            return lettered
-        verdict = per_text(self._verdicts, "lang string, score double", text)
-        return lettered.where(verdict["score"] >= min_score)
+        lettered = docs.where(F.col("text").rlike(_LETTER))
+        return lettered.where(self._verdict()["score"] >= min_score) if self.languages else lettered
+
+    def _verdict(self) -> Column:
+        return per_text(self._verdicts, "lang string, score double", F.make_valid_utf8("text"))
 
     def _verdicts(self, texts: pa.Array) -> pa.Array:
         choices, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
@@ -110,7 +114,7 @@ def fit_language_model(
     text count once in that sample. More than ``MAX_LANGUAGES`` languages are an error.
     """
     labelled = docs.select("lang", F.make_valid_utf8("text").alias("text"))
-    labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
     sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} values.")
@@ -201,7 +205,8 @@ def _examples(
     # Texts are ranked by their draws alone, so that only those of the sample are ever moved.
     draws = labelled.select("lang", uniform_draw("text").alias("draw")).distinct()
     place = F.expr("row_number() OVER (PARTITION BY lang ORDER BY draw)")
-    drawn = draws.withColumn("place", place).where(F.col("place") <= max(1, limit // len(sizes)))
+    quota = min(max(limit // len(sizes), 1), MAX_EXAMPLES_PER_LANGUAGE)
+    drawn = draws.withColumn("place", place).where(F.col("place") <= quota)
     last_draws = F.broadcast(drawn.groupBy("lang").agg(F.max("draw").alias("last_draw")))
     sample = labelled.join(last_draws, "lang").where(uniform_draw("text") <= F.col("last_draw"))
     vector = per_text(vectorise, "features array<int>, values array<float>", F.col("text"))

@@ -170,7 +170,8 @@ def _finds(queries: pa.Table, shard: pa.Table, k: int, share: float) -> Iterator
         promise = (distances.mean() - distances) * norms
         places = np.flatnonzero(promise >= np.partition(promise, -reranked)[-reranked])
         places = places[ids[places] != query_id]
-        scores = np.einsum("ij,j->i", vectors.take(places, axis=0), query)
+        # Unlike a matrix product, this adds up equal vectors alike, so that they tie exactly.
+        scores = (vectors.take(places, axis=0) * query).sum(axis=1)
         best = np.argsort(-scores, kind="stable")[:k]
         ahead = (promise[places] > promise[places[best], None]).sum(axis=1)
         yield np.full(len(best), query_id), ids[places[best]], scores[best], (ahead + 2) / len(ids)
