@@ -11,7 +11,7 @@ from freightloom.llm.jaccard_join import jaccard_components
 from freightloom.llm.language_id import LanguageModel, fit_language_model
 from freightloom.llm.lm_scoring import fit_text_model
 from freightloom.llm.mixing import plan_mix
-from freightloom.llm.packing import pack_pieces
+from freightloom.llm.packing import assemble_sequences, pack_pieces
 from freightloom.llm.permutation_index import build_permutation_index
 from freightloom.llm.quality import fit_quality_model
 from freightloom.llm.substring_dedup import find_and_cut
@@ -47,13 +47,15 @@ def language_model(docs: DataFrame) -> LanguageModel:
     return fit_language_model(docs.where(~is_in_fold(0, 5)))
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The place of every piece in the training sequences, with a checksum in place of its ids.
-
-    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
-    """
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' tokens in pieces. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT, by_word=True)
+    return token_pieces(docs, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT, by_word=True)
+
+
+def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every piece in the training sequences, with a checksum in place of its ids."""
+    pieces = document_pieces(docs, tokenizer_dir)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
@@ -77,6 +79,14 @@ def run_packed_sequences(
     return packing_layout(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def run_training_sequences(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The packed sequences themselves: their token ids, and where each document starts."""
+    pieces = document_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    return assemble_sequences(pack_pieces(pieces, SEQUENCE_LENGTH))
+
+
 def run_embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every embedding's links and group among those of its label, at a cosine of 0.98."""
     return embedding_components(read_corpus_table(spark, data_dir, "embeddings"))
