@@ -20,7 +20,7 @@ _HELP = {
     "output_dir": "the folder of published tables; without one, a job keeps nothing after it ends",
     "model_dir": "the output folder of delay_risk_model; without one, a model is trained first",
     "staging_dir": "the output folder of stream_csv_folder_load, to append what it has staged",
-    "address": "the fixed folder of the flat CSV file; by default flat_file in the output folder",
+    "address": "the one folder in which outside tools always find the current flat CSV file",
     "run_id": "repeat the id of a stopped run to resume it",
     "interval": 'keep running and take a batch this often, as in "1 minute"',
 }

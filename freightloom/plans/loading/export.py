@@ -9,6 +9,8 @@ from pyspark.sql.types import DateType, DecimalType, StringType, StructField
 from freightloom.functions.arithmetic import as_column, hundredths, zero_if_null
 from freightloom.operators.reshape import fan_out, stack_named
 from freightloom.operators.views import flat_table
+from freightloom.schemas import FLAT_FILE
+from freightloom.sources.csv_files import publish_csv_at, read_csv
 from freightloom.sources.outputs import Output
 from freightloom.sources.parallel import in_parallel
 from freightloom.sources.scratch import scratch_folder
@@ -102,10 +104,18 @@ def _as_cell(field: StructField) -> dict[str, Column]:
 
 
 def run_flat_file_export(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, address: str | None = None
 ) -> DataFrame:
-    """Export the dashboards' flat CSV table and return what reads back from it."""
+    """Export the dashboards' flat CSV table and return what reads back from it.
+
+    It goes to an output folder for further jobs, or else to a fixed address for outside tools.
+    """
+    if output_dir and address:
+        raise ValueError("Give an output folder or an address, not both.")
     tables = read_tables(spark, data_dir, "shipments", "warehouses", "customers")
+    if address:
+        publish_csv_at(flat_table(*tables), address)
+        return read_csv(spark, FLAT_FILE, address)
     return export_flat_file(*tables, output_dir or scratch_folder(spark, "flat-file"))
 
 
