@@ -1,11 +1,11 @@
 """Operators that turn a raw corpus into training data for language models.
 
 Nothing else in the library imports this package. Its task-side code travels with each job, so
-executors need NumPy, pandas, PyArrow and, for packing, ``tokenizers``, but not the package itself.
+executors need NumPy, pandas, PyArrow and, for packing, ``tokenizers``, but not the library itself.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import freightloom
+
+cloudpickle.register_pickle_by_value(freightloom)

@@ -1,10 +1,13 @@
 """Language, quality and URL verdicts on held-out and on odd rows."""
 
+import subprocess
+import sys
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from freightloom.llm import language_id, queries
 from freightloom.llm.quality import fit_quality_model, text_statistics
@@ -46,6 +49,11 @@ def test_texts_without_a_letter_are_undetermined(spark, identifier):
     assert all(0 <= score <= 1 for _, score in verdicts)
 
 
+def test_a_model_loads_in_a_worker_that_lacks_the_library(identifier, tmp_path):
+    load = [sys.executable, "-E", "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)"]
+    subprocess.run(load, input=cloudpickle.dumps(identifier), cwd=tmp_path, check=True)
+
+
 def test_the_lasso_penalty_makes_the_weights_sparse(spark):
     docs = documents(spark, [(n, sentence(name, n), name) for name in SYLLABLES for n in range(40)])
     dense, sparse = (language_id.fit_language_model(docs, l1=l1) for l1 in (0, 2))
