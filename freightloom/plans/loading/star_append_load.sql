@@ -24,15 +24,15 @@ kept (target, key, revenue) as (
 ), outcomes as (
     select
         target, file_name,
-        coalesce(fault, if(row_number() over same_key > 1, 'duplicate_key', 'appended')) as outcome,
-        if(outcome = 'appended', field['freight_revenue_inr'], null)::decimal(12, 2) as revenue
+        coalesce(fault, if(row_number() over same_key > 1, 'duplicate_key', 'appended')) as verdict,
+        if(verdict = 'appended', field['freight_revenue_inr'], null)::decimal(12, 2) as revenue
     from linked
     window same_key as (partition by target, key, fault order by file_name, line_no)
     union all
     select target, null, 'kept', revenue from kept
 )
 select
-    target, file_name, outcome,
+    target, file_name, verdict as outcome,
     count(*) as row_count, sum(revenue)::decimal(22, 2) as total_revenue
 from outcomes
 group by all

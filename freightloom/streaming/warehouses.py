@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from freightloom.functions.arithmetic import money_total, rounded_percent
+from freightloom.functions.arithmetic import money_total, rounded_percent, zero_if_null
 from freightloom.functions.status import IN_TRANSIT, has_status
 from freightloom.operators.reshape import add_up, stack
 from freightloom.operators.versions import VERSION, superseding, tally_changes
@@ -86,7 +86,7 @@ def track_dispatch_waves(
         F.col("changed_at").alias("first"),
         F.col("changed_at").alias("last"),
         F.lit(1).cast("long").alias("shipments"),
-        F.col("shipment_value_inr").alias("total_value"),
+        zero_if_null("shipment_value_inr").alias("total_value"),
     )
 
     def regroup(batch: DataFrame, output: Output) -> None:
