@@ -6,8 +6,9 @@ which have too many subsets, scan the inverted lists of their prefixes and count
 that divides the two is the one with the least estimated cost.
 
 Only components are wanted, so sets that are already connected are never compared. Lists are
-scanned in waves: early waves try a few members of each list, which joins up a large group of near
-copies in linear work, and the last wave tries every pair that still spans two components.
+scanned in waves. Early waves try the most central member of each list and a few drawn at random,
+which joins up a large group of near copies in linear work. The last wave tries every pair that
+still spans two components.
 """
 
 from itertools import accumulate
@@ -156,7 +157,8 @@ def _connect(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         affordable = affordable or members * FIRST_FAN_OUT
         is_last = pairs <= affordable or most_per_member <= fan_out
         share = F.lit(1.0) if is_last else fan_out * F.col("members") / F.col("pairs")
-        tried = entries.where("is_listed").join(lists, "key").where(uniform_draw("doc_id") < share)
+        is_tried = (uniform_draw("doc_id") < share) | (_centrality() == F.col("most_central"))
+        tried = entries.where("is_listed").join(lists, "key").where(is_tried)
         candidates = store(_candidates(entries, store(tried, "tried"), percent), "candidates")
         links = store(_verified(candidates, sets, percent), "links")
         if not links.isEmpty():
@@ -168,16 +170,26 @@ def _connect(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         fan_out *= FAN_OUT_GROWTH
 
 
+def _centrality() -> Column:
+    """Highest for the member with the fewest rarer shingles, such as the original of copies."""
+    return F.col("reach") / F.col("size") + uniform_draw("doc_id") * 1e-9
+
+
 def _open_lists(entries: DataFrame) -> DataFrame:
-    """The lists in which a probe can meet another component, with their ``members`` and ``pairs``."""
+    """The lists in which probes can meet other components, with their ``members`` and ``pairs``."""
     cells = entries.groupBy("key", "component_id").agg(
         F.count("key").alias("members"),
         F.count_if("probes").cast("decimal(18)").alias("probing"),
         F.count_if("is_listed").alias("listed"),
+        F.max(F.when(F.col("is_listed"), _centrality())).alias("most_central"),
     )
     pairs = F.sum("probing") * F.sum("listed") - F.sum(F.col("probing") * F.col("listed"))
-    totals = F.sum("members").alias("members"), pairs.cast("double").alias("pairs")
-    return cells.groupBy("key").agg(*totals).where("pairs > 0")
+    lists = cells.groupBy("key").agg(
+        F.sum("members").alias("members"),
+        pairs.cast("double").alias("pairs"),
+        F.max("most_central").alias("most_central"),
+    )
+    return lists.where("pairs > 0")
 
 
 def _candidates(entries: DataFrame, tried: DataFrame, percent: int) -> DataFrame:
