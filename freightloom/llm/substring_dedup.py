@@ -68,20 +68,23 @@ def find_and_cut(docs: DataFrame, min_words: int = 50, min_identity: float = 0.8
 
     A cut takes the words and the white space after them; everything else stays byte for byte, and
     a null text stays null. Rows without an id are never cut; otherwise there is one row per id.
+    Only the texts that change are shuffled.
     """
     named = one_row_per_id(docs, "doc_id", "text")
     passages = repeated_passages(named, min_words, min_identity)
     in_order = F.sort_array(F.collect_list(F.struct(*_PASSAGE_COLUMNS[1:])))
     cuts = store(passages.groupBy("doc_id").agg(in_order.alias("passages")), "cuts")
+    changed_ids = broadcast_if_small(store(cuts.select("doc_id"), "cut-ids"))
     rows = named.union(docs.where(F.isnull("doc_id"))).select("doc_id", F.struct("*").alias("doc"))
-    rows = rows.join(broadcast_if_small(cuts), "doc_id", "left")
-    rows = rows.withColumn("passages", F.coalesce("passages", F.array()))
-
-    # Only the texts that change travel to Python.
-    changing = F.when(F.size("passages") > 0, F.col("doc.text"))
-    cut = F.arrow_udf(_cut, "text string, words long")(changing, "passages.start", "passages.end")
-    text = F.coalesce(cut["text"], "doc.text").alias("text")
-    return rows.select("doc", "passages", cut["words"].alias("removed_words"), text)
+
+    # Marked as it is, the function is not copied into later filters and so runs once.
+    cutter = F.arrow_udf(_cut, "text string, words long").asNondeterministic()
+    cut = cutter("doc.text", "passages.start", "passages.end").alias("cut")
+    changed = rows.join(changed_ids, "doc_id", "left_semi").join(cuts, "doc_id")
+    changed = changed.select("*", cut).select("doc", "passages", "cut.words", "cut.text")
+    untouched = rows.join(changed_ids, "doc_id", "left_anti")
+    both = changed.union(untouched.select("doc", F.array(), F.lit(0), "doc.text"))
+    return both.toDF("doc", "passages", "removed_words", "text")
 
 
 def drop_repeated_passages(
