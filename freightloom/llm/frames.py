@@ -15,6 +15,17 @@ from freightloom.sources.scratch import materialize, short_lived_scratch
 BROADCAST_BYTES = 8 * 1024 * 1024
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The rows, once their session sends Python small batches, unless it has a setting of its own.
+
+    Batches of whole texts are large by default, and both the JVM and every Python worker keep the
+    buffers of their largest batch.
+    """
+    set_defaults(rows.sparkSession, _SMALL_BATCHES)
+    return rows
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
@@ -22,7 +33,7 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     borrowed = set_defaults(spark, _FREE_SHUFFLE_FILES)
     try:
-        return materialize(rows, label)
+        return materialize(in_small_batches(rows), label)
     finally:
         for name in borrowed:
             spark.conf.unset(name)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightloom.llm.arrays import as_lists, bounds_of, from_lists, ranges, row_sums, rows_of
-from freightloom.llm.frames import uniform_draw
+from freightloom.llm.frames import in_small_batches, uniform_draw
 from freightloom.llm.text import SPACE, chunks, per_text, spaced_bytes
 
 UNDETERMINED = "und"
@@ -75,14 +75,15 @@ class LanguageModel:
         columns that already have the two names are replaced.
         """
         verdict = self._verdict()
-        return docs.withColumns({"lang_pred": verdict["lang"], "score": verdict["score"]})
+        added = {"lang_pred": verdict["lang"], "score": verdict["score"]}
+        return in_small_batches(docs).withColumns(added)
 
     def keep_identified(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         """The rows, unchanged, whose text has a letter and a language at least this likely.
 
         A model that learned no language has no grounds to reject a text that has a letter.
         """
-        lettered = docs.where(F.col("text").rlike(_LETTER))
+        lettered = in_small_batches(docs).where(F.col("text").rlike(_LETTER))
         return lettered.where(self._verdict()["score"] >= min_score) if self.languages else lettered
 
     def _verdict(self) -> Column:
@@ -113,7 +114,7 @@ def fit_language_model(
     about equal numbers from each language, so that rare languages are learned as well. Copies of a
     text count once in that sample. More than ``MAX_LANGUAGES`` languages are an error.
     """
-    labelled = docs.select("lang", F.make_valid_utf8("text").alias("text"))
+    labelled = in_small_batches(docs).select("lang", F.make_valid_utf8("text").alias("text"))
     labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
     sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightloom.llm.arrays import as_matrix, from_matrix, row_sums, rows_of, starts_run
+from freightloom.llm.frames import in_small_batches
 from freightloom.llm.text import gram_hashes, per_text, spaced_bytes, split_words
 
 # The kinds of bytes whose shares describe a text. All others count as lower-case letters.
@@ -62,7 +63,8 @@ class QualityModel:
         """
         if len(self.classes) < 2:
             return docs.withColumn("score", F.lit(float(next(iter(self.classes), 0.5))))
-        return docs.withColumn("score", per_text(self._chances, "double", F.col("text")))
+        chance = per_text(self._chances, "double", F.col("text"))
+        return in_small_batches(docs).withColumn("score", chance)
 
     def _chances(self, texts: pa.Array) -> pa.Array:
         statistics = text_statistics(texts)
@@ -81,7 +83,7 @@ def fit_quality_model(
     """
     if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
         raise ValueError("Pooling must lie in [0, 1] and shrinkage in (0, 1].")
-    moments = _class_moments(docs, labels)
+    moments = _class_moments(in_small_batches(docs), labels)
     if not moments:
         return QualityModel({})
 

@@ -44,6 +44,9 @@ def token_pieces(
             ids, bounds = encoder.encode(chunk["text"].cast(pa.string()).fill_null(""))
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
             yield _pieces(chunk["doc_id"], ids, np.diff(bounds) + 1, max_length)
+        # The worker lives on after the task, and Arrow would keep the memory of the word tables.
+        del encoder
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(cut, _PIECES)
