@@ -25,6 +25,7 @@ from freightloom.llm.frames import (
     uniform_draw,
 )
 from freightloom.llm.shingles import may_have_partner, percent_of, shingle_sets, shingle_sketches
+from freightloom.operators.lookup import narrowed_to
 
 # Prefix shingles that a candidate pair must share. Distinct sets that are over half alike have two.
 SHARED = 2
@@ -223,7 +224,7 @@ def _candidates(entries: DataFrame, tried: DataFrame, percent: int) -> DataFrame
 
 def _verified(candidates: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     ids = store(candidates.select(F.explode(F.array("*")).alias("doc_id")).distinct(), "compared")
-    sets = sets.join(broadcast_if_small(ids), "doc_id", "left_semi")
+    sets = narrowed_to(sets, ids, "doc_id")
     others = sets.toDF("other_id", "other_size", "other_shingles")
     overlap = F.size(F.array_intersect("shingles", "other_shingles"))
     is_link = _is_similar(overlap, F.col("size"), F.col("other_size"), percent)
