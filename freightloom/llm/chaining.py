@@ -69,6 +69,17 @@ def merge_seeds(starts: np.ndarray, source_starts: np.ndarray, k: int, step: int
     return sorted(map(Match, *(column.tolist() for column in columns)))
 
 
+def covering(matches: Sequence[Match]) -> list[Match]:
+    """Of matches sorted by start, just enough to cover the same words of the document."""
+    kept = []
+    for match in matches:
+        if not kept or match.end > kept[-1].end:
+            if len(kept) > 1 and match.start <= kept[-2].end:
+                kept.pop()
+            kept.append(match)
+    return kept
+
+
 def chain_scores(matches: Sequence[Match]) -> tuple[list[float], list[int]]:
     """For matches sorted by start, the best score of a chain ending in each, and its predecessor.
 

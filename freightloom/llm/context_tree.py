@@ -6,8 +6,8 @@ product of its children. All of this depends only on how often each byte followe
 the model is a table of gram counts, which Spark can add up in any order.
 
 A gram is an integer of ``depth + 1`` bytes: highest the predicted byte, then ever older context.
-The subtrees below the two latest bytes are independent and are rebuilt in tasks. The levels above
-them, the crown, have fewer than 2**16 nodes.
+The subtrees below the two latest bytes are independent and are rebuilt in tasks; the alphabet, not
+the corpus, bounds their size. The levels above them, the crown, have fewer than 2**16 nodes.
 """
 
 import math

@@ -1,31 +1,36 @@
 """Removing passages that repeat across documents, word for word or with small edits.
 
-Winnowing picks k-mer seeds such that any two texts with a long enough run in common share one.
-Each seed is matched with its first occurrence in the corpus only, so a passage that a million
-documents share makes a million matches and not their square. The matches of two documents are
-chained, and each chain is aligned word by word.
+The seeds that a document shares with an earlier one are chained, and each chain is aligned word by
+word. This works on hashes of seeds and words; the texts are needed again only for the cut.
 
 A passage can elude this when its seeds first occur scattered over other documents. An exact check
 of the shared words that are still standing therefore follows.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightloom.llm.arrays import as_binaries, from_lists, ranges, rows_of, starts_run
-from freightloom.llm.chaining import Match, align, chains, merge_seeds
+from freightloom.llm.arrays import as_binaries, ranges
+from freightloom.llm.chaining import Match, align, chains, covering, merge_seeds
 from freightloom.llm.frames import broadcast_if_small, one_row_per_id, store, stores_only_result
-from freightloom.llm.text import chunk_slices, chunks, gram_hashes, split_words, window_hashes
-
-# A seed has this many words, and is the one with the lowest hash among so many in a row.
-SEED_WORDS = 6
-WINDOW = 12
+from freightloom.llm.seeds import (
+    SEED_COLUMNS,
+    SEED_SCHEMA,
+    SEED_WORDS,
+    WINDOW,
+    by_source,
+    seeded_documents,
+    shared_seeds,
+    with_first_occurrence,
+)
+from freightloom.llm.text import chunk_slices, chunks, split_words, window_hashes
+
+# The shortest run of words that is sure to hold two seeds.
+SHORTEST = SEED_WORDS + 2 * WINDOW - 1
 
 # Chains that match fewer words, which is what a shared phrase gives, are not aligned.
 MIN_CHAIN_WORDS = 2 * SEED_WORDS
@@ -47,11 +52,10 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_identity: float
     Null and short texts have no passages. Rows without an id take no part, and of rows that share
     one, that with the greatest text stands for all. Other columns are ignored.
     """
-    if min_words < SEED_WORDS + 2 * WINDOW - 1 or not 0 < min_identity < 1:
-        shortest = SEED_WORDS + 2 * WINDOW - 1
-        raise ValueError(f"Passages have at least {shortest} words and an identity within (0, 1).")
+    if min_words < SHORTEST or not 0 < min_identity < 1:
+        raise ValueError(f"Passages have at least {SHORTEST} words and an identity within (0, 1).")
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", "text")
-    regions = store(_regions(_shared_seeds(docs), min_words), "shared-regions")
+    regions = store(_regions(shared_seeds(docs), min_words), "shared-regions")
     both_sides = F.explode(F.array("doc_id", "source_id")).alias("doc_id")
     involved = store(regions.select(both_sides).dropna().distinct(), "involved")
     texts = docs.join(broadcast_if_small(involved), "doc_id", "left_semi")
@@ -77,7 +81,7 @@ def find_and_cut(docs: DataFrame, min_words: int = 50, min_identity: float = 0.8
     changed_ids = broadcast_if_small(store(cuts.select("doc_id"), "cut-ids"))
     rows = named.union(docs.where(F.isnull("doc_id"))).select("doc_id", F.struct("*").alias("doc"))
 
-    # Marked as it is, the function is not copied into later filters and so runs once.
+    # Catalyst copies no nondeterministic function into a later filter, so this one runs once.
     cutter = F.arrow_udf(_cut, "text string, words long").asNondeterministic()
     cut = cutter("doc.text", "passages.start", "passages.end").alias("cut")
     changed = rows.join(changed_ids, "doc_id", "left_semi").join(cuts, "doc_id")
@@ -105,7 +109,7 @@ def _cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         for row, (data, own) in enumerate(zip(texts[part].cast(pa.binary()).to_pylist(), spans)):
             first, last = words.bounds[row : row + 2]
             places = words.starts[first:last] - words.text_bounds[row]
-            results.append((None, 0) if data is None else _without(data, places, own))
+            results.append(_without(data, places, own))
     kept, counts = zip(*results)
     columns = [pa.array(kept, pa.binary()).view(pa.string()), pa.array(counts)]
     return pa.StructArray.from_arrays(columns, ["text", "words"])
@@ -119,23 +123,6 @@ def _without(data: bytes, word_starts: np.ndarray, spans: Iterator[tuple]) -> tu
     return np.frombuffer(data, np.uint8)[np.repeat(is_kept, lengths)].tobytes(), (~is_kept).sum()
 
 
-def _winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in chunks(batches):
-        words = split_words(chunk["text"])
-        hashes, bounds = gram_hashes(words.hashes(), words.bounds, SEED_WORDS)
-        windows = ranges(bounds[:-1], np.maximum(np.diff(bounds) - WINDOW + 1, 0))
-        if not len(windows):
-            continue
-        chosen = windows + sliding_window_view(hashes, WINDOW).argmin(axis=1)[windows]
-        chosen = chosen[starts_run(chosen)]
-        rows, seeds = rows_of(bounds)[chosen], hashes[chosen]
-        order = np.argsort(seeds, kind="stable")
-        is_first = np.empty(len(seeds), bool)
-        is_first[order] = starts_run(seeds[order]) | starts_run(rows[order])
-        columns = [chunk["doc_id"].take(rows), chosen - bounds[rows], seeds, is_first]
-        yield pa.record_batch(columns, ["doc_id", "start", "seed", "is_first"])
-
-
 def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         words = split_words(chunk["text"])
@@ -143,48 +130,7 @@ def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc_id": chunk["doc_id"], "words": hashes})
 
 
-def _shared_seeds(docs: DataFrame) -> DataFrame:
-    seeds = docs.mapInArrow(_winnow, "doc_id long, start long, seed long, is_first boolean")
-    return _with_first_occurrence(store(seeds, "seeds"))
-
-
-def _with_first_occurrence(seeds: DataFrame) -> DataFrame:
-    """For each document, arrays of its seeds that another has too, and where they first occur.
-
-    ``is_first`` marks the first occurrence of a seed within its document.
-    """
-    firsts = seeds.where("is_first").groupBy("seed")
-    firsts = firsts.agg(
-        F.min("doc_id").alias("source_id"),
-        F.min_by("start", "doc_id").alias("source_start"),
-        F.count("doc_id").alias("holders"),
-    )
-    firsts = store(firsts.where("holders > 1").drop("holders"), "first-occurrences")
-    matches = F.collect_list(F.struct("start", "source_id", "source_start")).alias("match")
-    by_document = seeds.join(firsts, "seed").groupBy("doc_id").agg(matches)
-    return by_document.select("doc_id", "match.start", "match.source_id", "match.source_start")
-
-
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[tuple]]:
-    """For each batch of ``_with_first_occurrence``, its documents as an id and three arrays."""
-    for batch in batches:
-        columns = (from_lists(column) for column in batch.columns[1:])
-        arrays = (np.split(values, bounds[1:-1]) for values, bounds in columns)
-        yield zip(batch["doc_id"].to_pylist(), *arrays)
-
-
-def _by_source(
-    doc_id: int, starts: np.ndarray, source_ids: np.ndarray, source_starts: np.ndarray
-) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each earlier document that seeds match, with their starts on both sides."""
-    order = np.argsort(source_ids)
-    for first, last in pairwise([*np.flatnonzero(starts_run(source_ids[order])), len(order)]):
-        own = order[first:last]
-        if (source_id := int(source_ids[own[0]])) != doc_id:
-            yield source_id, starts[own], source_starts[own]
-
-
-def _regions(shared_seeds: DataFrame, min_words: int) -> DataFrame:
+def _regions(seeds: DataFrame, min_words: int) -> DataFrame:
     """The chains of each document, with room to extend, and its stretches dense with shared seeds.
 
     ``chain`` has the three numbers of each match, counted from the starts of the two regions. A
@@ -213,17 +159,17 @@ def _regions(shared_seeds: DataFrame, min_words: int) -> DataFrame:
                 yield {"start": max(run.start - WINDOW + 1, 0), "end": run.end + WINDOW - 1}
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for documents in _documents(batches):
+        for documents in seeded_documents(batches):
             rows = []
             for doc_id, starts, *sources in documents:
                 rows += ({"doc_id": doc_id, **region} for region in dense(starts))
-                for source_id, *places in _by_source(doc_id, starts, *sources):
+                for source_id, *places in by_source(doc_id, starts, *sources):
                     pair = {"doc_id": doc_id, "source_id": source_id}
                     rows += (pair | region for region in chained(*places))
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     columns = ", ".join(f"{name} long" for name in numbers)
-    several = shared_seeds.where(F.size("start") > 1)
+    several = seeds.where(F.size("start") > 1)
     return several.mapInArrow(find, f"{columns}, chain array<long>")
 
 
@@ -303,20 +249,20 @@ def _exact_repeats(stretches: DataFrame, words: DataFrame, min_words: int) -> Da
                 is_first[np.unique(seeds, return_index=True)[1]] = True
                 found.append((np.full(len(seeds), row["doc_id"]), starts, seeds, is_first))
             columns = [*map(np.concatenate, zip(*found))]
-            yield pa.record_batch(columns, ["doc_id", "start", "seed", "is_first"])
+            yield pa.record_batch(columns, SEED_COLUMNS)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for documents in _documents(batches):
+        for documents in seeded_documents(batches):
             found = [
                 (doc_id, run.start, run.end, source_id, run.source_start, 1.0)
                 for doc_id, *seeds in documents
-                for source_id, *places in _by_source(doc_id, *seeds)
-                for run in merge_seeds(*places, min_words, min_words)
+                for source_id, *places in by_source(doc_id, *seeds)
+                for run in covering(merge_seeds(*places, min_words, min_words))
             ]
             if found:
                 yield pa.record_batch([*zip(*found)], _PASSAGE_COLUMNS)
 
     parts = F.sort_array(F.collect_list(F.struct("start", _excerpt("start", "end").alias("own"))))
     excerpts = stretches.join(words, "doc_id").groupBy("doc_id").agg(parts.alias("parts"))
-    runs = excerpts.mapInArrow(all_runs, "doc_id long, start long, seed long, is_first boolean")
-    return _with_first_occurrence(store(runs, "standing-runs")).mapInArrow(merge, _PASSAGES)
+    runs = excerpts.mapInArrow(all_runs, SEED_SCHEMA)
+    return with_first_occurrence(store(runs, "standing-runs")).mapInArrow(merge, _PASSAGES)

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from freightloom.llm.chaining import GAP_COST, Match, chain_scores, chains
+from freightloom.llm.chaining import GAP_COST, Match, chain_scores, chains, covering
 from freightloom.llm.substring_dedup import drop_repeated_passages, find_and_cut, repeated_passages
 from tests.builders import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -29,6 +29,15 @@ def test_the_fenwick_sweep_scores_chains_like_the_quadratic_recurrence(matches):
     assert sorted(match for chain in chains(matches, 20) for match in chain) == matches
 
 
+@settings(deadline=None, database=None)
+@given(MATCHES.map(sorted))
+def test_thinning_out_overlapping_matches_uncovers_no_word(matches):
+    def words(some):
+        return {word for match in some for word in range(match.start, match.end)}
+
+    assert words(covering(matches)) == words(matches)
+
+
 def passages(spark, texts):
     found = repeated_passages(documents(spark, enumerate(map(" ".join, texts))))
     return sorted(tuples(found))
