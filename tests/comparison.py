@@ -10,17 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from freightloom.catalog import plain_sql
-from freightloom.schemas import INPUT_SCHEMAS
 
 
 def query(data_dir: str | Path, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the tables of an input folder."""
     with duckdb.connect() as database:
-        for name in INPUT_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                database.execute(f"create view {name} as from read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"create view {path.stem} as from read_parquet('{files}')")
         return database.sql(statement).to_arrow_table()
 
 
