@@ -2,7 +2,6 @@
 
 from collections import Counter
 
-import duckdb
 import pytest
 
 import corpus_pipeline
@@ -10,7 +9,7 @@ from freightloom.catalog import jobs_in, plain_sql
 from freightloom.llm import queries
 from freightloom.llm.frames import store
 from tests.builders import tuples
-from tests.comparison import assert_same_table
+from tests.comparison import assert_matches_sql
 from tests.llm.corpus import ODD_TEXTS, documents, table, with_clashing_columns
 
 JOBS = jobs_in(queries)
@@ -28,11 +27,8 @@ def empty_dir(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", [name for name in JOBS if plain_sql(name)])
 def test_a_job_returns_what_its_statement_returns(spark, data_sets, name):
-    folder = data_sets / "sf0.01"
-    with duckdb.connect() as database:
-        database.execute(f"create view documents as from '{folder}/documents.parquet'")
-        expected = database.sql(plain_sql(name)).to_arrow_table()
-    assert_same_table(JOBS[name](spark, str(folder)).toArrow(), expected)
+    folder = str(data_sets / "sf0.01")
+    assert_matches_sql(JOBS[name](spark, folder), name, folder)
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() - {"url_verdicts"}))
