@@ -54,7 +54,7 @@ def tables(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def _parser(offered: Mapping[str, Job]) -> ArgumentParser:
     """A subcommand for each job, with an argument for each of its parameters."""
-    parser = ArgumentParser("freightloom", description="Jobs on a shipment star schema.")
+    parser = ArgumentParser("freightloom", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(required=True, metavar="job")
     for name, job in offered.items():
         summary = inspect.getdoc(job)

@@ -107,7 +107,7 @@ class SlicedWindow:
 
 
 def count_passed(rows: DataFrame, name: str, value: Column, cuts: Column, size: int) -> DataFrame:
-    """Add how many of ``size`` sorted cuts are at most the value, by binary search in projections."""
+    """Add how many of ``size`` sorted cuts are at most the value, by a binary search."""
     rows = rows.withColumn(name, F.lit(0))
     for bit in reversed(range(size.bit_length())):
         further = F.col(name) + 2**bit

@@ -166,6 +166,14 @@ def test_a_month_is_reloaded_and_read_without_touching_the_others(spark, tmp_pat
     assert set(stored().inputFiles()) == untouched
 
 
+def test_an_export_to_an_address_replaces_the_one_before(spark, tmp_path):
+    for number in (1, 2):
+        tables = {"warehouses": [warehouse()], "customers": [customer()]}
+        star = write_tables(tmp_path / f"star{number}", shipments=[shipment(number)], **tables)
+        exported = export.run_flat_file_export(spark, star, address=f"{tmp_path}/flat")
+        assert tuples(exported, "shipment_id") == [(number,)]
+
+
 def test_a_line_break_in_a_name_cannot_smuggle_in_a_customer(spark, tmp_path):
     # A made-up name whose middle line reads like a customer of its own.
     customers = [customer(1, "A\n99,Ghost,Retail,South\nB"), customer(2)]
