@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightloom.llm.arrays import as_lists, bounds_of, from_lists, ranges, row_sums, rows_of
@@ -21,8 +21,8 @@ from freightloom.llm.text import SPACE, chunks, per_text, spaced_bytes
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256
 
-# Spark applies a limit up to this size per group before the shuffle, so no language is gathered.
-MAX_EXAMPLES_PER_LANGUAGE = 1000
+# So many times a language's quota are drawn, of which the first fill it.
+OVERDRAW = 1.5
 
 LONGEST_GRAM = 4
 FEATURE_BITS = 18
@@ -116,17 +116,20 @@ def fit_language_model(
     """
     labelled = in_small_batches(docs).select("lang", F.make_valid_utf8("text").alias("text"))
     labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-    sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
+    figures = F.count("text").alias("documents"), F.approx_count_distinct("text").alias("texts")
+    sizes = labelled.groupBy("lang").agg(*figures).limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"The column lang holds more than {MAX_LANGUAGES} values.")
     if not sizes:
         return LanguageModel([], np.empty(0), np.empty(0), np.empty(0), 1.0)
 
-    idf = _inverse_document_frequencies(labelled, sum(sizes.values()))
-    names, vectors = _examples(labelled, sizes, idf, max_examples)
+    idf = _inverse_document_frequencies(labelled, sum(size.documents for size in sizes))
+    sample = _sample(labelled, {size.lang: size.texts for size in sizes}, max_examples)
+    names, vectors = _collect_vectors(sample, idf)
     languages, labels = np.unique(names, return_inverse=True)
     features = np.flatnonzero(np.bincount(vectors.features))
-    vectors = vectors._replace(features=np.searchsorted(features, vectors.features))
+    columns = np.searchsorted(features, np.arange(FEATURES)).astype(np.int32)
+    vectors = vectors._replace(features=columns[vectors.features])
 
     kept_back = np.zeros(len(labels), bool)
     for label in range(len(languages)):
@@ -193,9 +196,17 @@ def _inverse_document_frequencies(labelled: DataFrame, documents: int) -> np.nda
     return (1 + np.log((1 + documents) / (1 + frequencies))).astype(np.float32)
 
 
-def _examples(
-    labelled: DataFrame, sizes: dict[str, int], idf: np.ndarray, limit: int
-) -> tuple[list[str], _Vectors]:
+def _sample(labelled: DataFrame, distinct_texts: dict[str, int], limit: int) -> DataFrame:
+    """An equal quota of each language. Only a little more than that is ever shuffled."""
+    quota = max(limit // len(distinct_texts), 1)
+    shares = [OVERDRAW * (quota + 10) / count for count in distinct_texts.values()]
+    share = F.map_from_arrays(F.lit(list(distinct_texts)), F.lit(shares))[F.col("lang")]
+    drawn = labelled.where(uniform_draw("text") < share).distinct()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(uniform_draw("text")))
+    return drawn.withColumn("place", place).where(F.col("place") <= quota)
+
+
+def _collect_vectors(sample: DataFrame, idf: np.ndarray) -> tuple[list[str], _Vectors]:
     """The languages and vectors of the sample, in an order that is shuffled but repeatable."""
 
     def vectorise(texts: pa.Array) -> pa.Array:
@@ -203,15 +214,8 @@ def _examples(
         columns = [as_lists(features, bounds), as_lists(values, bounds)]
         return pa.StructArray.from_arrays(columns, ["features", "values"])
 
-    # Texts are ranked by their draws alone, so that only those of the sample are ever moved.
-    draws = labelled.select("lang", uniform_draw("text").alias("draw")).distinct()
-    place = F.expr("row_number() OVER (PARTITION BY lang ORDER BY draw)")
-    quota = min(max(limit // len(sizes), 1), MAX_EXAMPLES_PER_LANGUAGE)
-    drawn = draws.withColumn("place", place).where(F.col("place") <= quota)
-    last_draws = F.broadcast(drawn.groupBy("lang").agg(F.max("draw").alias("last_draw")))
-    sample = labelled.join(last_draws, "lang").where(uniform_draw("text") <= F.col("last_draw"))
     vector = per_text(vectorise, "features array<int>, values array<float>", F.col("text"))
-    rows = sample.distinct().select("lang", F.md5("text").alias("order"), vector.alias("vector"))
+    rows = sample.select("lang", F.md5("text").alias("order"), vector.alias("vector"))
     table = rows.select("lang", "order", "vector.*").toArrow()
     table = table.sort_by([("order", "ascending"), ("lang", "ascending")])
     vectors = _Vectors(from_lists(table["features"])[0], *from_lists(table["values"]))
