@@ -143,9 +143,11 @@ def _is_similar(overlap: Column, size: Column, other_size: Column, percent: int)
 
 
 def _connect(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The components of the sets, found in waves of which the last leaves out no open pair."""
-    components = entries.select(F.col("doc_id").alias("node"), "doc_id").limit(0)
-    components = components.toDF("node", "component_id")
+    """The components of the sets, found in waves of which the last leaves out no open pair.
+
+    The last wave comes as soon as all open pairs cost no more than the first wave was allowed to.
+    """
+    components = sets.select("doc_id", "doc_id").toDF("node", "component_id").limit(0)
     entries = entries.where("probes OR is_listed").withColumn("component_id", F.col("doc_id"))
     fan_out, affordable = FIRST_FAN_OUT, None
     while True:
