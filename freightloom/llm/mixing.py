@@ -6,17 +6,20 @@ is sorted or grouped, however large its source is.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightloom.llm.frames import store
-from freightloom.operators.lookup import lookup
+from freightloom.operators.lookup import lookup, shuffle_partitions
 from freightloom.operators.sliced_window import SlicedWindow
 
 Weights = Mapping[str | None, float] | Sequence[float]
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# A source's draws fall into more bands than this, and more than there are shuffle partitions.
+MIN_BANDS = 1000
+
 
 def plan_mix(
     docs: DataFrame, weights: Weights, budget: float = 1.0, max_epochs: int = 3, seed: int = 0
@@ -108,11 +111,21 @@ def _fill_to_level(sources: DataFrame, budget: float, max_epochs: int) -> DataFr
 
 
 def _last_draws(sizes: DataFrame, sources: DataFrame) -> DataFrame:
-    """For each source, the last draw of which more than half fits into its fractional epoch."""
+    """For each source, the last draw of which more than half fits into its fractional epoch.
+
+    Draws are first added up in bands. Only the one band in which the fraction ends is then sorted.
+    """
+    size, left = F.col("size"), F.col("left")
+    before = F.sum(size).over(Window.partitionBy("key").orderBy("draw")) - size
     fraction = F.col("target") - F.col("whole_epochs") * F.col("source_size")
-    wanted = sources.select("key", fraction.alias("fraction"))
-    running = SlicedWindow(sizes, ["key"], ["draw"]).running_sums(
-        lookup(sizes, wanted, ["key"], row_id="draw"), so_far=F.col("size")
-    )
-    fitting = running.where(F.col("so_far") - F.col("size") / 2 < F.col("fraction"))
+    band_bits = max(MIN_BANDS, shuffle_partitions(sizes)).bit_length()
+    sizes = sizes.withColumn("band", F.shiftright("draw", 64 - band_bits))
+
+    bands = sizes.groupBy("key", "band").agg(F.sum(size).alias("size"), F.max("draw").alias("draw"))
+    reached = bands.join(sources, "key").withColumn("left", fraction - before).where(left > 0)
+    reached = store(reached.select(*bands.columns, "left"), "bands")
+    last_bands = reached.where(size >= left).select("key", "band", "left")
+    singly = sizes.join(last_bands, ["key", "band"]).withColumn("fits", before + size / 2 < left)
+    fitting = singly.where("fits").select("key", "draw")
+    fitting = fitting.union(reached.where(size < left).select("key", "draw"))
     return fitting.groupBy("key").agg(F.max("draw").alias("last_draw"))
