@@ -125,21 +125,23 @@ def fit_language_model(
 
     idf = _inverse_document_frequencies(labelled, sum(size.documents for size in sizes))
     sample = _sample(labelled, {size.lang: size.texts for size in sizes}, max_examples)
-    names, vectors = _collect_vectors(sample, idf)
+    names, vectors, order = _collect_vectors(sample, idf)
     languages, labels = np.unique(names, return_inverse=True)
-    features = np.flatnonzero(np.bincount(vectors.features))
-    columns = np.searchsorted(features, np.arange(FEATURES)).astype(np.int32)
+    is_seen = np.zeros(FEATURES, bool)
+    is_seen[vectors.features] = True
+    columns = np.cumsum(is_seen, dtype=np.int32) - 1
     vectors = vectors._replace(features=columns[vectors.features])
 
     kept_back = np.zeros(len(labels), bool)
     for label in range(len(languages)):
-        kept_back[np.flatnonzero(labels == label)[CALIBRATION_STRIDE::CALIBRATION_STRIDE]] = True
+        kept_back[order[labels[order] == label][CALIBRATION_STRIDE::CALIBRATION_STRIDE]] = True
     targets = np.eye(len(languages))[labels]
-    weights = _follow_the_leader(vectors, targets, np.flatnonzero(~kept_back), l1, l2)
+    weights = _follow_the_leader(vectors, targets, order[~kept_back[order]], l1, l2)
     logits = vectors.take(np.flatnonzero(kept_back)).dot(weights)
     temperature = _temperature(logits, targets[kept_back])
     used = weights.any(axis=0)
-    return LanguageModel(languages.tolist(), idf, features[used], weights[:, used], temperature)
+    features = np.flatnonzero(is_seen)[used]
+    return LanguageModel(languages.tolist(), idf, features, weights[:, used], temperature)
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -206,8 +208,8 @@ def _sample(labelled: DataFrame, distinct_texts: dict[str, int], limit: int) ->
     return drawn.withColumn("place", place).where(F.col("place") <= quota)
 
 
-def _collect_vectors(sample: DataFrame, idf: np.ndarray) -> tuple[list[str], _Vectors]:
-    """The languages and vectors of the sample, in an order that is shuffled but repeatable."""
+def _collect_vectors(sample: DataFrame, idf: np.ndarray) -> tuple[list[str], _Vectors, np.ndarray]:
+    """The languages and vectors of the sample, and an order that is shuffled but repeatable."""
 
     def vectorise(texts: pa.Array) -> pa.Array:
         features, values, bounds = _tf_idf(texts, idf)
@@ -217,9 +219,9 @@ def _collect_vectors(sample: DataFrame, idf: np.ndarray) -> tuple[list[str], _Ve
     vector = per_text(vectorise, "features array<int>, values array<float>", F.col("text"))
     rows = sample.select("lang", F.md5("text").alias("order"), vector.alias("vector"))
     table = rows.select("lang", "order", "vector.*").toArrow()
-    table = table.sort_by([("order", "ascending"), ("lang", "ascending")])
+    names = table["lang"].to_pylist()
     vectors = _Vectors(from_lists(table["features"])[0], *from_lists(table["values"]))
-    return table["lang"].to_pylist(), vectors
+    return names, vectors, np.lexsort((names, table["order"].to_pylist()))
 
 
 def _follow_the_leader(
