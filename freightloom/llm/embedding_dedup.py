@@ -69,7 +69,8 @@ def embedding_components(
     n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
     classes = with_component(distinct.join(links, "first", "left"), "first", components)
     classes = store(classes.select("fingerprint", n_links, "component_id"), "vector-classes")
-    linked = usable.join(classes, "fingerprint").select("vec_id", "n_links", "component_id")
+    linked = lookup(usable, classes, ["fingerprint"], row_id="vec_id")
+    linked = linked.select("vec_id", "n_links", "component_id")
     result = linked.union(rows.where(~can_link).select("vec_id", F.lit(0), "vec_id"))
     return result.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 

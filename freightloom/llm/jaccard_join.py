@@ -25,7 +25,7 @@ from freightloom.llm.frames import (
     uniform_draw,
 )
 from freightloom.llm.shingles import may_have_partner, percent_of, shingle_sets, shingle_sketches
-from freightloom.operators.lookup import narrowed_to
+from freightloom.operators.lookup import lookup, narrowed_to
 
 # Prefix shingles that a candidate pair must share. Distinct sets that are over half alike have two.
 SHARED = 2
@@ -57,7 +57,8 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
 
     # Equal sets enter the join once, under their smallest id.
     firsts = sketches.where("size > 0").groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    members = sketches.join(store(firsts, "distinct-sets"), "fingerprint", "left")
+    firsts = store(firsts, "distinct-sets")
+    members = lookup(sketches, firsts, ["fingerprint"], row_id="doc_id", how="left")
     members = members.select("doc_id", "size", F.coalesce("first", "doc_id").alias("first"))
     members = store(members, "set-members")
     copies = store(members.where("doc_id != first").select("doc_id"), "copies")
@@ -103,8 +104,10 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     postings = sets.select("doc_id", "size", F.explode("shingles").alias("key"))
     lists = postings.groupBy("key").agg(F.count("key").alias("holders")).where("holders > 1")
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "key")))
-    ordered = postings.join(store(lists, "list-lengths"), "key").groupBy("doc_id", "size")
-    ordered = ordered.agg(rarest_first.alias("order"), F.count("key").alias("shared"))
+    counted = lookup(postings, store(lists, "list-lengths"), ["key"], row_id="doc_id")
+    ordered = counted.groupBy("doc_id", "size").agg(
+        rarest_first.alias("order"), F.count("key").alias("shared")
+    )
     spare = F.col("shared") - percent_of(F.col("size"), percent)
     prefix = F.slice("order", 1, (spare + SHARED).cast("int")).alias("prefix")
     return ordered.where(spare >= 0).select("doc_id", "size", "shared", prefix)

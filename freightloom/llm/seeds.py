@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from freightloom.llm.arrays import from_lists, ranges, rows_of, starts_run
 from freightloom.llm.frames import store
 from freightloom.llm.text import chunks, gram_hashes, split_words
+from freightloom.operators.lookup import lookup
 
 # A seed has this many words, and is the one with the lowest hash among so many in a row.
 SEED_WORDS = 6
@@ -45,7 +46,7 @@ def with_first_occurrence(seeds: DataFrame) -> DataFrame:
     )
     firsts = store(firsts.where("holders > 1").drop("holders"), "first-occurrences")
     matches = F.collect_list(F.struct("start", "source_id", "source_start")).alias("match")
-    by_document = seeds.join(firsts, "seed").groupBy("doc_id").agg(matches)
+    by_document = lookup(seeds, firsts, ["seed"], row_id="doc_id").groupBy("doc_id").agg(matches)
     return by_document.select("doc_id", "match.start", "match.source_id", "match.source_start")
 
 

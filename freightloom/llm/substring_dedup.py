@@ -28,6 +28,7 @@ from freightloom.llm.seeds import (
     with_first_occurrence,
 )
 from freightloom.llm.text import chunk_slices, chunks, split_words, window_hashes
+from freightloom.operators.lookup import lookup
 
 # The shortest run of words that is sure to hold two seeds.
 SHORTEST = SEED_WORDS + 2 * WINDOW - 1
@@ -201,7 +202,7 @@ def _aligned(regions: DataFrame, words: DataFrame, min_words: int, identity: flo
                 yield pa.record_batch([*zip(*found)], _PASSAGE_COLUMNS)
 
     excerpts = (
-        regions.join(words.toDF("source_id", "words"), "source_id")
+        lookup(regions, words.toDF("source_id", "words"), ["source_id"], row_id="doc_id")
         .withColumn("source", _excerpt("source_start", "source_end"))
         .drop("words")
         .join(words, "doc_id")

@@ -62,6 +62,12 @@ def test_components_are_exact_wherever_the_boundary_lies(
     assert sorted(tuples(found)) == brute_force(texts, width, percent)
 
 
+def test_salting_a_flood_of_copies_and_their_shingles_changes_nothing(spark_at_scale):
+    texts = drifting_copies() + [" ".join(prose("passage", 60))] * 200
+    found = jaccard_components(documents(spark_at_scale, enumerate(texts)))
+    assert sorted(tuples(found)) == brute_force(texts)
+
+
 def test_a_crowd_of_near_copies_is_joined_without_comparing_all_pairs(spark, monkeypatch):
     def counting(candidates, *arguments):
         compared.append(candidates.count())

@@ -51,6 +51,13 @@ def test_twins_chains_and_crowds_are_linked_as_by_brute_force(
     assert found.kept.equals(found.vec_id == found.component_id)
 
 
+def test_a_salted_flood_of_copies_keeps_all_its_links(spark_at_scale):
+    rows = [(0, [1.0, 0.1], 1), (1, [0.0, 1.0], 1), *((n, [1.0, 0.0], 1) for n in range(2, 500))]
+    found = embedding_components(embeddings(spark_at_scale, rows))
+    groups = found.groupBy("component_id", "n_links").count()
+    assert sorted(tuples(groups)) == [(0, 498, 499), (1, 0, 1)]
+
+
 def test_odd_vectors_and_labels_link_with_nothing(spark):
     alone = [(vector, 1) for vector in UNUSABLE * 2] + [([1.0, 2.0], None)] * 2
     alone += [([1.0, 2.0], 2), ([1.0, 2.0, 0.0], 1), ([-1.0, -2.0], 1)]
