@@ -3,6 +3,7 @@
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -13,6 +14,9 @@ GAP_COST = 0.125
 # An alignment ends where it falls this many edits below its best score.
 MAX_EDITS_IN_A_ROW = 10
 
+# Either end of an alignment reaches over this many edits, if more words match on both their sides.
+MAX_EDITS_AT_EDGE = 3
+
 
 class Match(NamedTuple):
     """``length`` words from ``start`` in a document, and from ``source_start`` in its source."""
@@ -125,21 +129,45 @@ def align(
     """
     penalty = min_identity / (1 - min_identity)
     blocks = list(_equal_blocks(words, source, chain))
-    first = 0
+    first, reported = 0, -1
     while first < len(blocks):
         matched, edits = blocks[first].length, 0
-        best, last, identity = matched, first, 1.0
+        best, last = matched, first
         for number in range(first + 1, len(blocks)):
             edits += _gap(blocks[number - 1], blocks[number])
             if matched - penalty * edits < max(0, best - penalty * MAX_EDITS_IN_A_ROW):
                 break
             matched += blocks[number].length
             if (score := matched - penalty * edits) > best:
-                best, last, identity = score, number, matched / (matched + edits)
-        yield Passage(blocks[first].start, blocks[last].end, blocks[first].source_start, identity)
+                best, last = score, number
+        head, tail, identity = _with_edges(blocks, first, last, min_identity)
+        if tail > reported:
+            yield Passage(blocks[head].start, blocks[tail].end, blocks[head].source_start, identity)
+            reported = tail
         first = last + 1
 
 
+def _with_edges(
+    blocks: Sequence[Match], first: int, last: int, min_identity: float
+) -> tuple[int, int, float]:
+    """The first and last block of an alignment, and its identity, once its ends have grown.
+
+    An edit near the end of a passage leaves too few words behind it to pay for itself. Without them
+    a stub of the passage would stay, or the rest would be too short to count.
+    """
+    core = blocks[first : last + 1]
+    matched, edits = sum(block.length for block in core), sum(starmap(_gap, pairwise(core)))
+    ends = {-1: first, 1: last}
+    for step in ends:
+        while 0 <= (outer := ends[step] + step) < len(blocks):
+            gap, length = _gap(*sorted([blocks[ends[step]], blocks[outer]])), blocks[outer].length
+            identity = (matched + length) / (matched + length + edits + gap)
+            if gap > MAX_EDITS_AT_EDGE or gap >= min(length, matched) or identity < min_identity:
+                break
+            ends[step], matched, edits = outer, matched + length, edits + gap
+    return ends[-1], ends[1], matched / (matched + edits)
+
+
 def _gap(earlier: Match, later: Match) -> int:
     """The number of edits that lead from one match to the next."""
     return max(later.start - earlier.end, later.source_start - earlier.source_end)

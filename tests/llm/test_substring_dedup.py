@@ -2,11 +2,12 @@
 
 from random import Random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from freightloom.llm.chaining import GAP_COST, Match, chain_scores, chains, covering
+from freightloom.llm.chaining import GAP_COST, Match, align, chain_scores, chains, covering
 from freightloom.llm.substring_dedup import drop_repeated_passages, find_and_cut, repeated_passages
 from tests.builders import tuples
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -38,6 +39,23 @@ def test_thinning_out_overlapping_matches_uncovers_no_word(matches):
     assert words(covering(matches)) == words(matches)
 
 
+@pytest.mark.parametrize(
+    "changed, expected",
+    [
+        ([3, 51], (0, 55, 0, 53 / 55)),
+        ([2, 5, 49, 50], (0, 55, 0, 51 / 55)),
+        ([1, 52, 53], (2, 52, 2, 1)),
+        ([5, 6, 7, 8], (9, 55, 9, 1)),
+    ],
+    ids=["one edit at each end", "several edits", "a lone word is chance", "too wide a gap"],
+)
+def test_an_alignment_reaches_over_small_edits_near_its_ends(changed, expected):
+    source, words = np.arange(55), np.arange(55)
+    words[changed] = -1
+    found = align(words, source, [Match(20, 20, 12)], 0.8)
+    assert [each for each in found if each.end - each.start > 20] == [expected]
+
+
 def passages(spark, texts):
     found = repeated_passages(documents(spark, enumerate(map(" ".join, texts))))
     return sorted(tuples(found))
@@ -93,7 +111,7 @@ def test_cuts_leave_all_other_bytes_and_odd_rows_alone(spark):
     assert sorted(tuples(kept, "doc_id", "text"), key=str) == sorted(expected.items(), key=str)
 
 
-def test_a_passage_in_most_documents_stays_in_the_first_alone(spark):
+def test_a_passage_in_most_documents_stays_in_the_first_alone(either_spark):
     texts = (" ".join(prose(n, 10) + prose("licence", 55)) for n in range(1500))
-    removed = find_and_cut(documents(spark, enumerate(texts))).groupBy("removed_words").count()
-    assert sorted(tuples(removed)) == [(0, 1), (55, 1499)]
+    cut = find_and_cut(documents(either_spark, enumerate(texts)))
+    assert sorted(tuples(cut.groupBy("removed_words").count())) == [(0, 1), (55, 1499)]
