@@ -1,9 +1,10 @@
-"""Audits of a loaded star. Rules on rows share a scan; each reference reads its own column."""
+"""Audits of a loaded star. The rules on rows share one scan, and all references another."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from freightloom.functions import status
 from freightloom.functions.arithmetic import hundredths, zero_if_null
@@ -43,21 +44,36 @@ def _broken_checks(table: StarTable) -> dict[str, Column]:
 def reference_audit(star: Star) -> DataFrame:
     """For each reference of the fact, the rows and distinct values that its dimension lacks.
 
-    Values are counted before they are looked up, so no shipment row is shuffled.
+    The values in use and the keys of the dimensions meet in one aggregation. So no shipment row is
+    shuffled, and a key that a dimension holds twice does not count its shipments twice.
     """
 
-    def audit(column: str, dimension: StarTable) -> DataFrame:
-        used = star.shipments.where(F.isnotnull(column)).groupBy(column).count()
-        known = getattr(star, dimension.name).select(F.col(dimension.key).alias("known"))
-        is_missing = F.isnull("known")
-        return used.join(known, F.col(column) == F.col("known"), "left").agg(
+    def cell(number: int, dimension: StarTable, column: str) -> dict[str, Column | int]:
+        is_date = dimension.schema[dimension.key].dataType == DateType()
+        value = F.unix_date(column) if is_date else F.col(column)
+        return {"reference": number, "value": value.cast("long")}
+
+    def keys(number: int, dimension: StarTable) -> DataFrame:
+        listed = cell(number, dimension, dimension.key) | {"uses": 0}
+        return getattr(star, dimension.name).select(fan_out([listed]))
+
+    def figures(number: int, column: str) -> Column:
+        is_own = F.col("reference") == number
+        is_missing = is_own & F.col("is_missing")
+        return F.struct(
             F.lit(column).alias("column_name"),
-            zero_if_null(F.sum("count")).alias("checked_rows"),
-            zero_if_null(F.sum(F.when(is_missing, F.col("count")))).alias("violations"),
+            zero_if_null(F.sum(F.when(is_own, F.col("uses")))).alias("checked_rows"),
+            zero_if_null(F.sum(F.when(is_missing, F.col("uses")))).alias("violations"),
             F.count_if(is_missing).alias("missing_values"),
         )
 
-    return stack(audit(column, dimension) for column, dimension in rules.REFERENCES.items())
+    references = list(enumerate(rules.REFERENCES.items()))
+    used = fan_out(cell(n, table, column) | {"uses": 1} for n, (column, table) in references)
+    cells = stack([star.shipments.select(used), *(keys(n, table) for n, (_, table) in references)])
+    values = cells.where(F.isnotnull("value")).groupBy("reference", "value")
+    values = values.agg(F.sum("uses").alias("uses"), (F.min("uses") > 0).alias("is_missing"))
+    report = F.array(*(figures(n, column) for n, (column, _) in references))
+    return values.agg(report.alias("report")).select(F.inline("report"))
 
 
 def derivation_faults() -> dict[str, Column]:

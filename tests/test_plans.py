@@ -43,3 +43,7 @@ def test_each_task_passes_on_only_its_leaders(plan_of, name):
 )
 def test_calendars_and_thresholds_need_neither_a_cross_join_nor_python(plan_of, name):
     assert not re.search("NestedLoop|Cartesian|Python|Arrow", plan_of(name))
+
+
+def test_all_references_are_audited_in_one_scan_of_the_fact(plan_of):
+    assert len(re.findall(r"FileScan.*shipments\.parquet", plan_of("dq_foreign_key"))) == 1

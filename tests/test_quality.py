@@ -5,7 +5,7 @@ import pytest
 from freightloom.plans.quality import replay
 from freightloom.plans.quality.incoming import screen_shipment_feed
 from freightloom.plans.quality.namesakes import namesake_audit
-from freightloom.plans.quality.star_audit import full_audit
+from freightloom.plans.quality.star_audit import full_audit, reference_audit
 from freightloom.sources.outputs import Output
 from tests.builders import customer, frame, message, shipment, star_around, tuples
 from tests.stops import stopped_before_publishing
@@ -87,3 +87,14 @@ def test_a_stored_message_is_released_once_when_its_customer_arrives(spark, tmp_
     replay.admit_messages(output(), feed, dimensions)
     assert arrive(1) == [(2, "released", "2026-03-05 00:00:00"), *held]
     assert sorted(tuples(output().read("accepted"))) == tuples(feed)[:2]
+
+
+def test_a_key_that_a_dimension_repeats_counts_its_shipments_once(spark):
+    shipments = [shipment(1), shipment(2, customer=9), shipment(3, "In Transit", customer=9)]
+    star = star_around(spark, shipments, customers=[customer(1), customer(1), customer(2)])
+    assert sorted(tuples(reference_audit(star))) == [
+        ("customer_id", 3, 2, 1),
+        ("delivery_date", 2, 0, 0),
+        ("shipment_date", 3, 0, 0),
+        ("warehouse_id", 3, 0, 0),
+    ]
