@@ -43,7 +43,7 @@ def append_to_star(output: Output, typed: Mapping[str, DataFrame], run_id: str)
             dimensions = {dimension.name: output.read(dimension.name) for dimension in DIMENSIONS}
             judged = bulk_load.judge_references(judged, dimensions)
         judged = bulk_load.judge_keys(_judge_stored_keys(judged, before[table.name], table), table)
-        bulk_load.stage(output, table, judged)
+        bulk_load.stage(output, table, judged, typed[table.name])
         return _accounts(table, judged, F.col("file_name"), F.coalesce("reason", F.lit("appended")))
 
     with short_lived_scratch(output.spark):

@@ -20,7 +20,7 @@ from freightloom.sources.parallel import in_parallel
 from freightloom.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from freightloom.sources.tables import Star
 
-_REJECT_COLUMNS = ("file_name", "line_no", "reason", "line")
+_PLACE = ("file_name", "line_no")
 
 
 def load_star(lines: Mapping[str, DataFrame], output_dir: str, run_id: str) -> Output:
@@ -39,7 +39,7 @@ def load_star(lines: Mapping[str, DataFrame], output_dir: str, run_id: str) -> O
         return judge_typed(type_lines(lines[table.name], table), table)
 
     def stage_dimension(table: StarTable) -> None:
-        stage(output, table, judge_keys(judge(table), table))
+        stage(output, table, judge_keys(judge(table), table), lines[table.name])
 
     def stage_dimensions() -> None:
         if not output.resume_draft(run_id):
@@ -52,7 +52,8 @@ def load_star(lines: Mapping[str, DataFrame], output_dir: str, run_id: str) -> O
         # Parsing the fact's lines needs no dimension, so it does not wait for them.
         parsed, _ = in_parallel(spark, partial(judge, SHIPMENTS), stage_dimensions)
         dimensions = {table.name: output.read(table.name) for table in DIMENSIONS}
-        stage(output, SHIPMENTS, judge_keys(judge_references(parsed, dimensions), SHIPMENTS))
+        judged = judge_keys(judge_references(parsed, dimensions), SHIPMENTS)
+        stage(output, SHIPMENTS, judged, lines[SHIPMENTS.name])
     output.notes["loaded"] = run_id
     output.publish()
     return output
@@ -78,14 +79,14 @@ def line_accounts(output: Output) -> DataFrame:
 
 
 def judge_typed(typed: DataFrame, table: StarTable) -> DataFrame:
-    """Store typed lines with the first ``reason`` for rejection that each shows by itself."""
+    """Store each line's values, not its text, with the first ``reason`` it shows by itself."""
     reason = (
         F.when(F.col("outcome") != OK, F.col("outcome"))
         .when(rules.any_null(table.required), "missing_value")
         .when(rules.breaks_a_check(table), "check")
     )
-    judged = typed.select(*LINE_COLUMNS, reason.alias("reason"), *table.columns)
-    return materialize(judged, table.name).withColumn("line_id", F.xxhash64("file_name", "line_no"))
+    judged = typed.select(*_PLACE, reason.alias("reason"), *table.columns)
+    return materialize(judged, table.name).withColumn("line_id", F.xxhash64(*_PLACE))
 
 
 def judge_references(judged: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
@@ -102,7 +103,7 @@ def judge_keys(judged: DataFrame, table: StarTable) -> DataFrame:
     Only keys and line numbers are shuffled to find the contested keys. Those are normally few, so
     the wide rows stay where they are.
     """
-    place = F.struct("file_name", "line_no")
+    place = F.struct(*_PLACE)
     contested = (
         judged.where(F.isnull("reason"))
         .groupBy(table.key)
@@ -115,14 +116,20 @@ def judge_keys(judged: DataFrame, table: StarTable) -> DataFrame:
     return marked.withColumn("reason", reason)
 
 
-def stage(output: Output, table: StarTable, judged: DataFrame) -> None:
-    """Add the good lines to their table and the others to its quarantine, without publishing."""
-    is_rejected = F.isnotnull("reason")
-    output.append_split(
-        judged.withColumn("line", F.when(is_rejected, F.col("line"))),
-        F.when(is_rejected, _rejects(table)).otherwise(table.name),
-        {table.name: table.columns, _rejects(table): _REJECT_COLUMNS},
-    )
+def stage(output: Output, table: StarTable, judged: DataFrame, lines: DataFrame) -> None:
+    """Add the good lines to their table and the others to its quarantine, without publishing.
+
+    Only the rejects, which are normally few, fetch their text from ``lines``.
+    """
+
+    def set_aside() -> None:
+        rejects = judged.where(F.isnotnull("reason")).select(*_PLACE, "reason")
+        texts = lines.select(*LINE_COLUMNS)
+        rejects = lookup(texts, materialize(rejects, "rejects"), _PLACE, row_id="line_no")
+        output.append(_rejects(table), rejects.select(*_PLACE, "reason", "line"))
+
+    good = judged.where(F.isnull("reason")).select(*table.columns)
+    in_parallel(output.spark, partial(output.append, table.name, good), set_aside)
 
 
 def _rejects(table: StarTable) -> str:
