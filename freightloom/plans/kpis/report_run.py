@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightloom.operators.reshape import stack
-from freightloom.operators.views import ShipmentView
+from freightloom.operators.views import ShipmentView, detail_view
 from freightloom.plans.customers.activity import inactive_customers
 from freightloom.plans.kpis import procedures, reports
 from freightloom.plans.kpis.detail import DETAIL_VIEW, register_detail_view
@@ -17,8 +17,12 @@ from freightloom.sources.outputs import Output
 from freightloom.sources.scratch import scratch_folder
 from freightloom.sources.tables import Star, read_star
 
+INACTIVE = "inactive_customers"
 
-def _detail_reports(start: date, end: date) -> dict[str, Callable[[ShipmentView], DataFrame]]:
+Builders = dict[str, Callable[[ShipmentView], DataFrame]]
+
+
+def _detail_reports(start: date, end: date) -> Builders:
     period_summary = partial(procedures.warehouse_period_summary, start=start, end=end)
     return {
         "on_time_by_warehouse": reports.on_time_by_warehouse,
@@ -32,7 +36,7 @@ def _detail_reports(start: date, end: date) -> dict[str, Callable[[ShipmentView]
     }
 
 
-REPORTS = (DETAIL_VIEW, *_detail_reports(*procedures.DEFAULT_PERIOD), "inactive_customers")
+REPORTS = (DETAIL_VIEW, *_detail_reports(*procedures.DEFAULT_PERIOD), INACTIVE)
 
 
 def publish_reports(
@@ -44,10 +48,11 @@ def publish_reports(
 ) -> DataFrame:
     """Store the named reports and return the number of rows stored for each.
 
-    A run begins by storing the only two results that read the star, the detail and the inactive
-    customers. Every other report reads that stored detail, so the joins are paid for once and all
-    reports agree, even if the star changes meanwhile. Calling again with the same ``run_id``
-    finishes what is missing; a new ``run_id`` or period starts afresh.
+    A run begins by storing, together, the results that read the star. Every other report reads the
+    stored detail, so the joins are paid for once and all reports agree, even if the star changes
+    meanwhile. Calling again with the same ``run_id`` finishes what is missing; should that need the
+    star once more, the reports stored so far are renewed too. A new ``run_id`` or period starts
+    afresh.
     """
     if unknown := set(names) - set(REPORTS):
         raise ValueError(f"Unknown reports {sorted(unknown)}; choose from {list(REPORTS)}.")
@@ -56,18 +61,18 @@ def publish_reports(
     run = [run_id, *(day.isoformat() for day in period)]
     if output.notes.get("run") != run:
         output.forget(*REPORTS)
-        inactive = inactive_customers(star.customers, star.shipments)
-        snapshot = {DETAIL_VIEW: register_detail_view(star), "inactive_customers": inactive}
-        output.replace_all(snapshot)
+    builders = _detail_reports(*period)
+    derivable = builders if DETAIL_VIEW in output else {}
+    wanted = [name for name in REPORTS if name in names or name in output]
+    if any(name not in output and name not in derivable for name in wanted):
+        output.forget(*REPORTS)
+        output.replace_all(_from_star(star, wanted, builders))
         output.notes["run"] = run
         output.publish()
 
-    detail = ShipmentView(output.read(DETAIL_VIEW))
-    builders = _detail_reports(*period)
-    if missing := [name for name in names if name not in output]:
+    if missing := [name for name in wanted if name not in output]:
         try:
-            # These reports are short, and only a single file keeps their rows in order.
-            output.replace_all({name: builders[name](detail).coalesce(1) for name in missing})
+            output.replace_all(_built(ShipmentView(output.read(DETAIL_VIEW)), missing, builders))
         finally:
             # Reports that did finish are kept for the restart.
             output.publish()
@@ -76,6 +81,23 @@ def publish_reports(
     return stack(output.read(name).agg(F.lit(name).alias("report"), row_count) for name in names)
 
 
+def _from_star(star: Star, names: Sequence[str], builders: Builders) -> dict[str, DataFrame]:
+    """The results that read the star. The detail is among them only if it is named or shared."""
+    detail, readers = register_detail_view(star), [name for name in names if name in builders]
+    if DETAIL_VIEW in names or len(readers) > 1:
+        results = {DETAIL_VIEW: detail}
+    else:
+        results = _built(detail_view(star), readers, builders)
+    if INACTIVE in names:
+        results[INACTIVE] = inactive_customers(star.customers, star.shipments)
+    return results
+
+
+def _built(detail: ShipmentView, names: Sequence[str], builders: Builders) -> dict[str, DataFrame]:
+    # These reports are short, and only a single file keeps their rows in order.
+    return {name: builders[name](detail).coalesce(1) for name in names}
+
+
 def run_kpi_report_run(
     spark: SparkSession,
     data_dir: str,

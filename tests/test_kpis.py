@@ -104,6 +104,17 @@ def test_a_restarted_report_run_finishes_the_rest_from_the_state_it_began_with(s
     assert publish_reports(grown, folder, "tuesday", ["top_customers"]).first().row_count == 3
 
 
+def test_a_lone_report_stores_no_detail_and_is_renewed_when_others_join_it(spark, tmp_path):
+    star, folder = star_around(spark, [shipment(1)]), str(tmp_path)
+    assert publish_reports(star, folder, "monday", ["top_customers"]).first().row_count == 1
+    assert [name for name in REPORTS if name in Output(spark, folder)] == ["top_customers"]
+
+    grown = star_around(spark, [shipment(n, warehouse=n, customer=n) for n in range(3)])
+    assert publish_reports(grown, folder, "monday", ["top_customers"]).first().row_count == 1
+    assert publish_reports(grown, folder, "monday", ["on_time_by_warehouse"]).first().row_count == 3
+    assert Output(spark, folder).read("top_customers").count() == 3
+
+
 def test_an_unknown_report_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="best_guess"):
         publish_reports(star_around(spark, []), str(tmp_path), "monday", ["best_guess"])
