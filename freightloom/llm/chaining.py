@@ -3,7 +3,7 @@
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
-from itertools import pairwise, starmap
+from itertools import pairwise, product, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -121,15 +121,20 @@ def chains(matches: Sequence[Match], max_gap: int) -> Iterator[list[Match]]:
 
 
 def align(
-    words: np.ndarray, source: np.ndarray, chain: Sequence[Match], min_identity: float
+    words: np.ndarray,
+    source: np.ndarray,
+    chain: Sequence[Match],
+    min_identity: float,
+    min_words: int = 0,
 ) -> Iterator[Passage]:
     """The best local alignments along a chain, extended into the words before and after it.
 
-    An edit costs so many matches that a passage with a positive score has ``min_identity``.
+    An edit costs so many matches that a passage with a positive score has ``min_identity``. One
+    that is shorter than ``min_words`` gives up score for length, if that identity allows it.
     """
     penalty = min_identity / (1 - min_identity)
     blocks = list(_equal_blocks(words, source, chain))
-    first, reported = 0, -1
+    first, reported_from, reported = 0, 0, -1
     while first < len(blocks):
         matched, edits = blocks[first].length, 0
         best, last = matched, first
@@ -141,9 +146,12 @@ def align(
             if (score := matched - penalty * edits) > best:
                 best, last = score, number
         head, tail, identity = _with_edges(blocks, first, last, min_identity)
-        if tail > reported:
+        if blocks[tail].end - blocks[head].start < min_words and best > 1:
+            longer = _longer(blocks, first, last, min_identity, min_words)
+            identity, head, tail = max(longer, default=(identity, head, tail))
+        if tail > reported or head < reported_from:
             yield Passage(blocks[head].start, blocks[tail].end, blocks[head].source_start, identity)
-            reported = tail
+            reported_from, reported = head, tail
         first = last + 1
 
 
@@ -168,6 +176,30 @@ def _with_edges(
     return ends[-1], ends[1], matched / (matched + edits)
 
 
+def _longer(
+    blocks: Sequence[Match], first: int, last: int, min_identity: float, min_words: int
+) -> Iterator[tuple[float, int, int]]:
+    """Identity, first and last block of each passage of ``min_words`` around these blocks."""
+
+    def ends(end: int, step: int) -> Iterator[tuple[int, int, int]]:
+        matched = edits = 0
+        yield end, matched, edits
+        while 0 <= end + step < len(blocks) and matched + edits < min_words:
+            if (gap := _gap(*sorted([blocks[end], blocks[end + step]]))) > MAX_EDITS_IN_A_ROW:
+                return
+            end, matched, edits = end + step, matched + blocks[end + step].length, edits + gap
+            if blocks[end].length > 1:  # A lone word at an end is chance.
+                yield end, matched, edits
+
+    core = blocks[first : last + 1]
+    inner = sum(block.length for block in core), sum(starmap(_gap, pairwise(core)))
+    for (head, *before), (tail, *after) in product(ends(first, -1), ends(last, 1)):
+        if blocks[tail].end - blocks[head].start >= min_words:
+            matched, edits = map(sum, zip(before, inner, after))
+            if (identity := matched / (matched + edits)) >= min_identity:
+                yield identity, head, tail
+
+
 def _gap(earlier: Match, later: Match) -> int:
     """The number of edits that lead from one match to the next."""
     return max(later.start - earlier.end, later.source_start - earlier.source_end)

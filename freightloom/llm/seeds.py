@@ -1,40 +1,47 @@
 """Seeds: hashed runs of words, each matched with its first occurrence in the corpus.
 
-Winnowing (Schleimer, Wilkerson and Aiken, 2003) picks seeds such that any two texts with a long
-enough run in common share one. Matching with the first occurrence only means that a passage in a
-million documents makes a million matches, and not their square.
+Every run of four words is a seed. Edits to a fifth of a passage may leave no longer run intact, so
+longer or fewer seeds would miss passages. Matching with the first occurrence means that a passage
+in a million documents makes a million matches, and not their square.
 """
 
 from collections.abc import Iterator
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightloom.llm.arrays import from_lists, ranges, rows_of, starts_run
-from freightloom.llm.frames import store
+from freightloom.llm.frames import parts_for, store, stores_only_result
 from freightloom.llm.text import chunks, gram_hashes, split_words
-from freightloom.operators.lookup import lookup
+from freightloom.operators.lookup import estimated_bytes, lookup
 
-# A seed has this many words, and is the one with the lowest hash among so many in a row.
-SEED_WORDS = 6
-WINDOW = 12
+SEED_WORDS = 4
+
+# Seeds outweigh their texts. So a corpus takes a pass for each so many bytes, up to a number of
+# passes, and only the share of one pass is on disk at a time.
+PASS_BYTES = 24 * 1024 * 1024
+MAX_PASSES = 4
 
 SEED_SCHEMA = "doc_id long, start long, seed long, is_first boolean"
 SEED_COLUMNS = ["doc_id", "start", "seed", "is_first"]
 
 
-def shared_seeds(docs: DataFrame) -> DataFrame:
-    """``with_first_occurrence`` for the winnowed seeds of every whole text."""
-    seeds = docs.mapInArrow(_winnow, SEED_SCHEMA)
-    return with_first_occurrence(store(seeds, "seeds"))
+def passes_for(docs: DataFrame) -> int:
+    """The number of passes among which the work on these documents is divided."""
+    return min(parts_for(estimated_bytes(docs), PASS_BYTES), MAX_PASSES)
+
+
+def shared_seeds(docs: DataFrame, passes: int) -> DataFrame:
+    """``with_first_occurrence`` for all seeds of every whole text."""
+    return reduce(DataFrame.union, (_shared_part(docs, part, passes) for part in range(passes)))
 
 
 def with_first_occurrence(seeds: DataFrame) -> DataFrame:
-    """For each document, arrays of its seeds that another has too, and where they first occur.
+    """The seeds that several documents have, and where they first occur.
 
     ``is_first`` marks the first occurrence of a seed within its document.
     """
@@ -45,13 +52,18 @@ def with_first_occurrence(seeds: DataFrame) -> DataFrame:
         F.count("doc_id").alias("holders"),
     )
     firsts = store(firsts.where("holders > 1").drop("holders"), "first-occurrences")
-    matches = F.collect_list(F.struct("start", "source_id", "source_start")).alias("match")
-    by_document = lookup(seeds, firsts, ["seed"], row_id="doc_id").groupBy("doc_id").agg(matches)
-    return by_document.select("doc_id", "match.start", "match.source_id", "match.source_start")
+    return lookup(seeds.drop("is_first"), firsts, ["seed"], row_id="doc_id").drop("seed")
+
+
+def by_document(matches: DataFrame) -> DataFrame:
+    """For each document, the other columns of its matches as arrays."""
+    fields = matches.drop("doc_id").columns
+    grouped = matches.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("match"))
+    return grouped.select("doc_id", *(f"match.{field}" for field in fields))
 
 
 def seeded_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[tuple]]:
-    """For each batch of ``with_first_occurrence``, its documents as an id and three arrays."""
+    """For each batch of ``by_document``, its documents as an id and the arrays."""
     for batch in batches:
         columns = (from_lists(column) for column in batch.columns[1:])
         arrays = (np.split(values, bounds[1:-1]) for values, bounds in columns)
@@ -69,15 +81,19 @@ def by_source(
             yield source_id, starts[own], source_starts[own]
 
 
-def _winnow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+@stores_only_result
+def _shared_part(docs: DataFrame, part: int, parts: int) -> DataFrame:
+    seeds = docs.mapInArrow(partial(_seeds, part, parts), SEED_SCHEMA)
+    return with_first_occurrence(store(seeds, "seeds"))
+
+
+def _seeds(part: int, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in chunks(batches):
         words = split_words(chunk["text"])
         hashes, bounds = gram_hashes(words.hashes(), words.bounds, SEED_WORDS)
-        windows = ranges(bounds[:-1], np.maximum(np.diff(bounds) - WINDOW + 1, 0))
-        if not len(windows):
+        chosen = np.flatnonzero(hashes % parts == part)
+        if not len(chosen):
             continue
-        chosen = windows + sliding_window_view(hashes, WINDOW).argmin(axis=1)[windows]
-        chosen = chosen[starts_run(chosen)]
         rows, seeds = rows_of(bounds)[chosen], hashes[chosen]
         order = np.argsort(seeds, kind="stable")
         is_first = np.empty(len(seeds), bool)

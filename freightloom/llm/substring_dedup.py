@@ -8,33 +8,39 @@ of the shared words that are still standing therefore follows.
 """
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightloom.llm.arrays import as_binaries, ranges
+from freightloom.llm.arrays import as_binaries, ranges, starts_run
 from freightloom.llm.chaining import Match, align, chains, covering, merge_seeds
-from freightloom.llm.frames import broadcast_if_small, one_row_per_id, store, stores_only_result
+from freightloom.llm.frames import (
+    broadcast_if_small,
+    bucket_of,
+    one_row_per_id,
+    store,
+    stores_only_result,
+)
 from freightloom.llm.seeds import (
     SEED_COLUMNS,
     SEED_SCHEMA,
     SEED_WORDS,
-    WINDOW,
+    by_document,
     by_source,
+    passes_for,
     seeded_documents,
     shared_seeds,
     with_first_occurrence,
 )
 from freightloom.llm.text import chunk_slices, chunks, split_words, window_hashes
-from freightloom.operators.lookup import lookup
-
-# The shortest run of words that is sure to hold two seeds.
-SHORTEST = SEED_WORDS + 2 * WINDOW - 1
+from freightloom.operators.lookup import lookup, shuffle_partitions
 
-# Chains that match fewer words, which is what a shared phrase gives, are not aligned.
-MIN_CHAIN_WORDS = 2 * SEED_WORDS
+# The shortest passage that is sure to hold a seed at an identity of 0.8.
+SHORTEST = 5 * (SEED_WORDS - 1) + 1
 
 _PASSAGES = "doc_id long, start long, end long, source_id long, source_start long, identity double"
 _PASSAGE_COLUMNS = [column.split()[0] for column in _PASSAGES.split(", ")]
@@ -56,16 +62,21 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_identity: float
     if min_words < SHORTEST or not 0 < min_identity < 1:
         raise ValueError(f"Passages have at least {SHORTEST} words and an identity within (0, 1).")
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", "text")
-    regions = store(_regions(shared_seeds(docs), min_words), "shared-regions")
+    passes = passes_for(docs)
+    seeds = shared_seeds(docs, passes)
+    regions = store(_regions(by_document(seeds), min_words), "shared-regions")
     both_sides = F.explode(F.array("doc_id", "source_id")).alias("doc_id")
     involved = store(regions.select(both_sides).dropna().distinct(), "involved")
     texts = docs.join(broadcast_if_small(involved), "doc_id", "left_semi")
     words = store(texts.mapInArrow(_hash_words, "doc_id long, words binary"), "word-hashes")
 
     chained = regions.where(F.isnotnull("source_id"))
-    aligned = store(_aligned(chained, words, min_words, min_identity), "aligned-passages")
+    parts = (chained.where(bucket_of(passes, "doc_id") == part) for part in range(passes))
+    found = (_aligned(part, words, min_words, min_identity) for part in parts)
+    aligned = reduce(DataFrame.union, (store(part, "aligned-passages") for part in found))
     dense = regions.where(F.isnull("source_id")).select("doc_id", "start", "end")
-    return aligned.unionByName(_exact_repeats(_uncut(dense, aligned, min_words), words, min_words))
+    exact = _exact_repeats(_uncut(dense, aligned, min_words), words, min_words)
+    return _outermost(aligned.union(exact))
 
 
 def find_and_cut(docs: DataFrame, min_words: int = 50, min_identity: float = 0.8) -> DataFrame:
@@ -141,23 +152,25 @@ def _regions(seeds: DataFrame, min_words: int) -> DataFrame:
     schema = pa.schema(dict.fromkeys(numbers, pa.int64()) | {"chain": pa.list_(pa.int64())})
 
     def chained(starts: np.ndarray, source_starts: np.ndarray) -> Iterator[dict]:
-        if len(starts) * SEED_WORDS < MIN_CHAIN_WORDS:
-            return
-        for chain in chains(merge_seeds(starts, source_starts, SEED_WORDS, WINDOW), min_words):
-            if sum(match.length for match in chain) >= MIN_CHAIN_WORDS:
-                start, source_start = (max(place - min_words, 0) for place in chain[0][:2])
-                yield {
-                    "start": start,
-                    "end": chain[-1].end + min_words,
-                    "source_start": source_start,
-                    "source_end": chain[-1].source_end + min_words,
-                    "chain": (np.array(chain) - (start, source_start, 0)).ravel(),
-                }
+        # One word said over and over gives one seed at every place, and the regions of a few of
+        # these span all the others.
+        starts, source_starts = (side[np.argsort(starts)] for side in (starts, source_starts))
+        anchors = starts_run(source_starts) | starts_run(starts // SHORTEST)
+        matches = merge_seeds(starts[anchors], source_starts[anchors], SEED_WORDS, SEED_WORDS)
+        for chain in chains(matches, min_words):
+            start, source_start = (max(place - min_words, 0) for place in chain[0][:2])
+            yield {
+                "start": start,
+                "end": chain[-1].end + min_words,
+                "source_start": source_start,
+                "source_end": chain[-1].source_end + min_words,
+                "chain": (np.array(chain) - (start, source_start, 0)).ravel(),
+            }
 
     def dense(starts: np.ndarray) -> Iterator[dict]:
-        for run in merge_seeds(starts, starts, SEED_WORDS, WINDOW):
-            if run.length + 2 * (WINDOW - 1) >= min_words:
-                yield {"start": max(run.start - WINDOW + 1, 0), "end": run.end + WINDOW - 1}
+        for run in merge_seeds(starts, starts, SEED_WORDS, 1):
+            if run.length >= min_words:
+                yield {"start": run.start, "end": run.end}
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for documents in seeded_documents(batches):
@@ -170,8 +183,7 @@ def _regions(seeds: DataFrame, min_words: int) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     columns = ", ".join(f"{name} long" for name in numbers)
-    several = seeds.where(F.size("start") > 1)
-    return several.mapInArrow(find, f"{columns}, chain array<long>")
+    return seeds.mapInArrow(find, f"{columns}, chain array<long>")
 
 
 def _excerpt(start: str, end: str) -> Column:
@@ -179,12 +191,21 @@ def _excerpt(start: str, end: str) -> Column:
     return F.substring("words", first.cast("int"), length.cast("int"))
 
 
+def _can_align(own: np.ndarray, source: np.ndarray, min_words: int, identity: float) -> bool:
+    """Whether enough word pairs are common for a passage, given that an edit spoils two at most."""
+    pairs = set(pairwise(source.tolist()))
+    common = sum(map(pairs.__contains__, pairwise(own.tolist())))
+    return common >= int(min_words * (2 * identity - 1)) - 1
+
+
 def _aligned(regions: DataFrame, words: DataFrame, min_words: int, identity: float) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
             for row in batch.to_pylist():
                 own, source = (np.frombuffer(row[name], np.int32) for name in ("own", "source"))
+                if not _can_align(own, source, min_words, identity):
+                    continue
                 chain = [*map(Match, *(row["chain"][field::3] for field in range(3)))]
                 found += (
                     (
@@ -195,23 +216,33 @@ def _aligned(regions: DataFrame, words: DataFrame, min_words: int, identity: flo
                         row["source_start"] + passage.source_start,
                         passage.identity,
                     )
-                    for passage in align(own, source, chain, identity)
+                    for passage in align(own, source, chain, identity, min_words)
                     if passage.end - passage.start >= min_words
                 )
             if found:
                 yield pa.record_batch([*zip(*found)], _PASSAGE_COLUMNS)
 
+    tasks = shuffle_partitions(regions)
     excerpts = (
         lookup(regions, words.toDF("source_id", "words"), ["source_id"], row_id="doc_id")
         .withColumn("source", _excerpt("source_start", "source_end"))
         .drop("words")
-        .join(words, "doc_id")
+        .repartition(tasks, "doc_id")
+        .join(words.repartition(tasks, "doc_id"), "doc_id")
         .withColumn("own", _excerpt("start", "end"))
         .drop("words")
     )
     return excerpts.mapInArrow(run, _PASSAGES)
 
 
+def _outermost(passages: DataFrame) -> DataFrame:
+    """The passages that lie within no other. Of equal spans, the closest match stays."""
+    order = "start, end DESC, identity DESC, source_id, source_start"
+    before = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    reached = F.expr(f"max(end) OVER (PARTITION BY doc_id ORDER BY {order} {before})")
+    return passages.withColumn("reached", reached).where("end > nvl(reached, 0)").drop("reached")
+
+
 def _uncut(stretches: DataFrame, passages: DataFrame, min_words: int) -> DataFrame:
     """The parts of the stretches, of ``min_words`` or more, that no passage covers."""
 

@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from freightloom.llm import seeds
 from freightloom.llm.chaining import GAP_COST, Match, align, chain_scores, chains, covering
 from freightloom.llm.substring_dedup import drop_repeated_passages, find_and_cut, repeated_passages
 from tests.builders import tuples
@@ -56,6 +57,12 @@ def test_an_alignment_reaches_over_small_edits_near_its_ends(changed, expected):
     assert [each for each in found if each.end - each.start > 20] == [expected]
 
 
+def test_an_alignment_gives_up_score_to_be_long_enough():
+    source, words = np.arange(55), np.arange(55)
+    words[[5, 6, 7, 8]] = -1
+    assert (0, 55, 0, 51 / 55) in align(words, source, [Match(20, 20, 12)], 0.8, 50)
+
+
 def passages(spark, texts):
     found = repeated_passages(documents(spark, enumerate(map(" ".join, texts))))
     return sorted(tuples(found))
@@ -82,6 +89,30 @@ def test_exact_and_edited_passages_are_found_to_the_word(spark):
     ]
 
 
+def with_changes(words, places):
+    """A copy with edits that are made up for the test."""
+    return [f"changed-{word}" if place in places else word for place, word in enumerate(words)]
+
+
+@pytest.mark.parametrize("in_passes", [False, True])
+def test_passages_are_found_down_to_the_least_identity(spark, monkeypatch, in_passes):
+    if in_passes:
+        monkeypatch.setattr(seeds, "PASS_BYTES", 1)
+    strides = [5, 6, 7, 8, 10] * 4
+    originals = [prose(n, 59) for n in range(len(strides))]
+    edits = [range(stride - 1, 57, stride) for stride in strides]
+    assert passages(spark, originals + [*map(with_changes, originals, edits)]) == [
+        (len(originals) + n, 0, 59, n, 0, pytest.approx(1 - len(places) / 59))
+        for n, places in enumerate(edits)
+    ]
+
+
+def test_a_single_seed_leads_to_its_passage(spark):
+    original = prose("original", 55)
+    texts = [original[:28], original[26:], original, with_changes(original, [10, 45])]
+    assert passages(spark, texts) == [(3, 0, 55, 2, 0, pytest.approx(53 / 55))]
+
+
 def test_no_long_run_stands_twice_however_its_seeds_are_scattered(spark):
     random, mosaic = Random(0), prose("mosaic", 90)
     lines = [prose(f"line {n}", 9) for n in range(3)]
