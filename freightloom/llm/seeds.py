@@ -2,7 +2,8 @@
 
 Every run of four words is a seed. Edits to a fifth of a passage may leave no longer run intact, so
 longer or fewer seeds would miss passages. Matching with the first occurrence means that a passage
-in a million documents makes a million matches, and not their square.
+in a million documents makes a million matches, and not their square. Where that does not settle a
+stretch of shared words, some of its seeds, the probes, are matched with their other holders too.
 """
 
 from collections.abc import Iterator
@@ -15,12 +16,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightloom.llm.arrays import from_lists, ranges, rows_of, starts_run
+from freightloom.llm.chaining import MAX_EDITS_IN_A_ROW
 from freightloom.llm.frames import parts_for, store, stores_only_result
 from freightloom.llm.text import chunks, gram_hashes, split_words
 from freightloom.operators.lookup import estimated_bytes, lookup
 
 SEED_WORDS = 4
 
+# Seeds of a dense stretch start at most so far apart: a seed, then a row of edits that an alignment
+# bridges, with too few words for a seed on both its sides.
+DENSE_STEP = SEED_WORDS + MAX_EDITS_IN_A_ROW + 2 * (SEED_WORDS - 1)
+
 # Seeds outweigh their texts. So a corpus takes a pass for each so many bytes, up to a number of
 # passes, and only the share of one pass is on disk at a time.
 PASS_BYTES = 24 * 1024 * 1024
@@ -41,7 +47,7 @@ def shared_seeds(docs: DataFrame, passes: int) -> DataFrame:
 
 
 def with_first_occurrence(seeds: DataFrame) -> DataFrame:
-    """The seeds that several documents have, and where they first occur.
+    """The seeds that several documents have, where they first occur, and how many ``holders``.
 
     ``is_first`` marks the first occurrence of a seed within its document.
     """
@@ -51,17 +57,41 @@ def with_first_occurrence(seeds: DataFrame) -> DataFrame:
         F.min_by("start", "doc_id").alias("source_start"),
         F.count("doc_id").alias("holders"),
     )
-    firsts = store(firsts.where("holders > 1").drop("holders"), "first-occurrences")
+    firsts = store(firsts.where("holders > 1"), "first-occurrences")
     return lookup(seeds.drop("is_first"), firsts, ["seed"], row_id="doc_id").drop("seed")
 
 
-def by_document(matches: DataFrame) -> DataFrame:
-    """For each document, the other columns of its matches as arrays."""
+def by_document(matches: DataFrame, *more: str) -> DataFrame:
+    """For each document, and value of ``more`` columns, the columns of its matches as arrays."""
     fields = matches.drop("doc_id").columns
-    grouped = matches.groupBy("doc_id").agg(F.collect_list(F.struct(*fields)).alias("match"))
+    grouped = matches.groupBy("doc_id", *more).agg(F.collect_list(F.struct(*fields)).alias("match"))
     return grouped.select("doc_id", *(f"match.{field}" for field in fields))
 
 
+def is_dense(starts: np.ndarray, min_words: int) -> np.ndarray:
+    """Whether each of the sorted seeds lies in a dense stretch that could be a passage.
+
+    An edit near either end of a passage hides the words beyond it, so the seeds may span fewer.
+    """
+    firsts = np.flatnonzero(np.diff(starts, prepend=-np.inf) > DENSE_STEP)
+    counts = np.diff(firsts, append=len(starts))
+    spans = starts[firsts + counts - 1] - starts[firsts] + SEED_WORDS
+    return np.repeat(spans + 2 * SEED_WORDS >= min_words, counts)
+
+
+def is_probe(starts: np.ndarray, holders: np.ndarray, min_words: int) -> np.ndarray:
+    """Whether each of the sorted seeds is the rarest one of some dense stretch of them.
+
+    Two documents that share a dense stretch therefore share a seed that is a probe in both. A
+    frequent line is probed only if seeds at least as frequent make up a whole stretch with it.
+    """
+    chosen, left = np.zeros(len(starts), bool), np.arange(len(starts))
+    while len(left := left[is_dense(starts[left], min_words)]):
+        chosen[left] = holders[left] == holders[left].min()
+        left = left[~chosen[left]]
+    return chosen
+
+
 def seeded_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[tuple]]:
     """For each batch of ``by_document``, its documents as an id and the arrays."""
     for batch in batches:

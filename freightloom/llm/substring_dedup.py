@@ -4,7 +4,8 @@ The seeds that a document shares with an earlier one are chained, and each chain
 word. This works on hashes of seeds and words; the texts are needed again only for the cut.
 
 A passage can elude this when its seeds first occur scattered over other documents. An exact check
-of the shared words that are still standing therefore follows.
+of the shared words that are still standing therefore follows. The dense stretches that stand even
+then are aligned with the other earlier holders of their seeds, until they are cut or none is left.
 """
 
 from collections.abc import Iterator
@@ -24,24 +25,30 @@ from freightloom.llm.frames import (
     one_row_per_id,
     store,
     stores_only_result,
+    uniform_draw,
 )
 from freightloom.llm.seeds import (
+    DENSE_STEP,
     SEED_COLUMNS,
     SEED_SCHEMA,
     SEED_WORDS,
     by_document,
     by_source,
+    is_probe,
     passes_for,
     seeded_documents,
     shared_seeds,
     with_first_occurrence,
 )
 from freightloom.llm.text import chunk_slices, chunks, split_words, window_hashes
-from freightloom.operators.lookup import lookup, shuffle_partitions
+from freightloom.operators.lookup import lookup, narrowed_to, shuffle_partitions
 
 # The shortest passage that is sure to hold a seed at an identity of 0.8.
 SHORTEST = 5 * (SEED_WORDS - 1) + 1
 
+# A probe meets about so many holders in the first wave, and so many times more in each further one.
+WAVE_GROWTH = 64
+
 _PASSAGES = "doc_id long, start long, end long, source_id long, source_start long, identity double"
 _PASSAGE_COLUMNS = [column.split()[0] for column in _PASSAGES.split(", ")]
 _WORD_BYTES = 4
@@ -64,7 +71,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_identity: float
     docs = one_row_per_id(docs.select(F.col("doc_id").cast("long"), "text"), "doc_id", "text")
     passes = passes_for(docs)
     seeds = shared_seeds(docs, passes)
-    regions = store(_regions(by_document(seeds), min_words), "shared-regions")
+    regions = store(_regions(by_document(seeds.drop("holders")), min_words), "shared-regions")
     both_sides = F.explode(F.array("doc_id", "source_id")).alias("doc_id")
     involved = store(regions.select(both_sides).dropna().distinct(), "involved")
     texts = docs.join(broadcast_if_small(involved), "doc_id", "left_semi")
@@ -76,7 +83,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_identity: float
     aligned = reduce(DataFrame.union, (store(part, "aligned-passages") for part in found))
     dense = regions.where(F.isnull("source_id")).select("doc_id", "start", "end")
     exact = _exact_repeats(_uncut(dense, aligned, min_words), words, min_words)
-    return _outermost(aligned.union(exact))
+    passages = store(_outermost(aligned.union(exact)), "passages")
+    return _outermost(_with_other_holders(passages, seeds, words, min_words, min_identity))
 
 
 def find_and_cut(docs: DataFrame, min_words: int = 50, min_identity: float = 0.8) -> DataFrame:
@@ -223,18 +231,81 @@ def _aligned(regions: DataFrame, words: DataFrame, min_words: int, identity: flo
                 yield pa.record_batch([*zip(*found)], _PASSAGE_COLUMNS)
 
     tasks = shuffle_partitions(regions)
+    sources = narrowed_to(words.toDF("source_id", "words"), regions, "source_id")
     excerpts = (
-        lookup(regions, words.toDF("source_id", "words"), ["source_id"], row_id="doc_id")
+        lookup(regions, sources, ["source_id"], row_id="doc_id")
         .withColumn("source", _excerpt("source_start", "source_end"))
         .drop("words")
         .repartition(tasks, "doc_id")
-        .join(words.repartition(tasks, "doc_id"), "doc_id")
+        .join(narrowed_to(words, regions, "doc_id").repartition(tasks, "doc_id"), "doc_id")
         .withColumn("own", _excerpt("start", "end"))
         .drop("words")
     )
     return excerpts.mapInArrow(run, _PASSAGES)
 
 
+def _with_other_holders(
+    passages: DataFrame, seeds: DataFrame, words: DataFrame, min_words: int, identity: float
+) -> DataFrame:
+    """The passages, and those whose source is not the first document to hold their seeds.
+
+    The holders of a probe are met in growing waves, so that a crowd of near copies is cut long
+    before all its pairs are formed. A probe whose stretch stays uncut meets every earlier holder.
+    """
+    # A seed goes by its first occurrence, which has been tried. With two holders there is no other.
+    seed, seeds = ["first_id", "first_start"], seeds.where("holders > 2")
+    later = seeds.where("source_id < doc_id")
+    probes = store(_probes(later, passages, min_words), "probes")
+    if probes.isEmpty():
+        return passages
+    held = _probes(seeds, passages.limit(0), min_words).where("doc_id != first_id")
+    held = held.withColumnsRenamed({"doc_id": "source_id", "start": "source_start"})
+    held = held.withColumn("turn", uniform_draw("source_id") * F.col("holders")).drop("holders")
+    held, met = store(narrowed_to(held, probes, *seed), "holders"), 0
+    while not probes.isEmpty():
+        until = max(met, 1) * WAVE_GROWTH
+        wave = held.where((F.col("turn") >= met) & (F.col("turn") < until))
+        matches = lookup(probes, wave, seed, row_id="doc_id").where("source_id < doc_id")
+        matches = matches.select("doc_id", "start", "source_id", "source_start")
+        regions = _regions(by_document(matches, "source_id"), min_words).dropna(subset="source_id")
+        found = _aligned(store(regions, "wave-regions"), words, min_words, identity)
+        passages, met = passages.union(store(_outermost(found), "wave-passages")), until
+        unmet = probes.where(F.col("holders") > met)
+        if unmet.isEmpty():
+            break
+        left = narrowed_to(later.where(F.col("holders") > met), unmet, "doc_id")
+        probes = store(_probes(left, passages, min_words), "probes")
+    return passages
+
+
+def _probes(seeds: DataFrame, passages: DataFrame, min_words: int) -> DataFrame:
+    """The probes among those seeds that lie in none of the passages."""
+    names = ["doc_id", "start", "first_id", "first_start", "holders"]
+
+    def chosen(own: np.ndarray, cut_starts: np.ndarray, cut_ends: np.ndarray) -> np.ndarray:
+        own, is_cut = own[np.argsort(own[:, 0])], np.zeros(len(own), bool)
+        for first, last in np.searchsorted(own[:, 0], [cut_starts, cut_ends - SEED_WORDS + 1]).T:
+            is_cut[first:last] = True
+        own = own[~is_cut]
+        own = own[is_probe(own[:, 0], own[:, -1], min_words)]
+        # Of one word said over and over, the first seed stands for the rest.
+        is_repeat = (np.diff(own, axis=0, prepend=-1) == (1, 0, 0, 0)).all(axis=1)
+        return own[~is_repeat]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for documents in seeded_documents(batches):
+            found = [
+                np.insert(chosen(np.column_stack(own), cut_starts, cut_ends), 0, doc_id, axis=1)
+                for doc_id, *own, cut_starts, cut_ends in documents
+            ]
+            yield pa.record_batch([*np.concatenate(found).T], names)
+
+    cuts = by_document(passages.select("doc_id", "start", "end")).toDF("doc_id", "low", "high")
+    edges = {edge: F.coalesce(edge, F.array()) for edge in ("low", "high")}
+    rows = by_document(seeds).join(cuts, "doc_id", "left").withColumns(edges)
+    return rows.mapInArrow(find, ", ".join(f"{name} long" for name in names))
+
+
 def _outermost(passages: DataFrame) -> DataFrame:
     """The passages that lie within no other. Of equal spans, the closest match stays."""
     order = "start, end DESC, identity DESC, source_id, source_start"

@@ -130,6 +130,26 @@ def test_no_long_run_stands_twice_however_its_seeds_are_scattered(spark):
     assert set(standing[75] + standing[77]) == {None}
 
 
+def test_an_edited_mosaic_is_found_behind_short_and_long_holders_of_its_pieces(either_spark):
+    mosaic, lines = prose("mosaic", 90), [prose(f"line {n}", 15) for n in range(6)]
+    page, filler = sum(lines, []), [prose(f"filler {n}", 45) for n in range(5)]
+    texts = [mosaic[n : n + 17] for n in range(74)] + filler
+    texts += [lines[n] + lines[n + 1] + filler[n] for n in range(5)]
+    texts += [mosaic, with_changes(mosaic, [45]), page, with_changes(page, range(5, 85, 6))]
+    assert passages(either_spark, texts) == [
+        (85, 0, 90, 84, 0, pytest.approx(89 / 90)),
+        (87, 0, 90, 86, 0, pytest.approx(76 / 90)),
+    ]
+
+
+def test_a_source_is_found_among_many_holders_of_every_seed(spark):
+    originals = [prose(n, 60) for n in range(6)]
+    texts = [words[n : n + 33] for words in originals for n in (0, 27)] * 200
+    texts += originals + [with_changes(words, [30]) for words in originals]
+    expected = [(2406 + n, 0, 60, 2400 + n, 0, pytest.approx(59 / 60)) for n in range(6)]
+    assert passages(spark, texts) == expected
+
+
 def test_cuts_leave_all_other_bytes_and_odd_rows_alone(spark):
     shared, long = "\n".join(prose("shared", 60)), " ".join(prose("long", 150_000))
     rows = [(-2, shared), (-1, f" É📦\t{shared} \r\nEnd  {shared}"), *enumerate(ODD_TEXTS)]
