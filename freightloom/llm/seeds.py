@@ -42,11 +42,11 @@ def passes_for(docs: DataFrame) -> int:
 
 
 def shared_seeds(docs: DataFrame, passes: int) -> DataFrame:
-    """``with_first_occurrence`` for all seeds of every whole text."""
+    """The ``doc_id`` and ``start`` of every shared seed, with its row of ``first_occurrences``."""
     return reduce(DataFrame.union, (_shared_part(docs, part, passes) for part in range(passes)))
 
 
-def with_first_occurrence(seeds: DataFrame) -> DataFrame:
+def first_occurrences(seeds: DataFrame) -> DataFrame:
     """The seeds that several documents have, where they first occur, and how many ``holders``.
 
     ``is_first`` marks the first occurrence of a seed within its document.
@@ -57,8 +57,7 @@ def with_first_occurrence(seeds: DataFrame) -> DataFrame:
         F.min_by("start", "doc_id").alias("source_start"),
         F.count("doc_id").alias("holders"),
     )
-    firsts = store(firsts.where("holders > 1"), "first-occurrences")
-    return lookup(seeds.drop("is_first"), firsts, ["seed"], row_id="doc_id").drop("seed")
+    return firsts.where("holders > 1")
 
 
 def by_document(matches: DataFrame, *more: str) -> DataFrame:
@@ -113,8 +112,9 @@ def by_source(
 
 @stores_only_result
 def _shared_part(docs: DataFrame, part: int, parts: int) -> DataFrame:
-    seeds = docs.mapInArrow(partial(_seeds, part, parts), SEED_SCHEMA)
-    return with_first_occurrence(store(seeds, "seeds"))
+    seeds = store(docs.mapInArrow(partial(_seeds, part, parts), SEED_SCHEMA), "seeds")
+    firsts = store(first_occurrences(seeds), "first-occurrences")
+    return lookup(seeds.drop("is_first"), firsts, ["seed"], row_id="doc_id").drop("seed")
 
 
 def _seeds(part: int, parts: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

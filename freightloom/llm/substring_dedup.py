@@ -34,11 +34,11 @@ from freightloom.llm.seeds import (
     SEED_WORDS,
     by_document,
     by_source,
+    first_occurrences,
     is_probe,
     passes_for,
     seeded_documents,
     shared_seeds,
-    with_first_occurrence,
 )
 from freightloom.llm.text import chunk_slices, chunks, split_words, window_hashes
 from freightloom.operators.lookup import lookup, narrowed_to, shuffle_partitions
@@ -60,8 +60,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_identity: float
 
     A passage is the words from ``start`` up to ``end`` of ``doc_id``, counted from 0. It aligns,
     with an ``identity`` of at least ``min_identity``, to those from ``source_start`` of
-    ``source_id``. Words compare with A-Z lower-cased, and passages may overlap. Outside them, no
-    run of ``min_words`` words stands in two documents. Repeats within one document do not count.
+    ``source_id``. Words compare with A-Z lower-cased, and passages may overlap. They cover every
+    run of ``min_words`` words that an earlier document has. Repeats within one do not count.
 
     Null and short texts have no passages. Rows without an id take no part, and of rows that share
     one, that with the greatest text stands for all. Other columns are ignored.
@@ -82,7 +82,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, min_identity: float
     found = (_aligned(part, words, min_words, min_identity) for part in parts)
     aligned = reduce(DataFrame.union, (store(part, "aligned-passages") for part in found))
     dense = regions.where(F.isnull("source_id")).select("doc_id", "start", "end")
-    exact = _exact_repeats(_uncut(dense, aligned, min_words), words, min_words)
+    exact = _exact_repeats(dense, _uncut(dense, aligned), words, min_words)
     passages = store(_outermost(aligned.union(exact)), "passages")
     return _outermost(_with_other_holders(passages, seeds, words, min_words, min_identity))
 
@@ -314,8 +314,8 @@ def _outermost(passages: DataFrame) -> DataFrame:
     return passages.withColumn("reached", reached).where("end > nvl(reached, 0)").drop("reached")
 
 
-def _uncut(stretches: DataFrame, passages: DataFrame, min_words: int) -> DataFrame:
-    """The parts of the stretches, of ``min_words`` or more, that no passage covers."""
+def _uncut(stretches: DataFrame, passages: DataFrame) -> DataFrame:
+    """The parts of the stretches that no passage covers."""
 
     def edges(spans: DataFrame, is_stretch: bool) -> DataFrame:
         steps = F.posexplode(F.array("end", "start")).alias("opens", "start")
@@ -332,13 +332,13 @@ def _uncut(stretches: DataFrame, passages: DataFrame, min_words: int) -> DataFra
         .withColumn("was_free", F.expr(f"lag(is_free, 1, false) {along}"))
         .where("is_free != was_free")
         .withColumn("end", F.expr(f"lead(start) {along}"))
-        .where(F.col("is_free") & (F.col("end") - F.col("start") >= min_words))
+        .where("is_free")
         .select("doc_id", "start", "end")
     )
 
 
-def _exact_repeats(stretches: DataFrame, words: DataFrame, min_words: int) -> DataFrame:
-    """The runs of ``min_words`` within the stretches that an earlier document's stretches have."""
+def _runs(stretches: DataFrame, words: DataFrame, min_words: int) -> DataFrame:
+    """Every run of ``min_words`` within the stretches, as a seed."""
 
     def all_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -354,6 +354,19 @@ def _exact_repeats(stretches: DataFrame, words: DataFrame, min_words: int) -> Da
             columns = [*map(np.concatenate, zip(*found))]
             yield pa.record_batch(columns, SEED_COLUMNS)
 
+    parts = F.sort_array(F.collect_list(F.struct("start", _excerpt("start", "end").alias("own"))))
+    excerpts = stretches.join(words, "doc_id").groupBy("doc_id").agg(parts.alias("parts"))
+    return excerpts.mapInArrow(all_runs, SEED_SCHEMA)
+
+
+def _exact_repeats(
+    stretches: DataFrame, uncut: DataFrame, words: DataFrame, min_words: int
+) -> DataFrame:
+    """The runs of ``min_words`` with an uncut word that an earlier document's stretches have.
+
+    A source counts whether or not it is cut itself.
+    """
+
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for documents in seeded_documents(batches):
             found = [
@@ -365,7 +378,10 @@ def _exact_repeats(stretches: DataFrame, words: DataFrame, min_words: int) -> Da
             if found:
                 yield pa.record_batch([*zip(*found)], _PASSAGE_COLUMNS)
 
-    parts = F.sort_array(F.collect_list(F.struct("start", _excerpt("start", "end").alias("own"))))
-    excerpts = stretches.join(words, "doc_id").groupBy("doc_id").agg(parts.alias("parts"))
-    runs = excerpts.mapInArrow(all_runs, SEED_SCHEMA)
-    return with_first_occurrence(store(runs, "standing-runs")).mapInArrow(merge, _PASSAGES)
+    start, end = F.greatest(F.col("start") - min_words + 1, F.lit(0)), F.col("end") + min_words - 1
+    around = store(uncut.withColumns({"start": start, "end": end}), "standing-stretches")
+    wanted = store(_runs(around, words, min_words).drop("is_first"), "standing-runs")
+    held = narrowed_to(_runs(stretches, words, min_words), wanted, "seed")
+    firsts = store(first_occurrences(held).drop("holders"), "first-runs")
+    matches = lookup(wanted, firsts, ["seed"], row_id="doc_id").drop("seed")
+    return by_document(matches).mapInArrow(merge, _PASSAGES)

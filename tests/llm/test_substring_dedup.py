@@ -150,6 +150,24 @@ def test_a_source_is_found_among_many_holders_of_every_seed(spark):
     assert passages(spark, texts) == expected
 
 
+def test_an_exact_repeat_is_found_though_most_of_its_source_is_cut(spark):
+    licence, ending = prose("licence", 60), prose("ending", 10)
+    texts = [licence[-20:] + ending, licence, licence + ending, licence[15:] + ending]
+    assert passages(spark, texts) == [(2, 0, 60, 1, 0, 1), (3, 0, 55, 2, 15, 1)]
+
+
+def test_every_run_that_an_earlier_document_has_is_cut_whole(spark):
+    random, lines = Random(1), [prose(f"line {n}", 11) for n in range(3)]
+    texts = [sum(random.choices(lines, k=10), []) for _ in range(60)]
+    found = passages(spark, texts)
+    cut = {(doc_id, n) for doc_id, start, end, *_ in found for n in range(start, end)}
+    holders = {}
+    for doc_id, words in enumerate(texts):
+        for start in range(len(words) - 49):
+            if holders.setdefault(tuple(words[start : start + 50]), doc_id) != doc_id:
+                assert all((doc_id, n) in cut for n in range(start, start + 50))
+
+
 def test_cuts_leave_all_other_bytes_and_odd_rows_alone(spark):
     shared, long = "\n".join(prose("shared", 60)), " ".join(prose("long", 150_000))
     rows = [(-2, shared), (-1, f" É📦\t{shared} \r\nEnd  {shared}"), *enumerate(ODD_TEXTS)]
