@@ -5,11 +5,13 @@ inverted files. A query reads only the files of its own nearest pivots, ranks th
 Spearman's footrule, and reranks the best of them exactly. How many that must be is measured, on a
 sample of the queries against brute force over the whole index.
 
-The index is dealt into shards and the queries into blocks, both of a bounded size.
+Vectors of each width, that is number of components, have an index of their own. It is dealt into
+shards and the queries into blocks, both of a bounded size.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +37,9 @@ _FOUND = "query_id long, vec_id long, score double, depth double"
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The pivots, and a stored table of every vector with its ``permutation`` and ``shard``."""
+    """An index for each width that the vectors have."""
 
-    pivots: np.ndarray
-    prefix_length: int
-    vectors: DataFrame
-    shards: int
+    spaces: tuple["_Space", ...]
 
     def search(
         self, queries: DataFrame, k: int, min_recall: float = 0.97, block_size: int = BLOCK_SIZE
@@ -48,10 +47,25 @@ class PermutationIndex:
         """The ``k`` nearest found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         The score is the inner product of the original vectors in double precision, and ties go to
-        the smaller id. A query never finds its own id, and gets all other vectors if they are
+        the smaller id. A query finds only other ids of its own width, and gets them all if they are
         fewer than ``k``. Queries are read like the rows of the index; unusable ones find nothing.
         """
-        usable = _usable(queries).where(F.size("embedding") == self.pivots.shape[1])
+        usable = _usable(queries)
+        found = (space.search(usable, k, min_recall, block_size) for space in self.spaces)
+        return reduce(DataFrame.union, found)
+
+
+@dataclass(frozen=True)
+class _Space:
+    """The pivots of one width, and its stored vectors with their ``permutation`` and ``shard``."""
+
+    pivots: np.ndarray
+    prefix_length: int
+    vectors: DataFrame
+    shards: int
+
+    def search(self, usable: DataFrame, k: int, min_recall: float, block_size: int) -> DataFrame:
+        usable = usable.where(F.size("embedding") == self.pivots.shape[1])
         queries = store(_with_permutation(usable, self.pivots, self.prefix_length), "queries")
         audited = queries.orderBy(F.xxhash64("vec_id")).limit(AUDITED_QUERIES)
         truth = self._nearest(audited, k, share=1.0, blocks=1)
@@ -79,21 +93,17 @@ def build_permutation_index(
     """Index the ``embedding`` of every ``vec_id`` by its ``prefix_length`` nearest pivots.
 
     The pivots are spread out over a sample of at most ``SAMPLE_PER_PIVOT * pivots`` vectors. A
-    vector takes no part if it is null or zero, holds a null or a non-finite number, or has another
-    length than most. Neither do rows without an id, and of rows that share one, that with the
-    greatest vector stands for all. Other columns are ignored.
+    vector takes no part if it is null or zero, or holds a null or a non-finite number. Neither do
+    rows without an id, and of rows that share one, that with the greatest vector stands for all.
+    Other columns are ignored.
     """
-    usable = _usable(embeddings)
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-    length, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    usable = usable.where(F.size("embedding") == length)
-    sample = usable.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_PER_PIVOT * pivots).toArrow()
-    chosen = _spread_out(as_matrix(sample["embedding"]), pivots) if count else np.empty((0, 0))
-    prefix_length = min(prefix_length, (len(chosen) + 1) // 2)
-    shards = parts_for(count, shard_size)
-    vectors = _with_permutation(usable, chosen, prefix_length)
-    vectors = store(vectors.withColumn("shard", bucket_of(shards, "vec_id")), "permutations")
-    return PermutationIndex(chosen, prefix_length, vectors, shards)
+    usable, width = _usable(embeddings), F.size("embedding")
+    counts = sorted(usable.groupBy(width).count().collect()) or [(0, 0)]
+    spaces = (
+        _build_space(usable.where(width == own), count, pivots, prefix_length, shard_size)
+        for own, count in counts
+    )
+    return PermutationIndex(tuple(spaces))
 
 
 def footrule_distances(queries: np.ndarray, permutations: np.ndarray) -> Iterator[np.ndarray]:
@@ -119,6 +129,18 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return named_vectors(embeddings).where(has_direction(F.col("embedding")))
 
 
+def _build_space(
+    usable: DataFrame, count: int, pivots: int, prefix_length: int, shard_size: int
+) -> _Space:
+    sample = usable.orderBy(F.xxhash64("vec_id")).limit(SAMPLE_PER_PIVOT * pivots).toArrow()
+    chosen = _spread_out(as_matrix(sample["embedding"]), pivots) if count else np.empty((0, 0))
+    prefix_length = min(prefix_length, (len(chosen) + 1) // 2)
+    shards = parts_for(count, shard_size)
+    vectors = _with_permutation(usable, chosen, prefix_length)
+    vectors = store(vectors.withColumn("shard", bucket_of(shards, "vec_id")), "permutations")
+    return _Space(chosen, prefix_length, vectors, shards)
+
+
 def _spread_out(sample: np.ndarray, count: int) -> np.ndarray:
     """Directions by farthest-first traversal, so that a crowd of near copies yields one pivot."""
     sample = directions(sample)

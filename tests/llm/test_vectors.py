@@ -109,3 +109,10 @@ def test_with_few_candidates_all_are_returned_and_ties_go_to_the_smaller_id(spar
     rows = with_clashing_columns(embeddings(spark, usable + unusable))
     found = build_permutation_index(rows).search(rows.where("vec_id = 0 OR vec_id >= 10"), 20)
     assert sorted(tuples(found)) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)]
+
+
+def test_vectors_of_every_width_find_the_neighbours_of_their_own(spark):
+    vectors = [[1.0, 0.0], [2.0, 1.0], [3.0, 0.0], [1.0, 1.0, 1.0], [0.0, 2.0, 3.0], [7.0]]
+    rows = embeddings(spark, enumerate(vectors))
+    found = build_permutation_index(rows).search(rows.where("vec_id = 0 OR vec_id > 2"), 20)
+    assert sorted(tuples(found)) == [(0, 1, 2, 3.0), (0, 2, 1, 2.0), (3, 1, 4, 5.0), (4, 1, 3, 5.0)]
