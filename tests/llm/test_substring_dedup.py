@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from freightloom.llm import seeds
+from freightloom.llm import frames, seeds, substring_dedup
 from freightloom.llm.chaining import GAP_COST, Match, align, chain_scores, chains, covering
 from freightloom.llm.substring_dedup import drop_repeated_passages, find_and_cut, repeated_passages
 from tests.builders import tuples
@@ -184,3 +184,37 @@ def test_a_passage_in_most_documents_stays_in_the_first_alone(either_spark):
     texts = (" ".join(prose(n, 10) + prose("licence", 55)) for n in range(1500))
     cut = find_and_cut(documents(either_spark, enumerate(texts)))
     assert sorted(tuples(cut.groupBy("removed_words").count())) == [(0, 1), (55, 1499)]
+
+
+@pytest.fixture
+def stored_rows(monkeypatch):
+    """The number of rows of every table that an operator stores on its way."""
+    counts, materialize = [], frames.materialize
+
+    def counted(rows, label):
+        stored = materialize(rows, label)
+        counts.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(frames, "materialize", counted)
+    return counts
+
+
+def test_no_stored_table_has_a_row_for_every_word(spark, stored_rows):
+    texts = [prose(n, 2000) + prose("licence", 60) for n in range(2)]
+    assert passages(spark, texts) == [(1, 2000, 2060, 0, 2000, 1)]
+    assert max(stored_rows) < 200
+
+
+def test_seeds_shared_by_chance_are_not_aligned(spark, monkeypatch):
+    counts, aligned = [], substring_dedup._aligned
+
+    def counted(regions, *arguments):
+        counts.append(regions.count())
+        return aligned(regions, *arguments)
+
+    monkeypatch.setattr(substring_dedup, "_aligned", counted)
+    texts = [prose(n, 60) + prose(f"phrase {n % 200}", 4) + prose(-n - 1, 60) for n in range(400)]
+    texts.append(with_changes(texts[0][:59], range(4, 57, 5)))
+    assert passages(spark, texts) == [(400, 0, 59, 0, 0, pytest.approx(48 / 59))]
+    assert sum(counts) < 20
