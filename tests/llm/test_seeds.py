@@ -6,6 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from freightloom.llm import seeds
 from freightloom.llm.seeds import shared_seeds
 from tests.llm.corpus import table
 
@@ -29,3 +30,37 @@ def test_rare_and_crowded_seeds_meet_their_first_occurrence(spark_at_scale, pass
     words = table(spark_at_scale, "doc_id long, words binary", rows).repartition(3)
     found = shared_seeds(words, passes).collect()
     assert sorted((row[0], *seed) for row in found for seed in zip(*row[1:])) == sorted(expected)
+
+
+def test_a_crowd_of_copies_is_not_joined_word_by_word(spark, monkeypatch):
+    joined, lookup = [], seeds.lookup
+
+    def counted(*arguments, **options):
+        rows = lookup(*arguments, **options)
+        joined.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(seeds, "lookup", counted)
+    rows = ((doc_id, np.arange(23, dtype=np.int32).tobytes()) for doc_id in range(3000, 0, -1))
+    words = table(spark, "doc_id long, words binary", rows).repartition(2)
+    found = shared_seeds(words, 1).collect()
+    expected = ([*range(20)], [1] * 20, [*range(20)], [3000] * 20)
+    assert sorted(map(tuple, found)) == [(doc_id, *expected) for doc_id in range(1, 3001)]
+    assert sum(joined) < 300
+
+
+def test_wanted_runs_meet_their_first_occurrence(spark_at_scale):
+    def excerpts(doc_ids):
+        rows = ((doc_id, 7, np.array(texts[doc_id], np.int32).tobytes()) for doc_id in doc_ids)
+        return table(spark_at_scale, "doc_id long, start long, words binary", rows).repartition(3)
+
+    random, firsts, expected = Random(0), {}, []
+    texts = {n: random.choices(range(2), k=n % 40) for n in range(-60, 60)}
+    wanted = [*texts][::3]
+    for doc_id, words in texts.items():
+        for start in range(len(words) - 8):
+            first = firsts.setdefault(tuple(words[start : start + 9]), (doc_id, start + 7))
+            if doc_id in wanted and first[0] != doc_id:
+                expected.append((doc_id, start + 7, *first))
+    found = seeds.matched_runs(excerpts(wanted), excerpts(texts), 9, 2400)
+    assert sorted(map(tuple, found.collect())) == expected

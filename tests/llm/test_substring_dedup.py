@@ -218,3 +218,17 @@ def test_seeds_shared_by_chance_are_not_aligned(spark, monkeypatch):
     texts.append(with_changes(texts[0][:59], range(4, 57, 5)))
     assert passages(spark, texts) == [(400, 0, 59, 0, 0, pytest.approx(48 / 59))]
     assert sum(counts) < 20
+
+
+def test_the_chains_of_a_refrain_fetch_their_words_once(spark, monkeypatch):
+    counts, aligned = [], substring_dedup._aligned
+
+    def counted(regions, *arguments):
+        counts.append(regions.count())
+        return aligned(regions, *arguments)
+
+    monkeypatch.setattr(substring_dedup, "_aligned", counted)
+    found = passages(spark, [prose(n, 5) + prose("refrain", 2) * 60 for n in range(2)])
+    cut = {(doc_id, n) for doc_id, start, end, *_ in found for n in range(start, end)}
+    assert cut == {(1, n) for n in range(5, 125)}
+    assert counts == [1]
