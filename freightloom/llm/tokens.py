@@ -1,6 +1,9 @@
 """Tokenising documents and cutting them into pieces that fit a training sequence."""
 
-from collections.abc import Iterator
+import json
+import string
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -8,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import AddedToken, Tokenizer, pre_tokenizers
 
 from freightloom.llm.arrays import as_binaries, as_lists, bounds_of, from_lists, ranges
 from freightloom.llm.text import CHUNK_BYTES, chunks
@@ -20,6 +23,38 @@ WORDS_PER_CALL = 256
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
+# The settings of a tokenizer that lower-cases a text and encodes each run of letters by itself.
+_BY_LETTER_RUNS = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {
+                "type": "ByteLevel",
+                "add_prefix_space": False,
+                "trim_offsets": True,
+                "use_regex": False,
+            },
+        ],
+    },
+}
+
+# Latin-1 and basic Cyrillic letters: NFC changes no run of them, and lower case is one for one.
+_PLAIN_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x100), *range(0x400, 0x460)])))
+
 
 def token_pieces(
     docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int, by_word: bool = False
@@ -35,12 +70,12 @@ def token_pieces(
     ``tokenizer_file`` is a ``tokenizers`` JSON file on the submitting machine. Set ``by_word`` if
     the tokenizer drops white space: each distinct word is then encoded once per task.
     """
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    new_encoder = _encoder_for(Path(tokenizer_file).read_text(encoding="utf-8"), by_word)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for chunk in chunks(batches, WORD_CHUNK_BYTES if by_word else CHUNK_BYTES):
-            encoder = encoder or (_WordEncoder if by_word else _TextEncoder)(definition)
+            encoder = encoder or new_encoder()
             ids, bounds = encoder.encode(chunk["text"].cast(pa.string()).fill_null(""))
             ids = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False)
             yield _pieces(chunk["doc_id"], ids, np.diff(bounds) + 1, max_length)
@@ -95,6 +130,72 @@ class _WordEncoder(_TextEncoder):
         return as_lists(ids[~is_break], np.append(0, ends))
 
 
+class _LetterRunEncoder(_WordEncoder):
+    """Encodes a word of plain letters once, whatever its case and the punctuation after it.
+
+    Such a word is then already normalised and split, so it goes straight to the tokenizer's model.
+    ``last_ids`` are the tokens that end a word. All other words take the tokenizer's whole way.
+    """
+
+    def __init__(self, definition: str, last_ids: np.ndarray) -> None:
+        super().__init__(definition)
+        self._last_ids, self._model = last_ids, Tokenizer(self._tokenizer.model)
+        self._model.pre_tokenizer = pre_tokenizers.Sequence(
+            [
+                pre_tokenizers.CharDelimiterSplit(" "),
+                pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False),
+            ]
+        )
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = pc.ascii_split_whitespace(texts)
+        coded = words.flatten().dictionary_encode()
+        word_ids = as_lists(*super().encode(_in_plain_form(coded.dictionary)))
+        ids, word_bounds = from_lists(word_ids.take(coded.indices))
+        return ids, word_bounds[words.offsets.to_numpy()]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.equal(pc.utf8_ltrim(words, _PLAIN_LETTERS.lower()), "")
+        is_other = pc.or_(pc.invert(is_plain), pc.equal(words, ""))
+        plain = self._encode_plain(words.filter(pc.invert(is_other)))
+        both = pa.concat_arrays([plain, super()._encode_words(words.filter(is_other))])
+        return both.take(pc.rank(is_other, tiebreaker="first").to_numpy() - 1)
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        calls = np.append(np.arange(0, len(words), WORDS_PER_CALL), len(words))
+        found = []
+        for text in pc.binary_join(as_lists(words, calls), " ").to_pylist():
+            found += self._model.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        ids = np.array(found, np.uint32)
+        return as_lists(ids, np.append(0, np.flatnonzero(np.isin(ids, self._last_ids)) + 1))
+
+
+def _in_plain_form(words: pa.Array) -> pa.Array:
+    """Plain letters with punctuation after them as ``"word ,"``, and other words as they are."""
+    endings = pc.utf8_ltrim(words, _PLAIN_LETTERS)
+    is_plain = pc.equal(pc.ascii_rtrim(endings, string.punctuation), "")
+    letters = pc.utf8_lower(pc.ascii_rtrim(words, string.punctuation))
+    spaced = pc.ascii_rtrim_whitespace(pc.binary_join_element_wise(letters, endings, " "))
+    return pc.if_else(is_plain, spaced, words)
+
+
+def _encoder_for(definition: str, by_word: bool) -> Callable[[], _TextEncoder]:
+    """What makes the fastest encoder that gives the ids of this tokenizer."""
+    if not by_word:
+        return partial(_TextEncoder, definition)
+    settings = json.loads(definition)
+    vocabulary, suffix = settings["model"]["vocab"], settings["model"].get("end_of_word_suffix")
+    if (
+        suffix == "</w>"
+        and all(settings.get(name) == steps for name, steps in _BY_LETTER_RUNS.items())
+        and all(token["special"] for token in settings.get("added_tokens", []))
+        and all(byte + suffix in vocabulary for byte in pre_tokenizers.ByteLevel.alphabet())
+    ):
+        last_ids = [number for token, number in vocabulary.items() if token.endswith(suffix)]
+        return partial(_LetterRunEncoder, definition, np.array(last_ids, np.uint32))
+    return partial(_WordEncoder, definition)
+
+
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, limit: int) -> pa.RecordBatch:
     counts = -(-sizes // limit)
     rows, numbers = np.repeat(np.arange(len(sizes)), counts), ranges(0, counts)

@@ -2,11 +2,13 @@
 
 import os
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
+from pathlib import Path
 from random import Random
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -68,6 +70,29 @@ def test_sequences_give_back_the_ids_of_every_row(spark, monkeypatch, name, by_w
     assert found == Counter((doc_id, ids) for doc_id, _, ids in plain_pieces(name, rows, 64))
 
 
+def word_encoder():
+    definition = Path(tokenizer_file("word_bpe_49k.json")).read_text(encoding="utf-8")
+    return tokens._encoder_for(definition, by_word=True)()
+
+
+def test_a_word_is_encoded_once_whatever_its_case_and_punctuation():
+    encoder = word_encoder()
+    encoder.encode(pa.array(["Größe größe, GRÖßE. größe", "Größe, größe."]))
+    assert sorted(encoder._words.to_pylist()) == [",", ".", "größe"]
+
+
+def test_words_of_any_characters_get_the_ids_of_the_tokenizer():
+    # Made-up words that mix letters with what normalising or splitting treats specially.
+    random, odd = Random(0), [*"aJsßÉÿµЁйİΣǅ中7.,!'<= \u0301\u030c\u0338\xa0", "'s", "'LL"]
+    texts = ["".join(random.choices(odd, k=random.randrange(9))) for _ in range(5000)]
+    forms = ["{0}", "A{0}", "{0}b.", "{0}{0}!?"]
+    texts += [form.format(chr(point)) for point, form in product(range(0x500), forms)]
+    ids, bounds = word_encoder().encode(pa.array(texts))
+    tokenizer = Tokenizer.from_file(tokenizer_file("word_bpe_49k.json"))
+    expected = [each.ids for each in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
+
+
 def test_a_flood_of_one_piece_is_dealt_over_the_shards(spark):
     pieces = table(spark, "doc_id long, piece int, length long", [(1, 0, 1)] * 1000)
     sizes = pack_pieces(pieces, 1000, pieces_per_shard=100).groupBy("sequence_id").count()
