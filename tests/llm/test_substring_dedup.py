@@ -232,3 +232,19 @@ def test_the_chains_of_a_refrain_fetch_their_words_once(spark, monkeypatch):
     cut = {(doc_id, n) for doc_id, start, end, *_ in found for n in range(start, end)}
     assert cut == {(1, n) for n in range(5, 125)}
     assert counts == [1]
+
+
+@pytest.mark.parametrize("period", [1, 2, 7])
+def test_a_refrain_is_one_passage_however_often_it_repeats(spark, stored_rows, period):
+    texts = [prose(n, 5) + prose("refrain", period) * (700 // period) for n in range(20)]
+    assert passages(spark, texts) == [(n, 5, 705, 0, 5, 1) for n in range(1, 20)]
+    assert max(stored_rows) < 200
+
+
+def test_a_refrain_that_outlasts_its_source_is_cut_whole_in_few_true_passages(spark):
+    texts = [prose(n, 5) + prose("refrain", 2) * times for n, times in enumerate([27, 300])]
+    found = passages(spark, texts)
+    assert {n for _, start, end, *_ in found for n in range(start, end)} == set(range(5, 605))
+    assert len(found) == 12
+    for doc_id, start, end, source_id, source_start, _ in found:
+        assert texts[doc_id][start:end] == texts[source_id][source_start:][: end - start]
