@@ -248,3 +248,11 @@ def test_a_refrain_that_outlasts_its_source_is_cut_whole_in_few_true_passages(sp
     assert len(found) == 12
     for doc_id, start, end, source_id, source_start, _ in found:
         assert texts[doc_id][start:end] == texts[source_id][source_start:][: end - start]
+
+
+def test_dropping_refrains_stores_no_row_for_each_repeat(spark, stored_rows):
+    openings, refrain = [" ".join(prose(n, 5)) for n in range(20)], " ".join(prose("hum", 2) * 300)
+    docs = documents(spark, enumerate(f"{opening} {refrain}" for opening in openings))
+    expected = [(0, f"{openings[0]} {refrain}")] + [(n, f"{openings[n]} ") for n in range(1, 20)]
+    assert sorted(tuples(drop_repeated_passages(docs), "doc_id", "text")) == expected
+    assert max(stored_rows) < 200
