@@ -22,6 +22,9 @@ SAMPLE_ONE_IN = 100
 # Lanes land on tasks at random, so each is kept to this fraction of a task's fair share.
 LANES_PER_TASK = 8
 
+# Keys are ranked by demand on one row in this many, which only decides how a row is joined.
+RANK_ONE_IN = 10
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate of the size of the rows, as ``explain("cost")`` shows it.
@@ -34,8 +37,7 @@ def estimated_bytes(rows: DataFrame) -> int:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= max(threshold, TINY_TABLE_BYTES)
+    return estimated_bytes(rows) <= _broadcast_bytes(rows)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -66,6 +68,29 @@ def lookup(
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def split_by_demand(
+    rows: DataFrame, table: DataFrame, key: str
+) -> list[tuple[DataFrame, DataFrame]]:
+    """Pairs of rows and table whose inner joins add up to that of the given two.
+
+    Of a table too large to broadcast, the keys that most rows ask for make a table that is not.
+    Only the rows of the other keys are then left to be shuffled. The rows are read repeatedly.
+    """
+    whole, room, size = [(rows, table)], _broadcast_bytes(table), estimated_bytes(table)
+    if size <= room or room <= 0:
+        return whole
+    places = table.count() * room // size
+    demand = rows.select(key).sample(1 / RANK_ONE_IN, seed=0).groupBy(key).count()
+    # Scattered rows compress less well than their table; how much less shows once they are stored.
+    for taken in (places // 2, places // 5):
+        busiest = demand.orderBy(F.desc("count"), key).limit(taken).select(key)
+        popular = materialize(table.join(F.broadcast(busiest), key, "left_semi"), "popular")
+        if fits_broadcast(popular):
+            others = rows.join(F.broadcast(popular.select(key)), key, "left_anti")
+            return [(rows, popular), (others.select(rows.columns), table)]
+    return whole
+
+
 def grid_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], row_ids: tuple[str, str]
 ) -> DataFrame:
@@ -107,6 +132,11 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, *on: str) -> DataFrame:
     return rows.join(F.broadcast(keys), list(on), "left_semi") if fits_broadcast(keys) else rows
 
 
+def _broadcast_bytes(rows: DataFrame) -> int:
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return max(threshold, TINY_TABLE_BYTES)
+
+
 def _salted(
     rows: DataFrame, table: DataFrame, lanes: Column, row_id: str, salt: str
 ) -> tuple[DataFrame, DataFrame]:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from freightloom.functions.dates import shipped_between
 from freightloom.functions.tallies import tallies
-from freightloom.operators.lookup import fits_broadcast, flag_unknown, lookup
-from freightloom.operators.reshape import add_up
+from freightloom.operators.lookup import fits_broadcast, flag_unknown, lookup, split_by_demand
+from freightloom.operators.reshape import add_up, stack
 from freightloom.schemas import FLAT_FILE
 from freightloom.sources.tables import (
     Period,
@@ -132,6 +132,12 @@ def flat_table(shipments: DataFrame, warehouses: DataFrame, customers: DataFrame
     return rows.select(FLAT_FILE.fieldNames())
 
 
+def flat_export(shipments: DataFrame, warehouses: DataFrame, customers: DataFrame) -> DataFrame:
+    """``flat_table`` for writing out whole: the busiest customers' shipments are not shuffled."""
+    lots = split_by_demand(shipments, customers, "customer_id")
+    return stack(flat_table(rows, warehouses, owners) for rows, owners in lots)
+
+
 def read_flat_view(
     spark: SparkSession, data_dir: str, period: Period | None = None
 ) -> ShipmentView:

@@ -1,9 +1,12 @@
 """The refresh job: from the two change feeds to the flat file that the dashboards open."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from freightloom.operators.rules import judge_customer_feed, judge_shipment_feed
-from freightloom.operators.views import flat_table
+from freightloom.operators.key_filter import KeyFilter, shared_keys
+from freightloom.operators.rules import is_valid, judge_customer_feed, judge_shipment_feed
+from freightloom.operators.versions import newest
+from freightloom.operators.views import flat_export
 from freightloom.plans.changes.merge import apply_feed, merged_table, store_copy
 from freightloom.schemas import CUSTOMERS, FLAT_FILE, SHIPMENTS
 from freightloom.sources.csv_files import publish_csv_at, read_csv
@@ -13,6 +16,29 @@ from freightloom.sources.scratch import scratch_folder, short_lived_scratch
 from freightloom.sources.tables import Star, read_star, read_tables
 
 
+class _Reach:
+    """Which loaded shipments two feeds may change in the flat file, directly or by customer."""
+
+    def __init__(self, star: Star, judged_customers: DataFrame, shipment_feed: DataFrame) -> None:
+        profile = F.struct(*CUSTOMERS.attributes)
+        changed = (
+            newest(judged_customers.where(is_valid()), [CUSTOMERS.key])
+            .join(star.customers.select(CUSTOMERS.key, profile.alias("was")), CUSTOMERS.key, "left")
+            .where(~profile.eqNullSafe(F.col("was")))
+        )
+        self._customers, self._shipments = in_parallel(
+            star.shipments.sparkSession,
+            lambda: KeyFilter(changed.select(CUSTOMERS.key)),
+            lambda: shared_keys(star.shipments, shipment_feed.select(SHIPMENTS.key)),
+        )
+
+    def flag(self, shipments: DataFrame) -> DataFrame:
+        """Add ``may_change``, which depends on nothing but a row's own id and its customer's."""
+        flagged = self._shipments.flag(self._customers.flag(shipments, "_by_customer"), "_by_id")
+        may_change = F.col("_by_customer") | F.col("_by_id")
+        return flagged.select(*shipments.columns, may_change.alias("may_change"))
+
+
 def refresh_dashboard(
     star: Star, customer_feed: DataFrame, shipment_feed: DataFrame, output_dir: str, address: str
 ) -> DataFrame:
@@ -20,31 +46,46 @@ def refresh_dashboard(
 
     The first call stores the loaded star and exports it as it is. Customers are merged first, so a
     shipment may name one that came with the same refresh, and both merges are published together.
-    The export is made anew from the merged star, since a customer's change reaches all their rows.
-    Repeating a call, stopped or not, leads to the same files.
+    The rows that the feeds cannot change are then at the address already, and their files stay.
+    A later call exports all of the merged star, since a customer's change may reach every file.
+    Repeating a call, stopped or not, leads to the same rows.
     """
     spark = star.shipments.sparkSession
     output = Output(spark, output_dir)
+    judged_customers = judge_customer_feed(customer_feed)
+    is_stored = [table.name in output for table in (CUSTOMERS, SHIPMENTS)]
+
+    def flat(shipments: DataFrame, customers: DataFrame) -> DataFrame:
+        return flat_export(shipments.select(SHIPMENTS.columns), star.warehouses, customers)
 
-    def export(shipments: DataFrame, customers: DataFrame) -> None:
-        publish_csv_at(flat_table(shipments, star.warehouses, customers), address)
+    def export_loaded() -> tuple[_Reach, list[str]]:
+        reach = _Reach(star, judged_customers, shipment_feed)
+        loaded = reach.flag(star.shipments)
+        passing = flat(loaded.where("may_change"), star.customers)
+        lasting = flat(loaded.where(~F.col("may_change")), star.customers)
+        return reach, publish_csv_at(passing, address, lasting=lasting)
 
     with short_lived_scratch(spark):
         output.replace_all({"warehouses": star.warehouses, "date_dim": star.date_dim})
-        if SHIPMENTS.name not in output or CUSTOMERS.name not in output:
-            in_parallel(
+        if not all(is_stored):
+            (reach, lasting_files), *_ = in_parallel(
                 spark,
-                lambda: export(star.shipments, star.customers),
+                export_loaded,
                 lambda: store_copy(output, CUSTOMERS, star.customers),
                 lambda: store_copy(output, SHIPMENTS, star.shipments),
             )
             output.publish()
-        apply_feed(output, CUSTOMERS, judge_customer_feed(customer_feed))
+        apply_feed(output, CUSTOMERS, judged_customers)
         customers = merged_table(output, CUSTOMERS).read().select(CUSTOMERS.columns)
         dimensions = vars(star) | {CUSTOMERS.name: customers}
         apply_feed(output, SHIPMENTS, judge_shipment_feed(shipment_feed, dimensions))
         output.publish()
-        export(merged_table(output, SHIPMENTS).read().select(SHIPMENTS.columns), customers)
+        shipments = merged_table(output, SHIPMENTS).read()
+        if any(is_stored):
+            publish_csv_at(flat(shipments, customers), address)
+        else:
+            renewed = reach.flag(shipments).where(F.col("may_change") | F.isnull("original"))
+            publish_csv_at(flat(renewed, customers), address, kept=lasting_files)
     return read_csv(spark, FLAT_FILE, address)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, DecimalType, StringType, StructField
 
 from freightloom.functions.arithmetic import as_column, hundredths, zero_if_null
 from freightloom.operators.reshape import fan_out, stack_named
-from freightloom.operators.views import flat_table
+from freightloom.operators.views import flat_export
 from freightloom.schemas import FLAT_FILE
 from freightloom.sources.csv_files import publish_csv_at, read_csv
 from freightloom.sources.outputs import Output
@@ -26,7 +26,7 @@ def export_flat_file(
 ) -> DataFrame:
     """Publish the CSV table ``flat_file`` in place of any earlier one, and read it back typed."""
     output = Output(shipments.sparkSession, output_dir)
-    output.replace("flat_file", flat_table(shipments, warehouses, customers), "csv")
+    output.replace("flat_file", flat_export(shipments, warehouses, customers), "csv")
     output.publish()
     return output.read("flat_file")
 
@@ -114,7 +114,7 @@ def run_flat_file_export(
         raise ValueError("Give an output folder or an address, not both.")
     tables = read_tables(spark, data_dir, "shipments", "warehouses", "customers")
     if address:
-        publish_csv_at(flat_table(*tables), address)
+        publish_csv_at(flat_export(*tables), address)
         return read_csv(spark, FLAT_FILE, address)
     return export_flat_file(*tables, output_dir or scratch_folder(spark, "flat-file"))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from freightloom.operators.reshape import stack_named
 from freightloom.operators.versions import without_copies
-from freightloom.operators.views import flat_table
+from freightloom.operators.views import flat_export
 from freightloom.plans.loading.bulk_load import line_accounts, load_folder
 from freightloom.plans.loading.calendar import build_calendar
 from freightloom.plans.loading.derive import derive_shipments, is_complete
@@ -44,7 +44,7 @@ def prepare_shipments(
         "warehouses": warehouses,
         "customers": customers,
         "date_dim": build_calendar(facts, as_of),
-        "flat_file": flat_table(facts, warehouses, customers),
+        "flat_file": flat_export(facts, warehouses, customers),
     }
     sign_off = {"status_counts": status_counts(facts), "load_summary": load_summary(facts)}
     in_parallel(

@@ -4,6 +4,7 @@ Files have a header and no index column, dates are ``yyyy-MM-dd``, flags are ``1
 is an empty field and empty text is ``""``. Files from elsewhere are read by ``csv_lines``.
 """
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,31 +25,45 @@ _NULL_SPELLING = "\uffffnull"
 _EXPORT_MARK = "_FREIGHTLOOM_EXPORT"
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write the rows to a new folder of CSV files."""
+def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
+    """Write the rows to a new folder of CSV files, or add files to one in mode ``append``."""
     flags = {name: F.col(name).cast("int") for name in _flag_columns(rows.schema)}
     writer = rows.withColumns(flags).write.option("maxRecordsPerFile", ROWS_PER_FILE)
-    writer.options(**_DIALECT, **_KEEP_SPACES).csv(path)
+    writer.options(**_DIALECT, **_KEEP_SPACES).csv(path, mode=mode)
 
 
-def publish_csv_at(rows: DataFrame, address: str) -> None:
+def publish_csv_at(
+    rows: DataFrame, address: str, *, lasting: DataFrame | None = None, kept: Sequence[str] = ()
+) -> list[str]:
     """Make the rows the only CSV files in one fixed folder, for tools that know no other path.
 
     The files are written to ``<address>.versions`` and moved in when complete. The export before
     moves there in turn and is kept, so a reader finds all of one export or, for an instant, none.
     A folder that holds anything but an export is refused.
+
+    ``lasting`` are further rows, which get files of their own. The names of those are returned.
+    Given to the next export as ``kept``, the files pass on to it and need not be written again.
     """
     parent, slash, name = address.rstrip("/").rpartition("/")
     folder, versions = Folder(rows.sparkSession, parent + slash or "."), f"{name}.versions"
     is_taken = folder.has(name)
     if is_taken and folder.names(name) and not folder.has(f"{name}/{_EXPORT_MARK}"):
         raise FileExistsError(f"{address} holds files that are not an earlier export.")
-    draft = f"{versions}/{uuid4().hex}"
-    write_csv(rows, folder / draft)
+    if not all(folder.has(f"{name}/{file}") for file in kept):
+        raise FileNotFoundError(f"{address} no longer holds the files that were to be kept.")
+    draft, retired = (f"{versions}/{uuid4().hex}" for _ in range(2))
+    lasting_files = []
+    if lasting is not None:
+        write_csv(lasting, folder / draft)
+        lasting_files = [file for file in folder.names(draft) if file.endswith(".csv")]
+    write_csv(rows, folder / draft, mode="append")
     folder.create_text(f"{draft}/{_EXPORT_MARK}", "")
     if is_taken:
-        folder.move(name, f"{versions}/{uuid4().hex}")
+        folder.move(name, retired)
+    for file in kept:
+        folder.move(f"{retired}/{file}", f"{draft}/{file}")
     folder.move(draft, name)
+    return lasting_files
 
 
 def read_csv(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from freightloom.operators.lookup import narrowed_to
+from freightloom.operators.key_filter import shared_keys
+from freightloom.operators.lookup import fits_broadcast, narrowed_to
 from freightloom.operators.sliced_window import count_passed
 from freightloom.sources.outputs import PART, Output
 from freightloom.sources.parallel import in_parallel
@@ -20,6 +21,9 @@ IS_REMOVED = "is_removed"
 ROWS_PER_PART = 50_000
 MAX_NEW_PARTS = 1024
 
+# Rows are written from where they are while that makes at most this many files for a mean part.
+FILES_PER_PART = 4
+
 _LOWEST = -(2**63)
 
 
@@ -28,7 +32,7 @@ class KeyedTable:
 
     Each part is named by the start of its range. An update opens and rewrites only the parts that
     its keys fall in, which are few when ids or times follow the order of entry. Readers get a plain
-    scan. Keys are never null. The methods read their rows twice, so store rows that are costly.
+    scan. Keys are never null. The methods read their rows repeatedly, so store costly ones.
     """
 
     def __init__(self, output: Output, name: str, keys: Sequence[str]) -> None:
@@ -60,10 +64,14 @@ class KeyedTable:
         )
         kept = rows.where(~F.col(IS_REMOVED)) if IS_REMOVED in rows.columns else rows
         kept = kept.drop(IS_REMOVED)
+        starts = [*self._starts(), *cuts]
         if touched:
             stored = self._output.read(self._name, touched)
-            kept = kept.unionByName(stored.join(rows, self._keys, "left_anti"))
-        parted = self._with_part(kept, [*self._starts(), *cuts]).hint("rebalance", PART)
+            parted = self._merged(stored, rows.select(self._keys), kept, starts)
+        elif self._can_stay(kept, starts):
+            parted = self._with_part(kept, starts)
+        else:
+            parted = self._gathered(kept, starts)
         self._output.replace_parts(self._name, parted, F.col(PART), emptied=touched)
 
     def accumulate(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -79,6 +87,34 @@ class KeyedTable:
         self.upsert(changed)
         return changed
 
+    def _merged(
+        self, stored: DataFrame, gone: DataFrame, added: DataFrame, starts: list[int]
+    ) -> DataFrame:
+        """The added rows and the stored ones whose keys are not gone, each with its part."""
+        keys = self._keys
+        if not self._can_stay(stored, starts):
+            return self._gathered(added.unionByName(stored.join(gone, keys, "left_anti")), starts)
+        if fits_broadcast(gone):
+            staying = stored.join(F.broadcast(gone), keys, "left_anti")
+        else:
+            flagged = shared_keys(stored, gone).flag(stored, "_in_doubt")
+            staying = flagged.where(~F.col("_in_doubt")).select(stored.columns)
+            in_doubt = flagged.where("_in_doubt").select(stored.columns)
+            added = added.unionByName(in_doubt.join(gone, keys, "left_anti"))
+        return self._gathered(added, starts).unionByName(self._with_part(staying, starts))
+
+    def _can_stay(self, rows: DataFrame, starts: list[int]) -> bool:
+        """Whether the rows are worth sparing a shuffle, and few tasks hold those of each part."""
+        if fits_broadcast(rows):
+            return False
+        placed = self._with_part(rows.select(self._keys), starts)
+        files = placed.select(F.spark_partition_id(), PART).distinct()
+        file_count, part_count = files.agg(F.count(F.lit(1)), F.count_distinct(PART)).first()
+        return file_count <= FILES_PER_PART * part_count
+
+    def _gathered(self, rows: DataFrame, starts: list[int]) -> DataFrame:
+        return self._with_part(rows, starts).hint("rebalance", PART)
+
     def _starts(self) -> list[int]:
         return [int(part) for part in self._output.folders(self._name)] if self.exists else []
 

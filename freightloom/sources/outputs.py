@@ -149,7 +149,7 @@ class Output:
 
     def _write_parts(self, name: str, rows: DataFrame) -> dict[str, str]:
         path = _new_path(name)
-        rows.write.partitionBy(PART).parquet(self._folder / path)
+        rows.write.partitionBy(PART).parquet(self._folder / path, compression="zstd")
         return {
             entry.removeprefix(f"{PART}="): f"{path}/{entry}"
             for entry in self._folder.names(path)
